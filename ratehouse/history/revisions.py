@@ -1,7 +1,7 @@
 """What the change log says about each quote: its last state, its versions, and its value at a point in time.
 
-The log is delivered at least once and in any order, and a single quote may account for much of it. So copies are
-dropped by aggregates that combine before the shuffle, and windows go through `OrderedGroups`.
+The log is delivered at least once and in any order, and a single quote may account for much of it. Both are taken
+care of by `operators.ordered_groups`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators.changes import is_delete, is_write, of_rates
-from ratehouse.operators.ordered_groups import HOT_GROUP_ROWS, OrderedGroups
+from ratehouse.operators.ordered_groups import HOT_GROUP_ROWS, OrderedGroups, drop_copies
 from ratehouse.schemas import QUOTE_KEY, RATE_CHANGES, TableSpec
 from ratehouse.sources.datasets import read_table
 from ratehouse.sources.warehouse import Warehouse
@@ -39,12 +39,13 @@ COMPACTED_CHANGES = TableSpec(
 )
 
 
-def last_writes(changes: DataFrame) -> DataFrame:
+def last_writes(changes: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Each quote's last write, its number of writes, and whether the source has deleted it since."""
     state = ["seq", "op", "committed_at", "after_row.nominal", "after_row.name", "after_row.value"]
-    events = changes.where(is_write() | is_delete()).select(*QUOTE_KEY, *state).distinct()
+    events = changes.where(is_write() | is_delete()).select(*QUOTE_KEY, *state)
     write_seq = F.when(~is_delete(), F.col("seq"))
-    quotes = events.groupBy(*QUOTE_KEY).agg(
+    by_quote = drop_copies(events, QUOTE_KEY, "seq", hot_rows).groupBy(*QUOTE_KEY)
+    quotes = by_quote.agg(
         F.max_by(F.struct(*events.drop(*QUOTE_KEY).columns), write_seq).alias("last"),
         F.count(write_seq).alias("writes"),
         (F.max("seq") > F.max(write_seq)).alias("deleted_at_source"),
@@ -61,7 +62,7 @@ def quote_versions(changes: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFr
     repeats = writes & follows_write & F.expr("value <=> previous.value AND nominal <=> previous.nominal")
     numbered = (
         OrderedGroups.of(events, QUOTE_KEY, "seq", hot_rows)
-        .with_previous("previous", "is_write", "value", "nominal")
+        .with_previous("is_write", "value", "nominal")
         .with_running_count("versions", writes & ~repeats)
         .rows
     )
@@ -88,7 +89,7 @@ def quote_versions(changes: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFr
     return versions.withColumn("version", F.col("version").cast("int"))
 
 
-def values_known_after(changes: DataFrame, delay: timedelta = ALERT_DELAY) -> DataFrame:
+def values_known_after(changes: DataFrame, delay: timedelta = ALERT_DELAY, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Each quote's value as committed by `delay` after the start of its day, UTC, next to its final value."""
     cut_off = F.timestamp_seconds(F.unix_date("rate_date").cast("bigint") * 86_400 + int(delay.total_seconds()))
     events = changes.select(
@@ -96,9 +97,10 @@ def values_known_after(changes: DataFrame, delay: timedelta = ALERT_DELAY) -> Da
         "seq",
         (F.col("committed_at") <= cut_off).alias("in_time"),
         F.when(~is_delete(), F.col("after_row.value")).alias("value"),
-    ).distinct()
+    )
     known_seq = F.when(F.col("in_time"), F.col("seq"))
-    quotes = events.groupBy(*QUOTE_KEY).agg(
+    by_quote = drop_copies(events, QUOTE_KEY, "seq", hot_rows).groupBy(*QUOTE_KEY)
+    quotes = by_quote.agg(
         F.max(known_seq).alias("known_seq"),
         F.max_by("value", known_seq).alias("known_value"),
         F.max_by("value", "seq").alias("final_value"),

@@ -7,16 +7,15 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratehouse.operators.execution import cached
 from ratehouse.operators.series import by_day, clean_returns
 from ratehouse.schemas import QUOTE_KEY, STAGE_RATES
 from ratehouse.settings import LARGE_MOVE
 from ratehouse.sources.datasets import read_table
+from ratehouse.sources.scratch import materialize
 
 HOLDOUT_DAYS = 60
 
@@ -26,6 +25,9 @@ _PRIOR_OBSERVATIONS = 200
 # The size of move that is assumed for a currency until it has a history.
 _USUAL_MOVE = 0.008
 
+_RECENT_RETURNS = 14
+_LEVELS = ("wait_level", "usual_level", "recent_level")
+
 # Coefficients are cut to this many places, so that the order in which tasks add things up can't show in a rerun.
 _PLACES = 8
 
@@ -73,50 +75,60 @@ def backtest_momentum(returns: DataFrame, start: date) -> DataFrame:
 
 def with_warning_signs(returns: DataFrame) -> DataFrame:
     """Add `is_large` and what is known beforehand, in coarse steps: weekday, days waited, usual and recent sizes."""
-    size = F.nullif(F.abs("log_return"), F.lit(0.0))
-
-    def level(first_row: int) -> Column:
-        earlier = by_day().rowsBetween(first_row, -1)
-        mean = (F.coalesce(F.sum(size).over(earlier), F.lit(0.0)) + _USUAL_MOVE) / (F.count(size).over(earlier) + 1)
-        return F.rint(F.ln(mean / _USUAL_MOVE) * 8) / 8
-
+    earlier = by_day().rowsBetween(Window.unboundedPreceding, -1)
     waited = F.coalesce(F.datediff("rate_date", F.lag("rate_date").over(by_day())), F.lit(1))
-    return returns.withColumns(
+    totals = returns.withColumns(
         {
             "is_large": F.abs("log_return") >= float(LARGE_MOVE),
             "weekday": F.weekday("rate_date"),
             "wait_level": F.ceil(F.log2(waited)),
-            "usual_level": level(Window.unboundedPreceding),
-            "recent_level": level(-14),
+            "distance": F.coalesce(F.sum(F.abs("log_return")).over(earlier), F.lit(0.0)),
+            "moves": F.count_if(F.col("log_return") != 0).over(earlier),
         }
     )
 
+    def recent(total: str) -> Column:
+        return F.col(total) - F.lag(total, _RECENT_RETURNS, 0).over(by_day())
 
-def fit_large_move_chance(history: DataFrame) -> Column:
-    """Fit a logistic regression of `is_large` on the warning signs, and return it as an expression over them.
+    def level(distance: Column, moves: Column) -> Column:
+        return F.rint(F.ln((distance / _USUAL_MOVE + 1) / (moves + 1)) * 8) / 8
 
-    The signs take a few thousand combinations at most, so the fit runs on their counts rather than on the rows.
+    levels = {
+        "usual_level": level(F.col("distance"), F.col("moves")),
+        "recent_level": level(recent("distance"), recent("moves")),
+    }
+    return totals.withColumns(levels).select(*QUOTE_KEY, "is_large", "weekday", *_LEVELS)
+
+
+def fit_large_move_chance(counts: DataFrame) -> Column:
+    """A ridge logistic regression of `is_large` on the warning signs, as an expression over them.
+
+    `counts` has the `count` of each combination of outcome and signs. The signs are coarse, so there are some
+    thousands of combinations whatever the number of quotes, and Newton's method on them is instant.
     """
-    levels = ["wait_level", "usual_level", "recent_level"]
-    inputs = [(F.col("weekday") == day).cast("double") for day in range(7)] + [F.col(name) for name in levels]
-    with cached(history.groupBy("is_large", "weekday", *levels).count().repartition(1)) as counts:
-        outcomes = dict(counts.groupBy("is_large").sum("count").collect())
-        if len(outcomes) < 2:
-            return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
-        examples = counts.select(
-            array_to_vector(F.array(*inputs)).alias("features"), F.col("is_large").cast("double").alias("label"), "count"
-        )
-        model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(examples)
-    terms = [round(float(weight), _PLACES) * column for weight, column in zip(model.coefficients, inputs)]
-    return 1 / (1 + F.exp(-sum(terms, round(model.intercept, _PLACES))))
+    inputs = [F.lit(1.0), *[(F.col("weekday") == day).cast("double") for day in range(7)], *map(F.col, _LEVELS)]
+    table = np.array(counts.select("count", "is_large", *inputs).collect(), dtype=float).reshape(-1, len(inputs) + 2)
+    weights, outcomes, signs = table[:, 0], table[:, 1], table[:, 2:]
+    slopes = np.zeros(len(inputs))
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-signs @ slopes))
+        curvature = (signs.T * (weights * chance * (1 - chance))) @ signs + np.eye(len(inputs))
+        step = np.linalg.solve(curvature, signs.T @ (weights * (outcomes - chance)) - slopes)
+        slopes += step / max(1, np.abs(step).max())
+        if np.abs(step).max() < 1e-11:
+            break
+    terms = [float(slope) * column for slope, column in zip(slopes.round(_PLACES), inputs)]
+    return 1 / (1 + F.exp(-sum(terms)))
 
 
 def backtest_warnings(returns: DataFrame, start: date) -> DataFrame:
     """Whether each return from `start` on `is_large`, with its `probability` by a model fitted on the days before."""
-    features = with_warning_signs(returns)
-    is_held_out = F.col("rate_date") >= F.lit(start)
-    chance = fit_large_move_chance(features.where(~is_held_out))
-    return features.where(is_held_out).select(*QUOTE_KEY, "is_large", chance.alias("probability"))
+    # One pass serves both: rows before `start` lose their keys and fold into counts, while later ones stay apart.
+    keys = {name: F.when(F.col("rate_date") >= F.lit(start), F.col(name)) for name in QUOTE_KEY}
+    signs = with_warning_signs(returns).withColumns(keys)
+    counted = materialize(signs.groupBy(*signs.columns).count())
+    chance = fit_large_move_chance(counted.where(F.col("rate_date").isNull()))
+    return counted.where(F.col("rate_date").isNotNull()).select(*QUOTE_KEY, "is_large", chance.alias("probability"))
 
 
 def forecast_next_move(spark: SparkSession, data_dir: str) -> DataFrame:

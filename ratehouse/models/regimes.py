@@ -31,7 +31,7 @@ def label_regimes(returns: DataFrame, iterations: int = 15, sigmas: float = 3) -
         squares[batch.steps, batch.series] = batch.returns**2
         chance, calm, turbulent = _fit(squares, batch.lengths, iterations)
         return {
-            **{name: batch.rows[name] for name in QUOTE_KEY},
+            **batch.keys,
             "log_return": batch.returns,
             "turbulent_probability": chance[batch.steps, batch.series],
             "calm_volatility": np.sqrt(calm)[batch.series],

@@ -59,15 +59,13 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def key_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The repeated keys, each with its number of distinct `versions`. As in SQL, keys with a null never collide."""
-    keyed = rows
-    for column in key:
-        keyed = keyed.where(F.col(column).isNotNull())
+    # Most keys are sound, so only the rows of repeated ones are shuffled whole.
     return (
-        keyed.groupBy(*rows.columns)
+        rows.join(repeated_keys(rows, key), list(key), "left_semi")
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
-        .where("row_count > 1")
         .withColumn("is_conflict", F.col("versions") > 1)
     )
 
@@ -79,10 +77,10 @@ def flag_missing(rows: DataFrame, dimension: DataFrame, column: str, flag: str)
 
 
 def require_none(violations: DataFrame, problem: str) -> None:
-    """Raise `ConstraintError`, with a count and an example, if there are any violations."""
-    count, example = violations.agg(F.count("*"), F.min(F.to_json(F.struct("*")))).first()
-    if count:
-        raise ConstraintError(f"{problem}: {count} found, such as {example}")
+    """Raise `ConstraintError`, with the first few as examples, if there are any violations."""
+    examples = violations.select(F.to_json(F.struct("*")).alias("row")).orderBy("row").take(3)
+    if examples:
+        raise ConstraintError(f"{problem}, such as {', '.join(row for (row,) in examples)}")
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:

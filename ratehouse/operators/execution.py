@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @contextmanager
@@ -20,6 +21,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    After `withColumns`, every filter on them would be pushed down with its own copy of their expressions. No filter
+    is pushed below the generator that yields them here.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share scanned rows among all cores before costly per-row work, unless the scan has enough splits already."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -26,15 +26,17 @@ def latest_by_seq(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 def merge_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str], newer_by: Sequence[str] = ()) -> DataFrame:
     """Upsert `updates`, which have distinct keys, into `stored`.
 
-    With `newer_by`, an update is dropped if the stored row is at least as high in those columns. A stored row that
-    has no such version always gives way.
+    With `newer_by`, an update is dropped if the stored row is at least as high in those columns. Updates must have
+    them filled, so a stored row without them always gives way.
     """
+    old, new = F.col("old"), F.col("new")
+    takes_update = new.isNotNull()
     if newer_by:
-        versioned = stored.where(F.col(newer_by[0]).isNotNull())
-        versions = versioned.select(*key, F.struct(*newer_by).alias("_stored"))
-        is_newer = F.col("_stored").isNull() | (F.struct(*newer_by) > F.col("_stored"))
-        updates = updates.join(versions, list(key), "left").where(is_newer).drop("_stored")
-    return stored.join(updates, list(key), "left_anti").unionByName(updates)
+        # Structs compare field by field, with null below every value.
+        takes_update &= F.struct(*[new[name] for name in newer_by]) > F.struct(*[old[name] for name in newer_by])
+    content = [name for name in stored.columns if name not in key]
+    merged = [F.when(takes_update, new[name]).otherwise(old[name]).alias(name) for name in content]
+    return pair_states(stored, updates, key).select(*key, *merged)
 
 
 def pair_states(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

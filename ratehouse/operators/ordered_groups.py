@@ -27,13 +27,23 @@ def has_hot_group(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_GROUP
     fraction = min(1.0, 100 / hot_rows)
     sizes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return total is not None and largest > max(hot_rows * fraction, total / tasks)
+    return total is not None and largest > max(hot_rows * fraction, total / _shuffle_tasks(rows))
+
+
+def drop_copies(rows: DataFrame, key: Sequence[str], order: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Keep one of the rows that are equal in `order`, ahead of an aggregation by `key`.
+
+    Normally the rows are shuffled by key, once for both steps. With a hot group each step gets a shuffle of its own,
+    before which it combines what it can.
+    """
+    if has_hot_group(rows, key, hot_rows):
+        return rows.distinct()
+    return OrderedGroups(rows, tuple(key), order).with_previous().rows.drop("previous")
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Distinct rows, grouped by `key` and ordered by the column `order`, to which window columns can be added."""
+    """Rows grouped by `key`, which is never null, and ordered by the column `order`. Rows equal in it are copies."""
 
     rows: DataFrame
     key: tuple[str, ...]
@@ -42,19 +52,21 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: str, hot_rows: int = HOT_GROUP_ROWS) -> OrderedGroups:
-        """Drop copies from `rows` and arrange them. Keys are never null, and `order` tells a group's rows apart."""
+        """Arrange the rows, in slices if they have a hot group."""
         if not has_hot_group(rows, key, hot_rows):
-            return cls(rows.repartition(*key).distinct(), tuple(key), order)
-        sliced = materialize(rows.distinct().repartitionByRange(*key, order).withColumn("_slice", F.spark_partition_id()))
+            return cls(rows, tuple(key), order)
+        ranges = rows.distinct().repartitionByRange(_shuffle_tasks(rows), *key, order)
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         # Only the last key of a slice can continue in the next one.
         last_keys = sliced.groupBy("_slice").agg(F.max(F.struct(*key)).alias("key")).select("key.*")
         return cls(sliced, tuple(key), order, last_keys)
 
-    def with_previous(self, name: str, *columns: str) -> OrderedGroups:
-        """Add a struct of `columns` from the group's previous row; it is null on the first row."""
-        row = F.struct(*columns)
-        rows = self.rows.withColumn(name, F.lag(row).over(self._window()))
-        return self._across_slices(rows, name, F.max_by(row, self.order), F.last, F.coalesce)
+    def with_previous(self, *columns: str) -> OrderedGroups:
+        """Drop copies, and add the struct `previous`: the order and `columns` of the row before, null on the first."""
+        row = F.struct(self.order, *columns)
+        linked = self.rows.withColumn("previous", F.lag(row).over(self._window()))
+        rows = linked.where(~F.col("previous")[self.order].eqNullSafe(F.col(self.order)))
+        return self._across_slices(rows, "previous", F.max(row), F.last, F.coalesce)
 
     def with_running_count(self, name: str, condition: Column) -> OrderedGroups:
         """Add the number of the group's rows up to and including this one that meet `condition`."""
@@ -89,3 +101,7 @@ class OrderedGroups:
         )
         joined = rows.join(F.broadcast(carried), piece, "left")
         return replace(self, rows=joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried"))
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -21,7 +21,9 @@ class SeriesBatch:
 
     def __init__(self, rows: pa.RecordBatch):
         self.rows = rows
-        self.returns = rows["log_return"].to_numpy()
+        self.keys = {"rate_date": rows["rate_date"], "char_code": rows["char_code"]}
+        self.days = rows["rate_date"].cast(pa.int32()).to_numpy()
+        self.returns = rows["log_return"].to_numpy(zero_copy_only=False)
         self.starts = _series_starts(rows)
         self.lengths = np.diff(self.starts, append=len(rows))
         self.codes = rows["char_code"].take(self.starts)

@@ -21,6 +21,9 @@ from ratehouse.operators.vectors import Vectors, as_matrix
 # The most vectors in a tile. Comparing two full tiles takes about 150 MB.
 TILE_VECTORS = 4_096
 
+# Rare signatures are pooled into buckets of about this size, which a task compares faster than it starts a group.
+POOL_VECTORS = 256
+
 # Shuffling one vector costs about as much as this many comparisons.
 _COPY_COST = 1_000
 
@@ -87,8 +90,7 @@ def _bucketed(vectors: Vectors, hashing: Hashing, count: int) -> DataFrame:
 
     signed = vectors.rows.mapInArrow(sign, "char_code string, vector binary, signatures array<bigint>")
     copies = signed.select("char_code", "vector", F.posexplode("signatures").alias("table", "signature"))
-    # Sparse signatures are pooled, since a task compares a few hundred vectors faster than it starts a group.
-    pools = math.ceil(count / 256)
+    pools = math.ceil(count / POOL_VECTORS)
     copies = copies.withColumn("bucket", F.col("table").cast("bigint") * pools + F.pmod(F.xxhash64("signature"), pools))
     crowded = copies.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > TILE_VECTORS)
     return copies.join(crowded, "bucket", "left").fillna(1, "size")

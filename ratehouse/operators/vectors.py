@@ -37,7 +37,7 @@ def return_vectors(quotes: DataFrame) -> Vectors:
     def lay_out(batch: SeriesBatch) -> dict:
         has_vector = (batch.lengths >= MIN_OBSERVATIONS) & (batch.total(batch.returns != 0) > 0)
         used = has_vector[batch.series]
-        days = np.searchsorted(calendar, batch.rows["rate_date"].cast(pa.int32()).to_numpy()[used])
+        days = np.searchsorted(calendar, batch.days[used])
         matrix = np.zeros((has_vector.sum(), len(calendar)))
         matrix[(np.cumsum(has_vector) - 1)[batch.series[used]], days] = batch.returns[used]
         vectors = pa.array([row.tobytes() for row in matrix], pa.binary())

@@ -8,12 +8,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.operators.constraints import broken_rules, column_violations
 from ratehouse.operators.execution import concurrently
 from ratehouse.plans.alerts import DEFAULT_RULE, AlertRule, alert_latest_day, fires_on_latest_day
 from ratehouse.plans.capture import RATE_EVENTS, diff_events, event_quote
 from ratehouse.plans.ingest import load_documents
-from ratehouse.plans.landing import stage_rules
+from ratehouse.plans.landing import landing_rows, unfit_rows
 from ratehouse.plans.mart import rebuild_mart
 from ratehouse.plans.setup import ensure_tables
 from ratehouse.plans.star_schema import load_star_schema
@@ -43,11 +42,10 @@ def sync_stage(warehouse: Warehouse) -> None:
     """Record how the raw table differs from stage as change events, and apply them. Deletes are never applied."""
     events = warehouse.store(RATE_EVENTS, diff_events(warehouse.read(STAGE_RATES), warehouse.read(RAW_RATES)))
     quotes = events.where(F.col("op") != "d").select(event_quote("new").alias("quote")).select("quote.*")
-    rules = stage_rules(quotes)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table(STAGE_RATES).upsert(quotes.where(broken_rules(rules) == "")),
-        lambda: warehouse.table(STAGE_REJECTS).replace(column_violations(quotes, rules)),
+        lambda: warehouse.table(STAGE_RATES).upsert(landing_rows(quotes)),
+        lambda: warehouse.table(STAGE_REJECTS).replace(unfit_rows(quotes)),
     )
 
 

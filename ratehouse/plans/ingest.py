@@ -12,6 +12,7 @@ from ratehouse.functions.dates import run_time
 from ratehouse.functions.decimals import parse_decimal, parse_integer
 from ratehouse.operators.execution import cached
 from ratehouse.operators.keyed import latest_per_key
+from ratehouse.operators.numbering import greatest_id
 from ratehouse.schemas import QUOTE_KEY, RATE_DOCUMENTS, RAW_RATES, TableSpec
 from ratehouse.settings import TRIAL_CLOCK
 from ratehouse.sources.datasets import read_table
@@ -113,6 +114,12 @@ def upsert_documents(warehouse: Warehouse, documents: DataFrame, load_time: Colu
             warehouse.table(RAW_RATES).upsert(accepted_quotes(judged, load_time), newer_by)
 
 
+def pending_documents(warehouse: Warehouse) -> DataFrame:
+    """The archived documents that were fetched after the newest one that the raw table has rows from."""
+    last_loaded = greatest_id(warehouse.table(RAW_RATES).read(bookkeeping=True), "fetch_id")
+    return warehouse.read(RATE_DOCUMENTS).where(F.col("fetch_id") > last_loaded)
+
+
 def load_documents(warehouse: Warehouse, documents: DataFrame, clock: datetime | None = None) -> None:
     """The daily ingest. Every upserted row is stamped with `clock`, even if its content is unchanged."""
     upsert_documents(warehouse, documents, run_time(clock))

@@ -9,12 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.schemas import CORE_TABLES, DIM_CURRENCY, RAW_RATES, TableSpec
+from ratehouse.sources.datasets import table_path
+from ratehouse.sources.files import Files
 from ratehouse.sources.warehouse import Warehouse
 
 
-def ensure_tables(warehouse: Warehouse, specs: Sequence[TableSpec] = CORE_TABLES) -> dict[str, bool]:
-    """Create the absent tables with their layers' folders, and say for each name whether it was created now."""
-    return {spec.name: warehouse.table(spec).create() for spec in specs}
+def ensure_tables(
+    warehouse: Warehouse, specs: Sequence[TableSpec] = CORE_TABLES, data_dir: str | None = None
+) -> dict[str, bool]:
+    """Create the absent tables with their layers' folders, and say for each name whether it was created now.
+
+    A new table is empty, unless `data_dir` has one of that name; then it starts as that one, read in place.
+    """
+    files = Files(warehouse.spark)
+    created = {}
+    for spec in specs:
+        is_given = data_dir is not None and files.exists(table_path(data_dir, spec))
+        created[spec.name] = warehouse.table(spec).create(table_path(data_dir, spec) if is_given else None)
+    return created
 
 
 def describe_tables(warehouse: Warehouse, created: Mapping[str, bool]) -> DataFrame:

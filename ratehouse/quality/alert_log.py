@@ -53,7 +53,10 @@ def review_alerts(log: DataFrame, quotes: DataFrame, threshold: Decimal = LARGE_
         .when(F.expr("rate_value <=> current_rate AND rate_prev <=> current_prev"), "confirmed")
         .otherwise("restated")
     )
-    matched = log.where(F.col("rule_name") == rule).join(current, list(ALERTED_QUOTE), "left")
+    alerts = log.where(F.col("rule_name") == rule)
+    # Few quotes were alerted, and an outer join could not drop the others before shuffling them.
+    alerted = current.join(alerts.select(*ALERTED_QUOTE).distinct(), list(ALERTED_QUOTE), "left_semi")
+    matched = alerts.join(alerted, list(ALERTED_QUOTE), "left")
     return matched.select("alert_id", *ALERTED_QUOTE, "current_rate", "current_ratio", verdict.alias("verdict"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.operators.constraints import Rule, column_violations, key_conflicts, require_none, require_unique
 from ratehouse.plans.facts import orphan_facts
-from ratehouse.plans.landing import stage_rules
+from ratehouse.plans.landing import unfit_rows
 from ratehouse.plans.star_schema import Star
 from ratehouse.schemas import FACT_RATES, QUOTE_KEY, STAGE_EXPORT, WIRE_COLUMNS, TableSpec
 from ratehouse.sources.datasets import read_table
@@ -29,7 +29,7 @@ def guarded_replace(table: Table, rows: DataFrame, rules: Sequence[Rule]) -> Non
 def check_columns(spark: SparkSession, data_dir: str, rules: Sequence[Rule] | None = None) -> DataFrame:
     """The exported stage rows that break a column constraint, by default stage's own, with all their reasons."""
     export = read_table(spark, data_dir, STAGE_EXPORT)
-    violations = column_violations(export, stage_rules(export) if rules is None else rules)
+    violations = unfit_rows(export) if rules is None else column_violations(export, rules)
     stored = Warehouse.trial(spark, data_dir).store(EXPORT_VIOLATIONS, violations)
     return stored.select(*QUOTE_KEY, "load_dttm", "reasons")
 

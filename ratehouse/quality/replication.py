@@ -48,7 +48,7 @@ def broken_links(changes: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFram
     ]
     links = changes.select(*QUOTE_KEY, "seq", "op", F.col("before_row").isNotNull().alias("has_before"), *images)
     chains = OrderedGroups.of(links, QUOTE_KEY, "seq", hot_rows)
-    chained = chains.with_previous("previous", "seq", "op", "after_value", "after_nominal").rows
+    chained = chains.with_previous("op", "after_value", "after_nominal").rows
 
     previous = F.col("previous")
     exists = previous.isNotNull() & (previous["op"] != "d")

@@ -12,6 +12,9 @@ from ratehouse.schemas import QUOTE_KEY, STAGE_RATES
 from ratehouse.settings import WATCHLIST
 from ratehouse.sources.datasets import read_table
 
+# Quotes compress so well that Spark, going by file size, would broadcast millions of them. Above this it may not.
+_FEW_QUOTES = 500_000
+
 
 def rates_in_force(quotes: DataFrame, through: Column | None = None) -> DataFrame:
     """For each currency and `calendar_date`, its latest usable quote on or before that day.
@@ -49,10 +52,13 @@ def value_in_roubles(payments: DataFrame, quotes: DataFrame) -> DataFrame:
     The as-of join is an equi-join on currency and day against the filled rates. That spreads a dominant currency's
     payments over its days, and lets Spark split any day that is still too large.
     """
-    last_day = F.lit(quotes.agg(F.max("rate_date")).first()[0]).cast("date")
+    count, latest = quotes.agg(F.count("*"), F.max("rate_date")).first()
+    last_day = F.lit(latest).cast("date")
     rates = rates_in_force(quotes, last_day).select(
         "char_code", "calendar_date", "quote_date", (F.col("value").cast("double") / F.col("nominal")).alias("_rate")
     )
+    if count > _FEW_QUOTES:
+        rates = rates.hint("merge")
     # The last quoted day's rates stay in force from then on.
     lookup_day = F.when(F.col("pay_date") > last_day, last_day).otherwise(F.col("pay_date"))
     matched = payments.withColumn("calendar_date", lookup_day).join(rates, ["char_code", "calendar_date"], "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,17 +16,41 @@ from ratehouse.sources.datasets import read_table
 
 
 def rolling_statistics(quotes: DataFrame, days: int = 30) -> DataFrame:
-    """Mean, range and volatility of the unit rate over the calendar `days` that end with each usable quote."""
-    # Only the SQL form takes a range of days over a date column, which lets this reuse the sort of the returns.
-    recent = f"OVER (PARTITION BY char_code ORDER BY rate_date RANGE {days - 1:d} PRECEDING)"
-    return log_returns(quotes).selectExpr(
-        *QUOTE_KEY,
-        f"CAST(count(*) {recent} AS INT) AS quotes",
-        f"avg(unit_rate) {recent} AS mean_rate",
-        f"min(unit_rate) {recent} AS low_rate",
-        f"max(unit_rate) {recent} AS high_rate",
-        f"stddev_samp(log_return) {recent} AS volatility",
-    )
+    """Mean, range and volatility of the unit rate over the calendar `days` that end with each usable quote.
+
+    A sliding window frame would aggregate every row's whole window anew, which is several times slower than this.
+    """
+
+    def slide(batch: SeriesBatch) -> dict:
+        # Series are laid far apart on one time axis, so that no window reaches into the one before.
+        time = (batch.series << 33) + batch.days
+        ends = np.arange(len(time)) + 1
+        starts = np.searchsorted(time, time - days, side="right")
+        bounds = np.column_stack([starts, ends]).ravel()
+
+        def over_window(operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+            return operation.reduceat(np.append(values, 0.0), bounds)[::2]
+
+        rates, has_return = batch.rows["unit_rate"].to_numpy(), ~np.isnan(batch.returns)
+        returns = np.where(has_return, batch.returns, 0)
+        count = over_window(np.add, has_return)
+        mean = over_window(np.add, returns) / np.maximum(count, 1)
+        squares = np.zeros(len(time))
+        for back in range((ends - starts).max()):
+            inside = has_return[: len(time) - back] & (ends - starts > back)[back:]
+            squares[back:] += inside * (returns[: len(time) - back] - mean[back:]) ** 2
+        return {
+            **batch.keys,
+            "quotes": (ends - starts).astype(np.int32),
+            "mean_rate": over_window(np.add, rates) / (ends - starts),
+            "low_rate": over_window(np.minimum, rates),
+            "high_rate": over_window(np.maximum, rates),
+            "volatility": pa.array(np.sqrt(squares / np.maximum(count - 1, 1)), mask=count < 2),
+        }
+
+    figures = "quotes int, mean_rate double, low_rate double, high_rate double, volatility double"
+    series = log_returns(quotes).select(*QUOTE_KEY, "unit_rate", "log_return")
+    return map_series(series, slide, f"rate_date date, char_code string, {figures}")
 
 
 def weighted_volatility(returns: DataFrame, decay: float = 0.94, shock: float = 4, warm_up: int = 20) -> DataFrame:
@@ -38,7 +63,7 @@ def weighted_volatility(returns: DataFrame, decay: float = 0.94, shock: float =
         squares = pd.Series(batch.returns**2).groupby(batch.series, sort=False)
         volatility = np.sqrt(squares.ewm(alpha=1 - decay, adjust=False).mean().to_numpy())
         is_shock = (batch.steps >= max(warm_up, 1)) & (np.abs(batch.returns) > shock * np.roll(volatility, 1))
-        return {**{name: batch.rows[name] for name in QUOTE_KEY}, "volatility": volatility, "is_shock": is_shock}
+        return {**batch.keys, "volatility": volatility, "is_shock": is_shock}
 
     return map_series(returns, smooth, "rate_date date, char_code string, volatility double, is_shock boolean")
 

@@ -11,6 +11,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +50,10 @@ class _Version(NamedTuple):
     folders: list[_Folder]
     receipts: dict[str, str]
 
+    @property
+    def is_partitioned(self) -> bool:
+        return any(folder.days for folder in self.folders)
+
     def has(self, receipt: Receipt | None) -> bool:
         return receipt is not None and self.receipts.get(receipt.writer) == receipt.work
 
@@ -96,7 +101,9 @@ class Table:
 
         With `newer_by`, a stored row stays if it is at least as high in those columns.
         """
-        with cached(conform(rows, self.spec)) as updates:
+        updates = conform(rows, self.spec)
+        # Where there are partitions to choose from, the updates are read twice: for their dates, and to merge them.
+        with cached(updates) if self._current().is_partitioned else nullcontext():
             self.rewrite(updates, lambda stored: merge_rows(stored, updates, self.spec.key, newer_by))
 
     def rewrite(self, around: DataFrame, change: Callable[[DataFrame], DataFrame], receipt: Receipt | None = None):
@@ -128,7 +135,7 @@ class Table:
         return date_key(utc_date(column) if kind == "timestamp" else column)
 
     def _folders_around(self, version: _Version, rows: DataFrame) -> list[_Folder]:
-        if all(folder.days is None for folder in version.folders):
+        if not version.is_partitioned:
             return version.folders
         # One number per calendar day, however many rows there are.
         days = sorted(day for (day,) in rows.select(self._day()).distinct().collect())

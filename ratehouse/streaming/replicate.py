@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import from_epoch_days, parse_instant
-from ratehouse.functions.json_values import json_integer, json_number, json_string, last_member, parse_object
+from ratehouse.functions.json_values import json_integer, json_number, json_string, json_type, last_member, parse_object
+from ratehouse.functions.wire import typed_columns
 from ratehouse.operators.changes import WRITE_OPS, is_delete
 from ratehouse.operators.constraints import broken_rules
-from ratehouse.operators.execution import cached, spread
+from ratehouse.operators.execution import cached, spread, with_computed
 from ratehouse.operators.keyed import latest_per_key
 from ratehouse.plans.landing import stage_rules
 from ratehouse.schemas import QUOTE_COLUMNS, QUOTE_KEY, SIX_PLACES, STAGE_RATES, TOPIC_RECORDS, TableSpec
@@ -18,7 +21,13 @@ from ratehouse.sources.tables import Receipt
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming.batches import for_each_batch
 
-REJECTED_RECORDS = TableSpec("quarantine", "rejected_records", {**TOPIC_RECORDS.columns, "outcome": "string"})
+REJECTED_RECORDS = TableSpec(
+    "quarantine",
+    "rejected_records",
+    {**TOPIC_RECORDS.columns, "outcome": "string"},
+    key=TOPIC_RECORDS.key,
+    dated_by="appended_at",
+)
 
 REJECTIONS = ("malformed", "unknown_field", "bad_row")
 
@@ -33,31 +42,39 @@ def decode_records(records: DataFrame) -> DataFrame:
     """
     body = parse_object(F.col("record_value"), "seq: variant, op: variant, after: map<string, variant>")
     after = F.col("body.after")
-    members = spread(records).withColumn("body", body).select("*", *[last_member(after, n).alias(n) for n in QUOTE_COLUMNS])
-    typed = members.select(
-        *records.columns,
-        json_integer(F.col("body.seq"), "bigint").alias("seq"),
-        json_string(F.col("body.op")).alias("op"),
-        (F.array_size(F.array_except(F.map_keys(after), F.lit(list(QUOTE_COLUMNS)))) > 0).alias("has_unknown"),
-        (F.col("num_code").isNotNull() & ~F.is_variant_null("num_code")).alias("has_num_code"),
-        from_epoch_days(json_integer(F.col("rate_date"), "int")).alias("rate_date"),
-        *[json_string(F.col(name)).alias(name) for name in ("num_code", "char_code", "name")],
-        json_integer(F.col("nominal"), "int").alias("nominal"),
-        json_number(F.col("value"), SIX_PLACES).alias("value"),
-        parse_instant(json_string(F.col("load_dttm"))).alias("load_dttm"),
+    known = F.lit(list(QUOTE_COLUMNS))
+    members = spread(records).withColumn("body", body).withColumns(
+        {
+            "members": F.transform(known, lambda name: last_member(after, name)),
+            "has_unknown": F.exists(F.map_keys(after), lambda name: ~F.array_contains(known, name)),
+        }
     )
+    field = {name: F.col("members")[position] for position, name in enumerate(QUOTE_COLUMNS)}
+    texts = {name: json_string(field[name]) for name in ("num_code", "char_code", "name")}
+    numbers = {
+        "rate_date": json_integer(field["rate_date"], "int"),
+        "nominal": json_integer(field["nominal"], "int"),
+        "value": json_number(field["value"], SIX_PLACES),
+    }
+    others = {
+        "seq": json_integer(F.col("body.seq"), "bigint"),
+        "op": json_string(F.col("body.op")),
+        "load_dttm": parse_instant(json_string(field["load_dttm"])),
+    }
+    # In a single step the conversions would compile into one method that is too large for the JVM to optimise.
+    typed = reduce(with_computed, (texts, numbers, others), members)
     is_change = F.col("seq").isNotNull() & F.col("op").isNotNull() & F.col("op").isin(*WRITE_OPS, "d")
     # A mistyped field has become null, which stage's rules catch for all but the optional numeric code.
-    mistyped_num_code = F.col("has_num_code") & F.col("num_code").isNull()
+    mistyped_num_code = F.col("num_code").isNull() & (json_type(field["num_code"]) != "null")
     outcome = (
         F.when(F.col("record_value").isNull(), "tombstone")
         .when(~is_change, "malformed")
         .when(is_delete(), "delete")
         .when(F.col("has_unknown"), "unknown_field")
-        .when(mistyped_num_code | (broken_rules(stage_rules(typed)) != ""), "bad_row")
+        .when(mistyped_num_code | (broken_rules(stage_rules(typed_columns(typed))) != ""), "bad_row")
         .otherwise("ok")
     )
-    return typed.withColumn("outcome", outcome).select(
+    return typed.withColumns({"outcome": outcome, "rate_date": from_epoch_days(F.col("rate_date"))}).select(
         *records.columns,
         "outcome",
         *[F.when(is_change, F.col(name)).alias(name) for name in ("seq", "op")],
@@ -68,14 +85,14 @@ def decode_records(records: DataFrame) -> DataFrame:
 def replicate_topic(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> None:
     """Apply a stream of topic records to stage, and quarantine those that can't be decoded or don't fit."""
 
-    def apply(batch: DataFrame, receipt: Receipt) -> None:
+    def apply(batch: DataFrame, _: Receipt) -> None:
         is_rejected = F.col("outcome").isin(*REJECTIONS)
         texts = {name: F.when(is_rejected, F.col(name)) for name in ("record_key", "record_value")}
         with cached(decode_records(batch).withColumns(texts)) as decoded:
             counts = dict(decoded.groupBy("outcome").count().collect())
             if counts.keys() & REJECTIONS:
                 rejected = decoded.where(is_rejected).select(*REJECTED_RECORDS.columns)
-                warehouse.table(REJECTED_RECORDS).append(rejected, receipt)
+                warehouse.table(REJECTED_RECORDS).upsert(rejected.distinct())
             if "ok" in counts:
                 quotes = decoded.where(F.col("outcome") == "ok").select(*STAGE_RATES.stored_columns)
                 warehouse.table(STAGE_RATES).upsert(latest_per_key(quotes, QUOTE_KEY, RECORD_ORDER), RECORD_ORDER)
