@@ -16,12 +16,14 @@ from ratehouse.plans import alerts, capture, catch_up, daily_run, facts, ingest,
 from ratehouse.schemas import LANDING, MART, RATE_CHANGES, RAW_RATES, STAGE_RATES, TOPIC_RECORDS
 from ratehouse.session import build_session
 from ratehouse.settings import FIRST_DAY, WATCHLIST
+from ratehouse.sources import broker
 from ratehouse.sources.datasets import stream_files
 from ratehouse.sources.documents import read_document_files
 from ratehouse.sources.publisher import http_publisher
 from ratehouse.sources.tables import PARTITION_WIDTHS
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming import live_prices, monitoring, publish, replicate, warehouse_feeds
+from ratehouse.streaming.batches import run_writer
 
 Options = argparse.Namespace
 
@@ -71,14 +73,20 @@ def _snapshot(warehouse: Warehouse, options: Options) -> None:
 
 
 def _publish(warehouse: Warehouse, options: Options) -> None:
-    """Stream a change log to a topic folder."""
+    """Stream a change log to the topic."""
     records = publish.encode_changes(stream_files(warehouse.spark, options.changes, RATE_CHANGES, options.batch_files))
-    publish.publish_to_folder(records, options.topic, warehouse.progress_path("publish"), options.every)
+    if options.brokers:
+        run_writer(broker.topic_writer(records, options.brokers), warehouse.progress_path("publish"), options.every)
+    else:
+        publish.publish_to_folder(records, options.topic, warehouse.progress_path("publish"), options.every)
 
 
 def _replicate(warehouse: Warehouse, options: Options) -> None:
-    """Stream a topic folder into stage."""
-    records = stream_files(warehouse.spark, options.topic, TOPIC_RECORDS, options.batch_files)
+    """Stream the topic into stage."""
+    if options.brokers:
+        records = broker.stream_topic(warehouse.spark, options.brokers, publish.RATES_TOPIC)
+    else:
+        records = stream_files(warehouse.spark, options.topic, TOPIC_RECORDS, options.batch_files)
     replicate.replicate_topic(warehouse, records, options.every)
 
 
@@ -101,9 +109,11 @@ def _mart(warehouse: Warehouse, _: Options) -> None:
 
 
 def _alerts(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Log the large moves of the mart's latest day, or of all days in stage."""
+    """Log the large moves of the mart's latest day, of a given day, or of all days in stage."""
     if options.all_days:
         return alerts.alert_all_days(warehouse, warehouse.read(STAGE_RATES), _rule(options), options.clock)
+    if options.day:
+        return alerts.alert_day(warehouse, warehouse.read(MART), options.day, _rule(options), options.clock)
     return alerts.alert_latest_day(warehouse, warehouse.read(MART), _rule(options), options.clock)
 
 
@@ -158,7 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     rule.add_argument("--threshold", type=Decimal, help="the smallest alerted move, as a fraction")
     rule.add_argument("--watchlist", nargs="*", default=WATCHLIST, help="the watched codes; give none to watch all")
     changes.add_argument("--changes", required=True, help="the change log's folder")
-    topic.add_argument("--topic", required=True, help="the topic's folder")
+    transport = topic.add_mutually_exclusive_group(required=True)
+    transport.add_argument("--topic", help="the folder that stands for the topic")
+    transport.add_argument("--brokers", help="the Kafka servers that hold the topic")
     stream.add_argument("--every", help='keep running with this interval, such as "1 minute"')
     stream.add_argument("--batch-files", type=int, help="the most input files in one batch")
 
@@ -182,7 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     command("feed", _feed, changes, stream).add_argument("table", choices=CHANGE_FEEDS)
     command("star-schema", _star_schema).add_argument("--precise", action="store_true", help="the precise fact too")
     command("mart", _mart)
-    command("alerts", _alerts, rule).add_argument("--all-days", action="store_true")
+    days = command("alerts", _alerts, rule).add_mutually_exclusive_group()
+    days.add_argument("--day", type=date.fromisoformat)
+    days.add_argument("--all-days", action="store_true")
     command("daily-run", _daily_run, documents, rule)
     command("sql", _sql).add_argument("text")
     command("unused", _unused)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,17 +24,22 @@ def is_weekend(day: Column) -> Column:
     return F.weekday(day) >= 5
 
 
-def calendar_columns(day: Column) -> dict[str, Column]:
-    """The attributes of the calendar dimension. Monday is day 1, and names are English."""
+def calendar_columns(day: Column, locale: str = "en") -> dict[str, Column]:
+    """The attributes of the calendar dimension. Monday is day 1, and names are in the language of `locale`."""
+
+    def spelled(pattern: str) -> Column:
+        # Unlike date_format, the CSV writer takes a locale.
+        return F.to_csv(F.struct(day), {"dateFormat": pattern, "locale": locale})
+
     return {
         "date_key": date_key(day),
         "year": F.year(day),
         "quarter": F.quarter(day),
         "month": F.month(day),
-        "month_name": F.date_format(day, "MMMM"),
+        "month_name": spelled("LLLL"),
         "day": F.dayofmonth(day),
         "day_of_week": F.weekday(day) + 1,
-        "day_name": F.date_format(day, "EEEE"),
+        "day_name": spelled("EEEE"),
         "is_weekend": is_weekend(day),
     }
 
@@ -72,6 +77,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(time_slot(instant, 86_400).cast("int"))
 
 
+def utc_day_start(day: Column, plus: timedelta = timedelta(0)) -> Column:
+    """The instant at which the day starts in UTC, or that long after it."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400 + int(plus.total_seconds()))
+
+
 def utc_hour(instant: Column) -> Column:
     """The start of the UTC hour in which the instant falls."""
     return F.timestamp_seconds(time_slot(instant, 3_600) * 3_600)

@@ -42,6 +42,11 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(countable, six_places(half_millionths * F.lit(Decimal("0.0000005"))))
 
 
+def unit_change(value: Column, nominal: Column, prev_value: Column, prev_nominal: Column) -> Column:
+    """The relative change of the rate per single unit, at six places. Over a common denominator it is exact."""
+    return rounded_ratio(value * prev_nominal - prev_value * nominal, prev_value * nominal)
+
+
 def millionths(value: Column) -> Column:
     """A published value as a whole number of millionths, in a double."""
     return F.rint(value.cast("double") * 1e6)

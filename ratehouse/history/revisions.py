@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.functions.dates import parse_instant, utc_day_start
+from ratehouse.functions.decimals import six_places
 from ratehouse.operators.changes import is_delete, is_write, of_rates
+from ratehouse.operators.keyed import latest_per_key
 from ratehouse.operators.ordered_groups import HOT_GROUP_ROWS, OrderedGroups, drop_copies
 from ratehouse.schemas import QUOTE_KEY, RATE_CHANGES, TableSpec
+from ratehouse.settings import ALERT_DELAY
 from ratehouse.sources.datasets import read_table
 from ratehouse.sources.warehouse import Warehouse
 
-# The morning alert run looks at a quote this long after the start of its day, UTC.
-ALERT_DELAY = timedelta(days=1, hours=7)
-
 COMPACTED_CHANGES = TableSpec(
     "replication",
     "compacted_changes",
@@ -91,7 +92,7 @@ def quote_versions(changes: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFr
 
 def values_known_after(changes: DataFrame, delay: timedelta = ALERT_DELAY, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Each quote's value as committed by `delay` after the start of its day, UTC, next to its final value."""
-    cut_off = F.timestamp_seconds(F.unix_date("rate_date").cast("bigint") * 86_400 + int(delay.total_seconds()))
+    cut_off = utc_day_start(F.col("rate_date"), delay)
     events = changes.select(
         *QUOTE_KEY,
         "seq",
@@ -109,8 +110,22 @@ def values_known_after(changes: DataFrame, delay: timedelta = ALERT_DELAY, hot_r
     return quotes.withColumn("differs", ~F.col("known_value").eqNullSafe(F.col("final_value")))
 
 
+def table_as_of(changes: DataFrame, moment: Column) -> DataFrame:
+    """The source table as the changes committed by `moment` had left it, with the `seq` that wrote each row."""
+    committed = changes.where((F.col("committed_at") <= moment) & (is_write() | is_delete()))
+    last = latest_per_key(committed.select(*QUOTE_KEY, "seq", "op", "after_row"), QUOTE_KEY, ["seq"])
+    row = F.col("after_row")
+    return last.where(~is_delete()).select(
+        *QUOTE_KEY,
+        *[row[name].alias(name) for name in ("num_code", "nominal", "name")],
+        six_places(row["value"]).alias("value"),
+        parse_instant(row["load_dttm"]).alias("load_dttm"),
+        "seq",
+    )
+
+
 def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log compacted to each quote's last written state and stored. Like the replica, it keeps deleted ones."""
+    """The stored change log, compacted to each quote's last write. Like the replica, it keeps deleted quotes."""
     compacted = last_writes(of_rates(read_table(spark, data_dir, RATE_CHANGES)))
     return Warehouse.trial(spark, data_dir).store(COMPACTED_CHANGES, compacted)
 
@@ -123,3 +138,10 @@ def rate_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def rates_known_at_alert_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value that the morning alert run saw for each quote, and whether it was changed afterwards."""
     return values_known_after(of_rates(read_table(spark, data_dir, RATE_CHANGES)))
+
+
+def restore_raw_rates(spark: SparkSession, data_dir: str, undo: timedelta = timedelta(days=1)) -> DataFrame:
+    """The raw table rebuilt from the change log without its last day of commits, as after a bad load."""
+    changes = of_rates(read_table(spark, data_dir, RATE_CHANGES))
+    last_commit = changes.select(F.max(F.unix_micros("committed_at"))).scalar()
+    return table_as_of(changes, F.timestamp_micros(last_commit - undo // timedelta(microseconds=1)))

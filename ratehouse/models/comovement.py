@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators.components import component_roots
-from ratehouse.operators.similarity import similar_pairs, similarity_links
+from ratehouse.operators.similarity import Hashing, similar_pairs, similarity_links
 from ratehouse.operators.vectors import return_vectors
 from ratehouse.schemas import STAGE_RATES
 from ratehouse.sources.datasets import read_table
@@ -17,18 +17,20 @@ ALIKE = 0.9
 
 def comoving_pairs(quotes: DataFrame, threshold: float = ALIKE, miss_chance: float = 0.03) -> DataFrame:
     """Pairs that move alike, with their true similarity. A pair is overlooked with at most `miss_chance`."""
-    return similar_pairs(return_vectors(quotes), threshold, miss_chance)
+    vectors = return_vectors(quotes)
+    return similar_pairs(vectors, threshold, Hashing.cheapest(vectors.size, threshold, miss_chance))
 
 
 def find_blocs(quotes: DataFrame, threshold: float = ALIKE, miss_chance: float = 1e-15) -> DataFrame:
     """Each currency's bloc: all those it is connected to by a chain of pairs that move alike.
 
-    With so small a `miss_chance` the search is exhaustive up to about two million currencies; 0 makes it always so.
+    With so small a `miss_chance` the search is exhaustive up to about a million currencies; 0 makes it always so.
     """
     vectors = return_vectors(quotes)
-    roots = component_roots(similarity_links(vectors, threshold, miss_chance)).toDF("char_code", "bloc")
-    members = vectors.rows.join(roots, "char_code", "left").select("char_code", F.coalesce("bloc", "char_code").alias("bloc"))
+    links = similarity_links(vectors, threshold, Hashing.cheapest(vectors.size, threshold, miss_chance))
+    roots = component_roots(links).toDF("char_code", "bloc")
     sizes = roots.groupBy("bloc").agg((F.count("*") + 1).alias("bloc_size"))
+    members = vectors.rows.join(roots, "char_code", "left").withColumn("bloc", F.coalesce("bloc", "char_code"))
     return members.join(sizes, "bloc", "left").fillna(1, "bloc_size").select("char_code", "bloc", "bloc_size")
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.operators.vectors import Vectors, as_matrix, return_vectors
+from ratehouse.operators.vectors import Vectors, as_column, as_matrix, return_vectors
 from ratehouse.schemas import STAGE_RATES
 from ratehouse.sources.datasets import read_table
 
@@ -69,7 +69,7 @@ def _gram_times(vectors: Vectors, block: np.ndarray) -> np.ndarray:
         for batch in batches:
             matrix = as_matrix(batch["vector"])
             total += matrix.T @ (matrix @ block)
-        yield pa.record_batch({"day": np.arange(len(total)), "vector": [row.tobytes() for row in total]})
+        yield pa.record_batch({"day": np.arange(len(total)), "vector": as_column(total)})
 
     def add_up(parts: pa.Table) -> pa.Table:
         return pa.table({"day": parts["day"][:1], "vector": [as_matrix(parts["vector"]).sum(axis=0).tobytes()]})

@@ -44,7 +44,8 @@ def classify(profiles: DataFrame, classes: int = 5) -> DataFrame:
     labelled = _fit(points, classes, total_variance=count * len(scores)).transform(points)
     volatilities = dict(labelled.groupBy("prediction").avg("volatility").collect())
     calmest_first = F.lit(sorted(volatilities, key=lambda label: (volatilities[label], label)))
-    return labelled.select(*profiles.columns, F.array_position(calmest_first, F.col("prediction")).cast("int").alias("cluster"))
+    number = F.array_position(calmest_first, F.col("prediction")).cast("int")
+    return labelled.select(*profiles.columns, number.alias("cluster"))
 
 
 def cluster_currencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,5 +93,8 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     unknown, missing = given - set(spec.stored_columns), set(spec.columns) - given
     if unknown or missing:
         raise ConstraintError(f"rows don't fit {spec.name}: unknown {sorted(unknown)}, missing {sorted(missing)}")
-    sources = {name: f"`{name}`" if name in given else "NULL" for name in spec.stored_columns}
-    return rows.selectExpr(*[f"CAST({sources[name]} AS {kind}) AS `{name}`" for name, kind in spec.stored_columns.items()])
+    casts = [
+        f"CAST({f'`{name}`' if name in given else 'NULL'} AS {kind}) AS `{name}`"
+        for name, kind in spec.stored_columns.items()
+    ]
+    return rows.selectExpr(*casts)

@@ -30,10 +30,10 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share scanned rows among all cores before costly per-row work, unless the scan has enough splits already."""
+def spread(rows: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
+    """Share scanned rows among all cores before costly per-row work, unless the scan has more splits than given."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > splits_per_core * cores:
         return rows
     return rows.repartition(cores)
 

@@ -18,22 +18,22 @@ def greatest_id(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(column)).first()[0] or 0
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, one_task_rows: int = ONE_TASK_ROWS
-) -> DataFrame:
+def number_rows(rows: DataFrame, count: int, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Add the column `name`, counting from `after` + 1 by the `order` columns, which must tell all rows apart.
 
-    Many rows are sorted into ranges, and each range is numbered on its own from the total of the ranges before it.
-    `rows` is read more than once, so cache it if it is costly.
+    `count` is the number of rows and chooses the method. Many rows are sorted into ranges, and each range is
+    numbered on its own from the total of the ranges before it.
     """
     first = F.lit(after + 1).cast("bigint")
-    if rows.count() <= one_task_rows:
+    if count <= ONE_TASK_ROWS:
         return rows.withColumn(name, first + F.row_number().over(Window.orderBy(*order)) - 1)
 
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    # These ids are consecutive within a range. Writing them down keeps them the same if a task has to run again.
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranged = materialize(ordered.withColumns(places))
     # One row per shuffle partition.
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
     rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
     shifts = sizes.select("_range", (first + rows_before - F.col("first_id")).alias("_shift"))
-    return ranged.join(F.broadcast(shifts), "_range").select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    return ranged.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("_id + _shift").alias(name))

@@ -1,8 +1,11 @@
 """A self-join of vectors on their cosine.
 
-Random hyperplanes hash the vectors into buckets, several times over, so that similar vectors share a bucket at
-least once. Buckets are cut into tiles of bounded size, and tiles are compared as matrices inside tasks. Only pairs
-that reach the threshold ever become rows, and no bucket is capped: a crowded one just gets more tiles.
+1. Random hyperplanes hash the vectors into buckets, several times over, so that similar ones meet at least once.
+2. Buckets are cut into tiles of bounded size. No bucket is capped: a crowded one just gets more tiles.
+3. A task screens two tiles against each other as matrices, in half precision to keep the shuffle small.
+4. The few vectors with a near partner there are joined to their full values and compared exactly.
+
+Only pairs that reach the threshold ever become rows.
 """
 
 from __future__ import annotations
@@ -16,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.operators.vectors import Vectors, as_matrix
+from ratehouse.operators.vectors import Vectors, as_column, as_matrix
 
-# The most vectors in a tile. Comparing two full tiles takes about 150 MB.
-TILE_VECTORS = 4_096
+# The most vectors in a tile, and how many of them are multiplied with another tile at once.
+TILE_VECTORS = 16_384
+STRIP_VECTORS = 256
 
 # Rare signatures are pooled into buckets of about this size, which a task compares faster than it starts a group.
 POOL_VECTORS = 256
@@ -30,8 +34,10 @@ _COPY_COST = 1_000
 # How often two unrelated currencies fall on the same side of a hyperplane; over a half, as all share the rouble.
 _CHANCE_AGREEMENT = 0.65
 
-# Pairs are screened in single precision, whose error is far below this, and then decided in double precision.
-_SCREEN_MARGIN = 1e-3
+# Half precision moves a cosine by at most 2^-10, so with twice that margin the screen loses no pair.
+_SCREEN_MARGIN = 2e-3
+
+_TILE_PAIR = ("bucket", "low", "high")
 
 
 class Hashing(NamedTuple):
@@ -51,21 +57,22 @@ class Hashing(NamedTuple):
         return min(options, key=lambda plan: plan.tables * (_COPY_COST + count * _CHANCE_AGREEMENT**plan.bits / 2))
 
 
-def similar_pairs(vectors: Vectors, threshold: float, miss_chance: float, hashing: Hashing | None = None) -> DataFrame:
+def similar_pairs(vectors: Vectors, threshold: float, hashing: Hashing) -> DataFrame:
     """(code_a, code_b, similarity) for the pairs whose cosine reaches `threshold`, with code_a the lower code."""
 
     def report(codes: pa.Array, first: np.ndarray, second: np.ndarray, cosines: np.ndarray) -> dict:
-        return {"code_a": codes.take(first), "code_b": codes.take(second), "similarity": cosines}
+        return {"code_a": codes.take(first), "code_b": codes.take(second), "similarity": np.minimum(cosines, 1.0)}
 
-    tiles = _tile_pairs(vectors, threshold, miss_chance, hashing)
-    found = _compare(tiles, threshold, report, "code_a string, code_b string, similarity double")
+    found = _compare(vectors, threshold, hashing, report, "code_a string, code_b string, similarity double")
+    if hashing.tables == 1:
+        return found
     return found.groupBy("code_a", "code_b").agg(F.max("similarity").alias("similarity"))
 
 
-def similarity_links(vectors: Vectors, threshold: float, miss_chance: float, hashing: Hashing | None = None) -> DataFrame:
+def similarity_links(vectors: Vectors, threshold: float, hashing: Hashing) -> DataFrame:
     """(code_a, code_b) links that connect exactly what `similar_pairs` connects, but far fewer of them.
 
-    Each task links every vector only to the lowest code that it can reach, so a large bloc doesn't yield all its pairs.
+    A task links each vector only to the lowest code that it can reach, so a large bloc doesn't yield all its pairs.
     """
 
     def link(codes: pa.Array, first: np.ndarray, second: np.ndarray, _: np.ndarray) -> dict:
@@ -73,66 +80,83 @@ def similarity_links(vectors: Vectors, threshold: float, miss_chance: float, has
         linked = np.flatnonzero(roots != np.arange(len(codes)))
         return {"code_a": codes.take(roots[linked]), "code_b": codes.take(linked)}
 
-    return _compare(_tile_pairs(vectors, threshold, miss_chance, hashing), threshold, link, "code_a string, code_b string")
+    return _compare(vectors, threshold, hashing, link, "code_a string, code_b string")
 
 
-def _bucketed(vectors: Vectors, hashing: Hashing, count: int) -> DataFrame:
-    """A copy of each vector for every hash table, with its `bucket` and that bucket's `size`."""
-    if hashing.bits == 0:
-        return vectors.rows.withColumns({"bucket": F.lit(0), "size": F.lit(count)})
-    length = vectors.length
+def _bucketed(vectors: Vectors, hashing: Hashing) -> DataFrame:
+    """For every hash table, a half-precision unit copy of each vector with its `bucket` and that bucket's `size`."""
+    length, bits, tables = vectors.length, hashing.bits, hashing.tables
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(0).standard_normal((length, hashing.tables * hashing.bits))
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = np.random.default_rng(0).standard_normal((tables, length, bits))
         for batch in batches:
-            sides = (as_matrix(batch["vector"]) @ planes > 0).reshape(len(batch), hashing.tables, hashing.bits)
-            yield batch.append_column("signatures", pa.array(list(sides @ (1 << np.arange(hashing.bits)))))
-
-    signed = vectors.rows.mapInArrow(sign, "char_code string, vector binary, signatures array<bigint>")
-    copies = signed.select("char_code", "vector", F.posexplode("signatures").alias("table", "signature"))
-    pools = math.ceil(count / POOL_VECTORS)
-    copies = copies.withColumn("bucket", F.col("table").cast("bigint") * pools + F.pmod(F.xxhash64("signature"), pools))
+            unit = _unit_rows(batch["vector"])
+            signatures = np.column_stack([(unit @ table > 0) @ (1 << np.arange(bits)) for table in planes])
+            compact = as_column(unit.astype(np.float16))
+            yield pa.record_batch({"char_code": batch["char_code"], "sketch": compact, "signatures": list(signatures)})
+
+    sketches = vectors.rows.mapInArrow(sketch, "char_code string, sketch binary, signatures array<bigint>")
+    if bits == 0:
+        return sketches.withColumns({"bucket": F.lit(0).cast("bigint"), "size": F.lit(vectors.size)})
+    pools = vectors.size // POOL_VECTORS + 1
+    copies = sketches.select("char_code", "sketch", F.posexplode("signatures").alias("table", "signature"))
+    copies = copies.withColumn("bucket", F.pmod(F.xxhash64("signature"), pools) * tables + F.col("table"))
     crowded = copies.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > TILE_VECTORS)
     return copies.join(crowded, "bucket", "left").fillna(1, "size")
 
 
-def _tile_pairs(vectors: Vectors, threshold: float, miss_chance: float, hashing: Hashing | None) -> DataFrame:
-    """A copy of each vector for every pair of tiles, `low` and `high`, of a bucket that its own `tile` is in."""
-    count = vectors.rows.count()
+def _screen(vectors: Vectors, threshold: float, hashing: Hashing) -> DataFrame:
+    """For each pair of a bucket's tiles, `low` and `high`, the codes that may have a partner in the other tile."""
+
+    def near_codes(rows: pa.Table) -> pa.Table:
+        is_near = np.zeros(len(rows), dtype=bool)
+        for left, right, cosines in _strips(rows, as_matrix(rows["sketch"], np.float16).astype(np.float32)):
+            hits = cosines >= threshold - _SCREEN_MARGIN
+            is_near[left[hits.any(axis=1)]] = is_near[right[hits.any(axis=0)]] = True
+        return rows.drop_columns("sketch").filter(is_near)
+
     # Smaller tiles for few vectors, so that every core still gets some pairs of them.
     cores = vectors.rows.sparkSession.sparkContext.defaultParallelism
-    tile_size = min(TILE_VECTORS, math.ceil((count + 1) / math.sqrt(2 * cores)))
-    copies = _bucketed(vectors, hashing or Hashing.cheapest(count, threshold, miss_chance), count)
-    tiles = F.ceil(F.col("size") / tile_size)
-    paired = copies.withColumn("tile", F.pmod(F.xxhash64("char_code"), tiles)).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), tiles - 1))
+    tiles = F.ceil(F.col("size") / min(TILE_VECTORS, vectors.size / math.sqrt(4 * cores) + 1))
+    copies = _bucketed(vectors, hashing).withColumn("tile", F.pmod(F.xxhash64("char_code"), tiles))
+    paired = copies.withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1))).withColumns(
+        {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
     )
-    low, high = F.least("tile", "partner"), F.greatest("tile", "partner")
-    return paired.select("bucket", low.alias("low"), high.alias("high"), "tile", "char_code", "vector")
+    members = paired.select(*_TILE_PAIR, "tile", "char_code", "sketch")
+    return members.groupBy(*_TILE_PAIR).applyInArrow(near_codes, members.drop("sketch").schema)
 
 
-def _compare(tiles: DataFrame, threshold: float, emit: Callable[..., dict], schema: str) -> DataFrame:
-    """Call `emit` for each pair of tiles with its sorted codes and the positions and cosines of its similar pairs."""
+def _compare(vectors: Vectors, threshold: float, hashing: Hashing, emit: Callable[..., dict], schema: str) -> DataFrame:
+    """Give `emit` sorted codes, and the lower and higher positions and the cosines of similar pairs among them."""
 
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("char_code")
-        matrix = as_matrix(rows["vector"])
-        unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-        tile, low, high = rows["tile"].to_numpy(), rows["low"][0].as_py(), rows["high"][0].as_py()
-        left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(list(batches)).sort_by("char_code")
+        for left, right, cosines in _strips(rows, _unit_rows(rows["vector"])):
+            i, j = np.nonzero(cosines >= threshold)
+            first, second = np.minimum(left[i], right[j]), np.maximum(left[i], right[j])
+            yield pa.record_batch(emit(rows["char_code"], first, second, cosines[i, j]))
 
-        coarse = unit.astype(np.float32)
-        is_near = coarse[left] @ coarse[right].T >= threshold - _SCREEN_MARGIN
+    candidates = _screen(vectors, threshold, hashing).join(vectors.rows, "char_code")
+    return candidates.groupBy(*_TILE_PAIR).applyInArrow(compare, schema)
+
+
+def _strips(rows: pa.Table | pa.RecordBatch, unit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The cosines between two tiles, a strip at a time, with the positions of its rows and of its columns."""
+    tile, low, high = rows["tile"].to_numpy(), rows["low"][0].as_py(), rows["high"][0].as_py()
+    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    partners = unit[right]
+    for start in range(0, len(left), STRIP_VECTORS):
+        strip, skipped = left[start : start + STRIP_VECTORS], start if low == high else 0
+        cosines = unit[strip] @ partners[skipped:].T
         if low == high:
-            is_near = np.triu(is_near, 1)
-        in_left, in_right = is_near.any(axis=1), is_near.any(axis=0)
-        left, right = left[in_left], right[in_right]
-        cosines = unit[left] @ unit[right].T
-        i, j = np.nonzero(is_near[in_left][:, in_right] & (cosines >= threshold))
-        first, second = np.minimum(left[i], right[j]), np.maximum(left[i], right[j])
-        return pa.table(emit(rows["char_code"], first, second, np.minimum(cosines[i, j], 1.0)))
-
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, schema)
+            # Within one tile, a vector is paired only with those after it.
+            cosines[np.tril_indices(len(strip))] = -np.inf
+        yield strip, right[skipped:], cosines
+
+
+def _unit_rows(vectors: pa.Array) -> np.ndarray:
+    matrix = as_matrix(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _lowest_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

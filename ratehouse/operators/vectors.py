@@ -15,15 +15,21 @@ from ratehouse.sources.scratch import materialize
 
 
 class Vectors(NamedTuple):
-    """Rows of (char_code, vector). A vector is `length` doubles as bytes, which cross shuffles and Arrow unparsed."""
+    """`size` rows of (char_code, vector). A vector is `length` doubles as bytes, which Spark moves unparsed."""
 
     rows: DataFrame
+    size: int
     length: int
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
     """A non-empty column of vectors as the rows of a matrix."""
-    return np.frombuffer(b"".join(vectors.to_pylist())).reshape(len(vectors), -1)
+    return np.frombuffer(b"".join(vectors.to_pylist()), kind).reshape(len(vectors), -1)
+
+
+def as_column(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of vectors."""
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
 
 
 def return_vectors(quotes: DataFrame) -> Vectors:
@@ -40,8 +46,7 @@ def return_vectors(quotes: DataFrame) -> Vectors:
         days = np.searchsorted(calendar, batch.days[used])
         matrix = np.zeros((has_vector.sum(), len(calendar)))
         matrix[(np.cumsum(has_vector) - 1)[batch.series[used]], days] = batch.returns[used]
-        vectors = pa.array([row.tobytes() for row in matrix], pa.binary())
-        return {"char_code": batch.codes.filter(has_vector), "vector": vectors}
+        return {"char_code": batch.codes.filter(has_vector), "vector": as_column(matrix)}
 
-    rows = map_series(clean_returns(quotes), lay_out, "char_code string, vector binary")
-    return Vectors(materialize(rows), len(calendar))
+    rows = materialize(map_series(clean_returns(quotes), lay_out, "char_code string, vector binary"))
+    return Vectors(rows, rows.count(), len(calendar))

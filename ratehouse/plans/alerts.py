@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import run_time
 from ratehouse.functions.decimals import four_places
-from ratehouse.operators.execution import cached
+from ratehouse.operators.execution import cached, concurrently
 from ratehouse.operators.numbering import greatest_id, number_rows
 from ratehouse.operators.series import daily_moves, latest_day
 from ratehouse.plans.mart import mart_rows
@@ -70,13 +70,16 @@ def fires_on_latest_day(mart: DataFrame, rule: AlertRule) -> Column:
 
 
 def append_alerts(
-    warehouse: Warehouse, hits: DataFrame, rule: AlertRule, clock: datetime | None = None, receipt: Receipt | None = None
+    warehouse: Warehouse,
+    hits: DataFrame,
+    rule: AlertRule,
+    clock: datetime | None = None,
+    receipt: Receipt | None = None,
 ) -> DataFrame:
     """Log an alert for each mart row in `hits`, numbered by date and code, and return the new log rows."""
     table = warehouse.table(ALERT_LOG)
     table.create()
     log = table.read()
-    last_id = greatest_id(log, "alert_id")
     if rule.skip_logged:
         logged = log.where(F.col("rule_name") == rule.name).select(*ALERTED_QUOTE).distinct()
         hits = hits.join(logged, list(ALERTED_QUOTE), "left_anti")
@@ -91,8 +94,9 @@ def append_alerts(
         "load_dttm": now,
     }
     with cached(hits.select(*ALERTED_QUOTE, *MOVE_COLUMNS)) as moves:
-        if moves.count():
-            table.append(number_rows(moves, ALERTED_QUOTE, "alert_id", last_id).withColumns(entry), receipt)
+        count, last_id = concurrently(warehouse.spark, moves.count, lambda: greatest_id(log, "alert_id"))
+        if count:
+            table.append(number_rows(moves, count, ALERTED_QUOTE, "alert_id", last_id).withColumns(entry), receipt)
     return table.read().where(F.col("alert_id") > last_id)
 
 
@@ -107,7 +111,16 @@ def alert_latest_day(
     return append_alerts(warehouse, mart.where(fires_on_latest_day(mart, rule)), rule, clock, receipt)
 
 
-def alert_all_days(warehouse: Warehouse, quotes: DataFrame, rule: AlertRule, clock: datetime | None = None) -> DataFrame:
+def alert_day(
+    warehouse: Warehouse, mart: DataFrame, day: date, rule: AlertRule = DEFAULT_RULE, clock: datetime | None = None
+) -> DataFrame:
+    """Apply the rule to one day of the mart, such as a day whose run was missed."""
+    return append_alerts(warehouse, mart.where((F.col("full_date") == day) & rule.fires()), rule, clock)
+
+
+def alert_all_days(
+    warehouse: Warehouse, quotes: DataFrame, rule: AlertRule, clock: datetime | None = None
+) -> DataFrame:
     """Apply the rule to the whole history of `quotes`, and log and return the alerts that the log lacks."""
     hits = daily_moves(quotes).withColumnRenamed("rate_date", "full_date").where(rule.fires())
     return append_alerts(warehouse, hits, replace(rule, skip_logged=True), clock)

@@ -81,7 +81,9 @@ def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_events(read_table(spark, data_dir, STAGE_RATES), read_table(spark, data_dir, RAW_RATES))
 
 
-def _append_changes(rows: DataFrame, op: Column, before: Column, after: Column, folder: str, clock: datetime | None):
+def _append_changes(
+    rows: DataFrame, op: Column, before: Column, after: Column, folder: str, clock: datetime | None
+) -> None:
     spark = rows.sparkSession
     last_seq = greatest_id(read_log(spark, folder), "seq") if Files(spark).exists(folder) else 0
     # Each key occurs once here, so positions only have to be distinct and above the log's; that takes no shuffle.

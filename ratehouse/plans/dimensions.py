@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import calendar_columns
 from ratehouse.operators.constraints import require_unique
-from ratehouse.operators.execution import cached
-from ratehouse.operators.numbering import greatest_id, number_rows
+from ratehouse.operators.execution import cached, concurrently
+from ratehouse.operators.numbering import number_rows
 from ratehouse.schemas import DIM_CURRENCY, DIM_DATE, STAGE_RATES
 from ratehouse.sources.datasets import read_table
 from ratehouse.sources.warehouse import Warehouse
@@ -16,10 +16,10 @@ from ratehouse.sources.warehouse import Warehouse
 CURRENCY_ATTRIBUTES = ("num_code", "nominal", "name")
 
 
-def new_dates(quotes: DataFrame, dim_date: DataFrame) -> DataFrame:
+def new_dates(quotes: DataFrame, dim_date: DataFrame, locale: str = "en") -> DataFrame:
     """Calendar rows for the quoted dates that the dimension lacks. Days without quotes aren't filled in."""
     days = quotes.select(F.col("rate_date").alias("full_date")).distinct().join(dim_date, "full_date", "left_anti")
-    return days.withColumns(calendar_columns(F.col("full_date"))).select(*DIM_DATE.columns)
+    return days.withColumns(calendar_columns(F.col("full_date"), locale)).select(*DIM_DATE.columns)
 
 
 def attribute_combinations(quotes: DataFrame) -> DataFrame:
@@ -32,43 +32,50 @@ def attribute_combinations(quotes: DataFrame) -> DataFrame:
 def quoted_currencies(quotes: DataFrame) -> DataFrame:
     """One row per code: the day it was first quoted and, as the struct `latest`, its newest attributes."""
     # Going by way of the few combinations per code hashes the quotes, where picking a struct would sort them all.
-    return (
-        attribute_combinations(quotes)
-        .groupBy("char_code")
-        .agg(F.min("first_date").alias("first_date"), F.max(F.struct("last_date", *CURRENCY_ATTRIBUTES)).alias("latest"))
-    )
+    codes = attribute_combinations(quotes).groupBy("char_code")
+    latest = F.max(F.struct("last_date", *CURRENCY_ATTRIBUTES))
+    return codes.agg(F.min("first_date").alias("first_date"), latest.alias("latest"))
 
 
-def merge_currencies(dim_currency: DataFrame, quoted: DataFrame) -> DataFrame:
-    """The dimension after a load: known members take their newest attributes, and new codes get the next keys."""
-    latest = F.col("latest")
+def match_currencies(dim_currency: DataFrame, quotes: DataFrame) -> DataFrame:
+    """One row per code in the dimension or the quotes, with its newest attributes. New codes have no key yet."""
+    latest, is_new = F.col("latest"), F.col("currency_key").isNull()
     # A null attribute overwrites too, so what counts is whether the code was quoted at all.
-    attributes = {name: F.when(latest.isNotNull(), latest[name]).otherwise(F.col(name)) for name in CURRENCY_ATTRIBUTES}
-    known = dim_currency.join(quoted, "char_code", "left").withColumns(attributes).select(*DIM_CURRENCY.columns)
-    new = quoted.join(dim_currency, "char_code", "left_anti").select(
-        "char_code",
-        *[latest[name].alias(name) for name in CURRENCY_ATTRIBUTES],
-        F.lit(True).alias("is_active"),
-        F.col("first_date").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-    )
-    return known.unionByName(number_rows(new, ["char_code"], "currency_key", greatest_id(dim_currency, "currency_key")))
+    columns = {name: F.when(latest.isNotNull(), latest[name]).otherwise(F.col(name)) for name in CURRENCY_ATTRIBUTES}
+    columns["is_active"] = is_new | F.col("is_active")
+    columns["valid_from"] = F.when(is_new, F.col("first_date")).otherwise(F.col("valid_from"))
+    matched = dim_currency.join(quoted_currencies(quotes), "char_code", "full")
+    return matched.withColumns(columns).select(*DIM_CURRENCY.columns)
+
+
+def assign_currency_keys(members: DataFrame) -> DataFrame:
+    """Give the members without a key the next ones, in the order of their codes. Existing keys never change."""
+    is_new = F.col("currency_key").isNull()
+    new_count, last_key = members.agg(F.count_if(is_new), F.max("currency_key")).first()
+    known, new = members.where(~is_new), members.where(is_new).drop("currency_key")
+    return known.unionByName(number_rows(new, new_count, ["char_code"], "currency_key", last_key or 0))
 
 
-def extend_dim_date(warehouse: Warehouse, quotes: DataFrame) -> None:
-    """Append the newly quoted dates to the stored calendar."""
+def extend_dim_date(warehouse: Warehouse, quotes: DataFrame, locale: str = "en") -> None:
+    """Append the newly quoted dates to the stored calendar, with month and day names in the given language."""
     table = warehouse.table(DIM_DATE)
-    with cached(new_dates(quotes, table.read()).repartition(1)) as dates:
-        if dates.count() or not table.exists():
+    table.create()
+    # A row per day makes one small file.
+    with cached(new_dates(quotes, table.read(), locale).repartition(1)) as dates:
+        if not dates.isEmpty():
             table.append(dates)
 
 
 def update_dim_currency(warehouse: Warehouse, quotes: DataFrame) -> None:
     """Merge the quoted currencies into the stored dimension, provided that its keys and codes stay unique."""
     table = warehouse.table(DIM_CURRENCY)
-    with cached(quoted_currencies(quotes)) as quoted, cached(merge_currencies(table.read(), quoted)) as merged:
-        require_unique(merged, ["currency_key"], DIM_CURRENCY.name)
-        require_unique(merged, ["char_code"], DIM_CURRENCY.name)
+    with cached(match_currencies(table.read(), quotes)) as members:
+        merged = assign_currency_keys(members)
+        concurrently(
+            warehouse.spark,
+            lambda: require_unique(merged, ["currency_key"], DIM_CURRENCY.name),
+            lambda: require_unique(merged, ["char_code"], DIM_CURRENCY.name),
+        )
         table.replace(merged)
 
 

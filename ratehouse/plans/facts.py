@@ -1,7 +1,7 @@
 """The two daily fact tables: rates at four places, and the precise one with six places and each day's nominal.
 
-The currency dimension grows with the data, so its joins carry no broadcast hint. Spark broadcasts it while its
-measured size allows, and shuffles beyond that.
+The calendar has a row per day and is always broadcast. The currency dimension grows with the data, so its joins
+carry no hint: Spark broadcasts it while its size allows, and shuffles beyond that.
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ def fact_rows(quotes: DataFrame, dim_currency: DataFrame) -> DataFrame:
 
 def orphan_facts(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame) -> DataFrame:
     """The fact rows that miss a dimension, with `missing_date` and `missing_currency` saying which."""
-    flagged = flag_missing(fact, dim_date, "date_key", "missing_date")
-    return flag_missing(flagged, dim_currency, "currency_key", "missing_currency").where("missing_date OR missing_currency")
+    flagged = flag_missing(fact, F.broadcast(dim_date), "date_key", "missing_date")
+    flagged = flag_missing(flagged, dim_currency, "currency_key", "missing_currency")
+    return flagged.where("missing_date OR missing_currency")
 
 
 def reload_fact(warehouse: Warehouse, quotes: DataFrame, require_calendar: bool = False) -> None:
@@ -62,16 +63,14 @@ def reload_precise_fact(warehouse: Warehouse, quotes: DataFrame) -> None:
     """Replace the precise fact table with the quotes found in both dimensions, and quarantine the others."""
     dated = quotes.withColumn("date_key", date_key(F.col("rate_date")))
     keyed = (
-        flag_missing(dated, warehouse.read(DIM_DATE), "date_key", "missing_date")
+        flag_missing(dated, F.broadcast(warehouse.read(DIM_DATE)), "date_key", "missing_date")
         .join(warehouse.read(DIM_CURRENCY).select("char_code", "currency_key"), "char_code", "left")
         .withColumns({"missing_currency": F.col("currency_key").isNull(), "rate_value": F.col("value")})
     )
     is_orphan = F.col("missing_date") | F.col("missing_currency")
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.table(FACT_EXCHANGE_RATE).replace(keyed.where(~is_orphan).select(*FACT_EXCHANGE_RATE.columns)),
-        lambda: warehouse.table(ORPHAN_QUOTES).replace(keyed.where(is_orphan).select(*ORPHAN_QUOTES.columns)),
-    )
+    fact = keyed.where(~is_orphan).select(*FACT_EXCHANGE_RATE.columns)
+    orphans = keyed.where(is_orphan).select(*ORPHAN_QUOTES.columns)
+    warehouse.replace_all((FACT_EXCHANGE_RATE, fact), (ORPHAN_QUOTES, orphans))
 
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:

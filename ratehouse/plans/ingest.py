@@ -103,7 +103,9 @@ def failing_fields(documents: DataFrame) -> DataFrame:
     return fields.where(F.col("reason").isNotNull()).select(*REJECTED_FIELDS.columns)
 
 
-def upsert_documents(warehouse: Warehouse, documents: DataFrame, load_time: Column, newer_by: Sequence[str] = ()):
+def upsert_documents(
+    warehouse: Warehouse, documents: DataFrame, load_time: Column, newer_by: Sequence[str] = ()
+) -> None:
     """Parse the documents once, record the rejected ones, and upsert the others' quotes into the raw table."""
     with cached(judge_documents(documents)) as judged:
         counts = dict(judged.groupBy("verdict").count().collect())

@@ -40,7 +40,8 @@ def rebuild_mart(warehouse: Warehouse) -> None:
 
 def as_rates(quotes: DataFrame) -> DataFrame:
     """Quotes in the mart's terms: (full_date, char_code, rate_value)."""
-    return quotes.select(F.col("rate_date").alias("full_date"), "char_code", four_places(F.col("value")).alias("rate_value"))
+    rate = four_places(F.col("value"))
+    return quotes.select(F.col("rate_date").alias("full_date"), "char_code", rate.alias("rate_value"))
 
 
 def changed_moves(stored: DataFrame, rates: DataFrame) -> DataFrame:

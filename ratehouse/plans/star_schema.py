@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratehouse.operators.execution import concurrently
 from ratehouse.plans.dimensions import extend_dim_date, update_dim_currency
@@ -34,16 +35,19 @@ class Star(NamedTuple):
 
     def quotes(self) -> DataFrame:
         """The fact rows found in both dimensions, with their `full_date` and `char_code`."""
-        dated = self.fact.join(self.dim_date.select("date_key", "full_date"), "date_key")
+        # The calendar has a row per day. Currencies grow with the data, so Spark decides on those by their size.
+        dated = self.fact.join(F.broadcast(self.dim_date.select("date_key", "full_date")), "date_key")
         return dated.join(self.dim_currency.select("currency_key", "char_code"), "currency_key")
 
 
-def load_star_schema(warehouse: Warehouse) -> None:
+def load_star_schema(warehouse: Warehouse, locale: str = "en") -> None:
     """Load the star schema from stage. Each step can be repeated, so a stopped load is simply run again."""
     reload_landing(warehouse, warehouse.read(STAGE_RATES))
     landing = warehouse.read(LANDING)
     concurrently(
-        warehouse.spark, lambda: extend_dim_date(warehouse, landing), lambda: update_dim_currency(warehouse, landing)
+        warehouse.spark,
+        lambda: extend_dim_date(warehouse, landing, locale),
+        lambda: update_dim_currency(warehouse, landing),
     )
     reload_fact(warehouse, landing, require_calendar=True)
 
@@ -53,6 +57,6 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.trial(spark, data_dir, STAGE_RATES, DIM_DATE, DIM_CURRENCY)
     load_star_schema(warehouse)
     star = Star.in_warehouse(warehouse)
-    joined = star.fact.join(star.dim_date, "date_key").join(star.dim_currency, "currency_key")
+    joined = star.fact.join(F.broadcast(star.dim_date), "date_key").join(star.dim_currency, "currency_key")
     attributes = ["full_date", "day_of_week", "char_code", "num_code", "nominal", "name", "valid_from"]
     return joined.select(*FACT_RATES.key, *attributes, "rate_value", "load_dttm")

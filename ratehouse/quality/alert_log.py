@@ -8,9 +8,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.operators.series import daily_moves
+from ratehouse.functions.decimals import unit_change
+from ratehouse.operators.series import by_day, daily_moves
 from ratehouse.plans.alerts import ALERTED_QUOTE, RULE_NAME
-from ratehouse.schemas import ALERT_LOG, STAGE_RATES, TableSpec
+from ratehouse.schemas import ALERT_LOG, QUOTE_KEY, STAGE_RATES, TableSpec
 from ratehouse.settings import LARGE_MOVE, QUANTILE_ACCURACY, WATCHLIST
 from ratehouse.sources.datasets import read_table
 from ratehouse.sources.warehouse import Warehouse
@@ -38,7 +39,9 @@ def first_entries(log: DataFrame) -> DataFrame:
     return groups.select("*", "kept.*").select(*DISTINCT_ALERTS.columns)
 
 
-def review_alerts(log: DataFrame, quotes: DataFrame, threshold: Decimal = LARGE_MOVE, rule: str = RULE_NAME) -> DataFrame:
+def review_alerts(
+    log: DataFrame, quotes: DataFrame, threshold: Decimal = LARGE_MOVE, rule: str = RULE_NAME
+) -> DataFrame:
     """A `verdict` on each of the rule's alerts in the light of today's quotes."""
     current = daily_moves(quotes).select(
         F.col("rate_date").alias("full_date"),
@@ -60,6 +63,21 @@ def review_alerts(log: DataFrame, quotes: DataFrame, threshold: Decimal = LARGE_
     return matched.select("alert_id", *ALERTED_QUOTE, "current_rate", "current_ratio", verdict.alias("verdict"))
 
 
+def nominal_effects(quotes: DataFrame, threshold: Decimal = LARGE_MOVE) -> DataFrame:
+    """Each change of a currency's nominal, with the move that the mart shows for it and the true move per unit.
+
+    Its `effect` on the alert rule is false_alert, hidden_move or none.
+    """
+    previous = {f"prev_{name}": F.lag(name).over(by_day()) for name in ("value", "nominal")}
+    changes = daily_moves(quotes).withColumns(previous).where("nominal <> prev_nominal")
+    true_move = unit_change(F.col("value"), F.col("nominal"), F.col("prev_value"), F.col("prev_nominal"))
+    fires, should_fire = (F.abs(name) >= F.lit(threshold) for name in ("rate_change_pct", "unit_change"))
+    effect = F.when(fires & ~should_fire, "false_alert").when(should_fire & ~fires, "hidden_move").otherwise("none")
+    return changes.withColumn("unit_change", true_move).select(
+        *QUOTE_KEY, "prev_nominal", "nominal", "rate_change_pct", "unit_change", effect.alias("effect")
+    )
+
+
 def sweep_thresholds(
     quotes: DataFrame, thresholds: Sequence[Decimal] = CANDIDATE_THRESHOLDS, watchlist: Sequence[str] = WATCHLIST
 ) -> DataFrame:
@@ -86,7 +104,7 @@ def sweep_thresholds(
 
 def move_quantiles(quotes: DataFrame) -> DataFrame:
     """The approximate median, 90th and 99th percentile of the size of a move, for each month and for `all`."""
-    sizes = daily_moves(quotes).select(F.trunc("rate_date", "month").alias("month"), F.abs("rate_change_pct").alias("size"))
+    sizes = daily_moves(quotes).withColumns({"month": F.trunc("rate_date", "month"), "size": F.abs("rate_change_pct")})
     percentiles = F.percentile_approx("size", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     periods = sizes.rollup("month").agg(
         F.count("size").alias("moves"), *[percentiles[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))]
@@ -97,7 +115,8 @@ def move_quantiles(quotes: DataFrame) -> DataFrame:
 
 def dedupe_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log with the duplicates from reruns collapsed into their first entry."""
-    cleaned = Warehouse.trial(spark, data_dir).store(DISTINCT_ALERTS, first_entries(read_table(spark, data_dir, ALERT_LOG)))
+    entries = first_entries(read_table(spark, data_dir, ALERT_LOG))
+    cleaned = Warehouse.trial(spark, data_dir).store(DISTINCT_ALERTS, entries)
     kept = ["alert_id", "alert_dttm", "rate_value", "rate_change_pct"]
     return cleaned.select(*DISTINCT_ALERTS.key, *kept, "entries", "last_alert_dttm", "rate_differs")
 
@@ -107,6 +126,11 @@ def audit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_alerts(read_table(spark, data_dir, ALERT_LOG), read_table(spark, data_dir, STAGE_RATES))
 
 
+def nominal_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of nominal in stage, and whether each makes the two percent rule fire or stay silent wrongly."""
+    return nominal_effects(read_table(spark, data_dir, STAGE_RATES))
+
+
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each candidate threshold would have raised per month on stage's quotes."""
     sweep = sweep_thresholds(read_table(spark, data_dir, STAGE_RATES))

@@ -1,12 +1,18 @@
-"""Signs of a faulty feed in each currency's series: missing days, frozen quotes and implausible moves."""
+"""Signs of a faulty feed: missing days, frozen quotes, implausible moves and late loads."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratehouse.functions.dates import utc_day_start
+from ratehouse.operators.execution import with_computed
 from ratehouse.operators.series import MIN_OBSERVATIONS, by_day, daily_moves, run_starts
-from ratehouse.schemas import QUOTE_KEY, STAGE_RATES
+from ratehouse.schemas import QUOTE_KEY, RAW_RATES, STAGE_RATES
+from ratehouse.settings import ALERT_DELAY, WATCHLIST
 from ratehouse.sources.datasets import read_table
 
 
@@ -61,25 +67,38 @@ def find_outliers(quotes: DataFrame, deviations: int = 20) -> DataFrame:
     """The moves that lie over `deviations` median absolute deviations from their currency's median move."""
 
     def lower_median(values: Column) -> Column:
-        return F.get(F.sort_array(values), F.shiftright(F.size("ratios") - 1, 1))
+        return F.get(F.sort_array(values), F.shiftright(F.size("moves") - 1, 1))
 
     def distance(ratio: Column) -> Column:
         return F.abs(ratio - F.col("median_ratio"))
 
-    # A currency has at most one move a day, so its arrays are bounded by the calendar. Both follow the same rows.
-    has_ratio = F.col("rate_change_pct").isNotNull()
+    ratios = daily_moves(quotes).withColumnRenamed("rate_change_pct", "ratio")
+    move = F.when(F.col("ratio").isNotNull(), F.struct("rate_date", "ratio"))
+    # A currency has at most one move a day, so its array is bounded by the calendar.
     series = (
-        daily_moves(quotes)
-        .groupBy("char_code")
-        .agg(F.collect_list("rate_change_pct").alias("ratios"), F.collect_list(F.when(has_ratio, F.col("rate_date"))).alias("days"))
-        .where(F.size("ratios") >= MIN_OBSERVATIONS)
-        .withColumn("median_ratio", lower_median(F.col("ratios")))
-        .withColumn("median_deviation", lower_median(F.transform("ratios", distance)))
+        ratios.groupBy("char_code")
+        .agg(F.collect_list(move).alias("moves"))
+        .where(F.size("moves") >= MIN_OBSERVATIONS)
+        .withColumn("median_ratio", lower_median(F.col("moves.ratio")))
     )
-    moves = series.select("char_code", "median_ratio", "median_deviation", F.inline(F.arrays_zip("days", "ratios")))
-    limit = F.nullif(F.col("median_deviation"), F.lit(0)) * deviations
-    return moves.where(distance(F.col("ratios")) > limit).select(
-        F.col("days").alias("rate_date"), "char_code", F.col("ratios").alias("ratio"), "median_ratio", "median_deviation"
+    series = with_computed(series, {"median_deviation": lower_median(F.transform("moves.ratio", distance))})
+    moves = series.where("median_deviation > 0").select("*", F.inline("moves"))
+    outliers = moves.where(distance(F.col("ratio")) > F.col("median_deviation") * deviations)
+    return outliers.select(*QUOTE_KEY, "ratio", "median_ratio", "median_deviation")
+
+
+def find_late_loads(
+    quotes: DataFrame, delay: timedelta = ALERT_DELAY, watchlist: Sequence[str] = WATCHLIST
+) -> DataFrame:
+    """For each day, the quotes that were last written after that day's alert run, which therefore missed them."""
+    due = utc_day_start(F.col("rate_date"), delay)
+    is_late = F.col("load_dttm") > due
+    return quotes.groupBy("rate_date", due.alias("due_at")).agg(
+        F.count("*").alias("quotes"),
+        F.count_if(is_late).alias("late_quotes"),
+        F.count_if(is_late & F.col("char_code").isin(list(watchlist))).alias("late_on_watchlist"),
+        F.min("load_dttm").alias("first_load"),
+        F.max("load_dttm").alias("last_load"),
     )
 
 
@@ -96,3 +115,8 @@ def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely bad quotes in stage, judged by medians so that errors can't hide each other."""
     return find_outliers(read_table(spark, data_dir, STAGE_RATES))
+
+
+def load_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's raw quotes were in place before the morning alert run."""
+    return find_late_loads(read_table(spark, data_dir, RAW_RATES))

@@ -4,7 +4,9 @@ WITH ratios AS (
     FROM ({{daily_moves}})
     QUALIFY count(rate_change_pct) OVER (PARTITION BY char_code) >= 30
 ),
-distances AS (SELECT *, CAST(abs(CAST(ratio AS DECIMAL(19, 6)) - median_ratio) AS DECIMAL(19, 6)) AS distance FROM ratios)
+distances AS (
+    SELECT *, CAST(abs(CAST(ratio AS DECIMAL(19, 6)) - median_ratio) AS DECIMAL(19, 6)) AS distance FROM ratios
+)
 SELECT rate_date, char_code, ratio, median_ratio,
        quantile_disc(distance, 0.5) OVER (PARTITION BY char_code) AS median_deviation
 FROM distances

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratehouse.functions.decimals import rounded_ratio
+from ratehouse.functions.decimals import unit_change
 from ratehouse.operators.series import by_day, daily_moves, latest_day, usable_quotes
 from ratehouse.schemas import QUOTE_KEY, STAGE_RATES
 from ratehouse.settings import WATCHLIST
@@ -48,8 +48,7 @@ def strongest_movers(quotes: DataFrame, places: int = 5) -> DataFrame:
 def moves_per_unit(quotes: DataFrame) -> DataFrame:
     """Each usable quote's rate and move per single unit, in exact decimals, so that a new nominal is no move."""
     previous = {f"prev_{name}": F.lag(name).over(by_day()) for name in ("rate_date", "value", "nominal")}
-    # Over their common denominator the two unit rates are exact.
-    now, before = F.col("value") * F.col("prev_nominal"), F.col("prev_value") * F.col("nominal")
+    change = unit_change(F.col("value"), F.col("nominal"), F.col("prev_value"), F.col("prev_nominal"))
     # The wider dividend gives the quotient 26 places, enough for any nominal to round right at 10.
     unit_rate = (F.col("value").cast("decimal(28,16)") / F.col("nominal")).cast("decimal(22,10)")
     return (
@@ -60,7 +59,7 @@ def moves_per_unit(quotes: DataFrame) -> DataFrame:
             "nominal",
             unit_rate.alias("unit_rate"),
             F.col("prev_rate_date").alias("prev_date"),
-            rounded_ratio(now - before, before).alias("unit_change"),
+            change.alias("unit_change"),
             F.coalesce(F.col("nominal") != F.col("prev_nominal"), F.lit(False)).alias("nominal_changed"),
         )
     )

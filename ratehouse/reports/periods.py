@@ -50,7 +50,8 @@ def accounting_rates(quotes: DataFrame) -> DataFrame:
         )
     )
     periods = [
-        F.struct(F.lit(kind).alias("period_kind"), F.trunc("month", kind).alias("period_start")) for kind in PERIOD_KINDS
+        F.struct(F.lit(kind).alias("period_kind"), F.trunc("month", kind).alias("period_start"))
+        for kind in PERIOD_KINDS
     ]
     return (
         months.select("*", F.inline(F.array(*periods)))

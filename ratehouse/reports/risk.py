@@ -127,7 +127,8 @@ def worst_falls(quotes: DataFrame) -> DataFrame:
         .groupBy("char_code", "worst.share", "worst.peak_date", "worst.trough_date")
         .agg(F.min(F.when(recovered, F.col("rate_date"))).alias("recovery_date"))
     )
-    dates = [F.when(F.col("share") < 1, F.col(name)).alias(name) for name in ("peak_date", "trough_date", "recovery_date")]
+    has_fallen = F.col("share") < 1
+    dates = [F.when(has_fallen, F.col(name)).alias(name) for name in ("peak_date", "trough_date", "recovery_date")]
     return currencies.select("char_code", (1 - F.col("share")).alias("drawdown"), *dates)
 
 

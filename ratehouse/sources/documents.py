@@ -57,9 +57,11 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     A field is null if absent and '' if empty. `quotes` is null for a failed response and for malformed content.
     """
     others = documents.drop("content")
-    answers = documents.select(*others.columns, F.when(succeeded(F.col("http_status")), F.col("content")).alias("content"))
+    content = F.when(succeeded(F.col("http_status")), F.col("content"))
+    # One row group of documents can span several splits, so a scan with a split per core may still use only a few.
+    answers = spread(documents.select(*others.columns, content.alias("content")), splits_per_core=2)
     fields = ", ".join(f"{column} string" for column in FIELD_COLUMNS.values())
-    return spread(answers).mapInArrow(_parse_batches, f"{others.schema.toDDL()}, quotes array<struct<{fields}>>")
+    return answers.mapInArrow(_parse_batches, f"{others.schema.toDDL()}, quotes array<struct<{fields}>>")
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -106,7 +106,9 @@ class Table:
         with cached(updates) if self._current().is_partitioned else nullcontext():
             self.rewrite(updates, lambda stored: merge_rows(stored, updates, self.spec.key, newer_by))
 
-    def rewrite(self, around: DataFrame, change: Callable[[DataFrame], DataFrame], receipt: Receipt | None = None):
+    def rewrite(
+        self, around: DataFrame, change: Callable[[DataFrame], DataFrame], receipt: Receipt | None = None
+    ) -> None:
         """Replace the partitions that cover the dates in `around` by `change` of their rows; others aren't read."""
         version = self._writable()
         if not version.has(receipt):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ratehouse.operators.execution import concurrently
 from ratehouse.schemas import TableSpec
 from ratehouse.sources.datasets import table_path
 from ratehouse.sources.files import Files
@@ -43,6 +46,10 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def replace_all(self, *contents: tuple[TableSpec, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        concurrently(self.spark, *[partial(self.table(spec).replace, rows) for spec, rows in contents])
+
     def existing_tables(self) -> list[Table]:
         """Every table found under the root, opened for reading."""
         files = Files(self.spark)

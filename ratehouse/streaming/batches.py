@@ -26,7 +26,9 @@ def run_writer(writer: DataStreamWriter, progress_path: str, every: str | None =
         query.stop()
 
 
-def for_each_batch(stream: DataFrame, warehouse: Warehouse, job: str, handle: BatchHandler, every: str | None = None):
+def for_each_batch(
+    stream: DataFrame, warehouse: Warehouse, job: str, handle: BatchHandler, every: str | None = None
+) -> None:
     """Hand each batch of the stream to `handle`, keeping the job's progress in the warehouse."""
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -37,7 +39,9 @@ def for_each_batch(stream: DataFrame, warehouse: Warehouse, job: str, handle: Ba
     run_writer(stream.writeStream.foreachBatch(deliver), warehouse.progress_path(job), every)
 
 
-def for_each_new_change(changes: DataFrame, warehouse: Warehouse, job: str, handle: BatchHandler, every: str | None = None):
+def for_each_new_change(
+    changes: DataFrame, warehouse: Warehouse, job: str, handle: BatchHandler, every: str | None = None
+) -> None:
     """Like `for_each_batch`, but hand over each `seq` only once, however late it is delivered again.
 
     The changes seen so far are a table partitioned by commit time, and a batch looks only at its own periods.

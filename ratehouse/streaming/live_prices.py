@@ -67,7 +67,9 @@ def feed_board(warehouse: Warehouse, changes: DataFrame, every: str | None = Non
 def reprice(stored: DataFrame, rates: DataFrame) -> DataFrame:
     """Whole days of dollar prices after more (rate_date, char_code, unit_rate, seq)."""
     latest = latest_by_seq(stored.select(*rates.columns).unionByName(rates), QUOTE_KEY)
-    dollars = latest.where(F.col("char_code") == DOLLAR).selectExpr("rate_date", "unit_rate AS dollar", "seq AS usd_seq")
+    dollars = latest.where(F.col("char_code") == DOLLAR).select(
+        "rate_date", F.col("unit_rate").alias("dollar"), F.col("seq").alias("usd_seq")
+    )
     # There is one dollar quote per day.
     priced = latest.join(F.broadcast(dollars), "rate_date", "left")
     return priced.withColumn("usd_rate", F.try_divide("unit_rate", "dollar")).drop("dollar")

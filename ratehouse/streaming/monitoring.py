@@ -78,7 +78,9 @@ def large_corrections(changes: DataFrame, threshold: Decimal = LARGE_MOVE) -> Da
     return values.withColumn("ratio", ratio).where(F.abs("ratio") >= F.lit(threshold))
 
 
-def alert_corrections(warehouse: Warehouse, changes: DataFrame, every: str | None = None, threshold: Decimal = LARGE_MOVE):
+def alert_corrections(
+    warehouse: Warehouse, changes: DataFrame, every: str | None = None, threshold: Decimal = LARGE_MOVE
+) -> None:
     """Log each large correction exactly once. The log itself tells which changes have been alerted."""
     log = warehouse.table(CORRECTION_ALERTS)
 

@@ -17,6 +17,7 @@ from ratehouse.streaming.batches import run_writer
 
 TOPIC_PARTITIONS = 3
 CAPTURED_TABLES = ((SOURCE_SCHEMA, SOURCE_TABLE),)
+RATES_TOPIC = f"{TOPIC_PREFIX}.{SOURCE_SCHEMA}.{SOURCE_TABLE}"
 
 
 def encode_changes(

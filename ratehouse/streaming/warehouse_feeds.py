@@ -10,9 +10,19 @@ from ratehouse.functions.decimals import four_places, six_places
 from ratehouse.operators.changes import is_delete, is_storable_write, of_rates
 from ratehouse.operators.execution import cached
 from ratehouse.operators.keyed import latest_by_seq
+from ratehouse.plans.dimensions import update_dim_currency
 from ratehouse.plans.mart import RATE_MOVES, changed_moves
-from ratehouse.schemas import DIM_CURRENCY, FACT_RATES, FOUR_PLACES, QUOTE_KEY, RATE_CHANGES, SIX_PLACES, STAGE_RATES, TableSpec
-from ratehouse.sources.datasets import stream_table, table_path
+from ratehouse.schemas import (
+    DIM_CURRENCY,
+    FACT_RATES,
+    FOUR_PLACES,
+    QUOTE_KEY,
+    RATE_CHANGES,
+    SIX_PLACES,
+    STAGE_RATES,
+    TableSpec,
+)
+from ratehouse.sources.datasets import read_table, stream_table, table_path
 from ratehouse.sources.tables import Receipt
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming.batches import for_each_batch
@@ -56,17 +66,19 @@ def feed_fact(warehouse: Warehouse, changes: DataFrame, every: str | None = None
     quotes = writes.select(*QUOTE_KEY, "after_row.value", F.col("committed_at").alias("load_dttm"), "seq")
 
     def apply(batch: DataFrame, receipt: Receipt) -> None:
-        rates = latest_by_seq(batch, QUOTE_KEY).withColumn("rate_value", _stored_rate(F.col("value")))
-        keys = warehouse.read(DIM_CURRENCY).select("char_code", "currency_key")
-        with cached(rates.drop("value").join(keys, "char_code", "left")) as keyed:
-            is_known = F.col("currency_key").isNotNull()
-            facts = keyed.where(is_known).withColumn("date_key", date_key(F.col("rate_date")))
-            warehouse.table(FACT_RATES).upsert(facts.select(*FACT_RATES.stored_columns), ["seq"])
-            warehouse.table(PARKED_RATES).append(keyed.where(~is_known).drop("currency_key"), receipt)
+        rates = latest_by_seq(batch, QUOTE_KEY).withColumn("rate_value", _stored_rate(F.col("value"))).drop("value")
+        with cached(_with_fact_keys(warehouse, rates)) as keyed:
+            warehouse.table(PARKED_RATES).append(_upsert_known(warehouse, keyed), receipt)
 
     for_each_batch(quotes, warehouse, "feed_fact", apply, every)
 
 
+def release_parked(warehouse: Warehouse) -> None:
+    """Move the parked rates whose currency has since joined the dimension into the fact table."""
+    keyed = _with_fact_keys(warehouse, latest_by_seq(warehouse.read(PARKED_RATES), QUOTE_KEY))
+    warehouse.table(PARKED_RATES).replace(_upsert_known(warehouse, keyed))
+
+
 def feed_moves(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> None:
     """Keep the stored moves current. A late or corrected quote also repairs the move of the quote after it."""
     writes = of_rates(changes).where(is_storable_write())
@@ -95,6 +107,15 @@ def stream_fact_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACT_RATES)
 
 
+def replay_parked_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed fact table once the dimension has caught up with stage and the parked rates have been applied."""
+    warehouse = Warehouse.trial(spark, data_dir, FACT_RATES, DIM_CURRENCY)
+    feed_fact(warehouse, stream_table(spark, data_dir, RATE_CHANGES))
+    update_dim_currency(warehouse, read_table(spark, data_dir, STAGE_RATES))
+    release_parked(warehouse)
+    return warehouse.read(FACT_RATES)
+
+
 def stream_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates and moves that result from streaming the whole change log."""
     warehouse = Warehouse.trial(spark, data_dir)
@@ -102,6 +123,18 @@ def stream_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RATE_MOVES)
 
 
+def _with_fact_keys(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
+    keys = warehouse.read(DIM_CURRENCY).select("char_code", "currency_key")
+    return rates.join(keys, "char_code", "left").withColumn("date_key", date_key(F.col("rate_date")))
+
+
+def _upsert_known(warehouse: Warehouse, keyed: DataFrame) -> DataFrame:
+    """Upsert the rates that have a currency key into the fact table, and return the others."""
+    is_known = F.col("currency_key").isNotNull()
+    warehouse.table(FACT_RATES).upsert(keyed.where(is_known).select(*FACT_RATES.stored_columns), ["seq"])
+    return keyed.where(~is_known).select(*PARKED_RATES.columns)
+
+
 def _stored_rate(wire_value: Column) -> Column:
     """Rounded twice, as on the way through stage, so that streamed and daily loads agree."""
     return four_places(six_places(wire_value))

@@ -32,7 +32,8 @@ INPUT_TABLES = (
 def element(code: str | None = "AUD", **fields: str | None) -> str:
     """A quote's XML. A field that is None is left out."""
     texts = {"NumCode": "036", "CharCode": code, "Nominal": "1", "Name": "Доллар", "Value": "52,1", **fields}
-    return "<Valute>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in texts.items() if text is not None) + "</Valute>"
+    children = "".join(f"<{tag}>{text}</{tag}>" for tag, text in texts.items() if text is not None)
+    return f"<Valute>{children}</Valute>"
 
 
 def xml(*elements: str, declared: str = "windows-1251", encoded: str | None = None) -> bytes:
@@ -41,8 +42,8 @@ def xml(*elements: str, declared: str = "windows-1251", encoded: str | None = No
 
 
 def document(fetch_id: int, number: int, content: bytes | None, status: int | None = 200) -> dict:
-    fetched_at = instant(number, seconds=fetch_id)
-    return {"fetch_id": fetch_id, "rate_date": day(number), "fetched_at": fetched_at, "http_status": status, "content": content}
+    request = {"fetch_id": fetch_id, "rate_date": day(number), "fetched_at": instant(number, seconds=fetch_id)}
+    return {**request, "http_status": status, "content": content}
 
 
 def documents() -> list[dict]:
@@ -58,7 +59,8 @@ def documents() -> list[dict]:
         xml(element("DEF", Nominal=None, Name=None, Value=None)),
         xml(element("TWO", Value="1"), element("TWO", Value="2")),
         xml(element("REP", Value="1</Value><Value>bad")),
-        xml(f"<Earlier>{element('NES')}</Earlier><!-- {element('COM')} -->", element("LOW").replace("Valute", "valute")),
+        xml(f"<Earlier>{element('NES')}</Earlier><!-- {element('COM')} -->"),
+        xml(element("LOW").replace("Valute", "valute")),
         xml(element("💱💱💱"), declared="UTF-8"),
         xml(element("U16"), declared="UTF-16"),
         xml(element("BOM"), declared="UTF-8", encoded="utf-8-sig"),
@@ -86,7 +88,8 @@ def stage() -> list[dict]:
     chance = random.Random(1)
     market = [chance.gauss(0, 0.012) for _ in range(LAST_DAY + 1)]
     rows = []
-    for code, noise in {"USD": 0.002, "EUR": 0.01, "CNY": 0.008, "usd": 0.002, "Ёж": 0.02, "💱": 0.03, "ｚ": 0.01}.items():
+    noises = {"USD": 0.002, "EUR": 0.01, "CNY": 0.008, "usd": 0.002, "Ёж": 0.02, "💱": 0.03, "ｚ": 0.01}
+    for code, noise in noises.items():
         level = chance.uniform(10, 100)
         for number, common in enumerate(market):
             if day(number).weekday() not in (0, 6):
@@ -128,7 +131,8 @@ def changes() -> list[dict]:
 
     rows, clock = [], instant(1, hours=7)
     for seq in range(5, 3000, 5):
-        code, number = chance.choice(["USD"] * 4 + ["EUR", "usd", "Ёж", 'a"\\']), chance.choice([0, 0, 1, 2, 15, 60, 75])
+        code = chance.choice(["USD"] * 4 + ["EUR", "usd", "Ёж", 'a"\\'])
+        number = chance.choice([0, 0, 1, 2, 15, 60, 75])
         images = {"before_row": image(code, number), "after_row": image(code, number)}
         source = chance.choice([{}] * 18 + [{"source_schema": "FX"}, {"source_table": "cash_rates_raw"}])
         rows.append(change(seq, chance.choice("rccuuuuuudt"), code, number, committed_at=clock, **images, **source))
@@ -155,6 +159,7 @@ def records() -> list[dict]:
         "Name": ["x", None],
     }
     cases = [(name, field) for name, choices in fields.items() for field in choices]
+    rowless = (("null", -1), ("[]", 1.5), ("{}", 0))
     good = value(7)
     texts = [
         *[value(100 + i, code=f"K{i}", **{name: field}) for i, (name, field) in enumerate(cases)],
@@ -167,7 +172,7 @@ def records() -> list[dict]:
         value(49, value=5.0),
         value(60, code="DUP").replace('"value": 80.5', '"value": "first", "v\\u0061lue": 3'),
         value(61, code="NAN").replace("80.5", "NaN"),
-        *[f'{{"seq": 9, "op": "c", "after": {after}, "ts_ms": {ms}}}' for after, ms in (("null", -1), ("[]", 1.5), ("{}", 0))],
+        *[f'{{"seq": 9, "op": "c", "after": {after}, "ts_ms": {ms}}}' for after, ms in rowless],
         *[good[:-1], good[:60], good + " x", good + good, f"{good},{good}", f"[{good}]", f"\n {good} \t"],
         *[good.replace('"', "'"), "", "null", "5", '"text"', "{}", "heartbeat", None],
     ]
@@ -184,7 +189,7 @@ def records() -> list[dict]:
 
 
 def export() -> list[dict]:
-    instants = ["2025-11-20T09:00:00.1234567-03:30", "2025-11-20T24:00:00Z", "2025-11-20 06:00:00Z", "2025-11-20T06:00Z"]
+    instants = [f"2025-11-20{time}" for time in ("T09:00:00.1234567-03:30", "T24:00:00Z", " 06:00:00Z", "T06:00Z")]
     fields = {
         "rate_date": [None, -719162, -719163, 2932896, 2932897, 2**31 - 1],
         "char_code": [None, "", " USD", "💱💱💱"],
@@ -206,14 +211,18 @@ def star() -> tuple[list[dict], list[dict], list[dict]]:
     parts = {"year": 1, "quarter": 1, "month": 1, "day": 1, "day_of_week": 1, "is_weekend": False}
     dates = [{"date_key": date_key(n), "full_date": day(n), **parts} for n in range(-3, 121) if n != 7]
     keys = {"USD": 4, "EUR": 9, "CNY": 2, "ｚ": 30, "EXT": 31, "NOM": 32, "OLD": 2**40}
-    members = [{"currency_key": k, "char_code": c, "num_code": "9", "name": c, "is_active": k != 9} for c, k in keys.items()]
+    members = [
+        {"currency_key": key, "char_code": code, "num_code": "9", "name": code, "is_active": code != "EUR"}
+        for code, key in keys.items()
+    ]
     rates = {
         ((row["rate_date"] - day(0)).days, keys.get(row["char_code"], 77)): f"{row['value']:.4f}"
         for row in stage()
         if row["char_code"] in (*keys, "usd")
     }
     widest = "99999999999999.9999"
-    rates |= {(119, 4): "81.6", (120, 4): "244.8", (119, 9): "100", (120, 9): "98", (119, 2): "11.0001", (120, 2): "10.7"}
+    rates |= {(119, 4): "81.6", (120, 4): "244.8", (119, 9): "100", (120, 9): "98"}
+    rates |= {(119, 2): "11.0001", (120, 2): "10.7"}
     rates |= {(100, 31): widest, (101, 31): "-" + widest, (102, 31): widest, (103, 31): "-" + widest}
     # A move just short of half a millionth, which rounding in two steps would push over.
     rates |= {(104, 31): "20000000000000.0001", (105, 31): "20000010000000.0001"}
@@ -242,7 +251,8 @@ def alerts() -> list[dict]:
     rows = [entry(10 * i, row, series[i - 1]["value"] if i % 3 else None) for i, row in enumerate(series)]
     rows += [entry(501 + i, {**series[4], "value": Decimal(i // 2)}, None) for i in range(3)]
     others = [(quote("CNY", 120, 1), "DAILY_FX_MOVE_2PCT"), (quote("EUR", 120, 1), "MANUAL_REVIEW")]
-    return rows + [entry(600 + i, row, None, rule) for i, (row, rule) in enumerate(others)] + [entry(2**33, quote("GON", 1, 1), None)]
+    rows += [entry(600 + i, row, None, rule) for i, (row, rule) in enumerate(others)]
+    return rows + [entry(2**33, quote("GON", 1, 1), None)]
 
 
 def write_awkward_tables(folder: Path) -> None:

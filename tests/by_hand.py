@@ -100,7 +100,9 @@ def json_object(text: str | None) -> dict:
 
 def stage_row(after: object) -> dict | None:
     kinds = {"rate_date": [int], "nominal": [int], "value": [int, Decimal], "num_code": [str, type(None)]}
-    if not isinstance(after, dict) or any(type(after.get(name)) not in kinds.get(name, [str]) for name in QUOTE_COLUMNS):
+    if not isinstance(after, dict):
+        return None
+    if any(type(after.get(name)) not in kinds.get(name, [str]) for name in QUOTE_COLUMNS):
         return None
     value = six_places(Decimal(after["value"]))
     has_zone = re.fullmatch(r"[\d-]{10}T[\d:]{8}(\.\d+)?(Z|[+-]\d\d:\d\d)", after["load_dttm"])

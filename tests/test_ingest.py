@@ -25,7 +25,8 @@ def listed_by_hand(data_dir: str) -> list[tuple[dict, dict]]:
 
 def test_shredding_lists_every_quote_as_written(spark, data_dir):
     expected = [
-        place | {column: texts[tag] for tag, column in FIELD_COLUMNS.items()} for place, texts in listed_by_hand(data_dir)
+        place | {column: texts[tag] for tag, column in FIELD_COLUMNS.items()}
+        for place, texts in listed_by_hand(data_dir)
     ]
     assert_same_rows(ingest.shred_documents(spark, data_dir), expected)
 

@@ -9,10 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratehouse.history import revisions
-from ratehouse.operators import similarity
+from ratehouse.operators import numbering, similarity
 from ratehouse.operators.changes import of_rates
 from ratehouse.operators.components import component_roots
-from ratehouse.operators.numbering import number_rows
 from ratehouse.operators.ordered_groups import OrderedGroups, has_hot_group
 from ratehouse.operators.series import clean_returns
 from ratehouse.operators.series_batches import map_series
@@ -58,10 +57,13 @@ def test_only_a_hot_group_leads_to_slices(spark, skewed_dir):
 
 
 @pytest.mark.parametrize("one_task_rows", [0, 10_000])
-def test_ids_are_consecutive_in_code_point_order(spark, one_task_rows):
+def test_ids_are_consecutive_in_code_point_order(spark, one_task_rows, monkeypatch):
+    monkeypatch.setattr(numbering, "ONE_TASK_ROWS", one_task_rows)
     codes = [f"{letter}{number}" for letter in "aZЁｚ💱" for number in range(200)]
-    rows = spark.createDataFrame([(code,) for code in codes], "code string").repartition(5)
-    numbered = number_rows(rows, ["code"], "id", after=2**31, one_task_rows=one_task_rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.createDataFrame([(code,) for code in codes], "code string").repartition(5)
+    numbered = numbering.number_rows(rows, len(codes), ["code"], "id", after=2**31)
     assert values_of(numbered, "id", "code") == list(enumerate(sorted(codes), start=2**31 + 1))
 
 
@@ -80,7 +82,8 @@ def test_batches_never_cut_a_series(spark, awkward_dir):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(0).sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *[(150, n) for n in range(100, 200)], (300, 301), (301, 302), (302, 300), (301, 300)]
+    cycle = [(300, 301), (301, 302), (302, 300), (301, 300)]
+    links = [*zip(chain, chain[1:]), *[(150, n) for n in range(100, 200)], *cycle]
     expected = [(n, 0) for n in range(1, 40)] + [(n, 100) for n in range(101, 200)] + [(301, 300), (302, 300)]
     assert values_of(component_roots(spark.createDataFrame(links, "a int, b int")), "node", "root") == expected
 
@@ -95,22 +98,23 @@ def cloud(spark) -> tuple[Vectors, dict]:
     cosines = np.triu(unit @ unit.T, 1)
     pairs = {(f"{i:03}", f"{j:03}"): cosines[i, j] for i, j in np.argwhere(cosines >= 0.9)}
     rows = [(f"{i:03}", row.tobytes()) for i, row in enumerate(matrix)]
-    return Vectors(spark.createDataFrame(rows, "char_code string, vector binary"), 40), pairs
+    return Vectors(spark.createDataFrame(rows, "char_code string, vector binary"), *matrix.shape), pairs
 
 
 @pytest.mark.parametrize("hashing", [Hashing(bits=0, tables=1), Hashing(bits=4, tables=20)])
 def test_similar_pairs_are_found_with_and_without_hashing(cloud, hashing, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_VECTORS", 60)
+    monkeypatch.setattr(similarity, "STRIP_VECTORS", 16)
     monkeypatch.setattr(similarity, "POOL_VECTORS", 5)
     vectors, expected = cloud
-    found = values_of(similar_pairs(vectors, 0.9, 0, hashing), "*")
+    found = values_of(similar_pairs(vectors, 0.9, hashing), "*")
     assert len(found) == len(expected)
     assert {(a, b): cosine for a, b, cosine in found} == pytest.approx(expected, abs=1e-12)
 
 
 def test_a_tight_bloc_is_linked_without_listing_its_pairs(cloud):
     vectors, pairs = cloud
-    links = similarity_links(vectors, 0.9, 0)
+    links = similarity_links(vectors, 0.9, Hashing(bits=0, tables=1))
     assert links.count() < len(pairs) / 5
     assert component_roots(links).where(F.col("root") == "000").count() == 99
 

@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, rows_of, sql_rows
 QUERIES = [
     currencies.currency_attribute_versions,
     currencies.currency_history,
+    revisions.restore_raw_rates,
     revisions.compact_changes,
     revisions.rate_revision_history,
     revisions.rates_known_at_alert_time,
@@ -34,9 +35,11 @@ QUERIES = [
     mart.refresh_mart_increment,
     setup.init_warehouse,
     star_schema.build_star_schema,
+    alert_log.nominal_change_effects,
     alert_log.dedupe_alert_log,
     alert_log.audit_alerts,
     alert_log.alert_threshold_sweep,
+    feed.load_timeliness,
     feed.quote_gaps,
     feed.frozen_quotes,
     feed.outlier_moves,
@@ -63,6 +66,7 @@ QUERIES = [
     monitoring.stream_correction_alerts,
     monitoring.stream_hourly_changes,
     monitoring.stream_revision_bursts,
+    warehouse_feeds.replay_parked_rates,
     warehouse_feeds.stream_mirror_with_deletes,
     warehouse_feeds.stream_mart,
     warehouse_feeds.stream_fact_upserts,

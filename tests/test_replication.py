@@ -79,7 +79,8 @@ def test_a_snapshot_has_one_change_in_wire_form_per_raw_row(spark, data_dir):
     expected = [
         row
         | {"op": "r", "source_schema": "fx", "source_table": "daily_rates_raw", "value": float(row["value"])}
-        | {"epoch_day": (row["rate_date"] - EPOCH.date()).days, "load_dttm": f"{row['load_dttm']:%Y-%m-%dT%H:%M:%S.%fZ}"}
+        | {"epoch_day": (row["rate_date"] - EPOCH.date()).days}
+        | {"load_dttm": f"{row['load_dttm']:%Y-%m-%dT%H:%M:%S.%fZ}"}
         for row in given_rows(data_dir, RAW_RATES)
     ]
     assert_same_rows(changes, expected)

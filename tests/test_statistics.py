@@ -43,7 +43,7 @@ def returns_of(data_dir: str, limit: float = 0.5) -> dict[str, dict[date, float]
 
 
 def vectors_of(data_dir: str) -> tuple[list[str], np.ndarray]:
-    series = {code: values for code, values in returns_of(data_dir).items() if len(values) >= 30 and any(values.values())}
+    series = {code: days for code, days in returns_of(data_dir).items() if len(days) >= 30 and any(days.values())}
     return list(series), pd.DataFrame(series).fillna(0).to_numpy().T
 
 
@@ -52,7 +52,8 @@ def alike_pairs(data_dir: str) -> list[dict]:
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = np.triu(unit @ unit.T, 1)
     return [
-        {"code_a": codes[i], "code_b": codes[j], "similarity": float(cosines[i, j])} for i, j in np.argwhere(cosines >= 0.9)
+        {"code_a": codes[i], "code_b": codes[j], "similarity": float(cosines[i, j])}
+        for i, j in np.argwhere(cosines >= 0.9)
     ]
 
 
@@ -73,7 +74,8 @@ def test_drawdowns_equal_exact_fractions(spark, data_dir):
         share, trough_date, peak_date, peak = min(falls)
         recovery_date = next((when for when, rate in rates if when > trough_date and rate >= peak), None)
         dates = {"peak_date": peak_date, "trough_date": trough_date, "recovery_date": recovery_date}
-        expected.append({"char_code": code, "drawdown": float(1 - share), **(dates if share < 1 else dict.fromkeys(dates))})
+        dates = dates if share < 1 else dict.fromkeys(dates)
+        expected.append({"char_code": code, "drawdown": float(1 - share), **dates})
     assert_same_rows(risk.max_drawdown(spark, data_dir), expected)
 
 
@@ -167,14 +169,19 @@ def test_risk_classes_are_tight_stable_and_ordered(spark, data_dir):
 
 def test_fewer_distinct_profiles_give_fewer_classes(spark):
     profiles = spark.createDataFrame([(0.0, size, 0.1) for size in (0.3, 0.1, 0.3, 0.2)], risk_classes.TRAITS)
-    assert values_of(risk_classes.classify(profiles), "volatility", "cluster") == [(0.1, 1), (0.2, 2), (0.3, 3), (0.3, 3)]
+    classes = values_of(risk_classes.classify(profiles), "volatility", "cluster")
+    assert classes == [(0.1, 1), (0.2, 2), (0.3, 3), (0.3, 3)]
 
 
 def held_out(data_dir: str) -> list[dict]:
     days = [row["rate_date"] for row in given_rows(data_dir, STAGE_RATES)]
     start = max(days, default=date.max) - timedelta(days=59)
-    series = returns_of(data_dir).items()
-    return [{"rate_date": d, "char_code": code, "actual": r} for code, values in series for d, r in values.items() if d >= start]
+    return [
+        {"rate_date": when, "char_code": code, "actual": value}
+        for code, days in returns_of(data_dir).items()
+        for when, value in days.items()
+        if when >= start
+    ]
 
 
 def test_forecasts_cover_the_holdout_and_hold_their_own_against_forecasting_zero(spark, data_dir, sample_dir):
@@ -200,7 +207,8 @@ def test_warnings_cover_the_holdout_and_rank_large_moves_first(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("backtest", "prediction"), [(forecasts.backtest_momentum, "forecast"), (forecasts.backtest_warnings, "probability")]
+    ("backtest", "prediction"),
+    [(forecasts.backtest_momentum, "forecast"), (forecasts.backtest_warnings, "probability")],
 )
 def test_a_prediction_ignores_its_own_and_later_days(spark, awkward_dir, backtest, prediction):
     def up_to_day_120(factor_from_then: float) -> list[tuple]:

@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from ratehouse.plans.ingest import REJECTED_DOCUMENTS
 from ratehouse.plans.mart import RATE_MOVES
+from ratehouse.plans.setup import ensure_tables
 from ratehouse.schemas import (
-    DIM_CURRENCY,
     FACT_RATES,
     RATE_CHANGES,
     RATE_DOCUMENTS,
@@ -68,8 +68,8 @@ def deliver_badly(warehouse: Warehouse, tmp_path: Path, monkeypatch) -> Callable
 @pytest.mark.parametrize("name", CHANGE_STREAMS)
 def test_change_stream(name, warehouse, awkward_dir, deliver_badly):
     job, read = CHANGE_STREAMS[name]
-    for spec, start in ((FACT_RATES, FACT_RATES), (DIM_CURRENCY, DIM_CURRENCY), (warehouse_feeds.STAGE_MIRROR, STAGE_RATES)):
-        warehouse.table(spec).create(table_path(awkward_dir, start))
+    ensure_tables(warehouse, data_dir=awkward_dir)
+    warehouse.table(warehouse_feeds.STAGE_MIRROR).create(table_path(awkward_dir, STAGE_RATES))
     deliver_badly(job, RATE_CHANGES, given_rows(awkward_dir, RATE_CHANGES))
     expected = sql_rows(awkward_dir, load_sql(name))
     assert expected

@@ -79,7 +79,7 @@ def test_the_mart_and_calendar_of_a_worked_example(example):
 
 def test_sql_reaches_every_layer_by_name(example):
     text = "SELECT count(*) FROM stage_rates s JOIN mart m ON rate_date = full_date WHERE s.char_code = :code"
-    assert layers.run_sql(example, text, code="JPY").first()[0] == 8
+    assert layers.run_sql(example, text, {"code": "JPY"}).first()[0] == 8
 
 
 def test_the_default_rule_fires_on_a_tripling_and_again_on_a_rerun(example, warehouse):
@@ -103,6 +103,16 @@ def test_the_two_percent_rule_and_its_backfill_never_repeat_an_alert(example, wa
     assert warehouse.read(ALERT_LOG).inputFiles() == files
 
 
+def test_a_missed_day_can_be_alerted_afterwards(example, warehouse):
+    added = alerts.alert_day(warehouse, example.read(MART), day(1), alerts.TWO_PERCENT)
+    assert values_of(added, "full_date", "char_code") == [(day(1), "EUR"), (day(1), "USD")]
+
+
+def test_calendar_names_follow_the_locale(spark, warehouse):
+    dimensions.extend_dim_date(warehouse, frame(spark, LANDING, [quote("USD", 3, 1)]), locale="ru")
+    assert values_of(warehouse.read(DIM_DATE), "month_name", "day_name") == [("ноябрь", "воскресенье")]
+
+
 def test_reloads_keep_keys_overwrite_attributes_and_can_empty_the_facts(warehouse):
     load(warehouse, quote("JPY", 5, 50, nominal=100))
     load(warehouse, quote("AUD", 6, 1), quote("JPY", 0, 50, nominal=100), quote("JPY", 6, 5, nominal=10, num_code=None))
