@@ -13,17 +13,18 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.plans import alerts, capture, catch_up, daily_run, facts, ingest, layers, mart, setup, star_schema
-from ratehouse.schemas import LANDING, MART, RATE_CHANGES, RAW_RATES, STAGE_RATES, TOPIC_RECORDS
+from ratehouse.schemas import LANDING, MART, RATE_CHANGES, RATE_DOCUMENTS, RAW_RATES, STAGE_RATES, TOPIC_RECORDS
 from ratehouse.session import build_session
 from ratehouse.settings import FIRST_DAY, WATCHLIST
 from ratehouse.sources import broker
 from ratehouse.sources.datasets import stream_files
 from ratehouse.sources.documents import read_document_files
 from ratehouse.sources.publisher import http_publisher
-from ratehouse.sources.tables import PARTITION_WIDTHS
+from ratehouse.sources.tables import PERIODS
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming import live_prices, monitoring, publish, replicate, warehouse_feeds
 from ratehouse.streaming.batches import run_writer
+from ratehouse.streaming.documents import ingest_arrivals
 
 Options = argparse.Namespace
 
@@ -67,6 +68,12 @@ def _ingest(warehouse: Warehouse, options: Options) -> None:
     ingest.load_documents(warehouse, _documents(warehouse, options), options.clock)
 
 
+def _ingest_stream(warehouse: Warehouse, options: Options) -> None:
+    """Upsert documents into the raw table as their Parquet files arrive."""
+    documents = stream_files(warehouse.spark, options.documents, RATE_DOCUMENTS, options.batch_files)
+    ingest_arrivals(warehouse, documents, options.every)
+
+
 def _snapshot(warehouse: Warehouse, options: Options) -> None:
     """Add every raw row to a change log."""
     capture.log_snapshot(warehouse.read(RAW_RATES), options.changes, options.clock)
@@ -159,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     common, documents, rule, changes, topic, stream = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     common.add_argument("folder", help="the warehouse's root; for query, the data folder")
     common.add_argument("--master", help="the Spark master, if not given to spark-submit")
-    common.add_argument("--partition-by", choices=PARTITION_WIDTHS, default="month")
+    common.add_argument("--partition-by", choices=PERIODS, default="month")
     common.add_argument("--clock", type=_instant, default=datetime.now(timezone.utc), help="the run's time, ISO 8601")
     common.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     common.add_argument("--show", type=int, default=20, help="how many rows of the result to show")
@@ -188,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--since", type=date.fromisoformat, default=FIRST_DAY)
     fetch.add_argument("--through", type=date.fromisoformat, help="the last day; by default that of the clock")
     command("ingest", _ingest, documents)
+    command("ingest-stream", _ingest_stream, stream).add_argument("--documents", required=True, help="their folder")
     command("snapshot", _snapshot, changes)
     command("publish", _publish, changes, topic, stream)
     command("replicate", _replicate, topic, stream)

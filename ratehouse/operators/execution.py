@@ -30,6 +30,11 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The most tasks that a shuffle of the rows is divided into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
     """Share scanned rows among all cores before costly per-row work, unless the scan has more splits than given."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

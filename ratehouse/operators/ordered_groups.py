@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratehouse.operators.execution import shuffle_tasks
 from ratehouse.sources.scratch import materialize
 
 # A group with fewer rows than this is never worth slicing.
@@ -27,7 +28,7 @@ def has_hot_group(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_GROUP
     fraction = min(1.0, 100 / hot_rows)
     sizes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > max(hot_rows * fraction, total / _shuffle_tasks(rows))
+    return total is not None and largest > max(hot_rows * fraction, total / shuffle_tasks(rows))
 
 
 def drop_copies(rows: DataFrame, key: Sequence[str], order: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
@@ -55,7 +56,7 @@ class OrderedGroups:
         """Arrange the rows, in slices if they have a hot group."""
         if not has_hot_group(rows, key, hot_rows):
             return cls(rows, tuple(key), order)
-        ranges = rows.distinct().repartitionByRange(_shuffle_tasks(rows), *key, order)
+        ranges = rows.distinct().repartitionByRange(shuffle_tasks(rows), *key, order)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         # Only the last key of a slice can continue in the next one.
         last_keys = sliced.groupBy("_slice").agg(F.max(F.struct(*key)).alias("key")).select("key.*")
@@ -101,7 +102,3 @@ class OrderedGroups:
         )
         joined = rows.join(F.broadcast(carried), piece, "left")
         return replace(self, rows=joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried"))
-
-
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

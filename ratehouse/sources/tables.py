@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from typing import NamedTuple
@@ -19,13 +20,26 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import date_key, utc_date
 from ratehouse.operators.constraints import conform
-from ratehouse.operators.execution import cached
+from ratehouse.operators.execution import cached, shuffle_tasks
 from ratehouse.operators.keyed import merge_rows
 from ratehouse.schemas import TableSpec, ddl
 from ratehouse.sources.files import Files
 
-# How many consecutive yyyymmdd numbers one partition spans.
-PARTITION_WIDTHS = {"day": 1, "month": 100, "year": 10_000}
+
+class Period(NamedTuple):
+    """A size of partition: how many consecutive yyyymmdd numbers it spans, and how many make a year."""
+
+    width: int
+    per_year: int
+
+
+PERIODS = {"day": Period(1, 365), "month": Period(100, 12), "year": Period(10_000, 1)}
+
+# Up to this many files for a year of data cost less than the shuffle that would merge them.
+_FILES_PER_YEAR = 2_500
+
+# Every append adds a folder. When a period has this many, the next append merges them.
+FOLDERS_PER_PERIOD = 32
 
 
 class Receipt(NamedTuple):
@@ -37,7 +51,7 @@ class Receipt(NamedTuple):
 
 class _Folder(NamedTuple):
     path: str
-    days: Sequence[int] | None = None
+    days: tuple[int, int] | None = None
 
     def may_hold(self, days: Sequence[int]) -> bool:
         """Whether any of the sorted yyyymmdd numbers lies in this folder's half-open range."""
@@ -65,7 +79,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.spec = spec
-        self._width = PARTITION_WIDTHS[partition_by]
+        self._period = PERIODS[partition_by]
         self._files = Files(spark)
 
     def exists(self) -> bool:
@@ -94,7 +108,7 @@ class Table:
         """Add `rows`, leaving the stored ones as they are."""
         version = self._writable()
         if not version.has(receipt):
-            self._commit(version, version.folders + self._write(rows), receipt)
+            self._commit(version, self._compacted(version.folders) + self._write(rows), receipt)
 
     def upsert(self, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
         """Insert `rows`, which have distinct keys, or put them in the place of the stored rows with their keys.
@@ -157,11 +171,20 @@ class Table:
         if self.spec.dated_by is None:
             rows.write.parquet(target)
             return [_Folder(folder)]
-        # Rebalancing splits a large period over many tasks and merges small ones, so files come out evenly sized.
-        dated = rows.withColumn("period", F.floor(self._day() / self._width)).hint("rebalance", "period")
+        width, per_year = self._period
+        dated = rows.withColumn("period", F.floor(self._day() / width))
+        if shuffle_tasks(rows) * per_year > _FILES_PER_YEAR:
+            # Otherwise every task writes a file to every period. A large period is still shared among many tasks.
+            dated = dated.hint("rebalance", "period")
         dated.write.partitionBy("period").parquet(target)
         periods = [int(name.removeprefix("period=")) for name in self._files.subfolders(target) if "=" in name]
-        return [_Folder(f"{folder}/period={p}", (p * self._width, (p + 1) * self._width)) for p in periods]
+        return [_Folder(f"{folder}/period={period}", (period * width, (period + 1) * width)) for period in periods]
+
+    def _compacted(self, folders: Sequence[_Folder]) -> list[_Folder]:
+        sizes = Counter(folder.days for folder in folders)
+        crowded = [folder for folder in folders if sizes[folder.days] >= FOLDERS_PER_PERIOD]
+        merged = self._write(self._scan(crowded, self.spec.stored_columns)) if crowded else []
+        return [folder for folder in folders if folder not in crowded] + merged
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
@@ -178,7 +201,8 @@ class Table:
         if number == 0:
             return _Version(0, dict(self.spec.columns), [], {})
         saved = json.loads(self._files.read_text(self._version_path(number)))
-        return _Version(number, saved["columns"], [_Folder(**entry) for entry in saved["folders"]], saved["receipts"])
+        folders = [_Folder(path, days and tuple(days)) for path, days in saved["folders"].items()]
+        return _Version(number, saved["columns"], folders, saved["receipts"])
 
     def _writable(self) -> _Version:
         version = self._current()
@@ -188,5 +212,5 @@ class Table:
 
     def _commit(self, base: _Version, folders: Sequence[_Folder], receipt: Receipt | None = None) -> None:
         receipts = {**base.receipts, receipt.writer: receipt.work} if receipt else base.receipts
-        saved = {"columns": base.columns, "folders": [folder._asdict() for folder in folders], "receipts": receipts}
+        saved = {"columns": base.columns, "folders": dict(folders), "receipts": receipts}
         self._files.create_text(self._version_path(base.number + 1), json.dumps(saved))

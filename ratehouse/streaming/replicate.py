@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +38,7 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     The other outcomes are tombstone, delete, and the reasons in `REJECTIONS`.
     """
-    body = parse_object(F.col("record_value"), "seq: variant, op: variant, after: map<string, variant>")
+    body = parse_object(F.col("record_value"), "seq: bigint, op: string, after: map<string, variant>")
     after = F.col("body.after")
     known = F.lit(list(QUOTE_COLUMNS))
     members = spread(records).withColumn("body", body).withColumns(
@@ -56,13 +54,9 @@ def decode_records(records: DataFrame) -> DataFrame:
         "nominal": json_integer(field["nominal"], "int"),
         "value": json_number(field["value"], SIX_PLACES),
     }
-    others = {
-        "seq": json_integer(F.col("body.seq"), "bigint"),
-        "op": json_string(F.col("body.op")),
-        "load_dttm": parse_instant(json_string(field["load_dttm"])),
-    }
+    texts["load_dttm"] = parse_instant(json_string(field["load_dttm"]))
     # In a single step the conversions would compile into one method that is too large for the JVM to optimise.
-    typed = reduce(with_computed, (texts, numbers, others), members)
+    typed = with_computed(with_computed(members, texts), numbers).select("*", "body.seq", "body.op")
     is_change = F.col("seq").isNotNull() & F.col("op").isNotNull() & F.col("op").isin(*WRITE_OPS, "d")
     # A mistyped field has become null, which stage's rules catch for all but the optional numeric code.
     mistyped_num_code = F.col("num_code").isNull() & (json_type(field["num_code"]) != "null")

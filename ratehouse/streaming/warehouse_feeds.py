@@ -61,22 +61,20 @@ def read_mirror(warehouse: Warehouse) -> DataFrame:
 
 
 def feed_fact(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> None:
-    """Upsert changes into the fact table. Those of currencies that the dimension lacks at that moment are parked."""
+    """Upsert changes into the fact table. Those of currencies that the dimension lacks are parked until it has them."""
     writes = of_rates(changes).where(is_storable_write())
     quotes = writes.select(*QUOTE_KEY, "after_row.value", F.col("committed_at").alias("load_dttm"), "seq")
 
-    def apply(batch: DataFrame, receipt: Receipt) -> None:
-        rates = latest_by_seq(batch, QUOTE_KEY).withColumn("rate_value", _stored_rate(F.col("value"))).drop("value")
-        with cached(_with_fact_keys(warehouse, rates)) as keyed:
-            warehouse.table(PARKED_RATES).append(_upsert_known(warehouse, keyed), receipt)
+    def apply(batch: DataFrame, _: Receipt) -> None:
+        rates = batch.withColumn("rate_value", _stored_rate(F.col("value"))).drop("value")
+        _upsert_or_park(warehouse, rates.unionByName(warehouse.read(PARKED_RATES)))
 
     for_each_batch(quotes, warehouse, "feed_fact", apply, every)
 
 
 def release_parked(warehouse: Warehouse) -> None:
-    """Move the parked rates whose currency has since joined the dimension into the fact table."""
-    keyed = _with_fact_keys(warehouse, latest_by_seq(warehouse.read(PARKED_RATES), QUOTE_KEY))
-    warehouse.table(PARKED_RATES).replace(_upsert_known(warehouse, keyed))
+    """Apply the parked rates whose currency has joined the dimension, without waiting for the stream's next batch."""
+    _upsert_or_park(warehouse, warehouse.read(PARKED_RATES))
 
 
 def feed_moves(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> None:
@@ -123,16 +121,14 @@ def stream_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RATE_MOVES)
 
 
-def _with_fact_keys(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
+def _upsert_or_park(warehouse: Warehouse, rates: DataFrame) -> None:
     keys = warehouse.read(DIM_CURRENCY).select("char_code", "currency_key")
-    return rates.join(keys, "char_code", "left").withColumn("date_key", date_key(F.col("rate_date")))
-
-
-def _upsert_known(warehouse: Warehouse, keyed: DataFrame) -> DataFrame:
-    """Upsert the rates that have a currency key into the fact table, and return the others."""
     is_known = F.col("currency_key").isNotNull()
-    warehouse.table(FACT_RATES).upsert(keyed.where(is_known).select(*FACT_RATES.stored_columns), ["seq"])
-    return keyed.where(~is_known).select(*PARKED_RATES.columns)
+    with cached(latest_by_seq(rates, QUOTE_KEY).join(keys, "char_code", "left")) as keyed:
+        facts = keyed.where(is_known).withColumn("date_key", date_key(F.col("rate_date")))
+        # In this order a stop between the two writes leaves a rate in both tables, rather than in neither.
+        warehouse.table(FACT_RATES).upsert(facts.select(*FACT_RATES.stored_columns), ["seq"])
+        warehouse.table(PARKED_RATES).replace(keyed.where(~is_known).drop("currency_key"))
 
 
 def _stored_rate(wire_value: Column) -> Column:

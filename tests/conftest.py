@@ -15,7 +15,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
         # No result may depend on the session's zone, so the tests use one with a half-hour offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
