@@ -16,15 +16,20 @@ from ratehouse.sources.datasets import read_table
 _FEW_QUOTES = 500_000
 
 
-def rates_in_force(quotes: DataFrame, through: Column | None = None) -> DataFrame:
+def rates_in_force(quotes: DataFrame, through: Column, since: Column | None = None) -> DataFrame:
     """For each currency and `calendar_date`, its latest usable quote on or before that day.
 
-    The days run from a currency's first usable quote to `through`, by default the table's latest day.
+    The days run from a currency's first usable quote, or from `since` if that is later, to `through`.
     """
-    last_day = latest_day(quotes) if through is None else through
-    spans = usable_quotes(quotes).withColumn("next_date", F.lead("rate_date").over(by_day()))
-    spans = spans.withColumn("valid_to", F.least(F.date_sub("next_date", 1), last_day)).where("rate_date <= valid_to")
-    aged = spans.withColumn("age_days", F.explode(F.sequence(F.lit(0), F.datediff("valid_to", "rate_date"))))
+    series = usable_quotes(quotes).withColumn("next_date", F.lead("rate_date").over(by_day()))
+    first_day = F.col("rate_date") if since is None else F.greatest("rate_date", since)
+    spans = series.withColumns(
+        {
+            "first_age": F.datediff(first_day, "rate_date"),
+            "last_age": F.datediff(F.least(F.date_sub("next_date", 1), through), "rate_date"),
+        }
+    )
+    aged = spans.where("first_age <= last_age").withColumn("age_days", F.explode(F.sequence("first_age", "last_age")))
     return aged.select(
         "char_code",
         F.date_add("rate_date", "age_days").alias("calendar_date"),
@@ -53,21 +58,22 @@ def value_in_roubles(payments: DataFrame, quotes: DataFrame) -> DataFrame:
     payments over its days, and lets Spark split any day that is still too large.
     """
     count, latest = quotes.agg(F.count("*"), F.max("rate_date")).first()
-    last_day = F.lit(latest).cast("date")
-    rates = rates_in_force(quotes, last_day).select(
+    # The last quoted day's rates stay in force from then on.
+    lookup_day = F.when(F.col("pay_date") > latest, F.lit(latest)).otherwise(F.col("pay_date"))
+    first_day, last_day = payments.agg(F.min(lookup_day), F.max(lookup_day)).first()
+    rates = rates_in_force(quotes, F.lit(last_day).cast("date"), F.lit(first_day).cast("date")).select(
         "char_code", "calendar_date", "quote_date", (F.col("value").cast("double") / F.col("nominal")).alias("_rate")
     )
     if count > _FEW_QUOTES:
         rates = rates.hint("merge")
-    # The last quoted day's rates stay in force from then on.
-    lookup_day = F.when(F.col("pay_date") > last_day, last_day).otherwise(F.col("pay_date"))
     matched = payments.withColumn("calendar_date", lookup_day).join(rates, ["char_code", "calendar_date"], "left")
     return matched.select(*payments.columns, "quote_date", (F.col("amount") * F.col("_rate")).alias("amount_rub"))
 
 
 def filled_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rate for every currency in stage and every calendar day, carried over outages and gaps."""
-    return rates_in_force(read_table(spark, data_dir, STAGE_RATES))
+    stage = read_table(spark, data_dir, STAGE_RATES)
+    return rates_in_force(stage, through=latest_day(stage))
 
 
 def cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:

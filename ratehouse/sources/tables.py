@@ -88,7 +88,7 @@ class Table:
     def create(self, starting_from: str | None = None) -> bool:
         """Create the table if it is absent, and say whether it was.
 
-        `starting_from` names existing Parquet data that becomes the first content, without being copied or changed.
+        `starting_from` names a Parquet file or flat folder that becomes the first content. It is read in place.
         """
         if self.exists():
             return False
@@ -145,7 +145,8 @@ class Table:
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
     def _day(self) -> Column:
-        column, kind = F.col(self.spec.dated_by), self.spec.columns[self.spec.dated_by]
+        name, kind = self.spec.dated_by, self.spec.columns[self.spec.dated_by]
+        column = F.coalesce(name, F.raise_error(f"{self.spec.name} takes no row without {name}"))
         if kind == "bigint":
             return column
         return date_key(utc_date(column) if kind == "timestamp" else column)

@@ -38,34 +38,14 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     The other outcomes are tombstone, delete, and the reasons in `REJECTIONS`.
     """
-    body = parse_object(F.col("record_value"), "seq: bigint, op: string, after: map<string, variant>")
-    after = F.col("body.after")
-    known = F.lit(list(QUOTE_COLUMNS))
-    members = spread(records).withColumn("body", body).withColumns(
-        {
-            "members": F.transform(known, lambda name: last_member(after, name)),
-            "has_unknown": F.exists(F.map_keys(after), lambda name: ~F.array_contains(known, name)),
-        }
-    )
-    field = {name: F.col("members")[position] for position, name in enumerate(QUOTE_COLUMNS)}
-    texts = {name: json_string(field[name]) for name in ("num_code", "char_code", "name")}
-    numbers = {
-        "rate_date": json_integer(field["rate_date"], "int"),
-        "nominal": json_integer(field["nominal"], "int"),
-        "value": json_number(field["value"], SIX_PLACES),
-    }
-    texts["load_dttm"] = parse_instant(json_string(field["load_dttm"]))
-    # In a single step the conversions would compile into one method that is too large for the JVM to optimise.
-    typed = with_computed(with_computed(members, texts), numbers).select("*", "body.seq", "body.op")
+    typed = _with_fields(spread(records))
     is_change = F.col("seq").isNotNull() & F.col("op").isNotNull() & F.col("op").isin(*WRITE_OPS, "d")
-    # A mistyped field has become null, which stage's rules catch for all but the optional numeric code.
-    mistyped_num_code = F.col("num_code").isNull() & (json_type(field["num_code"]) != "null")
     outcome = (
         F.when(F.col("record_value").isNull(), "tombstone")
         .when(~is_change, "malformed")
         .when(is_delete(), "delete")
-        .when(F.col("has_unknown"), "unknown_field")
-        .when(mistyped_num_code | (broken_rules(stage_rules(typed_columns(typed))) != ""), "bad_row")
+        .when(F.col("has_unknown_field"), "unknown_field")
+        .when(F.col("has_mistyped_num_code") | (broken_rules(stage_rules(typed_columns(typed))) != ""), "bad_row")
         .otherwise("ok")
     )
     return typed.withColumns({"outcome": outcome, "rate_date": from_epoch_days(F.col("rate_date"))}).select(
@@ -81,6 +61,7 @@ def replicate_topic(warehouse: Warehouse, records: DataFrame, every: str | None
 
     def apply(batch: DataFrame, _: Receipt) -> None:
         is_rejected = F.col("outcome").isin(*REJECTIONS)
+        # Only the quarantine needs the original text, so it isn't cached for the other records.
         texts = {name: F.when(is_rejected, F.col(name)) for name in ("record_key", "record_value")}
         with cached(decode_records(batch).withColumns(texts)) as decoded:
             counts = dict(decoded.groupBy("outcome").count().collect())
@@ -105,3 +86,32 @@ def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record on the topic as a typed stage row, or the reason why it can't be applied."""
     records = read_table(spark, data_dir, TOPIC_RECORDS).select(*TOPIC_RECORDS.key, "record_value")
     return decode_records(records).drop("record_value")
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add the envelope's `seq` and `op` and the after image's fields, each null if missing or of the wrong JSON type.
+
+    As the numeric code may rightly be null, a flag tells whether it was mistyped; another tells of unknown fields.
+    """
+    body = parse_object(F.col("record_value"), "seq: bigint, op: string, after: map<string, variant>")
+    after, known = F.col("body.after"), F.lit(list(QUOTE_COLUMNS))
+    unwrapped = records.withColumn("body", body).select(
+        *records.columns,
+        "body.seq",
+        "body.op",
+        F.transform(known, lambda name: last_member(after, name)).alias("members"),
+        F.exists(F.map_keys(after), lambda name: ~F.array_contains(known, name)).alias("has_unknown_field"),
+    )
+    member = {name: F.col("members")[position] for position, name in enumerate(QUOTE_COLUMNS)}
+    texts = {
+        **{name: json_string(member[name]) for name in ("num_code", "char_code", "name")},
+        "load_dttm": parse_instant(json_string(member["load_dttm"])),
+        "has_mistyped_num_code": ~json_type(member["num_code"]).isin("string", "null"),
+    }
+    numbers = {
+        "rate_date": json_integer(member["rate_date"], "int"),
+        "nominal": json_integer(member["nominal"], "int"),
+        "value": json_number(member["value"], SIX_PLACES),
+    }
+    # In a single step the conversions would compile into one method that is too large for the JVM to optimise.
+    return with_computed(with_computed(unwrapped, texts), numbers)
