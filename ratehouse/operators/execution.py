@@ -5,16 +5,28 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Without this, a cached result keeps every shuffle partition, and a few rows written from it make hundreds of files.
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = Lock()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the length of the block. Their lineage stays, so a lost executor's share is recomputed."""
-    rows.persist()
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        before = settings.get(_MERGE_CACHED_PARTITIONS)
+        settings.set(_MERGE_CACHED_PARTITIONS, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_MERGE_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:
