@@ -34,12 +34,15 @@ def fits_six_places(double: Column) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient of two decimals at six places; null for a zero denominator or a result that doesn't fit.
 
-    Decimal division rounds before a cast rounds again, which can be one off in the last place. Counting whole
-    half-millionths truncates instead, so the only rounding is the final one.
+    Doubles settle the rounding unless the quotient is huge or close to a half. Then whole half-millionths are
+    counted in decimals, which is slower; plain decimal division would round twice and could be one off.
     """
-    countable = F.abs(numerator.cast("double")) < F.abs(denominator.cast("double")) * (2 * VALUE_LIMIT)
-    half_millionths = F.call_function("div", numerator * 2_000_000, denominator)
-    return F.when(countable, six_places(half_millionths * F.lit(Decimal("0.0000005"))))
+    estimate = F.try_divide(numerator.cast("double"), denominator.cast("double")) * 1e6
+    is_clear = (F.abs(estimate) < 1e10) & (F.abs(estimate - F.rint(estimate)) < 0.4999)
+    by_doubles = F.rint(estimate).cast("bigint") * F.lit(Decimal("0.000001"))
+    by_decimals = F.call_function("div", numerator * 2_000_000, denominator) * F.lit(Decimal("0.0000005"))
+    # Beyond twice the greatest ratio that fits, the count itself could overflow.
+    return F.when(is_clear, six_places(by_doubles)).when(F.abs(estimate) < 2e6 * VALUE_LIMIT, six_places(by_decimals))
 
 
 def unit_change(value: Column, nominal: Column, prev_value: Column, prev_nominal: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,15 +96,13 @@ def _with_fields(records: DataFrame) -> DataFrame:
     As the numeric code may rightly be null, a flag tells whether it was mistyped; another tells of unknown fields.
     """
     body = parse_object(F.col("record_value"), "seq: bigint, op: string, after: map<string, variant>")
-    after, known = F.col("body.after"), F.lit(list(QUOTE_COLUMNS))
-    unwrapped = records.withColumn("body", body).select(
-        *records.columns,
-        "body.seq",
-        "body.op",
-        F.transform(known, lambda name: last_member(after, name)).alias("members"),
-        F.exists(F.map_keys(after), lambda name: ~F.array_contains(known, name)).alias("has_unknown_field"),
-    )
-    member = {name: F.col("members")[position] for position, name in enumerate(QUOTE_COLUMNS)}
+    after = F.col("after")
+    unwrapped = records.withColumn("body", body).select(*records.columns, "body.*")
+    lookups = {
+        **{f"json_{name}": last_member(after, name) for name in QUOTE_COLUMNS},
+        "has_unknown_field": F.array_size(F.array_except(F.map_keys(after), F.lit(list(QUOTE_COLUMNS)))) > 0,
+    }
+    member = {name: F.col(f"json_{name}") for name in QUOTE_COLUMNS}
     texts = {
         **{name: json_string(member[name]) for name in ("num_code", "char_code", "name")},
         "load_dttm": parse_instant(json_string(member["load_dttm"])),
@@ -113,5 +113,5 @@ def _with_fields(records: DataFrame) -> DataFrame:
         "nominal": json_integer(member["nominal"], "int"),
         "value": json_number(member["value"], SIX_PLACES),
     }
-    # In a single step the conversions would compile into one method that is too large for the JVM to optimise.
-    return with_computed(with_computed(unwrapped, texts), numbers)
+    # In a single step all this would compile into one method that is too large for the JVM to optimise.
+    return reduce(with_computed, (lookups, texts, numbers), unwrapped)

@@ -31,6 +31,9 @@ def test_ratios_equal_exact_fractions_rounded_once(spark):
     sizes = [10 ** chance.randint(0, 18) - 1 for _ in range(6000)]
     units = [chance.randint(-size, size) for size in sizes]
     units += [1, 2_000_000, -1, 2_000_000, 10**11, 2 * 10**17 + 1, 10**12, 1, 10**12 - 1, 1]
+    # Quotients on a half-millionth, and a hair to either side of it.
+    for halves in (3, 20_001, 19_999_999_999):
+        units += [number for hair in (-1, 0, 1) for number in (halves * 10**7 + hair, 2 * 10**13)]
     tops, bottoms = ([Decimal(number).scaleb(-4) for number in units[start::2]] for start in (0, 1))
     ratio = decimals.rounded_ratio(F.col("a"), F.col("b"))
     found = evaluate(spark, ratio, a=("decimal(18,4)", tops), b=("decimal(18,4)", bottoms))
