@@ -56,7 +56,7 @@ def from_epoch_days(days: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO 8601 text that ends in Z or an offset, as a timestamp; null for anything else."""
+    """ISO 8601 text that ends in Z or an offset of up to 18 hours, as a timestamp; null for anything else."""
     return F.when(text.rlike(_ISO_INSTANT) & ~text.startswith("0000"), text.try_cast("timestamp"))
 
 

@@ -11,12 +11,21 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_object(text: Column, members: str) -> Column:
     """The listed members of a well-formed JSON object, as a struct; null for any other text.
 
-    `from_json` stops at the end of the first value and salvages what it can from cut text. The text is therefore
-    parsed inside a frame, whose closing mark is reached only if the text was exactly one complete value.
+    A member of another type than the listed one is null. `from_json` alone would ignore whatever follows the first
+    value, so the text is parsed inside a frame whose closing mark must be reached.
     """
-    framed = F.concat(F.lit('[{"body":'), text, F.lit(',"complete":true}]'))
-    frames = F.from_json(framed, f"array<struct<body: struct<{members}>, complete: boolean>>", _STRICT)
-    return F.get(F.filter(frames, lambda frame: frame["complete"]), 0)["body"]
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    schema = f"values array<struct<{members}>>, complete boolean, trouble string"
+    parsed = F.from_json(framed, schema, {**_STRICT, "columnNameOfCorruptRecord": "trouble"})
+    # The parser carries on after a mistyped member and after bad syntax in one alike. Only a second look, which
+    # reads no members, tells them apart.
+    is_well_formed = F.from_json(framed, "complete boolean", _STRICT)["complete"]
+
+    def only_value(frame: Column) -> Column:
+        is_single = frame["complete"] & (F.array_size(frame["values"]) == 1)
+        return F.when(is_single & (frame["trouble"].isNull() | is_well_formed), F.get(frame["values"], 0))
+
+    return F.transform(F.array(parsed), only_value)[0]
 
 
 def last_member(members: Column, name: str | Column) -> Column:

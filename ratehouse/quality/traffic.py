@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import utc_date
-from ratehouse.functions.json_values import parse_object
+from ratehouse.functions.json_values import json_integer, parse_object
 from ratehouse.operators.changes import of_rates
 from ratehouse.operators.execution import spread, with_computed
 from ratehouse.schemas import QUOTE_KEY, RATE_CHANGES, TOPIC_RECORDS
@@ -53,9 +53,9 @@ def dominant_currencies(changes: DataFrame, min_percent: float = 1) -> DataFrame
 
 def delivery_lag(records: DataFrame) -> DataFrame:
     """For each UTC day and topic partition, percentiles of the delay from a commit to its record on the topic."""
-    commit_time = parse_object(F.col("record_value"), "ts_ms: bigint")["ts_ms"]
     needed = spread(records.select("appended_at", "topic_partition", "record_value"))
-    timed = with_computed(needed, {"ts_ms": commit_time}).where("ts_ms >= 0")
+    parsed = needed.withColumn("body", parse_object(F.col("record_value"), "ts_ms: variant"))
+    timed = with_computed(parsed, {"ts_ms": json_integer(F.col("body.ts_ms"), "bigint")}).where("ts_ms >= 0")
     lag = F.try_subtract(F.unix_millis("appended_at"), F.col("ts_ms"))
     percentiles = F.percentile_approx(lag, [0.5, 0.99], QUANTILE_ACCURACY)
     return timed.groupBy(utc_date(F.col("appended_at")).alias("appended_date"), "topic_partition").agg(

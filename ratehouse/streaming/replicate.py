@@ -95,9 +95,11 @@ def _with_fields(records: DataFrame) -> DataFrame:
 
     As the numeric code may rightly be null, a flag tells whether it was mistyped; another tells of unknown fields.
     """
-    body = parse_object(F.col("record_value"), "seq: bigint, op: string, after: map<string, variant>")
+    body = parse_object(F.col("record_value"), "seq: variant, op: string, after: map<string, variant>")
     after = F.col("after")
-    unwrapped = records.withColumn("body", body).select(*records.columns, "body.*")
+    unwrapped = records.withColumn("body", body).select(
+        *records.columns, F.col("body.seq").alias("json_seq"), "body.op", "body.after"
+    )
     lookups = {
         **{f"json_{name}": last_member(after, name) for name in QUOTE_COLUMNS},
         "has_unknown_field": F.array_size(F.array_except(F.map_keys(after), F.lit(list(QUOTE_COLUMNS)))) > 0,
@@ -109,6 +111,7 @@ def _with_fields(records: DataFrame) -> DataFrame:
         "has_mistyped_num_code": ~json_type(member["num_code"]).isin("string", "null"),
     }
     numbers = {
+        "seq": json_integer(F.col("json_seq"), "bigint"),
         "rate_date": json_integer(member["rate_date"], "int"),
         "nominal": json_integer(member["nominal"], "int"),
         "value": json_number(member["value"], SIX_PLACES),

@@ -174,6 +174,8 @@ def records() -> list[dict]:
         value(61, code="NAN").replace("80.5", "NaN"),
         *[f'{{"seq": 9, "op": "c", "after": {after}, "ts_ms": {ms}}}' for after, ms in rowless],
         *[good[:-1], good[:60], good + " x", good + good, f"{good},{good}", f"[{good}]", f"\n {good} \t"],
+        *[good.replace('"after": {', '"after": {{'), good.replace("\\u0430", "\\u043", 2), f'{good}, "more": 1'],
+        good.replace('"op"', '"seq": "last", "op"'),
         *[good.replace('"', "'"), "", "null", "5", '"text"', "{}", "heartbeat", None],
     ]
     return [

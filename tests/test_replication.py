@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
@@ -22,6 +23,20 @@ def test_records_are_decoded_as_by_hand(spark, data_dir):
     assert_same_rows(replicate.decode_topic_records(spark, data_dir), expected)
 
 
+def test_randomly_damaged_records_are_decoded_as_by_hand(spark, awkward_dir):
+    # The damage is made up for the test: a character is dropped, or a piece of JSON syntax is put in.
+    chance, pieces = random.Random(0), [*'",:{}[] \\0.e-\n', "null", '"x": {"a": 1, "a": 2},', ""]
+    intact = [record for record in given_rows(awkward_dir, TOPIC_RECORDS) if record["record_value"]]
+    records = []
+    for offset, record in enumerate(chance.choices(intact, k=5_000)):
+        text = record["record_value"].replace("\\ud83d\\udcb1", "💱")
+        place = chance.randrange(len(text))
+        damaged = text[:place] + chance.choice(pieces) + text[place + chance.randrange(2) :]
+        records.append(record | {"record_offset": offset, "record_value": damaged})
+    decoded = replicate.decode_records(frame(spark, TOPIC_RECORDS, records))
+    assert_same_rows(decoded.drop("appended_at", "record_key", "record_value"), map(by_hand.decoded, records))
+
+
 def test_replication_equals_applying_the_records_in_order(spark, data_dir):
     expected = by_hand.replicated(given_rows(data_dir, STAGE_RATES), given_rows(data_dir, TOPIC_RECORDS))
     assert_same_rows(replicate.replicate_rates(spark, data_dir), expected)
