@@ -18,6 +18,7 @@ from ratehouse.sources.publisher import Publisher
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.warehouse import Warehouse
 
+# How long a request may take, how often a failed one is repeated, and the pause before that.
 TIMEOUT_SECONDS = 30
 RETRIES = 1
 RETRY_DELAY_SECONDS = 120

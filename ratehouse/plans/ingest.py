@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import run_time
 from ratehouse.functions.decimals import parse_decimal, parse_integer
-from ratehouse.operators.execution import cached
+from ratehouse.operators.execution import cached, concurrently
 from ratehouse.operators.keyed import latest_per_key
 from ratehouse.operators.numbering import greatest_id
 from ratehouse.schemas import QUOTE_KEY, RATE_DOCUMENTS, RAW_RATES, TableSpec
@@ -23,6 +23,9 @@ from ratehouse.sources.warehouse import Warehouse
 DEFAULT_NOMINAL, DEFAULT_NAME, DEFAULT_VALUE = "1", "", "0"
 CHAR_CODE_LENGTH, NUM_CODE_LENGTH = 3, 10
 
+# The verdicts that are failures. The others are ok and no_quotes.
+REJECTIONS = ("http_error", "malformed", "bad_quote")
+
 REJECTED_DOCUMENTS = TableSpec(
     "quarantine",
     "rejected_documents",
@@ -108,12 +111,14 @@ def upsert_documents(
 ) -> None:
     """Parse the documents once, record the rejected ones, and upsert the others' quotes into the raw table."""
     with cached(judge_documents(documents)) as judged:
-        counts = dict(judged.groupBy("verdict").count().collect())
-        if counts.keys() - {"ok", "no_quotes"}:
-            rejected = verdicts(judged.where(~F.col("verdict").isin("ok", "no_quotes")))
-            warehouse.table(REJECTED_DOCUMENTS).upsert(rejected.distinct())
-        if "ok" in counts:
-            warehouse.table(RAW_RATES).upsert(accepted_quotes(judged, load_time), newer_by)
+        found = {verdict for (verdict,) in judged.select("verdict").distinct().collect()}
+        writes = []
+        if found.intersection(REJECTIONS):
+            rejected = verdicts(judged.where(F.col("verdict").isin(*REJECTIONS))).distinct()
+            writes.append(lambda: warehouse.table(REJECTED_DOCUMENTS).upsert(rejected))
+        if "ok" in found:
+            writes.append(lambda: warehouse.table(RAW_RATES).upsert(accepted_quotes(judged, load_time), newer_by))
+        concurrently(warehouse.spark, *writes)
 
 
 def pending_documents(warehouse: Warehouse) -> DataFrame:

@@ -12,7 +12,7 @@ from ratehouse.functions.json_values import json_integer, json_number, json_stri
 from ratehouse.functions.wire import typed_columns
 from ratehouse.operators.changes import WRITE_OPS, is_delete
 from ratehouse.operators.constraints import broken_rules
-from ratehouse.operators.execution import cached, spread, with_computed
+from ratehouse.operators.execution import cached, concurrently, spread, with_computed
 from ratehouse.operators.keyed import latest_per_key
 from ratehouse.plans.landing import stage_rules
 from ratehouse.schemas import QUOTE_COLUMNS, QUOTE_KEY, SIX_PLACES, STAGE_RATES, TOPIC_RECORDS, TableSpec
@@ -66,13 +66,16 @@ def replicate_topic(warehouse: Warehouse, records: DataFrame, every: str | None
         # Only the quarantine needs the original text, so it isn't cached for the other records.
         texts = {name: F.when(is_rejected, F.col(name)) for name in ("record_key", "record_value")}
         with cached(decode_records(batch).withColumns(texts)) as decoded:
-            counts = dict(decoded.groupBy("outcome").count().collect())
-            if counts.keys() & REJECTIONS:
-                rejected = decoded.where(is_rejected).select(*REJECTED_RECORDS.columns)
-                warehouse.table(REJECTED_RECORDS).upsert(rejected.distinct())
-            if "ok" in counts:
+            found = {outcome for (outcome,) in decoded.select("outcome").distinct().collect()}
+            writes = []
+            if found.intersection(REJECTIONS):
+                rejected = decoded.where(is_rejected).select(*REJECTED_RECORDS.columns).distinct()
+                writes.append(lambda: warehouse.table(REJECTED_RECORDS).upsert(rejected))
+            if "ok" in found:
                 quotes = decoded.where(F.col("outcome") == "ok").select(*STAGE_RATES.stored_columns)
-                warehouse.table(STAGE_RATES).upsert(latest_per_key(quotes, QUOTE_KEY, RECORD_ORDER), RECORD_ORDER)
+                latest = latest_per_key(quotes, QUOTE_KEY, RECORD_ORDER)
+                writes.append(lambda: warehouse.table(STAGE_RATES).upsert(latest, RECORD_ORDER))
+            concurrently(warehouse.spark, *writes)
 
     for_each_batch(records, warehouse, "replicate_topic", apply, every)
 
