@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratehouse.plans.dimensions import update_dim_currency
 from ratehouse.plans.ingest import REJECTED_DOCUMENTS
 from ratehouse.plans.mart import RATE_MOVES
 from ratehouse.plans.setup import ensure_tables
@@ -27,7 +30,7 @@ from ratehouse.sources.warehouse import Warehouse
 from ratehouse.sql_text import load_sql
 from ratehouse.streaming import documents, live_prices, monitoring, replicate, warehouse_feeds
 from tests import by_hand
-from tests.support import assert_same_rows, change, given_rows, instant, sql_rows, values_of, write_table
+from tests.support import assert_same_rows, change, frame, given_rows, instant, quote, sql_rows, values_of, write_table
 
 CHANGE_STREAMS = {
     "stream_mirror_with_deletes": (warehouse_feeds.mirror_changes, warehouse_feeds.read_mirror),
@@ -103,3 +106,35 @@ def test_a_late_update_merges_bursts_that_are_stored_under_different_months(spar
 
     assert run("apart", [-10, 50]) == [(instant(11, minutes=-10), 1), (instant(11, minutes=50), 1)]
     assert run("bridge", [20]) == [(instant(11, minutes=-10), 3)]
+
+
+def test_a_change_is_parked_until_its_currency_has_a_key(spark, warehouse, tmp_path):
+    def run(name: str, known: list[str], rows: list[dict]) -> tuple[list, list]:
+        update_dim_currency(warehouse, frame(spark, STAGE_RATES, [quote(code, 0, 1) for code in known]))
+        write_table(tmp_path / "inbox", RATE_CHANGES, rows, name)
+        warehouse_feeds.feed_fact(warehouse, stream_files(spark, str(tmp_path / "inbox"), RATE_CHANGES))
+        parked = warehouse.read(warehouse_feeds.PARKED_RATES)
+        return values_of(warehouse.read(FACT_RATES), "currency_key", "rate_value"), values_of(parked, "char_code")
+
+    first = [change(1, "c", "USD", 0, 80.0), change(2, "c", "EUR", 0, 90.0), change(3, "u", "EUR", 0, 91.0)]
+    assert run("first", ["USD"], first) == ([(1, 80)], [("EUR",)])
+    assert run("second", ["EUR"], [change(4, "u", "USD", 0, 81.0)]) == ([(1, 81), (2, 91)], [])
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files_until_it_is_stopped(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_table(inbox, RATE_CHANGES, [change(1, "c", "USD", 0, 80.0)], "first")
+    write_table(tmp_path, RATE_CHANGES, [change(2, "c", "USD", 1, 81.0)], "second")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live_prices.feed_board, warehouse, stream_files(spark, str(inbox), RATE_CHANGES), "1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (inbox / "second.parquet").hardlink_to(tmp_path / "second.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert values_of(warehouse.read(live_prices.QUOTE_BOARD), "value", "prev_value") == [(81.0, 80.0)]
