@@ -50,14 +50,10 @@ def unit_change(value: Column, nominal: Column, prev_value: Column, prev_nominal
     return rounded_ratio(value * prev_nominal - prev_value * nominal, prev_value * nominal)
 
 
-def millionths(value: Column) -> Column:
-    """A published value as a whole number of millionths, in a double."""
-    return F.rint(value.cast("double") * 1e6)
-
-
 def unit_rate(value: Column, nominal: Column) -> Column:
     """Roubles per single unit. Two whole numbers are divided once, so equal rates give identical doubles."""
-    return F.try_divide(millionths(value), nominal * 1e6)
+    millionths = F.rint(value.cast("double") * 1e6)
+    return F.try_divide(millionths, nominal * 1e6)
 
 
 def parse_integer(text: Column) -> Column:

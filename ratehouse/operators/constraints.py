@@ -59,13 +59,14 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def key_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The repeated keys, each with its number of distinct `versions`. As in SQL, keys with a null never collide."""
-    # Most keys are sound, so only the rows of repeated ones are shuffled whole.
+    # Both steps combine before their shuffle, and the first spreads a hot key's distinct rows over all tasks.
     return (
-        rows.join(repeated_keys(rows, key), list(key), "left_semi")
+        rows.dropna(subset=list(key))
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
+        .where("row_count > 1")
         .withColumn("is_conflict", F.col("versions") > 1)
     )
 

@@ -1,6 +1,6 @@
-"""Recurrences and iterations along each currency's returns, which window functions can't express.
+"""Recurrences and iterations along each currency's series, which window functions can't express.
 
-Spark partitions the returns by currency and sorts them. Each task then walks its partition in Arrow batches that
+Spark partitions the rows by currency and sorts them. Each task then walks its partition in Arrow batches that
 end between currencies, so NumPy handles hundreds of whole series per call and memory use stays flat.
 """
 
@@ -17,13 +17,12 @@ BATCH_ROWS = 250_000
 
 
 class SeriesBatch:
-    """The returns of several whole series, one series after another and each in date order."""
+    """The rows of several whole series, one series after another and each in date order."""
 
     def __init__(self, rows: pa.RecordBatch):
         self.rows = rows
         self.keys = {"rate_date": rows["rate_date"], "char_code": rows["char_code"]}
         self.days = rows["rate_date"].cast(pa.int32()).to_numpy()
-        self.returns = rows["log_return"].to_numpy(zero_copy_only=False)
         self.starts = _series_starts(rows)
         self.lengths = np.diff(self.starts, append=len(rows))
         self.codes = rows["char_code"].take(self.starts)
@@ -31,21 +30,26 @@ class SeriesBatch:
         self.series = np.repeat(np.arange(len(self.starts)), self.lengths)
         self.steps = np.arange(len(rows)) - self.starts[self.series]
 
+    @property
+    def returns(self) -> np.ndarray:
+        """The `log_return` column, with NaN for null."""
+        return self.rows["log_return"].to_numpy(zero_copy_only=False)
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum of a per-row array for each series."""
         return np.add.reduceat(values.astype(np.float64), self.starts)
 
 
 def map_series(
-    returns: DataFrame, compute: Callable[[SeriesBatch], Mapping], schema: str, batch_rows: int = BATCH_ROWS
+    series: DataFrame, compute: Callable[[SeriesBatch], Mapping], schema: str, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
-    """Apply `compute` to all series of (char_code, rate_date, log_return). It returns the columns of `schema`."""
+    """Apply `compute`, which returns the columns of `schema`, to rows keyed by `char_code` and `rate_date`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_series(batches, batch_rows):
             yield pa.RecordBatch.from_pydict(compute(SeriesBatch(rows)))
 
-    return returns.repartition("char_code").sortWithinPartitions("char_code", "rate_date").mapInArrow(run, schema)
+    return series.repartition("char_code").sortWithinPartitions("char_code", "rate_date").mapInArrow(run, schema)
 
 
 def _series_starts(rows: pa.RecordBatch) -> np.ndarray:

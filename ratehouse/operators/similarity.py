@@ -37,6 +37,9 @@ _CHANCE_AGREEMENT = 0.65
 # Half precision moves a cosine by at most 2^-10, so with twice that margin the screen loses no pair.
 _SCREEN_MARGIN = 2e-3
 
+# The list of crowded buckets is broadcast if it can have no more entries than this.
+_BROADCAST_BUCKETS = 1_000_000
+
 _TILE_PAIR = ("bucket", "low", "high")
 
 
@@ -102,6 +105,8 @@ def _bucketed(vectors: Vectors, hashing: Hashing) -> DataFrame:
     copies = sketches.select("char_code", "sketch", F.posexplode("signatures").alias("table", "signature"))
     copies = copies.withColumn("bucket", F.pmod(F.xxhash64("signature"), pools) * tables + F.col("table"))
     crowded = copies.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > TILE_VECTORS)
+    if vectors.size * tables / TILE_VECTORS <= _BROADCAST_BUCKETS:
+        crowded = F.broadcast(crowded)
     return copies.join(crowded, "bucket", "left").fillna(1, "size")
 
 
@@ -122,7 +127,8 @@ def _screen(vectors: Vectors, threshold: float, hashing: Hashing) -> DataFrame:
     paired = copies.withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1))).withColumns(
         {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
     )
-    members = paired.select(*_TILE_PAIR, "tile", "char_code", "sketch")
+    # Without the explicit shuffle, rows that are already partitioned by bucket would keep a crowded one in one task.
+    members = paired.select(*_TILE_PAIR, "tile", "char_code", "sketch").repartition(*_TILE_PAIR)
     return members.groupBy(*_TILE_PAIR).applyInArrow(near_codes, members.drop("sketch").schema)
 
 

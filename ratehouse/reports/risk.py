@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from fractions import Fraction
+from itertools import accumulate
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratehouse.functions.decimals import millionths
-from ratehouse.operators.series import MIN_OBSERVATIONS, by_day, clean_returns, log_returns, so_far, usable_quotes
+from ratehouse.operators.series import MIN_OBSERVATIONS, clean_returns, log_returns, so_far, usable_quotes
 from ratehouse.operators.series_batches import SeriesBatch, map_series
 from ratehouse.schemas import QUOTE_KEY, STAGE_RATES
 from ratehouse.sources.datasets import read_table
 
+_FALL_DATES = ("peak_date", "trough_date", "recovery_date")
+
+# Far more than the relative error of a few operations on doubles.
+_DOUBLE_ERROR = 1e-12
+
 
 def rolling_statistics(quotes: DataFrame, days: int = 30) -> DataFrame:
     """Mean, range and volatility of the unit rate over the calendar `days` that end with each usable quote.
@@ -100,36 +109,27 @@ def alert_bands(quotes: DataFrame, sigmas: float = 3) -> DataFrame:
 
 
 def worst_falls(quotes: DataFrame) -> DataFrame:
-    """Each currency's deepest fall from an earlier peak of its unit rate, and when it got back to that peak."""
-
-    def at_peak(column: str) -> Column:
-        return F.last(F.when(F.col("sets_peak"), F.col(column)), ignorenulls=True).over(so_far())
-
-    rate = F.col("unit_rate")
-    earlier_high = F.max(rate).over(by_day().rowsBetween(Window.unboundedPreceding, -1))
-    series = usable_quotes(quotes).select(*QUOTE_KEY, rate, "nominal", millionths(F.col("value")).alias("amount"))
-    peaks = series.withColumn("sets_peak", F.coalesce(rate > earlier_high, F.lit(True)))
-    # One division of two whole numbers, so that equally deep falls tie exactly.
-    share = (F.col("amount") * at_peak("nominal")) / (at_peak("amount") * F.col("nominal"))
-    falls = peaks.withColumn(
-        "fall",
-        F.struct(
-            share.alias("share"),
-            F.col("rate_date").alias("trough_date"),
-            at_peak("rate_date").alias("peak_date"),
-            at_peak("unit_rate").alias("peak_rate"),
-        ),
-    )
-    worst = F.col("worst")
-    recovered = (F.col("rate_date") > worst["trough_date"]) & (rate >= worst["peak_rate"])
-    currencies = (
-        falls.withColumn("worst", F.min("fall").over(Window.partitionBy("char_code")))
-        .groupBy("char_code", "worst.share", "worst.peak_date", "worst.trough_date")
-        .agg(F.min(F.when(recovered, F.col("rate_date"))).alias("recovery_date"))
-    )
-    has_fallen = F.col("share") < 1
-    dates = [F.when(has_fallen, F.col(name)).alias(name) for name in ("peak_date", "trough_date", "recovery_date")]
-    return currencies.select("char_code", (1 - F.col("share")).alias("drawdown"), *dates)
+    """Each currency's deepest fall from an earlier peak of its unit rate, and when it got back to that peak.
+
+    Comparing two falls exactly takes more digits than Spark's decimals have. So windows over doubles find the few
+    quotes that can be a peak or the trough, and fractions decide among those.
+    """
+
+    def decide(batch: SeriesBatch) -> dict:
+        days, values, nominals = (batch.rows[name].to_pylist() for name in ("rate_date", "value", "nominal"))
+        points = [(day, Fraction(value) / nominal) for day, value, nominal in zip(days, values, nominals)]
+        falls = [_deepest_fall(points[start : start + length]) for start, length in zip(batch.starts, batch.lengths)]
+        drawdowns, *dates = zip(*falls)
+        date_columns = {name: pa.array(column, pa.date32()) for name, column in zip(_FALL_DATES, dates)}
+        return {"char_code": batch.codes, "drawdown": drawdowns, **date_columns}
+
+    share = F.col("share")
+    shares = usable_quotes(quotes).withColumn("share", F.col("unit_rate") / F.max("unit_rate").over(so_far()))
+    lowest = F.min(share).over(Window.partitionBy("char_code"))
+    may_matter = (share >= 1 - _DOUBLE_ERROR) | (share <= lowest * (1 + _DOUBLE_ERROR))
+    extremes = shares.withColumn("may_matter", may_matter).where("may_matter").select(*QUOTE_KEY, "value", "nominal")
+    schema = "char_code string, drawdown double, " + ", ".join(f"{name} date" for name in _FALL_DATES)
+    return map_series(extremes, decide, schema)
 
 
 def rolling_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +150,13 @@ def clipped_alert_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst fall of each currency in stage, and when it recovered."""
     return worst_falls(read_table(spark, data_dir, STAGE_RATES))
+
+
+def _deepest_fall(points: Sequence[tuple[date, Fraction]]) -> tuple[float, date | None, date | None, date | None]:
+    """The drawdown of (day, rate) points in date order, and its `_FALL_DATES`. Of equal ones the earliest counts."""
+    peaks = accumulate(points, lambda peak, point: point if point[1] > peak[1] else peak)
+    share, trough_day, (peak_day, high) = min((rate / peak[1], day, peak) for (day, rate), peak in zip(points, peaks))
+    if share == 1:
+        return 0.0, None, None, None
+    recovery_day = next((day for day, rate in points if day > trough_day and rate >= high), None)
+    return float(1 - share), peak_day, trough_day, recovery_day

@@ -106,6 +106,8 @@ def stage() -> list[dict]:
     # The same unit rates under different nominals, with two equally deep falls.
     ties = [("0.3", 3), ("0.1", 1), ("0.07", 1), ("1", 10), ("0.7", 1), ("4.9", 10), ("0.6", 1)]
     rows += [quote("TIE", i, value, nominal=nominal) for i, (value, nominal) in enumerate(ties)]
+    # Peaks and falls that differ only beyond the digits of a double.
+    rows += [quote("BIG", i, f"999999999999.99999{digit}") for i, digit in enumerate("8693189")]
     rows += [quote("FIX", i, "2.5", name="é" if 50 < i < 55 else "e\u0301") for i in range(30, 140)]
     return rows + [quote("", 3, 1, name=""), quote("ZER", LAST_DAY, 0)]
 

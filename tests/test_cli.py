@@ -1,29 +1,59 @@
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pytest
+
 from ratehouse.cli import main
-from tests.awkward_tables import element, xml
+from ratehouse.schemas import RATE_DOCUMENTS
+from tests.awkward_tables import document, element, xml
+from tests.support import write_table
 
+DAYS = [xml(element("USD", Value="80")), xml(element("USD", Value="82"))]
 
-def test_a_warehouse_is_run_from_xml_files_to_an_alert(spark, tmp_path, capsys):
-    root, inbox, log = (tmp_path / name for name in ("warehouse", "inbox", "log"))
-    inbox.mkdir()
-    (inbox / "2025-11-20_1.xml").write_bytes(xml(element("USD", Value="80")))
-    (inbox / "2025-11-21_2.xml").write_bytes(xml(element("USD", Value="82")))
 
-    def run(command: str, *arguments: object) -> str:
-        main([command, str(root), *map(str, arguments)], spark)
+@pytest.fixture
+def run(spark, tmp_path, capsys) -> Callable[..., str]:
+    """Runs a command on one warehouse and returns what it printed."""
+
+    def run_command(command: str, *arguments: object) -> str:
+        main([command, str(tmp_path / "warehouse"), *map(str, arguments)], spark)
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_the_daily_run_leads_from_xml_files_to_an_alert(run, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "2025-11-20_1.xml").write_bytes(DAYS[0])
+    (inbox / "2025-11-21_2.xml").write_bytes(DAYS[1])
+
     assert "fact_exchange_rate" in run("init")
     run("daily-run", "--xml", inbox, "--two-percent", "--clock", "2025-11-22T07:00")
     assert "Курс USD изменился на 2.5000% (2.0000 руб.)" in run("sql", "SELECT rule_details FROM alert_log")
-    run("snapshot", "--changes", log)
-    run("feed", "board", "--changes", log)
-    assert "82.0" in run("sql", "SELECT value FROM quote_board")
+    loaded_days = ("--since", "2025-11-20", "--through", "2025-11-21")
+    assert "2025" not in run("fetch", "--url", "https://publisher.invalid", *loaded_days)
     run("mart")
     assert "/warehouse/mart/data/" in run("unused")
 
 
+def test_the_steps_can_be_run_one_by_one_over_a_topic(run, tmp_path):
+    inbox, log, topic = (tmp_path / name for name in ("inbox", "log", "topic"))
+    write_table(inbox, RATE_DOCUMENTS, [document(1, 0, DAYS[0]), document(2, 1, DAYS[1])])
+
+    run("ingest-stream", "--documents", inbox)
+    run("snapshot", "--changes", log)
+    run("publish", "--changes", log, "--topic", topic)
+    run("replicate", "--topic", topic, "--partition-by", "day")
+    run("star-schema", "--precise")
+    run("mart")
+    assert "USD" not in run("alerts")
+    assert "изменился на 0.025000%" in run("alerts", "--threshold", "0.01")
+    run("feed", "board", "--changes", log)
+    assert "82.000000" in run("sql", "SELECT rate_value FROM quote_board JOIN fact_exchange_rate ON value = rate_value")
+
+
 def test_a_query_is_run_by_name_and_saved(spark, awkward_dir, tmp_path):
     main(["query", awkward_dir, "reports.boards.latest_rate_board", "--output", str(tmp_path / "board")], spark)
     assert spark.read.parquet(str(tmp_path / "board")).where("on_watchlist").count() == 3

@@ -9,7 +9,7 @@ import pytest
 from ratehouse.history import revisions
 from ratehouse.plans import ingest, layers, mart
 from ratehouse.plans.star_schema import Star
-from ratehouse.quality import alert_log, feed, replication
+from ratehouse.quality import alert_log, feed, integrity, replication
 from ratehouse.reports import boards, conversion, market, periods, risk
 from ratehouse.streaming import replicate
 from tests.support import physical_plan
@@ -25,13 +25,14 @@ SHAPES = [
     (periods.period_returns, 1, False),
     (feed.frozen_quotes, 1, False),
     (feed.outlier_moves, 1, False),
-    (risk.max_drawdown, 1, False),
+    (risk.max_drawdown, 1, True),
     (risk.ewma_volatility, 1, True),
     (risk.rolling_rate_stats, 1, True),
     (replication.check_change_chain, 1, False),
     (revisions.rate_revision_history, 1, False),
     (revisions.rates_known_at_alert_time, 1, False),
     (alert_log.alert_threshold_sweep, 2, False),
+    (integrity.check_unique_keys, 2, False),
     (boards.top_daily_movers, 2, False),
     (market.watchlist_correlation, 2, False),
     (layers.query_layers, 3, False),
