@@ -94,8 +94,7 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     unknown, missing = given - set(spec.stored_columns), set(spec.columns) - given
     if unknown or missing:
         raise ConstraintError(f"rows don't fit {spec.name}: unknown {sorted(unknown)}, missing {sorted(missing)}")
-    casts = [
-        f"CAST({f'`{name}`' if name in given else 'NULL'} AS {kind}) AS `{name}`"
-        for name, kind in spec.stored_columns.items()
-    ]
+    # Bookkeeping columns that the rows don't bring are stored as null.
+    sources = dict.fromkeys(spec.bookkeeping, "NULL") | {name: f"`{name}`" for name in given}
+    casts = [f"CAST({sources[name]} AS {kind}) AS `{name}`" for name, kind in spec.stored_columns.items()]
     return rows.selectExpr(*casts)

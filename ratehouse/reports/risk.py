@@ -38,12 +38,14 @@ def rolling_statistics(quotes: DataFrame, days: int = 30) -> DataFrame:
         bounds = np.column_stack([starts, ends]).ravel()
 
         def over_window(operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+            # Every other result lies between one window's end and the next one's start, and is dropped.
             return operation.reduceat(np.append(values, 0.0), bounds)[::2]
 
         rates, has_return = batch.rows["unit_rate"].to_numpy(), ~np.isnan(batch.returns)
         returns = np.where(has_return, batch.returns, 0)
         count = over_window(np.add, has_return)
         mean = over_window(np.add, returns) / np.maximum(count, 1)
+        # Squares are taken around each window's own mean, so an earlier spike leaves no rounding error behind.
         squares = np.zeros(len(time))
         for back in range((ends - starts).max()):
             inside = has_return[: len(time) - back] & (ends - starts > back)[back:]

@@ -44,13 +44,16 @@ PARKED_RATES = TableSpec(
 
 
 def mirror_changes(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> None:
-    """Keep a true mirror of the source's values: unlike stage, it applies deletes."""
+    """Keep a true mirror of the source's values. It starts as stage, but unlike stage it applies deletes."""
+    mirror = warehouse.table(STAGE_MIRROR)
+    if not mirror.exists():
+        mirror.replace(warehouse.read(STAGE_RATES).withColumn("last_seq", F.lit(None)).select(*STAGE_MIRROR.columns))
     events = of_rates(changes).where(is_storable_write() | is_delete())
     state = [F.when(~is_delete(), F.col(f"after_row.{name}")).alias(name) for name in ("nominal", "value")]
 
     def apply(batch: DataFrame, _: Receipt) -> None:
         latest = latest_by_seq(batch, QUOTE_KEY).withColumn("value", six_places(F.col("value")))
-        warehouse.table(STAGE_MIRROR).upsert(latest.withColumnRenamed("seq", "last_seq"), ["last_seq"])
+        mirror.upsert(latest.withColumnRenamed("seq", "last_seq"), ["last_seq"])
 
     for_each_batch(events.select(*QUOTE_KEY, *state, "seq"), warehouse, "mirror_changes", apply, every)
 
@@ -93,6 +96,7 @@ def feed_moves(warehouse: Warehouse, changes: DataFrame, every: str | None = Non
 def stream_mirror_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mirror that starts as stage, after the change log has been streamed into it, deletes included."""
     warehouse = Warehouse.trial(spark, data_dir)
+    # A data folder never changes, so here the mirror can start from its files instead of a copy.
     warehouse.table(STAGE_MIRROR).create(starting_from=table_path(data_dir, STAGE_RATES))
     mirror_changes(warehouse, stream_table(spark, data_dir, RATE_CHANGES))
     return read_mirror(warehouse)

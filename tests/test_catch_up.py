@@ -31,6 +31,7 @@ def scripted_publisher(script: dict[str, list], log: Path) -> Publisher:
 
 def test_missing_days_are_fetched_retried_once_and_never_fetched_again(spark, warehouse, tmp_path):
     warehouse.table(RAW_RATES).replace(frame(spark, RAW_RATES, [quote("USD", 1, 80)]))
+    # The publisher and its answers are made up for the test.
     script = {
         "20/11/2025": [b"\xff first"],
         "22/11/2025": [None, b"second"],

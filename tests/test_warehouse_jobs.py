@@ -197,6 +197,7 @@ def test_a_stopped_daily_run_resumes_without_doubling_anything(spark, warehouse,
     rows = [
         document(1, 0, xml(element("USD", Value="10"))),
         document(2, 1, xml(element("USD", Value="30"), element("EUR", NumCode="12345"))),
+        # A cut document, made up for the test.
         document(3, 2, b"<cut"),
     ]
     documents, create_text = frame(spark, RATE_DOCUMENTS, rows), Files.create_text
