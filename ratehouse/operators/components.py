@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.operators.lookups import salted_join
 from ratehouse.sources.scratch import materialize
 
 
@@ -12,7 +13,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node but the lowest of its component, which is its root.
 
     `links` has two columns. The number of passes grows with the logarithm of the longest chain, and each pass is
-    written to shared storage. A hub is only ever aggregated or joined, never gathered into one list.
+    written to shared storage. A hub's links are combined before they are shuffled, or dealt over all tasks.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
@@ -25,13 +26,13 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at its lowest neighbour."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return salted_join(edges, lowest, ["root"], "node").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    others = edges.join(lowest, "node").where("root <> lowest").select("root", "lowest")
+    others = salted_join(edges, lowest, ["node"], "root", "inner").where("root <> lowest").select("root", "lowest")
     return lowest.union(others).toDF("node", "root").distinct()
 
 

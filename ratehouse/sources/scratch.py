@@ -10,7 +10,10 @@ from ratehouse.sources.files import Files
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under `spark.checkpoint.dir`, which lasts as long as the application."""
+    """A new folder under `spark.checkpoint.dir`, which lasts as long as the application.
+
+    Only a single-process session may leave that setting out. It then works in the machine's temporary folder.
+    """
     return Files(spark).session_folder(_shared_folder(spark))
 
 
@@ -29,7 +32,6 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratehouse-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
