@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,20 +23,29 @@ def latest_by_seq(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return changes.groupBy(*key).agg(*others)
 
 
-def merge_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str], newer_by: Sequence[str] = ()) -> DataFrame:
+def merge_rows(
+    stored: DataFrame,
+    updates: DataFrame,
+    key: Sequence[str],
+    newer_by: Sequence[str] = (),
+    inherited: Collection[str] = (),
+) -> DataFrame:
     """Upsert `updates`, which have distinct keys, into `stored`.
 
     With `newer_by`, an update is dropped if the stored row is at least as high in those columns. Updates must have
-    them filled, so a stored row without them always gives way.
+    them filled, so a stored row without them always gives way. A null in an `inherited` column keeps the stored value.
     """
     old, new = F.col("old"), F.col("new")
     takes_update = new.isNotNull()
     if newer_by:
         # Structs compare field by field, with null below every value.
         takes_update &= F.struct(*[new[name] for name in newer_by]) > F.struct(*[old[name] for name in newer_by])
-    content = [name for name in stored.columns if name not in key]
-    merged = [F.when(takes_update, new[name]).otherwise(old[name]).alias(name) for name in content]
-    return pair_states(stored, updates, key).select(*key, *merged)
+
+    def merged(name: str) -> Column:
+        replaces = takes_update & new[name].isNotNull() if name in inherited else takes_update
+        return F.when(replaces, new[name]).otherwise(old[name]).alias(name)
+
+    return pair_states(stored, updates, key).select(*key, *[merged(name) for name in stored.columns if name not in key])
 
 
 def pair_states(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

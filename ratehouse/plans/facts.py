@@ -48,15 +48,20 @@ def orphan_facts(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame)
 
 
 def reload_fact(warehouse: Warehouse, quotes: DataFrame, require_calendar: bool = False) -> None:
-    """Replace the fact table, once its key is known to be unique and, if asked, all its dates are in the calendar."""
+    """Replace the fact table, once its key is known to be unique and, if asked, all its dates are in the calendar.
+
+    The rows are joined and written once. The checks read only the written keys, before the write is committed.
+    """
     dim_currency = warehouse.read(DIM_CURRENCY)
-    fact = fact_rows(quotes, dim_currency)
-    checks = [lambda: require_unique(fact, FACT_RATES.key, FACT_RATES.name)]
-    if require_calendar:
-        orphans = orphan_facts(fact.select(*FACT_RATES.key), warehouse.read(DIM_DATE), dim_currency)
-        checks.append(lambda: require_none(orphans, f"rows of {FACT_RATES.name} that miss a dimension"))
-    concurrently(warehouse.spark, *checks)
-    warehouse.table(FACT_RATES).replace(fact)
+
+    def check(written: DataFrame) -> None:
+        checks = [lambda: require_unique(written, FACT_RATES.key, FACT_RATES.name)]
+        if require_calendar:
+            orphans = orphan_facts(written.select(*FACT_RATES.key), warehouse.read(DIM_DATE), dim_currency)
+            checks.append(lambda: require_none(orphans, f"rows of {FACT_RATES.name} that miss a dimension"))
+        concurrently(warehouse.spark, *checks)
+
+    warehouse.table(FACT_RATES).replace(fact_rows(quotes, dim_currency), check)
 
 
 def reload_precise_fact(warehouse: Warehouse, quotes: DataFrame) -> None:

@@ -1,8 +1,7 @@
-"""Stored Parquet tables whose writes take effect completely or not at all.
+"""Tables as Spark's own partitioned Parquet, with a commit step so that a write takes effect completely or not at all.
 
-Overwriting Parquet in place loses data if the job stops halfway. So every write goes to a new folder, and a small
-numbered version file then lists the folders that make up the table. Nothing is changed or deleted in place.
-A table takes one writer at a time.
+Overwriting Parquet in place loses data if the job stops halfway. So Spark writes to `write=<id>/period=<number>`, and a
+small numbered file then names the partitions that make up the table. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from typing import NamedTuple
@@ -20,26 +18,14 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import date_key, utc_date
 from ratehouse.operators.constraints import conform
-from ratehouse.operators.execution import cached, shuffle_tasks
+from ratehouse.operators.execution import cached
 from ratehouse.operators.keyed import merge_rows
+from ratehouse.operators.lookups import fits_broadcast
 from ratehouse.schemas import TableSpec, ddl
 from ratehouse.sources.files import Files
 
-
-class Period(NamedTuple):
-    """A size of partition: how many consecutive yyyymmdd numbers it spans, and how many make a year."""
-
-    width: int
-    per_year: int
-
-
-PERIODS = {"day": Period(1, 365), "month": Period(100, 12), "year": Period(10_000, 1)}
-
-# Up to this many files for a year of data cost less than the shuffle that would merge them.
-_FILES_PER_YEAR = 2_500
-
-# Every append adds a folder. When a period has this many, the next append merges them.
-FOLDERS_PER_PERIOD = 32
+# For each size of partition, what a yyyymmdd number is divided by to give its period.
+PERIODS = {"day": 1, "month": 100, "year": 10_000}
 
 
 class Receipt(NamedTuple):
@@ -49,28 +35,24 @@ class Receipt(NamedTuple):
     work: str
 
 
-class _Folder(NamedTuple):
-    path: str
-    days: tuple[int, int] | None = None
-
-    def may_hold(self, days: Sequence[int]) -> bool:
-        """Whether any of the sorted yyyymmdd numbers lies in this folder's half-open range."""
-        return self.days is None or bisect_left(days, self.days[0]) < bisect_left(days, self.days[1])
-
-
-class _Version(NamedTuple):
+class _Commit(NamedTuple):
     number: int
     columns: dict[str, str]
-    folders: list[_Folder]
+    dated_by: str | None
+    partition_by: str
+    # Parquet data from elsewhere that the table started as and still includes.
+    origin: str | None
+    partitions: list[str]
     receipts: dict[str, str]
 
-    @property
-    def is_partitioned(self) -> bool:
-        return any(folder.days for folder in self.folders)
-
     def has(self, receipt: Receipt | None) -> bool:
         return receipt is not None and self.receipts.get(receipt.writer) == receipt.work
 
+    def period(self) -> Column:
+        day, kind = F.col(self.dated_by), self.columns[self.dated_by]
+        number = day if kind == "bigint" else date_key(utc_date(day) if kind == "timestamp" else day)
+        return F.floor(number / PERIODS[self.partition_by])
+
 
 class Table:
     """One table under `path`. An absent table reads as empty, and the first write creates it."""
@@ -79,11 +61,26 @@ class Table:
         self.spark = spark
         self.path = path
         self.spec = spec
-        self._period = PERIODS[partition_by]
+        self._partition_by = partition_by
         self._files = Files(spark)
 
     def exists(self) -> bool:
-        return self._files.exists(self._version_path(1))
+        return self._files.exists(self._commit_path(1))
+
+    def version(self) -> int:
+        """How many writes the table has had. Commits are numbered without gaps, so this lists no folder."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._commit_path(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+    def has(self, receipt: Receipt) -> bool:
+        """Whether this is the last work that its writer did on the table."""
+        return self._current().has(receipt)
 
     def create(self, starting_from: str | None = None) -> bool:
         """Create the table if it is absent, and say whether it was.
@@ -92,126 +89,137 @@ class Table:
         """
         if self.exists():
             return False
-        self._commit(self._current(), [_Folder(self._files.absolute(starting_from))] if starting_from else [])
+        self._commit(self._current(), origin=starting_from and self._files.absolute(starting_from))
         return True
 
-    def read(self, bookkeeping: bool = False) -> DataFrame:
-        """The table as it is now, with the schema it was created with. Later writes don't change the result."""
-        version = self._current()
-        return self._scan(version.folders, {**version.columns, **(self.spec.bookkeeping if bookkeeping else {})})
+    def read(self, bookkeeping: bool = False, around: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or with `around` its partitions for the dates there. Later writes don't change it."""
+        current = self._current()
+        partitions = current.partitions if around is None else self._partitions_around(current, around)
+        return self._scan(current._replace(partitions=partitions), bookkeeping)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        self._commit(self._writable(), self._write(rows))
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Make `rows` the table's whole content, unless `check`, which is given them as written, raises."""
+        fresh = self._writable()._replace(origin=None, partition_by=self._partition_by)
+        written = fresh._replace(partitions=self._write(self._gathered(fresh, rows)))
+        if check:
+            check(self._scan(written))
+        self._commit(written)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add `rows`, leaving the stored ones as they are."""
-        version = self._writable()
-        if not version.has(receipt):
-            self._commit(version, self._compacted(version.folders) + self._write(rows), receipt)
+        current = self._writable()
+        if not current.has(receipt):
+            self._commit(current, receipt, partitions=current.partitions + self._write(self._gathered(current, rows)))
 
     def upsert(self, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
         """Insert `rows`, which have distinct keys, or put them in the place of the stored rows with their keys.
 
-        With `newer_by`, a stored row stays if it is at least as high in those columns.
+        With `newer_by`, a stored row stays if it is at least as high in those columns. A row that brings no value for
+        a bookkeeping column takes over the stored one.
         """
-        updates = conform(rows, self.spec)
-        # Where there are partitions to choose from, the updates are read twice: for their dates, and to merge them.
-        with cached(updates) if self._current().is_partitioned else nullcontext():
-            self.rewrite(updates, lambda stored: merge_rows(stored, updates, self.spec.key, newer_by))
+        updates, key = conform(rows, self.spec), self.spec.key
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return merge_rows(stored, updates, key, newer_by, inherited=self.spec.bookkeeping)
+
+        with cached(updates) if self._current().partitions else nullcontext():
+            self.rewrite(updates, merge, matching=key)
 
     def rewrite(
-        self, around: DataFrame, change: Callable[[DataFrame], DataFrame], receipt: Receipt | None = None
+        self,
+        around: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        receipt: Receipt | None = None,
+        matching: Sequence[str] = (),
     ) -> None:
-        """Replace the partitions that cover the dates in `around` by `change` of their rows; others aren't read."""
-        version = self._writable()
-        if not version.has(receipt):
-            touched = self._folders_around(version, around)
-            written = self._write(change(self._scan(touched, self.spec.stored_columns)))
-            self._commit(version, [folder for folder in version.folders if folder not in touched] + written, receipt)
-
-    def read_around(self, around: DataFrame) -> DataFrame:
-        """The rows of the partitions that cover the dates in `around`."""
-        version = self._current()
-        return self._scan(self._folders_around(version, around), version.columns)
+        """Replace the partitions that cover the dates in `around` by `change` of their rows; others aren't read.
+
+        If only the rows that agree with `around` in the `matching` columns can change, and `around` is small, the
+        other rows of those partitions are copied without a shuffle.
+        """
+        current = self._writable()
+        if current.has(receipt):
+            return
+        touched = self._partitions_around(current, around)
+        stored = self._scan(current._replace(partitions=touched), bookkeeping=True)
+        if matching and touched and not current.origin and fits_broadcast(around.select(*matching)):
+            keys = F.broadcast(around.select(*matching))
+            changed = self._gathered(current, change(stored.join(keys, list(matching), "left_semi")))
+            rows = self._dated(current, stored.join(keys, list(matching), "left_anti")).union(changed)
+        else:
+            rows = self._gathered(current, change(stored))
+        kept = sorted(set(current.partitions).difference(touched))
+        self._commit(current, receipt, origin=None, partitions=kept + self._write(rows))
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current version doesn't use. They can be removed while no job is running."""
-        used = {folder.path for folder in self._current().folders}
-        found = []
-        for write in self._files.subfolders(f"{self.path}/data"):
-            partitions = self._files.subfolders(f"{self.path}/data/{write}")
-            found += [f"data/{write}/{partition}" for partition in partitions] or [f"data/{write}"]
+        """Superseded partitions. They can be removed while no job is running."""
+        used = set(self._current().partitions)
+        writes = [name for name in self._files.subfolders(self.path) if name.startswith("write=")]
+        found = [folder for write in writes for folder in self._partitions_of(write) or [write]]
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
-    def _day(self) -> Column:
-        name, kind = self.spec.dated_by, self.spec.columns[self.spec.dated_by]
-        column = F.coalesce(name, F.raise_error(f"{self.spec.name} takes no row without {name}"))
-        if kind == "bigint":
-            return column
-        return date_key(utc_date(column) if kind == "timestamp" else column)
-
-    def _folders_around(self, version: _Version, rows: DataFrame) -> list[_Folder]:
-        if not version.is_partitioned:
-            return version.folders
-        # One number per calendar day, however many rows there are.
-        days = sorted(day for (day,) in rows.select(self._day()).distinct().collect())
-        return [folder for folder in version.folders if folder.may_hold(days)]
-
-    def _scan(self, folders: Sequence[_Folder], columns: dict[str, str]) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
-            return self.spark.range(0).where(F.lit(False)).select(*nulls)
-        paths = [f"{self.path}/{path}" if path.startswith("data/") else path for path, _ in folders]
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> list[_Folder]:
+    def _partitions_around(self, commit: _Commit, rows: DataFrame) -> list[str]:
+        if not (commit.dated_by and commit.partitions):
+            return commit.partitions
+        # At most one number per calendar day, however many rows there are.
+        names = {f"period={period}" for (period,) in rows.select(commit.period()).distinct().collect()}
+        return [partition for partition in commit.partitions if partition.partition("/")[2] in names]
+
+    def _scan(self, commit: _Commit, bookkeeping: bool = False) -> DataFrame:
+        columns = {**commit.columns, **(self.spec.bookkeeping if bookkeeping else {})}
+        origin = self.spark.read.schema(ddl(columns)).parquet(commit.origin) if commit.origin else None
+        if not commit.partitions:
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+            return origin or self.spark.range(0).where(F.lit(False)).selectExpr(*nulls)
+        reader = self.spark.read.schema(f"{ddl(columns)}, write string, period bigint").option("basePath", self.path)
+        rows = reader.parquet(*[f"{self.path}/{partition}" for partition in commit.partitions])
+        if commit.dated_by:
+            # This holds for every row. Saying so lets Spark turn a reader's filter on one date into a partition filter.
+            rows = rows.where(F.col("period") == commit.period())
+        rows = rows.select(*columns)
+        return origin.union(rows) if origin else rows
+
+    def _dated(self, commit: _Commit, rows: DataFrame) -> DataFrame:
         rows = conform(rows, self.spec)
-        folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        if self.spec.dated_by is None:
-            rows.write.parquet(target)
-            return [_Folder(folder)]
-        width, per_year = self._period
-        dated = rows.withColumn("period", F.floor(self._day() / width))
-        if shuffle_tasks(rows) * per_year > _FILES_PER_YEAR:
-            # Otherwise every task writes a file to every period. A large period is still shared among many tasks.
-            dated = dated.hint("rebalance", "period")
-        dated.write.partitionBy("period").parquet(target)
-        periods = [int(name.removeprefix("period=")) for name in self._files.subfolders(target) if "=" in name]
-        return [_Folder(f"{folder}/period={period}", (period * width, (period + 1) * width)) for period in periods]
-
-    def _compacted(self, folders: Sequence[_Folder]) -> list[_Folder]:
-        sizes = Counter(folder.days for folder in folders)
-        crowded = [folder for folder in folders if sizes[folder.days] >= FOLDERS_PER_PERIOD]
-        merged = self._write(self._scan(crowded, self.spec.stored_columns)) if crowded else []
-        return [folder for folder in folders if folder not in crowded] + merged
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
-
-    def _current(self) -> _Version:
-        def is_free(number: int) -> bool:
-            return not self._files.exists(self._version_path(number))
-
-        # Versions are numbered without gaps, so the last one is found without listing them all.
-        free = 1
-        while not is_free(free):
-            free *= 2
-        number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
-        if number == 0:
-            return _Version(0, dict(self.spec.columns), [], {})
-        saved = json.loads(self._files.read_text(self._version_path(number)))
-        folders = [_Folder(path, days and tuple(days)) for path, days in saved["folders"].items()]
-        return _Version(number, saved["columns"], folders, saved["receipts"])
-
-    def _writable(self) -> _Version:
-        version = self._current()
-        if version.columns != self.spec.columns:
-            raise ValueError(f"{self.path} was created with another schema: {ddl(version.columns)}")
-        return version
-
-    def _commit(self, base: _Version, folders: Sequence[_Folder], receipt: Receipt | None = None) -> None:
+        if not commit.dated_by:
+            return rows
+        undated = F.raise_error(f"{self.spec.name} takes no row without {commit.dated_by}")
+        return rows.withColumn("period", F.coalesce(commit.period(), undated))
+
+    def _gathered(self, commit: _Commit, rows: DataFrame) -> DataFrame:
+        """Otherwise every task would write a file to every period. A large period is still shared among many tasks."""
+        dated = self._dated(commit, rows)
+        return dated.hint("rebalance", "period") if commit.dated_by else dated
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        write = f"write={uuid.uuid4().hex}"
+        if not self.spec.dated_by:
+            rows.write.parquet(f"{self.path}/{write}")
+            return [write]
+        # The partition narrows down the date, so within a file the statistics are left to narrow down the currency.
+        order = sorted(self.spec.key, key=lambda name: name in (self.spec.dated_by, "date_key"))
+        rows.sortWithinPartitions("period", *order).write.partitionBy("period").parquet(f"{self.path}/{write}")
+        return self._partitions_of(write)
+
+    def _partitions_of(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._files.subfolders(f"{self.path}/{write}") if "=" in name]
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
+    def _current(self) -> _Commit:
+        if number := self.version():
+            return _Commit(**json.loads(self._files.read_text(self._commit_path(number))))
+        return _Commit(0, dict(self.spec.columns), self.spec.dated_by, self._partition_by, None, [], {})
+
+    def _writable(self) -> _Commit:
+        current = self._current()
+        if (current.columns, current.dated_by) != (self.spec.columns, self.spec.dated_by):
+            raise ValueError(f"{self.path} was created with another schema: {ddl(current.columns)}")
+        return current
+
+    def _commit(self, base: _Commit, receipt: Receipt | None = None, **changes: object) -> None:
         receipts = {**base.receipts, receipt.writer: receipt.work} if receipt else base.receipts
-        saved = {"columns": base.columns, "folders": dict(folders), "receipts": receipts}
-        self._files.create_text(self._version_path(base.number + 1), json.dumps(saved))
+        commit = base._replace(number=base.number + 1, receipts=receipts, **changes)
+        self._files.create_text(self._commit_path(commit.number), json.dumps(commit._asdict()))

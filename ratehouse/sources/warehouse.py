@@ -18,7 +18,7 @@ class Warehouse:
     """The tables under `root`, each at `<root>/<layer>/<name>`.
 
     `partition_by` is day, month or year. An upsert rewrites the partitions it touches, so choose day once a single
-    day fills whole files. It can be changed at any time and applies to what is written from then on.
+    day fills whole files. A table keeps the partitioning that it has until it is next replaced as a whole.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: str = "month"):

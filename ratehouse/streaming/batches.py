@@ -50,7 +50,7 @@ def for_each_new_change(
     seen = warehouse.table(TableSpec("replication", f"{job}_seen", columns, key=("seq",), dated_by="committed_at"))
 
     def handle_new(batch: DataFrame, receipt: Receipt) -> None:
-        with cached(batch.distinct().join(seen.read_around(batch), "seq", "left_anti")) as fresh:
+        with cached(batch.distinct().join(seen.read(around=batch), "seq", "left_anti")) as fresh:
             # In this order, a batch that is repeated after a stop between the two writes is still found to be new.
             handle(fresh, receipt)
             seen.append(fresh.select(*columns), receipt)

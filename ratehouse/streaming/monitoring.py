@@ -85,7 +85,7 @@ def alert_corrections(
     log = warehouse.table(CORRECTION_ALERTS)
 
     def apply(batch: DataFrame, _: Receipt) -> None:
-        log.append(batch.distinct().join(log.read_around(batch), "seq", "left_anti"))
+        log.append(batch.distinct().join(log.read(around=batch), "seq", "left_anti"))
 
     for_each_batch(large_corrections(changes, threshold), warehouse, "alert_corrections", apply, every)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -106,6 +108,19 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many rows its Spark jobs have `read`, `shuffled` and `written`."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
