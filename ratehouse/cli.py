@@ -65,7 +65,10 @@ def _fetch(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _ingest(warehouse: Warehouse, options: Options) -> None:
     """Upsert new documents into the raw table."""
-    ingest.load_documents(warehouse, _documents(warehouse, options), options.clock)
+    if options.xml:
+        ingest.load_documents(warehouse, read_document_files(warehouse.spark, options.xml), options.clock)
+    else:
+        ingest.load_pending(warehouse, options.clock)
 
 
 def _ingest_stream(warehouse: Warehouse, options: Options) -> None:
@@ -126,7 +129,8 @@ def _alerts(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _daily_run(warehouse: Warehouse, options: Options) -> None:
     """Run everything from ingest to alerts. Give the same --clock again to resume a stopped run."""
-    daily_run.run_day(warehouse, _documents(warehouse, options), options.clock, _rule(options))
+    documents = read_document_files(warehouse.spark, options.xml) if options.xml else None
+    daily_run.run_day(warehouse, documents, options.clock, _rule(options))
 
 
 def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -147,10 +151,6 @@ def _query(folder: Warehouse, options: Options) -> DataFrame:
     return getattr(importlib.import_module(f"ratehouse.{module}"), function)(folder.spark, folder.root)
 
 
-def _documents(warehouse: Warehouse, options: Options) -> DataFrame:
-    return read_document_files(warehouse.spark, options.xml) if options.xml else ingest.pending_documents(warehouse)
-
-
 def _rule(options: Options) -> alerts.AlertRule:
     rule = alerts.TWO_PERCENT if options.two_percent else alerts.DEFAULT_RULE
     threshold = rule.threshold if options.threshold is None else options.threshold

@@ -1,57 +1,83 @@
-"""Strict JSON reading that keeps each value's JSON type, so that 1, 1.0 and "1" can be told apart."""
+"""Strict JSON reading that keeps each value's JSON type, so that 1, 1.0 and "1" can be told apart.
+
+Read as strings, JSON values lose their type. So before parsing, every string and number in the text is tagged:
+"abc" becomes ":abc", and 1.5 becomes "1.5:". A member's value is then one of those, or `true` or `false`, or the tagged
+text of an array or object, or null.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A number before a colon would pass for a member's name once it is quoted, so it is left to fail.
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 
 
-def parse_object(text: Column, members: str) -> Column:
-    """The listed members of a well-formed JSON object, as a struct; null for any other text.
+def parse_object(text: Column, names: Sequence[str]) -> Column:
+    """The values of the named members of a well-formed JSON object, as a struct; null for any other text.
 
-    A member of another type than the listed one is null. `from_json` alone would ignore whatever follows the first
-    value, so the text is parsed inside a frame whose closing mark must be reached.
+    `from_json` alone would ignore whatever follows the first value, so the text is parsed inside a frame whose closing
+    mark must come right after it. The text can't forge that mark, as all its own names are tagged.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    schema = f"values array<struct<{members}>>, complete boolean, trouble string"
-    parsed = F.from_json(framed, schema, {**_STRICT, "columnNameOfCorruptRecord": "trouble"})
-    # The parser carries on after a mistyped member and after bad syntax in one alike. Only a second look, which
-    # reads no members, tells them apart.
-    is_well_formed = F.from_json(framed, "complete boolean", _STRICT)["complete"]
+    tagged = F.regexp_replace(text, f"(?s){_STRING}|{_NUMBER}", '"$2:$1"')
+    framed = F.concat(F.lit('{"values":['), tagged, F.lit(',{"closes":true}]}'))
+    members = ", ".join(f"`:{name}`: string" for name in names)
+    parsed = F.from_json(framed, f"values array<struct<{members}, closes: boolean>>, trouble string", _STRICT)
 
     def only_value(frame: Column) -> Column:
-        is_single = frame["complete"] & (F.array_size(frame["values"]) == 1)
-        return F.when(is_single & (frame["trouble"].isNull() | is_well_formed), F.get(frame["values"], 0))
+        value = F.get(frame["values"], 0)
+        is_whole = frame["trouble"].isNull() & value.isNotNull() & F.get(frame["values"], 1)["closes"]
+        return F.when(is_whole, F.struct(*[value[f":{name}"].alias(name) for name in names]))
 
     return F.transform(F.array(parsed), only_value)[0]
 
 
+def json_members(value: Column) -> Column:
+    """The members of an object, for `member_names` and `last_member`; null for any other value."""
+    return F.from_json(F.when(value.startswith("{"), value), "map<string, string>")
+
+
+def member_names(members: Column) -> Column:
+    return F.transform(F.map_keys(members), json_string)
+
+
 def last_member(members: Column, name: str | Column) -> Column:
-    """The value under `name` in a parsed map. JSON may repeat a member, and then the last one counts."""
-    from_the_end = F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
+    """The value under `name`. JSON may repeat a member, and then the last one counts."""
+    from_the_end = F.array_position(F.reverse(F.map_keys(members)), F.concat(F.lit(":"), F.lit(name))).cast("int")
     return F.get(F.map_values(members), F.size(members) - from_the_end)
 
 
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
-    lookup = F.create_map(*[F.lit(word) for pair in names.items() for word in pair])
-    family = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(lookup, family), F.lit("number")))
+    """The JSON type of a value: string, number, boolean, null, array or object."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(":"), "string")
+        .when(value.endswith(":"), "number")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .otherwise("boolean")
+    )
 
 
 def json_string(value: Column) -> Column:
     """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(":"), F.substr(value, F.lit(2)))
 
 
 def json_integer(value: Column, kind: str) -> Column:
     """A JSON number without fraction or exponent that fits the integer type `kind`; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
+    return F.when(value.rlike(r"\A-?\d+:\z"), F.substring_index(value, ":", 1).try_cast(kind))
 
 
 def json_number(value: Column, kind: str) -> Column:
-    """A JSON number that fits the numeric type `kind`; otherwise null."""
-    return F.when(json_type(value) == "number", value.try_cast(kind))
+    """A JSON number that fits the decimal type `kind`; otherwise null."""
+    digits = F.substring_index(value, ":", 1)
+    # An exponent can be so far out that expanding it as a decimal would never end.
+    return F.when(value.rlike(r"\A[-\d.]+:"), digits.try_cast(kind)).when(
+        json_type(value) == "number", digits.try_cast("double").try_cast(kind)
+    )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,12 @@ from pyspark.sql import functions as F
 from ratehouse.operators.execution import concurrently
 from ratehouse.plans.alerts import DEFAULT_RULE, AlertRule, alert_latest_day, fires_on_latest_day
 from ratehouse.plans.capture import RATE_EVENTS, diff_events, event_quote
-from ratehouse.plans.ingest import load_documents
+from ratehouse.plans.ingest import load_documents, load_pending
 from ratehouse.plans.landing import landing_rows, unfit_rows
 from ratehouse.plans.mart import rebuild_mart
 from ratehouse.plans.setup import ensure_tables
 from ratehouse.plans.star_schema import load_star_schema
+from ratehouse.plans.steps import run_at, run_steps
 from ratehouse.schemas import (
     ALERT_LOG,
     DIM_CURRENCY,
@@ -29,11 +29,8 @@ from ratehouse.schemas import (
 )
 from ratehouse.settings import TRIAL_CLOCK
 from ratehouse.sources.datasets import read_table
-from ratehouse.sources.files import Files
-from ratehouse.sources.tables import Receipt
 from ratehouse.sources.warehouse import Warehouse
-
-logger = logging.getLogger(__name__)
+from ratehouse.streaming.replicate import upsert_from_source
 
 STAGE_REJECTS = TableSpec("quarantine", "stage_rejects", {**QUOTE_COLUMNS, "reasons": "string"})
 
@@ -44,34 +41,29 @@ def sync_stage(warehouse: Warehouse) -> None:
     quotes = events.where(F.col("op") != "d").select(event_quote("new").alias("quote")).select("quote.*")
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table(STAGE_RATES).upsert(landing_rows(quotes)),
+        lambda: upsert_from_source(warehouse, landing_rows(quotes)),
         lambda: warehouse.table(STAGE_REJECTS).replace(unfit_rows(quotes)),
     )
 
 
-def run_day(warehouse: Warehouse, documents: DataFrame, clock: datetime, rule: AlertRule = DEFAULT_RULE) -> list[str]:
+def run_day(
+    warehouse: Warehouse, documents: DataFrame | None, clock: datetime, rule: AlertRule = DEFAULT_RULE
+) -> list[str]:
     """Ingest, replicate, load the star schema, rebuild the mart and raise alerts. Returns the steps that it ran.
 
-    `clock` identifies the run. A failing step raises and so stops the later ones; called again with the same clock,
-    the run carries on from that step. Repeating a step that had in fact finished changes nothing.
+    Without `documents` it ingests those that are pending in the archive. `clock` identifies the run. A failing step
+    raises and so stops the later ones; called again with the same clock, the run carries on from that step.
     """
-    run_id = clock.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    run = run_at("daily_run", clock)
     steps = {
-        "ingest": lambda: load_documents(warehouse, documents, clock),
+        "ingest": lambda: _ingest(warehouse, documents, clock),
         "replicate": lambda: sync_stage(warehouse),
         "star_schema": lambda: load_star_schema(warehouse),
         "mart": lambda: rebuild_mart(warehouse),
-        "alerts": lambda: alert_latest_day(warehouse, warehouse.read(MART), rule, clock, Receipt("daily_run", run_id)),
+        "alerts": lambda: alert_latest_day(warehouse, warehouse.read(MART), rule, clock, run),
     }
     ensure_tables(warehouse)
-    files = Files(warehouse.spark)
-    progress = warehouse.progress_path(f"daily_run/{run_id}")
-    remaining = [name for name in steps if not files.exists(f"{progress}/{name}")]
-    for name in remaining:
-        logger.info("run %s: %s", run_id, name)
-        steps[name]()
-        files.create_text(f"{progress}/{name}", "done\n")
-    return remaining
+    return run_steps(warehouse, run, steps)
 
 
 def daily_warehouse_run(
@@ -82,3 +74,10 @@ def daily_warehouse_run(
     run_day(warehouse, read_table(spark, data_dir, RATE_DOCUMENTS), clock, rule)
     mart = warehouse.read(MART)
     return mart.withColumn("alerted", F.coalesce(fires_on_latest_day(mart, rule), F.lit(False)))
+
+
+def _ingest(warehouse: Warehouse, documents: DataFrame | None, clock: datetime) -> None:
+    if documents is None:
+        load_pending(warehouse, clock)
+    else:
+        load_documents(warehouse, documents, clock)

@@ -12,11 +12,12 @@ from ratehouse.functions.dates import run_time
 from ratehouse.functions.decimals import parse_decimal, parse_integer
 from ratehouse.operators.execution import cached, concurrently
 from ratehouse.operators.keyed import latest_per_key
-from ratehouse.operators.numbering import greatest_id
+from ratehouse.operators.lookups import broadcast_if_small
 from ratehouse.schemas import QUOTE_KEY, RATE_DOCUMENTS, RAW_RATES, TableSpec
 from ratehouse.settings import TRIAL_CLOCK
 from ratehouse.sources.datasets import read_table
 from ratehouse.sources.documents import FIELD_COLUMNS, parse_documents, succeeded
+from ratehouse.sources.scratch import materialize
 from ratehouse.sources.warehouse import Warehouse
 
 # What an absent field stands for, and the longest codes that the raw table takes.
@@ -26,6 +27,9 @@ CHAR_CODE_LENGTH, NUM_CODE_LENGTH = 3, 10
 # The verdicts that are failures. The others are ok and no_quotes.
 REJECTIONS = ("http_error", "malformed", "bad_quote")
 
+# The archived documents that ingest has dealt with, whatever their verdict.
+INGESTED_DOCUMENTS = TableSpec("raw", "ingested_documents", {"fetch_id": "bigint"}, key=("fetch_id",))
+
 REJECTED_DOCUMENTS = TableSpec(
     "quarantine",
     "rejected_documents",
@@ -111,20 +115,31 @@ def upsert_documents(
 ) -> None:
     """Parse the documents once, record the rejected ones, and upsert the others' quotes into the raw table."""
     with cached(judge_documents(documents)) as judged:
-        found = {verdict for (verdict,) in judged.select("verdict").distinct().collect()}
-        writes = []
-        if found.intersection(REJECTIONS):
-            rejected = verdicts(judged.where(F.col("verdict").isin(*REJECTIONS))).distinct()
-            writes.append(lambda: warehouse.table(REJECTED_DOCUMENTS).upsert(rejected))
-        if "ok" in found:
-            writes.append(lambda: warehouse.table(RAW_RATES).upsert(accepted_quotes(judged, load_time), newer_by))
-        concurrently(warehouse.spark, *writes)
+        upsert_judged(warehouse, judged, load_time, newer_by)
+
+
+def upsert_judged(warehouse: Warehouse, judged: DataFrame, load_time: Column, newer_by: Sequence[str] = ()) -> None:
+    """`upsert_documents` for documents that have been judged already."""
+    found = {verdict for (verdict,) in judged.select("verdict").distinct().collect()}
+    writes = []
+    if found.intersection(REJECTIONS):
+        rejected = verdicts(judged.where(F.col("verdict").isin(*REJECTIONS))).distinct()
+        writes.append(lambda: warehouse.table(REJECTED_DOCUMENTS).upsert(rejected))
+    if "ok" in found:
+        writes.append(lambda: warehouse.table(RAW_RATES).upsert(accepted_quotes(judged, load_time), newer_by))
+    concurrently(warehouse.spark, *writes)
+
 
+def pending_fetches(warehouse: Warehouse) -> DataFrame:
+    """(fetch_id, rate_date) of the archived documents that ingest hasn't dealt with."""
+    archived = warehouse.read(RATE_DOCUMENTS).select("fetch_id", "rate_date")
+    return archived.join(warehouse.read(INGESTED_DOCUMENTS), "fetch_id", "left_anti")
 
-def pending_documents(warehouse: Warehouse) -> DataFrame:
-    """The archived documents that were fetched after the newest one that the raw table has rows from."""
-    last_loaded = greatest_id(warehouse.table(RAW_RATES).read(bookkeeping=True), "fetch_id")
-    return warehouse.read(RATE_DOCUMENTS).where(F.col("fetch_id") > last_loaded)
+
+def archived_documents(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
+    """The documents of some (fetch_id, rate_date). Only their periods of the archive are read."""
+    archive = warehouse.table(RATE_DOCUMENTS).read(around=fetches)
+    return archive.join(broadcast_if_small(fetches.select("fetch_id")), "fetch_id", "left_semi")
 
 
 def load_documents(warehouse: Warehouse, documents: DataFrame, clock: datetime | None = None) -> None:
@@ -132,6 +147,14 @@ def load_documents(warehouse: Warehouse, documents: DataFrame, clock: datetime |
     upsert_documents(warehouse, documents, run_time(clock))
 
 
+def load_pending(warehouse: Warehouse, clock: datetime | None = None) -> None:
+    """Ingest the archived documents that haven't been yet. After a stop, the same ones are simply loaded again."""
+    pending = materialize(pending_fetches(warehouse))
+    if not pending.isEmpty():
+        load_documents(warehouse, archived_documents(warehouse, pending), clock)
+        warehouse.table(INGESTED_DOCUMENTS).append(pending.select("fetch_id"))
+
+
 def ingest_rates(spark: SparkSession, data_dir: str, clock: datetime = TRIAL_CLOCK) -> DataFrame:
     """The raw table after the archived documents have been ingested into it."""
     warehouse = Warehouse.trial(spark, data_dir, RAW_RATES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.functions.json_values import json_type, last_member, parse_object
+from ratehouse.functions.json_values import json_members, json_type, last_member, member_names, parse_object
 from ratehouse.operators.changes import of_rates
 from ratehouse.operators.execution import spread
 from ratehouse.operators.keyed import pair_states
@@ -66,13 +66,15 @@ def broken_links(changes: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFram
 def field_census(records: DataFrame) -> DataFrame:
     """How often, and from when to when, each field of the records' after images was seen with each JSON type."""
     known = F.lit(list(QUOTE_COLUMNS))
-    images = spread(records.select("appended_at", "record_value")).select(
-        "appended_at", parse_object(F.col("record_value"), "after: map<string, variant>")["after"].alias("after")
-    )
-    fields = images.select("appended_at", "after", F.explode(F.array_union(F.map_keys("after"), known)).alias("field"))
-    kind = F.coalesce(json_type(last_member(F.col("after"), F.col("field"))), F.lit("missing"))
+    needed = spread(records.select("appended_at", "record_value"))
+    parsed = needed.withColumn("body", parse_object(F.col("record_value"), ["after"]))
+    images = parsed.select("appended_at", json_members(F.col("body.after")).alias("after"))
+    after, field = F.col("after"), F.col("field")
+    named = images.withColumn("names", member_names(after))
+    fields = named.withColumn("field", F.explode(F.array_union("names", known)))
+    kind = F.when(F.array_contains("names", field), json_type(last_member(after, field))).otherwise("missing")
     return fields.groupBy("field", kind.alias("json_type")).agg(
-        F.array_contains(known, F.col("field")).alias("is_known"),
+        F.array_contains(known, field).alias("is_known"),
         F.count("*").alias("records"),
         F.min("appended_at").alias("first_seen"),
         F.max("appended_at").alias("last_seen"),

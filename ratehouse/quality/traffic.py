@@ -54,7 +54,7 @@ def dominant_currencies(changes: DataFrame, min_percent: float = 1) -> DataFrame
 def delivery_lag(records: DataFrame) -> DataFrame:
     """For each UTC day and topic partition, percentiles of the delay from a commit to its record on the topic."""
     needed = spread(records.select("appended_at", "topic_partition", "record_value"))
-    parsed = needed.withColumn("body", parse_object(F.col("record_value"), "ts_ms: variant"))
+    parsed = needed.withColumn("body", parse_object(F.col("record_value"), ["ts_ms"]))
     timed = with_computed(parsed, {"ts_ms": json_integer(F.col("body.ts_ms"), "bigint")}).where("ts_ms >= 0")
     lag = F.try_subtract(F.unix_millis("appended_at"), F.col("ts_ms"))
     percentiles = F.percentile_approx(lag, [0.5, 0.99], QUANTILE_ACCURACY)

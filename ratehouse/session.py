@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run, or one batch of several streams, generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A JSON member may be repeated at any depth of a topic record; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import from_epoch_days, parse_instant
-from ratehouse.functions.json_values import json_integer, json_number, json_string, json_type, last_member, parse_object
+from ratehouse.functions.json_values import (
+    json_integer,
+    json_members,
+    json_number,
+    json_string,
+    json_type,
+    last_member,
+    member_names,
+    parse_object,
+)
 from ratehouse.functions.wire import typed_columns
 from ratehouse.operators.changes import WRITE_OPS, is_delete
 from ratehouse.operators.constraints import broken_rules
@@ -33,6 +42,7 @@ REJECTIONS = ("malformed", "unknown_field", "bad_row")
 
 # Of two records for one quote, the one that is higher in these columns is the newer. Stage stores them.
 RECORD_ORDER = tuple(STAGE_RATES.bookkeeping)
+_BEYOND_ALL_PARTITIONS = 2**31 - 1
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -80,6 +90,14 @@ def replicate_topic(warehouse: Warehouse, records: DataFrame, every: str | None
     for_each_batch(records, warehouse, "replicate_topic", apply, every)
 
 
+def upsert_from_source(warehouse: Warehouse, quotes: DataFrame) -> None:
+    """Write quotes that were read straight from the raw table to stage, so that no replayed change undoes them.
+
+    A row keeps the `seq` of its last applied change, and now outranks every further delivery of that change.
+    """
+    warehouse.table(STAGE_RATES).upsert(quotes.withColumn("topic_partition", F.lit(_BEYOND_ALL_PARTITIONS)))
+
+
 def replicate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage after the topic's records have been streamed into it."""
     warehouse = Warehouse.trial(spark, data_dir, STAGE_RATES)
@@ -98,23 +116,22 @@ def _with_fields(records: DataFrame) -> DataFrame:
 
     As the numeric code may rightly be null, a flag tells whether it was mistyped; another tells of unknown fields.
     """
-    body = parse_object(F.col("record_value"), "seq: variant, op: string, after: map<string, variant>")
     after = F.col("after")
-    unwrapped = records.withColumn("body", body).select(
-        *records.columns, F.col("body.seq").alias("json_seq"), "body.op", "body.after"
+    unwrapped = (
+        records.withColumn("body", parse_object(F.col("record_value"), ["seq", "op", "after"]))
+        .withColumn("after", json_members(F.col("body.after")))
+        .withColumn("has_unknown_field", F.exists(member_names(after), lambda name: ~name.isin(*QUOTE_COLUMNS)))
     )
-    lookups = {
-        **{f"json_{name}": last_member(after, name) for name in QUOTE_COLUMNS},
-        "has_unknown_field": F.array_size(F.array_except(F.map_keys(after), F.lit(list(QUOTE_COLUMNS)))) > 0,
-    }
+    lookups = {f"json_{name}": last_member(after, name) for name in QUOTE_COLUMNS}
     member = {name: F.col(f"json_{name}") for name in QUOTE_COLUMNS}
     texts = {
+        "op": json_string(F.col("body.op")),
         **{name: json_string(member[name]) for name in ("num_code", "char_code", "name")},
         "load_dttm": parse_instant(json_string(member["load_dttm"])),
         "has_mistyped_num_code": ~json_type(member["num_code"]).isin("string", "null"),
     }
     numbers = {
-        "seq": json_integer(F.col("json_seq"), "bigint"),
+        "seq": json_integer(F.col("body.seq"), "bigint"),
         "rate_date": json_integer(member["rate_date"], "int"),
         "nominal": json_integer(member["nominal"], "int"),
         "value": json_number(member["value"], SIX_PLACES),

@@ -58,6 +58,12 @@ def change(seq: int, op: str, code: str, number: int, value: float | None = None
     }
 
 
+def topic_record(offset: int, value: str | None, key: str = "{}") -> dict:
+    """A record on the replication topic."""
+    place = {"record_offset": offset, "topic_partition": 0, "appended_at": instant(seconds=offset)}
+    return {**place, "record_key": key, "record_value": value}
+
+
 def arrow_table(columns: Mapping[str, str], rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl(columns))))
 

@@ -35,7 +35,7 @@ def test_the_daily_run_leads_from_xml_files_to_an_alert(run, tmp_path):
     loaded_days = ("--since", "2025-11-20", "--through", "2025-11-21")
     assert "2025" not in run("fetch", "--url", "https://publisher.invalid", *loaded_days)
     run("mart")
-    assert "/warehouse/mart/data/" in run("unused")
+    assert "/warehouse/mart/write=" in run("unused")
 
 
 def test_the_steps_can_be_run_one_by_one_over_a_topic(run, tmp_path):

@@ -80,12 +80,15 @@ def test_a_document_without_quotes_writes_nothing(spark, warehouse):
     assert warehouse.existing_tables() == []
 
 
-def test_only_documents_after_the_last_loaded_one_are_pending(spark, warehouse):
-    archive = warehouse.table(RATE_DOCUMENTS)
-    archive.append(frame(spark, RATE_DOCUMENTS, [document(1, 0, xml(element()))]))
-    ingest.load_documents(warehouse, ingest.pending_documents(warehouse))
-    archive.append(frame(spark, RATE_DOCUMENTS, [document(2, 1, xml(element()))]))
-    assert values_of(ingest.pending_documents(warehouse), "fetch_id") == [(2,)]
+def test_every_archived_document_is_loaded_once_whatever_ids_were_loaded_from_elsewhere(spark, warehouse):
+    ingest.load_documents(warehouse, frame(spark, RATE_DOCUMENTS, [document(900, 0, xml(element()))]), instant(5))
+    for fetch_id, number in ((7, 1), (2, 40)):
+        archived = frame(spark, RATE_DOCUMENTS, [document(fetch_id, number, xml(element()))])
+        warehouse.table(RATE_DOCUMENTS).append(archived)
+        assert values_of(ingest.pending_fetches(warehouse), "fetch_id") == [(fetch_id,)]
+        ingest.load_pending(warehouse, instant(number + 5))
+    loaded = values_of(warehouse.read(RAW_RATES), "rate_date", "load_dttm")
+    assert loaded == [(day(number), instant(number + 5)) for number in (0, 1, 40)]
 
 
 def test_a_folder_of_xml_files_is_ingested_like_a_table(spark, warehouse, tmp_path):

@@ -8,14 +8,28 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ratehouse.plans import capture
+from ratehouse.plans import capture, daily_run
 from ratehouse.quality.replication import topic_schema_drift
+from ratehouse.quality.traffic import approx_replication_lag
 from ratehouse.schemas import QUOTE_COLUMNS, RATE_CHANGES, RAW_RATES, STAGE_RATES, TOPIC_RECORDS
 from ratehouse.sources.broker import from_broker_columns, to_broker_columns
 from ratehouse.sources.datasets import stream_files
 from ratehouse.streaming import publish, replicate
 from tests import by_hand
-from tests.support import EPOCH, assert_same_rows, change, frame, given_rows, instant, quote, rows_of, values_of
+from tests.support import (
+    EPOCH,
+    assert_same_rows,
+    change,
+    frame,
+    given_rows,
+    instant,
+    quote,
+    rows_of,
+    topic_record,
+    values_of,
+    wire,
+    write_table,
+)
 
 
 def test_records_are_decoded_as_by_hand(spark, data_dir):
@@ -37,6 +51,38 @@ def test_randomly_damaged_records_are_decoded_as_by_hand(spark, awkward_dir):
     assert_same_rows(decoded.drop("appended_at", "record_key", "record_value"), map(by_hand.decoded, records))
 
 
+def test_only_whole_json_objects_are_read_and_no_session_setting_is_needed(spark, tmp_path):
+    # The broken records are made up for the test. Most try to close a bracket that the text didn't open.
+    sound = json.dumps({"seq": 1, "op": "c", "ts_ms": 5, "after": wire("USD", 0, 80.0)})
+    broken = ['%s],"x":[1', '1],"values":[%s', '%s],"complete":true} garbage', '%s,{"closes":true}]} garbage', "%s]}"]
+    texts = [form % sound for form in [*broken, "%s,null", "null,%s", '%s,{"']] + [sound.replace("{", "{1:2,", 1)]
+    nested = sound.replace('"value"', '"x":{"a":1,"a":2},"value"')
+    write_table(tmp_path, TOPIC_RECORDS, [topic_record(offset, text) for offset, text in enumerate([*texts, nested])])
+    write_table(tmp_path, STAGE_RATES, [])
+    plain, folder = spark.newSession(), str(tmp_path)
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+
+    outcomes = values_of(replicate.decode_topic_records(plain, folder), "outcome")
+    assert outcomes == [("malformed",)] * len(texts) + [("unknown_field",)]
+    assert replicate.replicate_rates(plain, folder).count() == 0
+    fields = values_of(topic_schema_drift(plain, folder).where("field IN ('value', 'x')"), "json_type", "records")
+    assert fields == [("number", 1), ("object", 1)]
+    assert values_of(approx_replication_lag(plain, folder), "records") == [(1,)]
+
+
+def test_a_replay_does_not_undo_the_daily_run_but_a_newer_change_applies(spark, warehouse, tmp_path):
+    def deliver(offset: int, seq: int, value: float) -> list[tuple]:
+        text = json.dumps({"seq": seq, "op": "u", "after": wire("USD", 0, value)})
+        write_table(tmp_path / "topic", TOPIC_RECORDS, [topic_record(offset, text)], str(offset))
+        replicate.replicate_topic(warehouse, stream_files(spark, str(tmp_path / "topic"), TOPIC_RECORDS))
+        return values_of(warehouse.read(STAGE_RATES), "value")
+
+    assert deliver(0, 2, 81.0) == [(81,)]
+    warehouse.table(RAW_RATES).replace(frame(spark, RAW_RATES, [quote("USD", 0, 82)]))
+    daily_run.sync_stage(warehouse)
+    assert [deliver(1, 1, 80.0), deliver(2, 2, 81.0), deliver(3, 3, 83.0)] == [[(82,)], [(82,)], [(83,)]]
+
+
 def test_replication_equals_applying_the_records_in_order(spark, data_dir):
     expected = by_hand.replicated(given_rows(data_dir, STAGE_RATES), given_rows(data_dir, TOPIC_RECORDS))
     assert_same_rows(replicate.replicate_rates(spark, data_dir), expected)

@@ -212,7 +212,7 @@ def test_a_stopped_daily_run_resumes_without_doubling_anything(spark, warehouse,
             patch.setattr(Files, "create_text", create_or_stop)
             daily_run.run_day(warehouse, documents, instant(9))
 
-    run_until("fact_rates/versions/0000000002")
+    run_until("fact_rates/_commits/0000000002")
     assert warehouse.read(MART).count() == 0
     members = rows_of(warehouse.read(DIM_CURRENCY))
     # The alerts are logged, but the run doesn't get to note that.
