@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.decimals import four_places
+from ratehouse.operators.execution import cached, concurrently
+from ratehouse.operators.lookups import broadcast_if_small
 from ratehouse.operators.series import by_day, with_moves
 from ratehouse.plans.star_schema import STAR_TABLES, Star
 from ratehouse.schemas import MART, MOVE_COLUMNS, RAW_RATES, STAGE_RATES, TableSpec
@@ -23,6 +25,11 @@ RATE_MOVES = TableSpec(
     bookkeeping={"seq": "bigint"},
 )
 
+# The months in which each currency has stored moves. They tell where a new rate's neighbours are, however far away.
+MOVE_MONTHS = TableSpec(
+    "warehouse", "move_months", {"char_code": "string", "month": "date"}, key=("char_code", "month")
+)
+
 
 def mart_rows(star: Star) -> DataFrame:
     """The mart of a star schema. Rates aren't divided by nominal, so a change of nominal shows as a move."""
@@ -47,44 +54,59 @@ def as_rates(quotes: DataFrame) -> DataFrame:
 def changed_moves(stored: DataFrame, rates: DataFrame) -> DataFrame:
     """The rows to insert or update in `stored` moves so that they reflect new or corrected `rates`.
 
-    A new rate also changes its successor's move. Both inputs have a `seq` column, which may be null: of a day's new
-    rates the highest `seq` counts, and it is ignored if the stored row's is at least as high.
+    A new rate also changes its successor's move, so `stored` needs no more than each rate's own day and the quoted
+    days on either side. Both inputs have a `seq` column, which may be null: of a day's new rates the highest `seq`
+    counts, and it is ignored if the stored row's is at least as high.
     """
-    since = rates.groupBy("char_code").agg(F.min("full_date").alias("since"))
-    # Of a currency's history before its first new rate only the last row matters. That history shares the null
-    # day, so it collapses to one row before the shuffle, and that row sorts first.
-    old = stored.join(since, "char_code").select(
-        "char_code",
-        F.when(F.col("full_date") >= F.col("since"), F.col("full_date")).alias("full_date"),
-        *[F.col(name).alias(f"old_{name}") for name in ("full_date", "rate_value", "rate_prev", "seq")],
-    )
+    old_columns = {f"old_{name}": F.col(name) for name in ("rate_value", "rate_prev", "seq")}
     rank = F.when(F.col("rate_value").isNotNull(), F.coalesce("seq", F.lit(0)))
     days = (
-        old.unionByName(rates, allowMissingColumns=True)
-        .groupBy("char_code", "full_date")
-        .agg(
-            *[F.max_by(name, "old_full_date").alias(name) for name in ("old_rate_value", "old_rate_prev", "old_seq")],
-            F.max_by("rate_value", rank).alias("rate_value"),
-            F.max("seq").alias("seq"),
-        )
+        stored.withColumns(old_columns)
+        .select(*RATE_MOVES.key, *old_columns)
+        .unionByName(rates, allowMissingColumns=True)
+        .groupBy(*RATE_MOVES.key)
+        .agg(*[F.max(name).alias(name) for name in (*old_columns, "seq")], F.max_by("rate_value", rank).alias("given"))
     )
-    keeps_old = F.col("rate_value").isNull() | (F.col("old_seq") >= F.col("seq"))
-    current = {name: F.when(keeps_old, F.col(f"old_{name}")).otherwise(F.col(name)) for name in ("rate_value", "seq")}
+    keeps_old = F.col("given").isNull() | (F.col("old_seq") >= F.col("seq"))
+    current = {
+        "rate_value": F.when(keeps_old, F.col("old_rate_value")).otherwise(F.col("given")),
+        "seq": F.greatest("seq", "old_seq"),
+        "is_reached": F.coalesce("given", F.lag("given").over(by_day("full_date"))).isNotNull(),
+    }
     moves = with_moves(days.withColumns(current), by_day("full_date"))
     is_unchanged = F.expr("rate_value <=> old_rate_value AND rate_prev <=> old_rate_prev AND seq <=> old_seq")
-    action = F.when(F.col("old_rate_value").isNull(), "insert").otherwise("update")
-    return moves.where(F.col("full_date").isNotNull() & ~is_unchanged).select(
-        *RATE_MOVES.key, action.alias("action"), *MOVE_COLUMNS, "seq"
-    )
+    action = F.when(F.col("old_rate_value").isNull(), "insert").otherwise("update").alias("action")
+    return moves.where(F.col("is_reached") & ~is_unchanged).select(*RATE_MOVES.key, action, *MOVE_COLUMNS, "seq")
+
+
+def rebuild_moves(warehouse: Warehouse, quotes: DataFrame) -> None:
+    """Replace the stored moves with those of `quotes`."""
+    rates = as_rates(quotes)
+    warehouse.replace_all((RATE_MOVES, with_moves(rates, by_day("full_date"))), (MOVE_MONTHS, _months_of(rates)))
+
+
+def merge_rates(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
+    """Merge (full_date, char_code, rate_value, seq) into the stored moves, and return the rows that were written.
+
+    Of the stored moves it reads, for each rate, only that currency's same month and its quoted months on either side.
+    """
+    table, months = warehouse.table(RATE_MOVES), warehouse.table(MOVE_MONTHS)
+    with cached(_months_around(months.read(), _months_of(rates))) as needed:
+        days = needed.select("month").distinct().select(F.explode(F.sequence("month", F.last_day("month"))))
+        stored = table.read(bookkeeping=True, around=days.toDF("full_date")).withColumn("month", _month())
+        nearby = stored.join(broadcast_if_small(needed), list(MOVE_MONTHS.key), "left_semi")
+        changed = materialize(changed_moves(nearby, rates))
+        new_months = needed.where("NOT is_stored").drop("is_stored")
+        writes = [lambda: table.upsert(changed.drop("action"))]
+        if not new_months.isEmpty():
+            writes.append(lambda: months.append(new_months))
+        concurrently(warehouse.spark, *writes)
+    return changed.drop("seq")
 
 
 def refresh_moves(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Merge late and corrected quotes into the stored moves, and return the rows that had to be written."""
-    table = warehouse.table(RATE_MOVES)
-    rates = as_rates(quotes).withColumn("seq", F.lit(None).cast("bigint"))
-    changed = materialize(changed_moves(table.read(bookkeeping=True), rates))
-    table.upsert(changed.drop("action"))
-    return changed.drop("seq")
+    return merge_rates(warehouse, as_rates(quotes).withColumn("seq", F.lit(None).cast("bigint")))
 
 
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +119,22 @@ def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_mart_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that change in a mart of stage when the raw table's quotes are merged into it."""
     warehouse = Warehouse.trial(spark, data_dir)
-    stage = read_table(spark, data_dir, STAGE_RATES)
-    warehouse.table(RATE_MOVES).replace(with_moves(as_rates(stage), by_day("full_date")))
+    rebuild_moves(warehouse, read_table(spark, data_dir, STAGE_RATES))
     return refresh_moves(warehouse, read_table(spark, data_dir, RAW_RATES))
+
+
+def _month() -> Column:
+    return F.trunc("full_date", "month").alias("month")
+
+
+def _months_of(rates: DataFrame) -> DataFrame:
+    return rates.select("char_code", _month()).distinct()
+
+
+def _months_around(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """(char_code, month, is_stored) for each touched month, and for that currency's months just before and after."""
+    known = stored.join(broadcast_if_small(touched.select("char_code")), "char_code", "left_semi")
+    listed = known.withColumn("old", F.lit(True)).unionByName(touched.withColumn("old", F.lit(False)))
+    months = listed.groupBy(*MOVE_MONTHS.key).agg(F.max("old").alias("is_stored"), F.min("old").alias("is_untouched"))
+    is_near = ~F.min("is_untouched").over(by_day("month").rowsBetween(-1, 1))
+    return months.withColumn("is_near", is_near).where("is_near").select(*MOVE_MONTHS.key, "is_stored")

@@ -1,68 +1,38 @@
-"""Topics on a Kafka broker, as an alternative to topic folders.
-
-This needs Spark's `spark-sql-kafka` package, and for Avro values `spark-avro` too.
-"""
+"""Topics on a Kafka broker, as an alternative to topic folders. This needs Spark's `spark-sql-kafka` package."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.avro.functions import from_avro, to_avro
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratehouse.schemas import WIRE_ROW
-
-_RECORD_VALUE = (
-    "seq bigint, op string, ts_ms bigint, source struct<schema: string, table: string>, "
-    f"before {WIRE_ROW}, after {WIRE_ROW}"
-)
-
-
-class AvroSchema(NamedTuple):
-    """The Avro schema of a topic's values, as JSON text, and the id under which a schema registry knows it."""
-
-    text: str
-    registry_id: int
-
-    @property
-    def header(self) -> bytes:
-        """What registry clients put before each value: a zero byte and the id."""
-        return b"\0" + self.registry_id.to_bytes(4, "big")
+BATCH_RECORDS = 100_000_000
 
 
-def from_broker_columns(messages: DataFrame, avro: AvroSchema | None = None) -> DataFrame:
-    """Rows of Spark's Kafka source as topic records. Values that carry the Avro schema's header become JSON."""
-    value = F.col("value")
-    text = value.cast("string")
-    if avro:
-        body = from_avro(F.substr(value, F.lit(len(avro.header) + 1)), avro.text, {"mode": "PERMISSIVE"})
-        text = F.when(F.startswith(value, F.lit(avro.header)), F.to_json(body)).otherwise(text)
+def from_broker_columns(messages: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as topic records."""
     return messages.select(
         F.col("offset").alias("record_offset"),
         F.col("partition").alias("topic_partition"),
         F.col("timestamp").alias("appended_at"),
         F.col("key").cast("string").alias("record_key"),
-        text.alias("record_value"),
+        F.col("value").cast("string").alias("record_value"),
     )
 
 
-def to_broker_columns(records: DataFrame, avro: AvroSchema | None = None) -> DataFrame:
-    """Topic records as rows for Spark's Kafka sink, with their values in JSON or in Avro."""
-    value = F.col("record_value").cast("binary")
-    if avro:
-        value = F.concat(F.lit(avro.header), to_avro(F.from_json("record_value", _RECORD_VALUE), avro.text))
-    key = F.col("record_key").cast("binary")
-    return records.select("topic", F.col("topic_partition").alias("partition"), key.alias("key"), value.alias("value"))
+def to_broker_columns(records: DataFrame) -> DataFrame:
+    """Topic records as rows for Spark's Kafka sink."""
+    texts = [F.col(f"record_{name}").cast("binary").alias(name) for name in ("key", "value")]
+    return records.select("topic", F.col("topic_partition").alias("partition"), *texts)
 
 
-def stream_topic(spark: SparkSession, servers: str, topic: str, avro: AvroSchema | None = None) -> DataFrame:
+def stream_topic(spark: SparkSession, servers: str, topic: str, batch_records: int = BATCH_RECORDS) -> DataFrame:
     """Subscribe to a topic from its start. A restarted stream resumes from the offsets in its checkpoint."""
     settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_broker_columns(spark.readStream.format("kafka").options(**settings).load(), avro)
+    reader = spark.readStream.format("kafka").options(**settings, maxOffsetsPerTrigger=batch_records)
+    return from_broker_columns(reader.load())
 
 
-def topic_writer(records: DataFrame, servers: str, avro: AvroSchema | None = None) -> DataStreamWriter:
+def topic_writer(records: DataFrame, servers: str) -> DataStreamWriter:
     """A writer that sends each record to the topic and partition that it names."""
-    return to_broker_columns(records, avro).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    return to_broker_columns(records).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)

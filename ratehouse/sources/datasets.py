@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ratehouse.schemas import TableSpec, ddl
 from ratehouse.sources.files import Files
 
+BATCH_BYTES = 16 << 30
+
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
     """Where a data folder keeps a table, as a single file or as a folder of files."""
@@ -20,11 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(ddl(spec.columns)).parquet(table_path(data_dir, spec))
 
 
-def stream_files(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files that arrive under `path` as a stream with the declared schema."""
-    reader = spark.readStream.schema(ddl(spec.columns))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_files(
+    spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Read the Parquet files that arrive in `path` or its subfolders as a stream with the declared schema.
+
+    A backlog is worked off in batches of about `batch_bytes`, or of `files_per_batch` if that is given.
+    """
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.schema(ddl(spec.columns)).options(**bound, recursiveFileLookup=True)
     if Files(spark).is_file(path):
         # The file source takes folders and patterns only, so a single file is named by a pattern that matches it.
         folder, name = posixpath.split(path)

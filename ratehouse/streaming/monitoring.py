@@ -49,11 +49,13 @@ HOURLY_CHANGES = TableSpec(
     {"hour_start": "timestamp", "source_schema": "string", "source_table": "string"}
     | dict.fromkeys(HOURLY_COUNTS, "bigint"),
     key=("hour_start", "source_schema", "source_table"),
+    dated_by="hour_start",
 )
 
-REVISION_BURSTS = TableSpec(
+# A burst that spans several periods may be stored as several pieces. `read_bursts` joins them.
+BURST_PIECES = TableSpec(
     "live",
-    "revision_bursts",
+    "burst_pieces",
     {
         "char_code": "string",
         "first_at": "timestamp",
@@ -105,11 +107,13 @@ def count_changes(warehouse: Warehouse, changes: DataFrame, every: str | None =
     """Keep hourly counts of the changes of every source table."""
 
     def apply(fresh: DataFrame, receipt: Receipt) -> None:
+        counts = count_by_hour(fresh)
+
         def add_to(stored: DataFrame) -> DataFrame:
-            hours = stored.unionByName(count_by_hour(fresh)).groupBy(*HOURLY_CHANGES.key)
+            hours = stored.unionByName(counts).groupBy(*HOURLY_CHANGES.key)
             return hours.agg(*[F.sum(name).alias(name) for name in HOURLY_COUNTS])
 
-        warehouse.table(HOURLY_CHANGES).rewrite(fresh, add_to, receipt)
+        warehouse.table(HOURLY_CHANGES).rewrite(counts, add_to, receipt)
 
     counted = changes.select("seq", "committed_at", "op", "source_schema", "source_table", "rate_date")
     for_each_new_change(counted, warehouse, "count_changes", apply, every)
@@ -127,7 +131,7 @@ def burst_pieces(updates: DataFrame) -> DataFrame:
         F.count("*").alias("updates"),
         F.min("rate_date").alias("oldest_date"),
         F.max("rate_date").alias("newest_date"),
-    ).select(*REVISION_BURSTS.columns)
+    ).select(*BURST_PIECES.columns)
 
 
 def join_bursts(pieces: DataFrame) -> DataFrame:
@@ -147,20 +151,22 @@ def join_bursts(pieces: DataFrame) -> DataFrame:
 
 
 def track_bursts(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> None:
-    """Keep each currency's bursts of updates. A late update that bridges two bursts merges them."""
-    table = warehouse.table(REVISION_BURSTS)
+    """Keep each currency's bursts of updates. A batch reaches only its own currencies, in its own periods."""
+    table = warehouse.table(BURST_PIECES)
 
     def apply(fresh: DataFrame, receipt: Receipt) -> None:
         pieces = burst_pieces(fresh)
-        # A burst is stored under its start, which may lie periods before the update that extends it.
-        earliest = fresh.select(F.min(F.unix_seconds("committed_at")) - BURST_GAP_SECONDS).scalar()
-        within_reach = table.read().where(F.unix_seconds("last_at") >= earliest)
-        table.rewrite(pieces.unionByName(within_reach), lambda stored: join_bursts(stored.unionByName(pieces)), receipt)
+        table.rewrite(pieces, lambda stored: join_bursts(stored.unionByName(pieces)), receipt, matching=["char_code"])
 
     updates = of_rates(changes).where(F.col("op") == "u").select("seq", "committed_at", *QUOTE_KEY)
     for_each_new_change(updates, warehouse, "track_bursts", apply, every)
 
 
+def read_bursts(warehouse: Warehouse) -> DataFrame:
+    """The bursts so far. A late update that bridges two of them has merged them."""
+    return join_bursts(warehouse.read(BURST_PIECES))
+
+
 def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts logged for corrections of two percent or more while the change log is streamed."""
     warehouse = Warehouse.trial(spark, data_dir)
@@ -179,4 +185,4 @@ def stream_revision_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of updates, which point to reloads and flapping quotes, after the change log has been streamed."""
     warehouse = Warehouse.trial(spark, data_dir)
     track_bursts(warehouse, stream_table(spark, data_dir, RATE_CHANGES))
-    return warehouse.read(REVISION_BURSTS)
+    return read_bursts(warehouse)

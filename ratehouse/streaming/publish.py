@@ -9,10 +9,12 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.operators.constraints import repeated_keys
+from ratehouse.operators.lookups import broadcast_if_small
 from ratehouse.schemas import RATE_CHANGES, TOPIC_RECORDS, ddl
 from ratehouse.settings import SOURCE_SCHEMA, SOURCE_TABLE, TOPIC_PREFIX
 from ratehouse.sources.datasets import stream_table
-from ratehouse.sources.scratch import scratch_folder
+from ratehouse.sources.scratch import materialize, scratch_folder
 from ratehouse.streaming.batches import run_writer
 
 TOPIC_PARTITIONS = 3
@@ -66,5 +68,8 @@ def publish_changes(
     topic = spark.read.schema(ddl({"topic": "string", **TOPIC_RECORDS.columns})).parquet(f"{folder}/topic")
     sent = topic.select(F.col("record_offset").alias("seq"), "topic", "topic_partition", "record_key", "record_value")
     body = F.from_json("record_value", "op string, ts_ms bigint, after struct<value: double>")
-    read_back = sent.distinct().withColumn("body", body)
+    # Few changes are sent twice, and only their payloads are shuffled to drop the copies.
+    repeated = broadcast_if_small(materialize(repeated_keys(sent, ["seq"]).select("seq")))
+    once = sent.join(repeated, "seq", "left_anti").union(sent.join(repeated, "seq", "left_semi").distinct())
+    read_back = once.withColumn("body", body)
     return read_back.select(*sent.columns, "body.op", "body.ts_ms", F.col("body.after.value").alias("after_value"))

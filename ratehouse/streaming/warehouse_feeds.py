@@ -11,7 +11,7 @@ from ratehouse.operators.changes import is_delete, is_storable_write, of_rates
 from ratehouse.operators.execution import cached
 from ratehouse.operators.keyed import latest_by_seq
 from ratehouse.plans.dimensions import update_dim_currency
-from ratehouse.plans.mart import RATE_MOVES, changed_moves
+from ratehouse.plans.mart import RATE_MOVES, merge_rates
 from ratehouse.schemas import (
     DIM_CURRENCY,
     FACT_RATES,
@@ -40,6 +40,8 @@ PARKED_RATES = TableSpec(
     "quarantine",
     "parked_rates",
     {"rate_date": "date", "char_code": "string", "rate_value": FOUR_PLACES, "load_dttm": "timestamp", "seq": "bigint"},
+    key=QUOTE_KEY,
+    dated_by="rate_date",
 )
 
 
@@ -70,14 +72,27 @@ def feed_fact(warehouse: Warehouse, changes: DataFrame, every: str | None = None
 
     def apply(batch: DataFrame, _: Receipt) -> None:
         rates = batch.withColumn("rate_value", _stored_rate(F.col("value"))).drop("value")
-        _upsert_or_park(warehouse, rates.unionByName(warehouse.read(PARKED_RATES)))
+        release_parked(warehouse)
+        with cached(latest_by_seq(rates, QUOTE_KEY).join(_currency_keys(warehouse), "char_code", "left")) as keyed:
+            _upsert_facts(warehouse, keyed.where("currency_key IS NOT NULL"))
+            unknown = keyed.where("currency_key IS NULL").drop("currency_key")
+            if not unknown.isEmpty():
+                warehouse.table(PARKED_RATES).upsert(unknown, ["seq"])
 
     for_each_batch(quotes, warehouse, "feed_fact", apply, every)
 
 
 def release_parked(warehouse: Warehouse) -> None:
-    """Apply the parked rates whose currency has joined the dimension, without waiting for the stream's next batch."""
-    _upsert_or_park(warehouse, warehouse.read(PARKED_RATES))
+    """Apply the parked rates whose currency has joined the dimension. While that is unchanged, none is even read."""
+    parked = warehouse.table(PARKED_RATES)
+    receipt = Receipt("release_parked", str(warehouse.table(DIM_CURRENCY).version()))
+    if parked.exists() and not parked.has(receipt):
+        keys = _currency_keys(warehouse)
+        with cached(parked.read().join(keys, "char_code")) as released:
+            # In this order a stop between the two writes leaves a rate in both tables, rather than in neither.
+            if not released.isEmpty():
+                _upsert_facts(warehouse, released)
+            parked.rewrite(released, lambda stored: stored.join(keys, "char_code", "left_anti"), receipt)
 
 
 def feed_moves(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> None:
@@ -87,8 +102,7 @@ def feed_moves(warehouse: Warehouse, changes: DataFrame, every: str | None = Non
     rates = writes.select(F.col("rate_date").alias("full_date"), "char_code", rate, "seq")
 
     def apply(batch: DataFrame, _: Receipt) -> None:
-        table = warehouse.table(RATE_MOVES)
-        table.upsert(changed_moves(table.read(bookkeeping=True), batch).drop("action"))
+        merge_rates(warehouse, batch)
 
     for_each_batch(rates, warehouse, "feed_moves", apply, every)
 
@@ -125,14 +139,13 @@ def stream_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RATE_MOVES)
 
 
-def _upsert_or_park(warehouse: Warehouse, rates: DataFrame) -> None:
-    keys = warehouse.read(DIM_CURRENCY).select("char_code", "currency_key")
-    is_known = F.col("currency_key").isNotNull()
-    with cached(latest_by_seq(rates, QUOTE_KEY).join(keys, "char_code", "left")) as keyed:
-        facts = keyed.where(is_known).withColumn("date_key", date_key(F.col("rate_date")))
-        # In this order a stop between the two writes leaves a rate in both tables, rather than in neither.
-        warehouse.table(FACT_RATES).upsert(facts.select(*FACT_RATES.stored_columns), ["seq"])
-        warehouse.table(PARKED_RATES).replace(keyed.where(~is_known).drop("currency_key"))
+def _currency_keys(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(DIM_CURRENCY).select("char_code", "currency_key")
+
+
+def _upsert_facts(warehouse: Warehouse, rates: DataFrame) -> None:
+    facts = rates.withColumn("date_key", date_key(F.col("rate_date")))
+    warehouse.table(FACT_RATES).upsert(facts.select(*FACT_RATES.stored_columns), ["seq"])
 
 
 def _stored_rate(wire_value: Column) -> Column:

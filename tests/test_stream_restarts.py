@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -29,8 +30,21 @@ from ratehouse.sources.files import Files
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.sql_text import load_sql
 from ratehouse.streaming import documents, live_prices, monitoring, replicate, warehouse_feeds
+from ratehouse.streaming.batches import for_each_batch
 from tests import by_hand
-from tests.support import assert_same_rows, change, frame, given_rows, instant, quote, sql_rows, values_of, write_table
+from tests.support import (
+    assert_same_rows,
+    change,
+    day,
+    frame,
+    given_rows,
+    instant,
+    quote,
+    sql_rows,
+    values_of,
+    work_done,
+    write_table,
+)
 
 CHANGE_STREAMS = {
     "stream_mirror_with_deletes": (warehouse_feeds.mirror_changes, warehouse_feeds.read_mirror),
@@ -40,7 +54,7 @@ CHANGE_STREAMS = {
     "stream_cross_rates": (live_prices.feed_dollar_prices, live_prices.read_dollar_prices),
     "stream_correction_alerts": (monitoring.alert_corrections, lambda w: w.read(monitoring.CORRECTION_ALERTS)),
     "stream_hourly_changes": (monitoring.count_changes, lambda w: w.read(monitoring.HOURLY_CHANGES)),
-    "stream_revision_bursts": (monitoring.track_bursts, lambda w: w.read(monitoring.REVISION_BURSTS)),
+    "stream_revision_bursts": (monitoring.track_bursts, monitoring.read_bursts),
 }
 
 
@@ -101,12 +115,73 @@ def test_a_late_update_merges_bursts_that_are_stored_under_different_months(spar
         rows = [change(100 + m, "u", "USD", 0, 1.0, committed_at=instant(11, minutes=m)) for m in minutes]
         write_table(tmp_path / "inbox", RATE_CHANGES, rows, name)
         monitoring.track_bursts(warehouse, stream_files(spark, str(tmp_path / "inbox"), RATE_CHANGES))
-        return values_of(warehouse.read(monitoring.REVISION_BURSTS), "first_at", "updates")
+        return values_of(monitoring.read_bursts(warehouse), "first_at", "updates")
 
     assert run("apart", [-10, 50]) == [(instant(11, minutes=-10), 1), (instant(11, minutes=50), 1)]
     assert run("bridge", [20]) == [(instant(11, minutes=-10), 3)]
 
 
+@contextmanager
+def only_periods_readable(warehouse: Warehouse, *periods: int) -> Iterator[None]:
+    """Blanks out the data files of all other periods for the length of the block, so that touching them fails."""
+    names = {f"period={period}" for period in periods}
+    files = Path(warehouse.root).glob("**/period=*/*.parquet")
+    contents = {file: file.read_bytes() for file in files if file.parent.name not in names}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_a_late_rate_reaches_only_its_currencys_neighbouring_periods(spark, warehouse, tmp_path):
+    def run(name: str, rows: list[dict]) -> None:
+        write_table(tmp_path / "inbox", RATE_CHANGES, rows, name)
+        warehouse_feeds.feed_moves(warehouse, stream_files(spark, str(tmp_path / "inbox"), RATE_CHANGES))
+
+    # The euro is quoted in every month from November to June. The dollar pauses from January to April.
+    euros = [change(month, "c", "EUR", 30 * month, 90.0) for month in range(8)]
+    run("history", [*euros, *[change(10 + month, "c", "USD", 30 * month, 80.0 + month) for month in (0, 1, 6, 7)]])
+    with only_periods_readable(warehouse, 202512, 202602, 202605):
+        run("late", [change(20, "c", "USD", 90, 70.0)])
+    dollars = values_of(warehouse.read(RATE_MOVES).where("char_code = 'USD'"), "full_date", "rate_prev")
+    assert dollars == [(day(0), None), (day(30), 80), (day(90), 81), (day(180), 70), (day(210), 86)]
+
+
+def test_a_late_update_reaches_only_the_bursts_of_its_own_period(spark, warehouse, tmp_path):
+    def run(name: str, rows: list[dict]) -> None:
+        write_table(tmp_path / "inbox", RATE_CHANGES, rows, name)
+        monitoring.track_bursts(warehouse, stream_files(spark, str(tmp_path / "inbox"), RATE_CHANGES))
+
+    run("history", [change(month, "u", "USD", 0, 1.0, committed_at=instant(30 * month)) for month in range(4)])
+    with only_periods_readable(warehouse, 202512):
+        run("late", [change(9, "u", "USD", 0, 1.0, committed_at=instant(30, minutes=30))])
+    assert [count for _, count in values_of(monitoring.read_bursts(warehouse), "first_at", "updates")] == [1, 2, 1, 1]
+
+
+def test_parked_rates_are_left_alone_while_the_dimension_is_unchanged(spark, warehouse, tmp_path):
+    def run(name: str, rows: list[dict]) -> None:
+        write_table(tmp_path / "inbox", RATE_CHANGES, rows, name)
+        warehouse_feeds.feed_fact(warehouse, stream_files(spark, str(tmp_path / "inbox"), RATE_CHANGES))
+
+    update_dim_currency(warehouse, frame(spark, STAGE_RATES, [quote("USD", 0, 1)]))
+    run("unknown", [change(number, "c", f"{number:03d}", 0, 1.0) for number in range(500)])
+    run("first", [change(1000, "c", "USD", 0, 80.0)])
+    with work_done(spark) as work:
+        run("second", [change(1001, "c", "USD", 1, 81.0)])
+    assert work["read"] + work["written"] < 50
+
+
+def test_a_backlog_is_worked_off_whole_in_bounded_batches(spark, warehouse, tmp_path):
+    for number in range(3):
+        write_table(tmp_path / "inbox", RATE_CHANGES, [change(number, "c", "USD", number, 80.0)], str(number))
+    sizes, room = [], (tmp_path / "inbox" / "0.parquet").stat().st_size * 5 // 2
+    changes = stream_files(spark, str(tmp_path / "inbox"), RATE_CHANGES, batch_bytes=room)
+    for_each_batch(changes, warehouse, "count", lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [2, 1]
+
+
 def test_a_change_is_parked_until_its_currency_has_a_key(spark, warehouse, tmp_path):
     def run(name: str, known: list[str], rows: list[dict]) -> tuple[list, list]:
         update_dim_currency(warehouse, frame(spark, STAGE_RATES, [quote(code, 0, 1) for code in known]))
