@@ -4,21 +4,40 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratehouse.plans import alerts, capture, catch_up, daily_run, facts, ingest, layers, mart, setup, star_schema
+from ratehouse.plans import (
+    alerts,
+    capture,
+    catch_up,
+    daily_run,
+    facts,
+    ingest,
+    landing,
+    layers,
+    live_capture,
+    mart,
+    refetch,
+    repair,
+    setup,
+    star_schema,
+)
 from ratehouse.schemas import LANDING, MART, RATE_CHANGES, RATE_DOCUMENTS, RAW_RATES, STAGE_RATES, TOPIC_RECORDS
 from ratehouse.session import build_session
 from ratehouse.settings import FIRST_DAY, WATCHLIST
 from ratehouse.sources import broker
 from ratehouse.sources.datasets import stream_files
 from ratehouse.sources.documents import read_document_files
+from ratehouse.sources.jdbc import DatabaseTable
 from ratehouse.sources.publisher import http_publisher
 from ratehouse.sources.tables import PERIODS
 from ratehouse.sources.warehouse import Warehouse
@@ -59,8 +78,16 @@ def _init(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _fetch(warehouse: Warehouse, options: Options) -> DataFrame:
     """Request and archive the documents of the days that were never loaded."""
-    last_day = options.through or options.clock.date()
-    return catch_up.fetch_missing_days(warehouse, http_publisher(options.url), last_day, options.since, options.clock)
+    publisher, last_day = http_publisher(options.url), options.through or options.clock.date()
+    return catch_up.fetch_missing_days(
+        warehouse, publisher, last_day, options.since, options.clock, retry_delay=options.retry_delay
+    )
+
+
+def _refetch(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Request the rejected days and the named ones again, and load the good answers. The same --clock resumes."""
+    publisher = http_publisher(options.url)
+    return refetch.refetch(warehouse, publisher, options.days, options.clock, retry_delay=options.retry_delay)
 
 
 def _ingest(warehouse: Warehouse, options: Options) -> None:
@@ -77,6 +104,11 @@ def _ingest_stream(warehouse: Warehouse, options: Options) -> None:
     ingest_arrivals(warehouse, documents, options.every)
 
 
+def _capture(warehouse: Warehouse, options: Options) -> None:
+    """Ingest the newly archived documents, and carry every write through the change log and the topic to stage."""
+    live_capture.run_capture(warehouse, options.changes, options.topic, options.clock, options.batch_documents)
+
+
 def _snapshot(warehouse: Warehouse, options: Options) -> None:
     """Add every raw row to a change log."""
     capture.log_snapshot(warehouse.read(RAW_RATES), options.changes, options.clock)
@@ -100,6 +132,11 @@ def _replicate(warehouse: Warehouse, options: Options) -> None:
     replicate.replicate_topic(warehouse, records, options.every)
 
 
+def _repair(warehouse: Warehouse, _: Options) -> DataFrame:
+    """Bring the keys of quarantined topic records up to date from the raw table."""
+    return repair.repair_stage(warehouse)
+
+
 def _feed(warehouse: Warehouse, options: Options) -> None:
     """Keep a table current from a change log."""
     changes = stream_files(warehouse.spark, options.changes, RATE_CHANGES, options.batch_files)
@@ -133,9 +170,23 @@ def _daily_run(warehouse: Warehouse, options: Options) -> None:
     daily_run.run_day(warehouse, documents, options.clock, _rule(options))
 
 
-def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Run Spark SQL over the stored tables."""
-    return layers.run_sql(warehouse, options.text)
+def _sql(warehouse: Warehouse, options: Options) -> DataFrame | None:
+    """Run Spark SQL over the stored tables and the database tables that it names."""
+    words = set(re.findall(r"\w+", options.text.lower()))
+    named = {name: table for name, table in options.databases.items() if name.lower() in words}
+    answer = layers.run_sql(warehouse, options.text, databases=named)
+    return layers.load_into_database(answer, options.databases[options.into]) if options.into else answer
+
+
+def _export(warehouse: Warehouse, options: Options) -> None:
+    """Replace the rows of a named database table with those of a stored table."""
+    stored = {table.spec.name: table for table in warehouse.existing_tables()}
+    options.databases[options.target].replace(stored[options.source].read())
+
+
+def _copy_stage(warehouse: Warehouse, options: Options) -> None:
+    """Reload a landing table in one database from a stage table in another, checking its rows first."""
+    landing.copy_to_database(warehouse.spark, options.databases[options.source], options.databases[options.target])
 
 
 def _unused(warehouse: Warehouse, _: Options) -> None:
@@ -157,19 +208,26 @@ def _rule(options: Options) -> alerts.AlertRule:
     return replace(rule, threshold=threshold, watchlist=tuple(options.watchlist) or None)
 
 
+def _database_tables(path: str) -> dict[str, DatabaseTable]:
+    return {name: DatabaseTable(**settings) for name, settings in json.loads(Path(path).read_text()).items()}
+
+
 def _instant(text: str) -> datetime:
     given = datetime.fromisoformat(text)
     return given if given.tzinfo else given.replace(tzinfo=timezone.utc)
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, documents, rule, changes, topic, stream = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    common, publisher, documents, rule, changes, topic, stream, databases = groups
     common.add_argument("folder", help="the warehouse's root; for query, the data folder")
     common.add_argument("--master", help="the Spark master, if not given to spark-submit")
     common.add_argument("--partition-by", choices=PERIODS, default="month")
     common.add_argument("--clock", type=_instant, default=datetime.now(timezone.utc), help="the run's time, ISO 8601")
     common.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     common.add_argument("--show", type=int, default=20, help="how many rows of the result to show")
+    publisher.add_argument("--url", required=True, help="the publisher's address for daily documents")
+    publisher.add_argument("--retry-delay", type=float, default=catch_up.RETRY_DELAY_SECONDS, help="in seconds")
     documents.add_argument("--xml", help="a folder of XML files to load instead of the newly archived documents")
     rule.add_argument("--two-percent", action="store_true", help="alert from 2%%, and never twice on one quote")
     rule.add_argument("--threshold", type=Decimal, help="the smallest alerted move, as a fraction")
@@ -179,7 +237,8 @@ def _parser() -> argparse.ArgumentParser:
     transport.add_argument("--topic", help="the folder that stands for the topic")
     transport.add_argument("--brokers", help="the Kafka servers that hold the topic")
     stream.add_argument("--every", help='keep running with this interval, such as "1 minute"')
-    stream.add_argument("--batch-files", type=int, help="the most input files in one batch")
+    stream.add_argument("--batch-files", type=int, help="bound a batch by this many input files instead of by size")
+    databases.add_argument("--databases", type=_database_tables, default={}, help="a JSON file of named JDBC tables")
 
     parser = argparse.ArgumentParser(prog="ratehouse", description="A daily exchange-rate warehouse on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -190,15 +249,19 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("init", _init).add_argument("--starting-from", help="a data folder whose tables the new ones start as")
-    fetch = command("fetch", _fetch)
-    fetch.add_argument("--url", required=True, help="the publisher's address for daily documents")
+    fetch = command("fetch", _fetch, publisher)
     fetch.add_argument("--since", type=date.fromisoformat, default=FIRST_DAY)
     fetch.add_argument("--through", type=date.fromisoformat, help="the last day; by default that of the clock")
+    command("refetch", _refetch, publisher).add_argument("--days", type=date.fromisoformat, nargs="*", default=[])
     command("ingest", _ingest, documents)
     command("ingest-stream", _ingest_stream, stream).add_argument("--documents", required=True, help="their folder")
+    live = command("capture", _capture, changes)
+    live.add_argument("--topic", required=True, help="the folder that stands for the topic")
+    live.add_argument("--batch-documents", type=int, default=live_capture.BATCH_DOCUMENTS)
     command("snapshot", _snapshot, changes)
     command("publish", _publish, changes, topic, stream)
     command("replicate", _replicate, topic, stream)
+    command("repair", _repair)
     command("feed", _feed, changes, stream).add_argument("table", choices=CHANGE_FEEDS)
     command("star-schema", _star_schema).add_argument("--precise", action="store_true", help="the precise fact too")
     command("mart", _mart)
@@ -206,7 +269,12 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--day", type=date.fromisoformat)
     days.add_argument("--all-days", action="store_true")
     command("daily-run", _daily_run, documents, rule)
-    command("sql", _sql).add_argument("text")
+    sql = command("sql", _sql, databases)
+    sql.add_argument("text")
+    sql.add_argument("--into", help="the named database table whose rows the answer replaces")
+    for copy in (command("export", _export, databases), command("copy-stage", _copy_stage, databases)):
+        copy.add_argument("source")
+        copy.add_argument("target")
     command("unused", _unused)
     command("query", _query).add_argument("name")
     return parser

@@ -1,7 +1,12 @@
-"""Change capture without a database log: snapshots of the raw table, and the differences between two of its states."""
+"""Change capture without a database log: snapshots of the raw table, and the differences between two of its states.
+
+A change log is a folder of Parquet files. It grows by whole subfolders, so a reader never sees half of a write.
+"""
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,7 +63,24 @@ def log_events(events: DataFrame, log_folder: str, clock: datetime | None = None
 
 
 def read_log(spark: SparkSession, log_folder: str) -> DataFrame:
-    return spark.read.schema(ddl(RATE_CHANGES.columns)).parquet(log_folder)
+    return spark.read.schema(ddl(RATE_CHANGES.columns)).parquet(log_folder, recursiveFileLookup=True)
+
+
+def last_seq(spark: SparkSession, log_folder: str) -> int:
+    """The log's highest position, or 0 if it has no changes yet."""
+    return greatest_id(read_log(spark, log_folder), "seq") if Files(spark).exists(log_folder) else 0
+
+
+def as_changes(rows: DataFrame, op: Column, before: Column, after: Column, committed_at: Column) -> DataFrame:
+    """Rows that have a quote's key and a `seq`, as changes of the raw table in the log's schema."""
+    source = {"source_schema": F.lit(SOURCE_SCHEMA), "source_table": F.lit(SOURCE_TABLE)}
+    columns = {"op": op, **source, "committed_at": committed_at, "before_row": before, "after_row": after}
+    return rows.withColumns(columns).select(*RATE_CHANGES.columns)
+
+
+def extend_log(log_folder: str, part: str, changes: DataFrame) -> None:
+    """Add changes to the log as the subfolder `part`, all at once."""
+    Files(changes.sparkSession).create_folder(posixpath.join(log_folder, part), changes.write.parquet)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,17 +106,6 @@ def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _append_changes(
     rows: DataFrame, op: Column, before: Column, after: Column, folder: str, clock: datetime | None
 ) -> None:
-    spark = rows.sparkSession
-    last_seq = greatest_id(read_log(spark, folder), "seq") if Files(spark).exists(folder) else 0
     # Each key occurs once here, so positions only have to be distinct and above the log's; that takes no shuffle.
-    changes = rows.select(
-        (F.monotonically_increasing_id() + last_seq + 1).alias("seq"),
-        op.alias("op"),
-        F.lit(SOURCE_SCHEMA).alias("source_schema"),
-        F.lit(SOURCE_TABLE).alias("source_table"),
-        *QUOTE_KEY,
-        run_time(clock).alias("committed_at"),
-        before.alias("before_row"),
-        after.alias("after_row"),
-    )
-    changes.write.mode("append").parquet(folder)
+    numbered = rows.withColumn("seq", F.monotonically_increasing_id() + last_seq(rows.sparkSession, folder) + 1)
+    extend_log(folder, uuid.uuid4().hex, as_changes(numbered, op, before, after, run_time(clock)))

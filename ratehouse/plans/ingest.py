@@ -79,12 +79,12 @@ def verdicts(judged: DataFrame) -> DataFrame:
     return judged.select("fetch_id", "rate_date", "verdict", F.array_size("quotes").alias("quotes"), "bad_quotes")
 
 
-def accepted_quotes(judged: DataFrame, load_time: Column) -> DataFrame:
-    """The raw rows that judged documents yield. The last fetch of a key wins, then the last quote within it.
+def quote_writes(judged: DataFrame, load_time: Column) -> DataFrame:
+    """Every quote of the accepted documents as a raw row, with its `fetch_id` and its `position` in that document.
 
     A quote is dated by the day that was asked for, since the publisher answers for days off with an earlier list.
     """
-    quotes = _one_row_per_quote(judged.where(F.col("verdict") == "ok")).select(
+    return _one_row_per_quote(judged.where(F.col("verdict") == "ok")).select(
         "rate_date",
         "quote.num_code",
         "quote.char_code",
@@ -95,7 +95,11 @@ def accepted_quotes(judged: DataFrame, load_time: Column) -> DataFrame:
         "fetch_id",
         "position",
     )
-    return latest_per_key(quotes, QUOTE_KEY, ["fetch_id", "position"]).drop("position")
+
+
+def accepted_quotes(judged: DataFrame, load_time: Column) -> DataFrame:
+    """The raw rows that judged documents yield. The last fetch of a key wins, then the last quote within it."""
+    return latest_per_key(quote_writes(judged, load_time), QUOTE_KEY, ["fetch_id", "position"]).drop("position")
 
 
 def failing_fields(documents: DataFrame) -> DataFrame:

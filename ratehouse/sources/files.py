@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +59,18 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
+    def ensure_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
+    def create_folder(self, path: str, fill: Callable[[str], None]) -> None:
+        """Create a folder that appears whole or not at all. `fill` writes it under a name that Spark's readers skip."""
+        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+        fill(draft)
+        system, location = self._locate(path)
+        if system.exists(location) or not system.rename(self._path_class(draft), location):
+            raise FileExistsError(path)
+
     def session_folder(self, parent: str) -> str:
         """Make a uniquely named folder under `parent`. That new folder alone is removed when the application ends."""
         path = f"{parent.rstrip('/')}/ratehouse-{uuid.uuid4().hex}"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 # Answers a table of requests (rate_date, date_req), each within a timeout in seconds, with one row apiece:
 # (rate_date, http_status, content). Status and content are null where no answer came.
+# A mirror of another archive may add that archive's fetch_id.
 Publisher = Callable[[DataFrame, float], DataFrame]
 
 

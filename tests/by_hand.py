@@ -64,28 +64,46 @@ def problems(texts: dict) -> dict[str, str]:
     return found
 
 
+def verdict(document: dict) -> str:
+    if document["http_status"] is None or document["http_status"] >= 400:
+        return "http_error"
+    quotes = quote_texts(document)
+    if not quotes:
+        return "malformed" if quotes is None else "no_quotes"
+    return "bad_quote" if any(map(problems, quotes)) else "ok"
+
+
+def writes(documents: list[dict]) -> list[dict]:
+    """Every raw row that loading the documents writes, in order, each with its fetch's id and time."""
+    return [
+        {
+            "rate_date": document["rate_date"],
+            "num_code": texts["NumCode"],
+            "char_code": texts["CharCode"],
+            "nominal": number_in("Nominal", texts["Nominal"]),
+            "name": texts["Name"] or "",
+            "value": number_in("Value", texts["Value"]),
+            "load_dttm": document["fetched_at"],
+            "fetch_id": document["fetch_id"],
+        }
+        for document in sorted(documents, key=lambda document: document["fetch_id"])
+        if verdict(document) == "ok"
+        for texts in quote_texts(document)
+    ]
+
+
 def ingested(documents: list[dict]) -> list[dict]:
-    """The raw rows that loading the documents in fetch order leaves, each with its fetch's id and time."""
-    rows = {}
-    for document in sorted(documents, key=lambda document: document["fetch_id"]):
-        quotes = quote_texts(document) or []
-        for texts in [] if any(map(problems, quotes)) else quotes:
-            rows[document["rate_date"], texts["CharCode"]] = {
-                "rate_date": document["rate_date"],
-                "num_code": texts["NumCode"],
-                "char_code": texts["CharCode"],
-                "nominal": number_in("Nominal", texts["Nominal"]),
-                "name": texts["Name"] or "",
-                "value": number_in("Value", texts["Value"]),
-                "load_dttm": document["fetched_at"],
-                "fetch_id": document["fetch_id"],
-            }
-    return list(rows.values())
+    """The last of the `writes` for each key."""
+    return list(by_key(writes(documents)).values())
+
+
+def by_key(quotes: list[dict]) -> dict[tuple, dict]:
+    return {(row["rate_date"], row["char_code"]): row for row in quotes}
 
 
 def upserted(stored: list[dict], updates: list[dict], **stamps: object) -> list[dict]:
     rows = stored + [{name: row[name] for name in QUOTE_COLUMNS} | stamps for row in updates]
-    return list({(row["rate_date"], row["char_code"]): row for row in rows}.values())
+    return list(by_key(rows).values())
 
 
 def json_object(text: str | None) -> dict:

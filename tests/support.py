@@ -13,11 +13,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratehouse.schemas import TableSpec, ddl
+from ratehouse.sources.files import Files
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -114,6 +116,21 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stopped_at(path_part: str) -> Iterator[None]:
+    """Stops the block's job just before it would create a commit or progress file with this in its path."""
+    create_text = Files.create_text
+
+    def create_or_stop(files: Files, path: str, text: str) -> None:
+        if path_part in path:
+            raise RuntimeError("stopped by the test")
+        create_text(files, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Files, "create_text", create_or_stop)
+        yield
+
+
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
     """After the block, how many rows its Spark jobs have `read`, `shuffled` and `written`."""

@@ -6,10 +6,14 @@ from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
+from pyspark.sql import DataFrame
+
 from ratehouse.plans.catch_up import fetch_missing_days, missing_days
+from ratehouse.plans.refetch import refetch
 from ratehouse.schemas import RATE_DOCUMENTS, RAW_RATES
 from ratehouse.sources.publisher import Publisher, http_publisher
-from tests.support import day, frame, quote, values_of
+from tests.awkward_tables import document, element, xml
+from tests.support import day, frame, instant, quote, stopped_at, values_of
 
 
 def scripted_publisher(script: dict[str, list], log: Path) -> Publisher:
@@ -61,3 +65,28 @@ def test_missing_days_are_fetched_retried_once_and_never_fetched_again(spark, wa
 
 def test_a_range_that_ends_before_it_starts_has_no_days(spark):
     assert missing_days(frame(spark, RAW_RATES, []), day(5), day(0)).count() == 0
+
+
+def test_rejected_and_named_days_are_loaded_anew_and_a_restart_asks_nothing_twice(spark, warehouse, tmp_path):
+    # The publisher and its cut answers are made up for the test.
+    whole = xml(element("USD", Value="81"), element("EUR", Value="91"))
+    archived = [document(1, 0, whole[:-9]), document(2, 1, whole), document(3, 2, None, 503), document(4, 3, whole)]
+    script = {"20/11/2025": [whole[:-20], whole], "21/11/2025": [whole], "22/11/2025": [500, None]}
+    warehouse.table(RATE_DOCUMENTS).replace(frame(spark, RATE_DOCUMENTS, archived))
+    warehouse.table(RAW_RATES).replace(frame(spark, RAW_RATES, [quote("USD", 1, 80), quote("CNY", 1, 11)]))
+    log = tmp_path / "requests.log"
+
+    def run() -> DataFrame:
+        return refetch(warehouse, scripted_publisher(script, log), [day(0), day(1)], instant(9), retry_delay=0)
+
+    for step in ("attempt_1", "archive", "report", "load"):
+        with stopped_at(f"000000/{step}"):
+            run()
+    assert values_of(run(), "rate_date", "reason", "attempts", "verdict", "inserted", "corrected", "raw_rows") == [
+        (day(0), "rejected", 2, "ok", 2, 0, 2),
+        (day(1), "named", 1, "ok", 1, 1, 3),
+        (day(2), "rejected", 2, "http_error", 0, 0, 0),
+    ]
+    assert [line.split()[1] for line in log.read_text().splitlines()] == ["30"] * 5
+    assert values_of(warehouse.read(RAW_RATES), "value") == [(11,), (81,), (81,), (91,), (91,)]
+    assert values_of(warehouse.read(RATE_DOCUMENTS), "fetch_id") == [(number,) for number in range(1, 9)]

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import pytest
 
 from ratehouse.cli import main
 from ratehouse.schemas import RATE_DOCUMENTS
+from ratehouse.sources.warehouse import Warehouse
 from tests.awkward_tables import document, element, xml
 from tests.support import write_table
 
@@ -54,6 +56,24 @@ def test_the_steps_can_be_run_one_by_one_over_a_topic(run, tmp_path):
     assert "82.000000" in run("sql", "SELECT rate_value FROM quote_board JOIN fact_exchange_rate ON value = rate_value")
 
 
+def test_captured_documents_can_be_queried_across_databases(run, spark, tmp_path):
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    tables = {name: {"url": f"jdbc:derby:memory:{name};create=true", "name": name} for name in ("remote", "report")}
+    (tmp_path / "databases.json").write_text(json.dumps(tables))
+    databases = ("--databases", tmp_path / "databases.json")
+    write_table(tmp_path / "given", RATE_DOCUMENTS, [document(1, 0, DAYS[0]), document(2, 1, DAYS[1])])
+    Warehouse(spark, str(tmp_path / "warehouse")).table(RATE_DOCUMENTS).create(str(tmp_path / "given"))
+
+    run("capture", "--changes", tmp_path / "log", "--topic", tmp_path / "topic")
+    assert "USD" not in run("repair") + run("refetch", "--url", "https://publisher.invalid")
+    run("export", "raw_rates", "remote", *databases)
+    joined = "SELECT remote.value + stage_rates.value AS total FROM remote JOIN stage_rates USING (rate_date)"
+    run("sql", joined, "--into", "report", *databases)
+    assert "324.000000" in run("sql", "SELECT sum(total) FROM report", *databases)
+    run("sql", "SELECT * FROM report WHERE total < 0", "--into", "report", *databases)
+    assert "NULL" in run("sql", "SELECT sum(total) FROM report", *databases)
+
+
 def test_a_query_is_run_by_name_and_saved(spark, awkward_dir, tmp_path):
     main(["query", awkward_dir, "reports.boards.latest_rate_board", "--output", str(tmp_path / "board")], spark)
     assert spark.read.parquet(str(tmp_path / "board")).where("on_watchlist").count() == 3

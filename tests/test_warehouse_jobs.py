@@ -23,7 +23,6 @@ from ratehouse.schemas import (
     STAGE_RATES,
 )
 from ratehouse.settings import TRIAL_CLOCK
-from ratehouse.sources.files import Files
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.sql_text import load_sql
 from tests import by_hand
@@ -37,6 +36,7 @@ from tests.support import (
     quote,
     rows_of,
     sql_rows,
+    stopped_at,
     values_of,
     wire,
     write_table,
@@ -193,23 +193,17 @@ def test_the_daily_run_equals_its_steps_done_by_hand(spark, data_dir, tmp_path):
     assert_same_rows(daily_run.daily_warehouse_run(spark, data_dir), sql_rows(str(tmp_path), load_sql("mart_of_stage")))
 
 
-def test_a_stopped_daily_run_resumes_without_doubling_anything(spark, warehouse, monkeypatch):
+def test_a_stopped_daily_run_resumes_without_doubling_anything(spark, warehouse):
     rows = [
         document(1, 0, xml(element("USD", Value="10"))),
         document(2, 1, xml(element("USD", Value="30"), element("EUR", NumCode="12345"))),
         # A cut document, made up for the test.
         document(3, 2, b"<cut"),
     ]
-    documents, create_text = frame(spark, RATE_DOCUMENTS, rows), Files.create_text
+    documents = frame(spark, RATE_DOCUMENTS, rows)
 
     def run_until(path_part: str) -> None:
-        def create_or_stop(files: Files, path: str, text: str) -> None:
-            if path_part in path:
-                raise RuntimeError("stopped by the test")
-            create_text(files, path, text)
-
-        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
-            patch.setattr(Files, "create_text", create_or_stop)
+        with stopped_at(path_part):
             daily_run.run_day(warehouse, documents, instant(9))
 
     run_until("fact_rates/_commits/0000000002")
