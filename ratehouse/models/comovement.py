@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators.components import component_roots
+from ratehouse.operators.lookups import salted_join
 from ratehouse.operators.similarity import Hashing, similar_pairs, similarity_links
 from ratehouse.operators.vectors import return_vectors
 from ratehouse.schemas import STAGE_RATES
@@ -15,7 +16,7 @@ from ratehouse.sources.datasets import read_table
 ALIKE = 0.9
 
 
-def comoving_pairs(quotes: DataFrame, threshold: float = ALIKE, miss_chance: float = 0.03) -> DataFrame:
+def comoving_pairs(quotes: DataFrame, threshold: float = ALIKE, miss_chance: float = 0.001) -> DataFrame:
     """Pairs that move alike, with their true similarity. A pair is overlooked with at most `miss_chance`."""
     vectors = return_vectors(quotes)
     return similar_pairs(vectors, threshold, Hashing.cheapest(vectors.size, threshold, miss_chance))
@@ -24,14 +25,15 @@ def comoving_pairs(quotes: DataFrame, threshold: float = ALIKE, miss_chance: flo
 def find_blocs(quotes: DataFrame, threshold: float = ALIKE, miss_chance: float = 1e-15) -> DataFrame:
     """Each currency's bloc: all those it is connected to by a chain of pairs that move alike.
 
-    With so small a `miss_chance` the search is exhaustive up to about a million currencies; 0 makes it always so.
+    However many currencies there are, a link is overlooked with at most `miss_chance`, which is negligible.
     """
     vectors = return_vectors(quotes)
     links = similarity_links(vectors, threshold, Hashing.cheapest(vectors.size, threshold, miss_chance))
     roots = component_roots(links).toDF("char_code", "bloc")
     sizes = roots.groupBy("bloc").agg((F.count("*") + 1).alias("bloc_size"))
     members = vectors.rows.join(roots, "char_code", "left").withColumn("bloc", F.coalesce("bloc", "char_code"))
-    return members.join(sizes, "bloc", "left").fillna(1, "bloc_size").select("char_code", "bloc", "bloc_size")
+    sized = salted_join(members.select("char_code", "bloc"), sizes, ["bloc"], "char_code")
+    return sized.fillna(1, "bloc_size").select("char_code", "bloc", "bloc_size")
 
 
 def approx_comoving_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

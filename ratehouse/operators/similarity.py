@@ -1,7 +1,8 @@
-"""A self-join of vectors on their cosine.
+"""A self-join of vectors on their cosine, by the same method and with the same chance of a miss at every size.
 
-1. Random hyperplanes hash the vectors into buckets, several times over, so that similar ones meet at least once.
-2. Buckets are cut into tiles of bounded size. No bucket is capped: a crowded one just gets more tiles.
+1. Random hyperplanes give each vector a signature in each of several tables (Charikar, STOC 2002). Only vectors with
+   the same signature are ever compared, and there are enough tables for similar ones to share at least one.
+2. Signatures are pooled into buckets, and buckets cut into tiles of bounded size. A crowded one just gets more tiles.
 3. A task screens two tiles against each other as matrices, in half precision to keep the shuffle small.
 4. The few vectors with a near partner there are joined to their full values and compared exactly.
 
@@ -19,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.operators.lookups import look_up
 from ratehouse.operators.vectors import Vectors, as_column, as_matrix
+from ratehouse.sources.scratch import materialize
 
 # The most vectors in a tile, and how many of them are multiplied with another tile at once.
 TILE_VECTORS = 16_384
@@ -37,39 +40,43 @@ _CHANCE_AGREEMENT = 0.65
 # Half precision moves a cosine by at most 2^-10, so with twice that margin the screen loses no pair.
 _SCREEN_MARGIN = 2e-3
 
-# The list of crowded buckets is broadcast if it can have no more entries than this.
-_BROADCAST_BUCKETS = 1_000_000
-
+_SIGNATURE_BITS = range(8, 63)
 _TILE_PAIR = ("bucket", "low", "high")
 
 
 class Hashing(NamedTuple):
-    """Every vector is bucketed `tables` times by `bits` hyperplanes. With no bits, nothing can be missed."""
+    """Every vector gets `tables` signatures, each of `bits` hyperplanes."""
 
     bits: int
     tables: int
 
     @classmethod
     def cheapest(cls, count: int, threshold: float, miss_chance: float) -> Hashing:
-        """The least work for `count` vectors that overlooks a pair at the threshold with at most `miss_chance`."""
+        """The least work for `count` vectors that overlooks a pair at the threshold with at most `miss_chance`.
+
+        More vectors get longer signatures, and as many more tables as keep that chance the same.
+        """
         agreement = 1 - math.acos(threshold - _SCREEN_MARGIN) / math.pi
-        options = [cls(0, 1)]
-        if miss_chance > 0:
-            tables = (math.log(miss_chance) / math.log1p(-(agreement**bits)) for bits in range(1, 63))
-            options += [cls(bits, math.ceil(needed)) for bits, needed in enumerate(tables, start=1)]
+        needed = {bits: math.log(miss_chance) / math.log1p(-(agreement**bits)) for bits in _SIGNATURE_BITS}
+        options = [cls(bits, math.ceil(tables)) for bits, tables in needed.items()]
         return min(options, key=lambda plan: plan.tables * (_COPY_COST + count * _CHANCE_AGREEMENT**plan.bits / 2))
 
 
 def similar_pairs(vectors: Vectors, threshold: float, hashing: Hashing) -> DataFrame:
-    """(code_a, code_b, similarity) for the pairs whose cosine reaches `threshold`, with code_a the lower code."""
+    """(code_a, code_b, similarity) for the pairs whose cosine reaches `threshold`, with code_a the lower code.
 
-    def report(codes: pa.Array, first: np.ndarray, second: np.ndarray, cosines: np.ndarray) -> dict:
+    A pair is emitted only by the first table in which it shares a signature.
+    """
+
+    def report(rows: pa.RecordBatch, first: np.ndarray, second: np.ndarray, cosines: np.ndarray) -> dict:
+        signatures = rows["signatures"].flatten().to_numpy().reshape(len(rows), -1)
+        for earlier in signatures.T[: rows["bucket"][0].as_py() % hashing.tables]:
+            is_new = earlier[first] != earlier[second]
+            first, second, cosines = first[is_new], second[is_new], cosines[is_new]
+        codes = rows["char_code"]
         return {"code_a": codes.take(first), "code_b": codes.take(second), "similarity": np.minimum(cosines, 1.0)}
 
-    found = _compare(vectors, threshold, hashing, report, "code_a string, code_b string, similarity double")
-    if hashing.tables == 1:
-        return found
-    return found.groupBy("code_a", "code_b").agg(F.max("similarity").alias("similarity"))
+    return _compare(vectors, threshold, hashing, report, "code_a string, code_b string, similarity double")
 
 
 def similarity_links(vectors: Vectors, threshold: float, hashing: Hashing) -> DataFrame:
@@ -78,86 +85,88 @@ def similarity_links(vectors: Vectors, threshold: float, hashing: Hashing) -> Da
     A task links each vector only to the lowest code that it can reach, so a large bloc doesn't yield all its pairs.
     """
 
-    def link(codes: pa.Array, first: np.ndarray, second: np.ndarray, _: np.ndarray) -> dict:
-        roots = _lowest_reachable(len(codes), first, second)
+    def link(rows: pa.RecordBatch, first: np.ndarray, second: np.ndarray, _: np.ndarray) -> dict:
+        codes, roots = rows["char_code"], _lowest_reachable(len(rows), first, second)
         linked = np.flatnonzero(roots != np.arange(len(codes)))
         return {"code_a": codes.take(roots[linked]), "code_b": codes.take(linked)}
 
     return _compare(vectors, threshold, hashing, link, "code_a string, code_b string")
 
 
-def _bucketed(vectors: Vectors, hashing: Hashing) -> DataFrame:
-    """For every hash table, a half-precision unit copy of each vector with its `bucket` and that bucket's `size`."""
+def _signed(vectors: Vectors, hashing: Hashing) -> Vectors:
+    """The vectors with their `signatures`, and with a `sketch`: a half-precision copy of length one."""
     length, bits, tables = vectors.length, hashing.bits, hashing.tables
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.random.default_rng(0).standard_normal((tables, length, bits))
         for batch in batches:
             unit = _unit_rows(batch["vector"])
             signatures = np.column_stack([(unit @ table > 0) @ (1 << np.arange(bits)) for table in planes])
-            compact = as_column(unit.astype(np.float16))
-            yield pa.record_batch({"char_code": batch["char_code"], "sketch": compact, "signatures": list(signatures)})
-
-    sketches = vectors.rows.mapInArrow(sketch, "char_code string, sketch binary, signatures array<bigint>")
-    if bits == 0:
-        return sketches.withColumns({"bucket": F.lit(0).cast("bigint"), "size": F.lit(vectors.size)})
-    pools = vectors.size // POOL_VECTORS + 1
-    copies = sketches.select("char_code", "sketch", F.posexplode("signatures").alias("table", "signature"))
+            sketched = batch.append_column("sketch", as_column(unit.astype(np.float16)))
+            yield sketched.append_column("signatures", pa.array(list(signatures)))
+
+    schema = "char_code string, vector binary, sketch binary, signatures array<bigint>"
+    return vectors._replace(rows=materialize(vectors.rows.mapInArrow(sign, schema)))
+
+
+def _bucketed(signed: Vectors, tables: int) -> DataFrame:
+    """For every table, each vector's sketch with its `signature`, its `bucket` and that bucket's number of `tiles`."""
+    pools = signed.size // POOL_VECTORS + 1
+    copies = signed.rows.select("char_code", "sketch", F.posexplode("signatures").alias("table", "signature"))
     copies = copies.withColumn("bucket", F.pmod(F.xxhash64("signature"), pools) * tables + F.col("table"))
-    crowded = copies.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > TILE_VECTORS)
-    if vectors.size * tables / TILE_VECTORS <= _BROADCAST_BUCKETS:
-        crowded = F.broadcast(crowded)
-    return copies.join(crowded, "bucket", "left").fillna(1, "size")
+    crowded = copies.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_VECTORS).alias("tiles")).where("tiles > 1")
+    return look_up(copies, materialize(crowded), ["bucket"], "char_code").fillna(1, "tiles")
 
 
-def _screen(vectors: Vectors, threshold: float, hashing: Hashing) -> DataFrame:
+def _screen(signed: Vectors, threshold: float, hashing: Hashing) -> DataFrame:
     """For each pair of a bucket's tiles, `low` and `high`, the codes that may have a partner in the other tile."""
 
     def near_codes(rows: pa.Table) -> pa.Table:
-        is_near = np.zeros(len(rows), dtype=bool)
+        rows, is_near = rows.sort_by("signature"), np.zeros(len(rows), dtype=bool)
         for left, right, cosines in _strips(rows, as_matrix(rows["sketch"], np.float16).astype(np.float32)):
             hits = cosines >= threshold - _SCREEN_MARGIN
             is_near[left[hits.any(axis=1)]] = is_near[right[hits.any(axis=0)]] = True
         return rows.drop_columns("sketch").filter(is_near)
 
-    # Smaller tiles for few vectors, so that every core still gets some pairs of them.
-    cores = vectors.rows.sparkSession.sparkContext.defaultParallelism
-    tiles = F.ceil(F.col("size") / min(TILE_VECTORS, vectors.size / math.sqrt(4 * cores) + 1))
-    copies = _bucketed(vectors, hashing).withColumn("tile", F.pmod(F.xxhash64("char_code"), tiles))
+    tiles = F.col("tiles")
+    copies = _bucketed(signed, hashing.tables).withColumn("tile", F.pmod(F.xxhash64("char_code"), tiles))
     paired = copies.withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1))).withColumns(
         {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
     )
     # Without the explicit shuffle, rows that are already partitioned by bucket would keep a crowded one in one task.
-    members = paired.select(*_TILE_PAIR, "tile", "char_code", "sketch").repartition(*_TILE_PAIR)
+    members = paired.select(*_TILE_PAIR, "tile", "signature", "char_code", "sketch").repartition(*_TILE_PAIR)
     return members.groupBy(*_TILE_PAIR).applyInArrow(near_codes, members.drop("sketch").schema)
 
 
 def _compare(vectors: Vectors, threshold: float, hashing: Hashing, emit: Callable[..., dict], schema: str) -> DataFrame:
-    """Give `emit` sorted codes, and the lower and higher positions and the cosines of similar pairs among them."""
+    """Give `emit` rows, and for the similar pairs among them the lower and higher code's positions and the cosines."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.concat_batches(list(batches)).sort_by("char_code")
+        rows = pa.concat_batches(list(batches)).sort_by([("signature", "ascending"), ("char_code", "ascending")])
         for left, right, cosines in _strips(rows, _unit_rows(rows["vector"])):
             i, j = np.nonzero(cosines >= threshold)
             first, second = np.minimum(left[i], right[j]), np.maximum(left[i], right[j])
-            yield pa.record_batch(emit(rows["char_code"], first, second, cosines[i, j]))
+            yield pa.record_batch(emit(rows, first, second, cosines[i, j]))
 
-    candidates = _screen(vectors, threshold, hashing).join(vectors.rows, "char_code")
+    signed = _signed(vectors, hashing)
+    candidates = _screen(signed, threshold, hashing).join(signed.rows.drop("sketch"), "char_code")
     return candidates.groupBy(*_TILE_PAIR).applyInArrow(compare, schema)
 
 
 def _strips(rows: pa.Table | pa.RecordBatch, unit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The cosines between two tiles, a strip at a time, with the positions of its rows and of its columns."""
+    """The cosines between two tiles, a strip at a time, with the positions of its rows and of its columns.
+
+    The rows are sorted by signature, so a strip is multiplied only with the stretch that has its signatures.
+    """
     tile, low, high = rows["tile"].to_numpy(), rows["low"][0].as_py(), rows["high"][0].as_py()
-    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
-    partners = unit[right]
+    signatures, left, right = rows["signature"].to_numpy(), np.flatnonzero(tile == low), np.flatnonzero(tile == high)
     for start in range(0, len(left), STRIP_VECTORS):
-        strip, skipped = left[start : start + STRIP_VECTORS], start if low == high else 0
-        cosines = unit[strip] @ partners[skipped:].T
+        strip = left[start : start + STRIP_VECTORS]
+        partners = right[(signatures[right] >= signatures[strip[0]]) & (signatures[right] <= signatures[strip[-1]])]
+        is_pair = signatures[strip, None] == signatures[partners]
         if low == high:
-            # Within one tile, a vector is paired only with those after it.
-            cosines[np.tril_indices(len(strip))] = -np.inf
-        yield strip, right[skipped:], cosines
+            is_pair &= strip[:, None] < partners
+        yield strip, partners, np.where(is_pair, unit[strip] @ unit[partners].T, -np.inf)
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:

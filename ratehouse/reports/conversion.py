@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.operators.lookups import look_up
 from ratehouse.operators.series import by_day, latest_day, usable_quotes
 from ratehouse.schemas import QUOTE_KEY, STAGE_RATES
 from ratehouse.settings import WATCHLIST
 from ratehouse.sources.datasets import read_table
-
-# Quotes compress so well that Spark, going by file size, would broadcast millions of them. Above this it may not.
-_FEW_QUOTES = 500_000
+from ratehouse.sources.scratch import materialize
 
 
 def rates_in_force(quotes: DataFrame, through: Column, since: Column | None = None) -> DataFrame:
@@ -54,19 +53,18 @@ def prices_in_bases(quotes: DataFrame, bases: Sequence[str] = WATCHLIST) -> Data
 def value_in_roubles(payments: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add `amount_rub` and its `quote_date` to payments of (char_code, pay_date, amount); null if no rate was in force.
 
-    The as-of join is an equi-join on currency and day against the filled rates. That spreads a dominant currency's
-    payments over its days, and lets Spark split any day that is still too large.
+    The as-of join is an equi-join on currency and day against the filled rates. The rates are broadcast if their
+    measured size allows. Otherwise the join is salted, as one currency and day may have most of the payments.
     """
-    count, latest = quotes.agg(F.count("*"), F.max("rate_date")).first()
+    (latest,) = quotes.agg(F.max("rate_date")).first()
     # The last quoted day's rates stay in force from then on.
     lookup_day = F.when(F.col("pay_date") > latest, F.lit(latest)).otherwise(F.col("pay_date"))
     first_day, last_day = payments.agg(F.min(lookup_day), F.max(lookup_day)).first()
     rates = rates_in_force(quotes, F.lit(last_day).cast("date"), F.lit(first_day).cast("date")).select(
         "char_code", "calendar_date", "quote_date", (F.col("value").cast("double") / F.col("nominal")).alias("_rate")
     )
-    if count > _FEW_QUOTES:
-        rates = rates.hint("merge")
-    matched = payments.withColumn("calendar_date", lookup_day).join(rates, ["char_code", "calendar_date"], "left")
+    dated = payments.withColumn("calendar_date", lookup_day)
+    matched = look_up(dated, materialize(rates), ["char_code", "calendar_date"], F.struct("*").cast("string"))
     return matched.select(*payments.columns, "quote_date", (F.col("amount") * F.col("_rate")).alias("amount_rub"))
 
 

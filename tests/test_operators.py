@@ -12,6 +12,7 @@ from ratehouse.history import revisions
 from ratehouse.operators import numbering, similarity
 from ratehouse.operators.changes import of_rates
 from ratehouse.operators.components import component_roots
+from ratehouse.operators.lookups import look_up
 from ratehouse.operators.ordered_groups import OrderedGroups, has_hot_group
 from ratehouse.operators.series import clean_returns
 from ratehouse.operators.series_batches import map_series
@@ -101,8 +102,8 @@ def cloud(spark) -> tuple[Vectors, dict]:
     return Vectors(spark.createDataFrame(rows, "char_code string, vector binary"), *matrix.shape), pairs
 
 
-@pytest.mark.parametrize("hashing", [Hashing(bits=0, tables=1), Hashing(bits=4, tables=20)])
-def test_similar_pairs_are_found_with_and_without_hashing(cloud, hashing, monkeypatch):
+@pytest.mark.parametrize("hashing", [Hashing.cheapest(300, 0.9, 0.001), Hashing(bits=4, tables=20)])
+def test_each_similar_pair_is_emitted_once_also_from_crowded_buckets(cloud, hashing, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_VECTORS", 60)
     monkeypatch.setattr(similarity, "STRIP_VECTORS", 16)
     monkeypatch.setattr(similarity, "POOL_VECTORS", 5)
@@ -114,12 +115,25 @@ def test_similar_pairs_are_found_with_and_without_hashing(cloud, hashing, monkey
 
 def test_a_tight_bloc_is_linked_without_listing_its_pairs(cloud):
     vectors, pairs = cloud
-    links = similarity_links(vectors, 0.9, Hashing(bits=0, tables=1))
+    links = similarity_links(vectors, 0.9, Hashing(bits=4, tables=4))
     assert links.count() < len(pairs) / 5
     assert component_roots(links).where(F.col("root") == "000").count() == 99
 
 
-def test_hashing_starts_only_where_it_saves_work_and_keeps_its_promise():
-    assert Hashing.cheapest(5_000, 0.9, 0.03) == Hashing.cheapest(10**9, 0.9, 0) == Hashing(0, 1)
-    bits, tables = Hashing.cheapest(10**6, 0.9, 0.03)
-    assert bits > 0 and (1 - (1 - np.arccos(0.9) / np.pi) ** bits) ** tables <= 0.03
+@pytest.mark.parametrize("count", [2, 400, 10**6, 10**9])
+@pytest.mark.parametrize("miss_chance", [0.001, 1e-15])
+def test_vectors_are_hashed_under_the_same_bound_at_every_size(count, miss_chance):
+    bits, tables = Hashing.cheapest(count, 0.9, miss_chance)
+    assert bits >= 8 and (1 - (1 - np.arccos(0.9) / np.pi) ** bits) ** tables <= miss_chance
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_a_lookup_gives_the_plain_joins_rows_and_never_gathers_a_hot_key(spark, max_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(0, 900, 1, 9).withColumn("key", F.when(F.col("id") > 0, F.least("id", F.lit(300))))
+    table = session.range(100, 400).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    joined = look_up(rows, table, ["key"], "id", max_bytes)
+    assert values_of(joined, "id", "found") == values_of(rows.join(table, "key", "left"), "id", "found")
+    assert max(count for (count,) in values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 400
