@@ -66,11 +66,13 @@ def review_alerts(
 def nominal_effects(quotes: DataFrame, threshold: Decimal = LARGE_MOVE) -> DataFrame:
     """Each change of a currency's nominal, with the move that the mart shows for it and the true move per unit.
 
-    Its `effect` on the alert rule is false_alert, hidden_move or none.
+    Its `effect` on the alert rule is false_alert, hidden_move or none. Without a positive value and nominal on both
+    days there is no price per unit, and so no true move and no effect.
     """
     previous = {f"prev_{name}": F.lag(name).over(by_day()) for name in ("value", "nominal")}
     changes = daily_moves(quotes).withColumns(previous).where("nominal <> prev_nominal")
-    true_move = unit_change(F.col("value"), F.col("nominal"), F.col("prev_value"), F.col("prev_nominal"))
+    terms = [F.col(name) for name in ("value", "nominal", "prev_value", "prev_nominal")]
+    true_move = F.when(F.least(*terms) > 0, unit_change(*terms))
     fires, should_fire = (F.abs(name) >= F.lit(threshold) for name in ("rate_change_pct", "unit_change"))
     effect = F.when(fires & ~should_fire, "false_alert").when(should_fire & ~fires, "hidden_move").otherwise("none")
     return changes.withColumn("unit_change", true_move).select(

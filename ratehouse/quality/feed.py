@@ -8,10 +8,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import utc_day_start
+from ratehouse.functions.dates import parse_instant, utc_day_start
+from ratehouse.operators.changes import WRITE_OPS, of_rates
 from ratehouse.operators.execution import with_computed
 from ratehouse.operators.series import MIN_OBSERVATIONS, by_day, daily_moves, run_starts
-from ratehouse.schemas import QUOTE_KEY, RAW_RATES, STAGE_RATES
+from ratehouse.schemas import QUOTE_KEY, RATE_CHANGES, RAW_RATES, STAGE_RATES
 from ratehouse.settings import ALERT_DELAY, WATCHLIST
 from ratehouse.sources.datasets import read_table
 
@@ -88,17 +89,25 @@ def find_outliers(quotes: DataFrame, deviations: int = 20) -> DataFrame:
 
 
 def find_late_loads(
-    quotes: DataFrame, delay: timedelta = ALERT_DELAY, watchlist: Sequence[str] = WATCHLIST
+    quotes: DataFrame, changes: DataFrame, delay: timedelta = ALERT_DELAY, watchlist: Sequence[str] = WATCHLIST
 ) -> DataFrame:
-    """For each day, the quotes that were last written after that day's alert run, which therefore missed them."""
-    due = utc_day_start(F.col("rate_date"), delay)
-    is_late = F.col("load_dttm") > due
-    return quotes.groupBy("rate_date", due.alias("due_at")).agg(
+    """For each day, the quotes that first arrived after its alert run, and those that were there but rewritten later.
+
+    Every write resets a quote's `load_dttm`, so its arrival is the earliest of that and its writes in the change log.
+    A snapshot isn't a write itself, but carries the time of the last one before it.
+    """
+    carried = F.when(F.col("op") == "r", parse_instant(F.col("after_row.load_dttm")))
+    first_write = F.min(F.least("committed_at", carried)).alias("first_write")
+    logged = changes.where(F.col("op").isin(*WRITE_OPS)).groupBy(*QUOTE_KEY).agg(first_write)
+    arrival, due = F.least("load_dttm", "first_write"), utc_day_start(F.col("rate_date"), delay)
+    by_date = quotes.join(logged, list(QUOTE_KEY), "left").groupBy("rate_date", due.alias("due_at"))
+    return by_date.agg(
         F.count("*").alias("quotes"),
-        F.count_if(is_late).alias("late_quotes"),
-        F.count_if(is_late & F.col("char_code").isin(list(watchlist))).alias("late_on_watchlist"),
-        F.min("load_dttm").alias("first_load"),
-        F.max("load_dttm").alias("last_load"),
+        F.count_if(arrival > due).alias("late_quotes"),
+        F.count_if((arrival > due) & F.col("char_code").isin(list(watchlist))).alias("late_on_watchlist"),
+        F.count_if((arrival <= due) & (F.col("load_dttm") > due)).alias("rewritten_later"),
+        F.min(arrival).alias("first_arrival"),
+        F.max(arrival).alias("last_arrival"),
     )
 
 
@@ -119,4 +128,4 @@ def outlier_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day's raw quotes were in place before the morning alert run."""
-    return find_late_loads(read_table(spark, data_dir, RAW_RATES))
+    return find_late_loads(read_table(spark, data_dir, RAW_RATES), of_rates(read_table(spark, data_dir, RATE_CHANGES)))

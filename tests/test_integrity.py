@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from ratehouse.operators.constraints import Rule, not_null
+from ratehouse.quality.alert_log import nominal_effects
+from ratehouse.quality.feed import find_late_loads
 from ratehouse.quality.integrity import check_columns, check_unique_keys
-from ratehouse.schemas import STAGE_EXPORT
-from tests.support import values_of, wire, write_table
+from ratehouse.schemas import RATE_CHANGES, RAW_RATES, STAGE_EXPORT
+from tests.support import change, day, frame, instant, quote, values_of, wire, write_table
 
 
 @pytest.fixture
@@ -24,3 +28,27 @@ def test_columns_can_be_checked_against_other_rules(spark, export_dir):
 def test_another_key_can_be_checked(spark, export_dir):
     repeated = check_unique_keys(spark, export_dir, key=["char_code"])
     assert values_of(repeated, "*") == [("EUR", 2, 2, True), ("USD", 2, 1, False)]
+
+
+def test_a_nominal_of_zero_hides_no_move(spark):
+    days = [(5, 1000), (5, 0), (5, 1000), (50, 10_000), (50, 1000), (0, 10)]
+    rows = [quote("GAM", number, value, nominal=nominal) for number, (value, nominal) in enumerate(days)]
+    assert values_of(nominal_effects(frame(spark, RAW_RATES, rows)), "rate_date", "unit_change", "effect") == [
+        (day(1), None, "none"),
+        (day(2), None, "none"),
+        (day(3), Decimal(0), "false_alert"),
+        (day(4), Decimal(9), "hidden_move"),
+        (day(5), None, "none"),
+    ]
+
+
+def test_a_quote_that_arrived_on_time_is_not_late_for_being_reloaded(spark):
+    raw = [quote(code, 0, 80, load_dttm=instant(5)) for code in ("USD", "EUR", "CNY", "AUD")] + [quote("GBP", 0, 99)]
+    changes = [
+        change(1, "c", "USD", 0, 80.0, committed_at=instant(1, hours=7)),
+        change(2, "u", "USD", 0, 80.0, committed_at=instant(5)),
+        change(3, "c", "EUR", 0, 80.0, committed_at=instant(1, hours=7, seconds=1)),
+        change(4, "r", "CNY", 0, 80.0, committed_at=instant(3)),
+    ]
+    days = find_late_loads(frame(spark, RAW_RATES, raw), frame(spark, RATE_CHANGES, changes))
+    assert values_of(days, "quotes", "late_quotes", "late_on_watchlist", "rewritten_later") == [(5, 2, 1, 2)]
