@@ -67,3 +67,32 @@ def parse_decimal(text: Column) -> Column:
     # The decimal cast refuses 0e99 and takes minutes to scale 1e-99999999, although both are plainly zero.
     vanishes = (text.contains("e") | text.contains("E")) & (F.abs(number.try_cast("double")) < 1e-7)
     return six_places(F.when(vanishes, "0").otherwise(number))
+
+
+def millionths(value: Column) -> Column:
+    """A published value as a whole number of millionths."""
+    return (value * 1_000_000).cast("bigint")
+
+
+def unit_rate_order(value: Column, nominal: Column) -> Column:
+    """A struct that compares exactly as the positive rate per single unit does.
+
+    Two fractions with denominators below 2^31 that differ do so within 62 binary places, found here by long division.
+    """
+    digits, rest = [], millionths(value)
+    for place in range(3):
+        digits.append(F.call_function("div", rest, nominal).alias(f"digit_{place}"))
+        rest = F.shiftleft(rest % nominal, 31)
+    return F.struct(*digits)
+
+
+def fraction_order(numerator: Column, denominator: Column) -> Column:
+    """An array that compares exactly as a proper fraction of whole numbers below 10^28 does: its first 63 decimals."""
+
+    def divide(state: Column, _: Column) -> Column:
+        rest = state["rest"] * 10**9
+        digits = F.array_append(state["digits"], F.call_function("div", rest, denominator))
+        return F.struct(digits.alias("digits"), (rest % denominator).cast("decimal(28,0)").alias("rest"))
+
+    start = F.struct(F.array().cast("array<bigint>").alias("digits"), numerator.cast("decimal(28,0)").alias("rest"))
+    return F.aggregate(F.array_repeat(F.lit(0), 7), start, divide)["digits"]

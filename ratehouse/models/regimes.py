@@ -7,92 +7,125 @@ operation for hundreds of currencies. A repeated quote says nothing about volati
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.operators.series import MIN_OBSERVATIONS, clean_returns
+from ratehouse.operators.series import BAD_TICK, clean_returns, log_returns
 from ratehouse.operators.series_batches import SeriesBatch, map_series
 from ratehouse.schemas import QUOTE_KEY, STAGE_RATES
 from ratehouse.sources.datasets import read_table
 
-# Regimes are assumed to last: every fit starts from, and is drawn toward, one switch in twenty days.
-_PRIOR_SWITCHES, _PRIOR_DAYS = 2, 40
-
-
-def label_regimes(returns: DataFrame, iterations: int = 15, sigmas: float = 3) -> DataFrame:
-    """Label each return `calm` or `turbulent`, and say whether it `is_unusual` even for that regime.
-
-    A label draws on the currency's whole history, later days included. Currencies that have moved too seldom to
-    tell two regimes apart get no rows.
+# Every fit starts from, and is drawn toward, two imagined spells of each regime. Calm lasts sixty days at half the
+# currency's variance, and turbulence twenty days at twice that variance. A short series is labelled mostly by this.
+_PRIOR_SPELLS = 2
+_PRIOR_DAYS = np.array([[60], [20]])
+_PRIOR_SCALES = np.array([[0.5], [2.0]])
+
+# The variance that is assumed if no currency has ever moved: one percent a day.
+_DEFAULT_VARIANCE = 1e-4
+_MAX_ITERATIONS = 100_000
+_FIGURES = (
+    "turbulent_probability",
+    "forward_probability",
+    "calm_volatility",
+    "turbulent_volatility",
+    "expected_volatility",
+)
+
+
+def label_regimes(quotes: DataFrame, tolerance: float = 1e-5, sigmas: float = 3) -> DataFrame:
+    """Label every usable quote `calm` or `turbulent`. A first quote and a bad tick have no `log_return`.
+
+    The label and its `turbulent_probability` are hindsight, drawing on later days too. For alerts there is the
+    `forward_probability`, which under the fitted model uses only the days up to its own, and `is_unusual`: a return
+    beyond `sigmas` times the `expected_volatility` by the days before. Each currency is fitted until no parameter
+    changes by more than the fraction `tolerance`.
     """
+    typical = _typical_variance(clean_returns(quotes))
 
     def label(batch: SeriesBatch) -> dict:
         squares = np.zeros((batch.lengths.max(), len(batch.lengths)))
-        squares[batch.steps, batch.series] = batch.returns**2
-        chance, calm, turbulent = _fit(squares, batch.lengths, iterations)
-        return {
-            **batch.keys,
-            "log_return": batch.returns,
-            "turbulent_probability": chance[batch.steps, batch.series],
-            "calm_volatility": np.sqrt(calm)[batch.series],
-            "turbulent_volatility": np.sqrt(turbulent)[batch.series],
-        }
-
-    moves = F.count_if(F.col("log_return") != 0).over(Window.partitionBy("char_code"))
-    lively = returns.withColumn("moves", moves).where(F.col("moves") >= MIN_OBSERVATIONS).drop("moves")
-    numbers = ("log_return", "turbulent_probability", "calm_volatility", "turbulent_volatility")
-    fitted = map_series(lively, label, "rate_date date, char_code string, " + ", ".join(f"{n} double" for n in numbers))
-    is_turbulent = F.col("turbulent_probability") > 0.5
-    volatility = F.when(is_turbulent, F.col("turbulent_volatility")).otherwise(F.col("calm_volatility"))
-    return fitted.select(
+        squares[batch.steps, batch.series] = np.nan_to_num(batch.returns) ** 2
+        model = _fit(squares, batch.lengths, typical, tolerance)
+        before, forward, smoothed, _ = _probabilities(squares, model)
+        calm, turbulent = model[:2]
+        volatilities = np.sqrt(np.broadcast_arrays(calm, turbulent, calm + before * (turbulent - calm)))
+        figures = (smoothed.clip(0, 1), forward, *volatilities)
+        columns = {name: values[batch.steps, batch.series] for name, values in zip(_FIGURES, figures)}
+        return {**batch.keys, "log_return": batch.rows["log_return"], **columns}
+
+    log_return = F.when(F.abs("log_return") <= BAD_TICK, F.col("log_return")).alias("log_return")
+    numbers = ", ".join(f"{name} double" for name in ("log_return", *_FIGURES))
+    series = log_returns(quotes).select(*QUOTE_KEY, log_return)
+    return map_series(series, label, f"rate_date date, char_code string, {numbers}").select(
         *QUOTE_KEY,
-        F.when(is_turbulent, "turbulent").otherwise("calm").alias("regime"),
-        *numbers,
-        (F.abs("log_return") > sigmas * volatility).alias("is_unusual"),
+        F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm").alias("regime"),
+        "log_return",
+        *_FIGURES,
+        F.coalesce(F.abs("log_return") > sigmas * F.col("expected_volatility"), F.lit(False)).alias("is_unusual"),
     )
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regime of every currency in stage on every day, so that alerts can adapt to it."""
-    return label_regimes(clean_returns(read_table(spark, data_dir, STAGE_RATES)))
+    return label_regimes(read_table(spark, data_dir, STAGE_RATES))
+
 
+def _typical_variance(returns: DataFrame) -> float:
+    """The geometric mean, over the currencies that have moved, of their mean squared move."""
+    moves = returns.where("log_return <> 0").groupBy("char_code").agg(F.avg(F.col("log_return") ** 2).alias("variance"))
+    return moves.agg(F.exp(F.round(F.avg(F.ln("variance")), 6))).first()[0] or _DEFAULT_VARIANCE
 
-def _fit(squares: np.ndarray, lengths: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From squared returns by day and series: each day's chance of turbulence, and each series' two variances."""
-    is_move = squares > 0
+
+def _fit(squares: np.ndarray, lengths: np.ndarray, typical: float, tolerance: float) -> np.ndarray:
+    """From squared returns by day and series, each series' model as a column.
+
+    That is its calm and its turbulent variance, and the daily chances of leaving calm and of leaving turbulence.
+    """
+    moves = (squares > 0).sum(axis=0)
+    # One imagined move of the market's typical size gives even a series that never moves a scale.
+    own = np.where(moves > 0, squares.sum(axis=0) / np.maximum(moves, 1), typical)
+    prior = _PRIOR_SCALES * own * (typical / own) ** (1 / (moves + 1))
+    model = np.vstack([prior, np.ones_like(prior) / _PRIOR_DAYS])
+    unsettled = np.arange(len(lengths))
+    for _ in range(_MAX_ITERATIONS):
+        old = model[:, unsettled]
+        new = _improve(squares[: lengths[unsettled].max(), unsettled], lengths[unsettled], old, prior[:, unsettled])
+        model[:, unsettled] = new
+        unsettled = unsettled[np.abs(np.log(new / old)).max(axis=0) > tolerance]
+        if not len(unsettled):
+            return np.where(model[0] > model[1], model[[1, 0, 3, 2]], model)
+    raise RuntimeError(f"the regimes didn't settle in {_MAX_ITERATIONS} iterations")
+
+
+def _improve(squares: np.ndarray, lengths: np.ndarray, model: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """One step of the Baum-Welch algorithm."""
+    *_, chance, stays = _probabilities(squares, model)
+    regimes = np.stack([1 - chance, chance])
+    switches = np.stack([chance[1:] - stays, chance[:-1] - stays])
     has_next = np.arange(1, len(squares))[:, None] < lengths
-    overall = squares.sum(axis=0) / is_move.sum(axis=0)
-    calm, turbulent = overall / 2, overall * 2
-    flare = settle = np.full(len(lengths), _PRIOR_SWITCHES / _PRIOR_DAYS)
-
-    def variance(weights: np.ndarray) -> np.ndarray:
-        # One imagined ordinary day keeps a regime from collapsing onto a few tiny moves.
-        return ((weights * squares).sum(axis=0) + overall) / ((weights * is_move).sum(axis=0) + 1)
-
-    def switch_rate(switches: np.ndarray, days: np.ndarray) -> np.ndarray:
-        return ((switches * has_next).sum(axis=0) + _PRIOR_SWITCHES) / ((days * has_next).sum(axis=0) + _PRIOR_DAYS)
-
-    for _ in range(iterations):
-        log_odds = is_move * (np.log(calm / turbulent) + squares * (1 / calm - 1 / turbulent)) / 2
-        chance, stays = _smooth(np.exp(np.clip(log_odds, -50, 50)), flare, settle)
-        calm, turbulent = variance(1 - chance), variance(chance)
-        flare, settle = switch_rate(chance[1:] - stays, 1 - chance[:-1]), switch_rate(chance[:-1] - stays, chance[:-1])
-    chance = np.where(calm > turbulent, 1 - chance, chance).clip(0, 1)
-    return chance, np.minimum(calm, turbulent), np.maximum(calm, turbulent)
-
-
-def _smooth(evidence: np.ndarray, flare: np.ndarray, settle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Given each day's likelihood ratio for turbulence: its chance on each day, and on both a day and the next."""
-    expected, chance = np.empty_like(evidence), np.empty_like(evidence)
-    belief = flare / (flare + settle)
+    moves, days = (regimes * (squares > 0)).sum(axis=1), (regimes[:, :-1] * has_next).sum(axis=1)
+    variances = ((regimes * squares).sum(axis=1) + _PRIOR_SPELLS * prior) / (moves + _PRIOR_SPELLS)
+    leaving = ((switches * has_next).sum(axis=1) + _PRIOR_SPELLS) / (days + _PRIOR_SPELLS * _PRIOR_DAYS)
+    return np.vstack([variances, leaving])
+
+
+def _probabilities(squares: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each day's chance of turbulence by the days before it, up to it and by all; and that of both it and the next."""
+    calm, turbulent, flare, settle = model
+    log_odds = (squares > 0) * (np.log(calm / turbulent) + squares * (1 / calm - 1 / turbulent)) / 2
+    evidence = np.exp(np.clip(log_odds, -50, 50))
+    before, forward = np.empty_like(evidence), np.empty_like(evidence)
+    belief, inertia = flare / (flare + settle), 1 - settle - flare
     for day, ratio in enumerate(evidence):
-        expected[day] = belief
-        chance[day] = belief * ratio / (belief * ratio + 1 - belief)
-        belief = flare + chance[day] * (1 - settle - flare)
+        before[day], weight = belief, belief * ratio
+        forward[day] = chance = weight / (weight + 1 - belief)
+        belief = flare + chance * inertia
 
     # The chance that a day was turbulent, by the days up to it, if the next one is turbulent and if it is calm.
-    before_turbulent = chance[:-1] * (1 - settle) / expected[1:]
-    before_calm = chance[:-1] * settle / (1 - expected[1:])
+    if_turbulent = forward[:-1] * (1 - settle) / before[1:]
+    if_calm = forward[:-1] * settle / (1 - before[1:])
+    smoothed, gain = forward.copy(), if_turbulent - if_calm
     for day in reversed(range(len(evidence) - 1)):
-        chance[day] = before_calm[day] + (before_turbulent[day] - before_calm[day]) * chance[day + 1]
-    return chance, before_turbulent * chance[1:]
+        smoothed[day] = if_calm[day] + gain[day] * smoothed[day + 1]
+    return before, forward, smoothed, if_turbulent * smoothed[1:]

@@ -54,7 +54,6 @@ def cluster_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(points: DataFrame, classes: int, total_variance: float) -> KMeansModel:
-    tried = []
     for seed in range(_MAX_STARTS):
         model = KMeans(k=classes, seed=seed, initSteps=2 + seed, maxIter=300, tol=1e-3).fit(points)
         cost = model.summary.trainingCost
@@ -62,5 +61,4 @@ def _fit(points: DataFrame, classes: int, total_variance: float) -> KMeansModel:
         unfilled = classes - sum(size > 0 for size in model.summary.clusterSizes) if cost > 1e-20 else 0
         if not unfilled and cost <= total_variance / 2:
             return model
-        tried.append((unfilled, cost, seed, model))
-    return min(tried)[-1]
+    raise RuntimeError(f"in {_MAX_STARTS} starts, no {classes} classes explained half of the variance")

@@ -69,6 +69,12 @@ def fires_on_latest_day(mart: DataFrame, rule: AlertRule) -> Column:
     return (F.col("full_date") == latest_day(mart, "full_date")) & rule.fires()
 
 
+def latest_hits(star: Star, rule: AlertRule) -> DataFrame:
+    """The mart rows of the star's latest day on which the rule fires, without building the rest of the mart."""
+    watched = star if rule.watchlist is None else star.of_currencies(rule.watchlist)
+    return mart_rows(watched).where((F.col("full_date") == star.latest_day()) & rule.fires())
+
+
 def append_alerts(
     warehouse: Warehouse,
     hits: DataFrame,
@@ -131,7 +137,7 @@ def raise_alerts(
 ) -> DataFrame:
     """The whole alert log after the daily alert job has run on the star schema's latest day."""
     warehouse = Warehouse.trial(spark, data_dir, ALERT_LOG)
-    alert_latest_day(warehouse, mart_rows(Star.in_folder(spark, data_dir)), rule, clock)
+    append_alerts(warehouse, latest_hits(Star.in_folder(spark, data_dir), rule), rule, clock)
     return warehouse.read(ALERT_LOG)
 
 
@@ -140,7 +146,7 @@ def raise_alerts_two_percent(
 ) -> DataFrame:
     """The alerts that the two percent rule adds for the star schema's latest day."""
     warehouse = Warehouse.trial(spark, data_dir, ALERT_LOG)
-    return alert_latest_day(warehouse, mart_rows(Star.in_folder(spark, data_dir)), rule, clock)
+    return append_alerts(warehouse, latest_hits(Star.in_folder(spark, data_dir), rule), rule, clock)
 
 
 def backfill_alerts(spark: SparkSession, data_dir: str, clock: datetime = TRIAL_CLOCK) -> DataFrame:

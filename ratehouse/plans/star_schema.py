@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators.execution import concurrently
@@ -17,6 +18,9 @@ from ratehouse.sources.warehouse import Warehouse
 
 STAR_TABLES = (FACT_RATES, DIM_DATE, DIM_CURRENCY)
 
+# Up to this many keys are written into the fact scan as a filter.
+_LISTED_KEYS = 1_000
+
 
 class Star(NamedTuple):
     """The fact table with its two dimensions."""
@@ -39,6 +43,19 @@ class Star(NamedTuple):
         dated = self.fact.join(F.broadcast(self.dim_date.select("date_key", "full_date")), "date_key")
         return dated.join(self.dim_currency.select("currency_key", "char_code"), "currency_key")
 
+    def latest_day(self) -> Column:
+        """The latest `full_date` of `quotes`. The facts are reduced to a row per currency before they are shuffled."""
+        dated = self.fact.join(F.broadcast(self.dim_date.select("date_key", "full_date")), "date_key")
+        last_days = dated.groupBy("currency_key").agg(F.max("full_date").alias("full_date"))
+        return last_days.join(self.dim_currency, "currency_key", "left_semi").select(F.max("full_date")).scalar()
+
+    def of_currencies(self, codes: Sequence[str]) -> Star:
+        """The same star with only these members. Their keys filter the fact scan, unless they are very many."""
+        members = self.dim_currency.where(F.col("char_code").isin(list(codes)))
+        keys = [key for (key,) in members.select("currency_key").take(_LISTED_KEYS + 1)]
+        fact = self.fact.where(F.col("currency_key").isin(keys)) if len(keys) <= _LISTED_KEYS else self.fact
+        return Star(fact, self.dim_date, members)
+
 
 def load_star_schema(warehouse: Warehouse, locale: str = "en") -> None:
     """Load the star schema from stage. Each step can be repeated, so a stopped load is simply run again."""

@@ -1,24 +1,28 @@
-"""How much each currency swings: rolling statistics, weighted volatility, alert bands and drawdowns."""
+"""How much each currency swings: rolling statistics, weighted volatility, alert bands, drawdowns and value at risk."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-from fractions import Fraction
-from itertools import accumulate
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratehouse.operators.series import MIN_OBSERVATIONS, clean_returns, log_returns, so_far, usable_quotes
+from ratehouse.functions.decimals import fraction_order, millionths, unit_rate, unit_rate_order
+from ratehouse.operators.series import (
+    BAD_TICK,
+    MIN_OBSERVATIONS,
+    by_day,
+    clean_returns,
+    log_returns,
+    so_far,
+    usable_quotes,
+)
 from ratehouse.operators.series_batches import SeriesBatch, map_series
 from ratehouse.schemas import QUOTE_KEY, STAGE_RATES
 from ratehouse.sources.datasets import read_table
 
-_FALL_DATES = ("peak_date", "trough_date", "recovery_date")
+_WINDOWS_AT_ONCE = 4_096
 
 # Far more than the relative error of a few operations on doubles.
 _DOUBLE_ERROR = 1e-12
@@ -113,25 +117,66 @@ def alert_bands(quotes: DataFrame, sigmas: float = 3) -> DataFrame:
 def worst_falls(quotes: DataFrame) -> DataFrame:
     """Each currency's deepest fall from an earlier peak of its unit rate, and when it got back to that peak.
 
-    Comparing two falls exactly takes more digits than Spark's decimals have. So windows over doubles find the few
-    quotes that can be a peak or the trough, and fractions decide among those.
+    Rates and falls are compared exactly, and of equal ones the earliest counts. Doubles find the few quotes that can
+    be the trough, and only for those is the share of the peak worked out by long division.
     """
+    level, day, peak, trough = (F.col(name) for name in ("level", "rate_date", "peak", "trough"))
+    series = Window.partitionBy("char_code")
+    rates = usable_quotes(quotes).select(*QUOTE_KEY, "value", "nominal").repartition("char_code")
+    point = F.struct(level, (-F.unix_date(day)).alias("earliness"), "rate_date", "value", "nominal")
+    peaks = rates.withColumn("level", unit_rate_order(F.col("value"), F.col("nominal")))
+    peaks = peaks.withColumn("peak", F.max(point).over(so_far()))
+    # A quote retains the share `kept` / `whole` of its peak.
+    kept = millionths(F.col("value")).cast("decimal(18,0)") * peak["nominal"]
+    whole = millionths(peak["value"]).cast("decimal(18,0)") * F.col("nominal")
+    share = unit_rate(F.col("value"), F.col("nominal")) / unit_rate(peak["value"], peak["nominal"])
+    may_be_trough = (level < peak["level"]) & (share <= F.col("lowest") * (1 + _DOUBLE_ERROR))
+    drawdown = ((whole - kept).cast("double") / whole.cast("double")).alias("drawdown")
+    fall = F.when(may_be_trough, F.struct(fraction_order(kept, whole), day, drawdown, peak))
+    troughs = peaks.withColumn("lowest", F.min(share).over(series)).withColumn("trough", F.min(fall).over(series))
+    has_recovered = (day > trough["rate_date"]) & (level >= trough["peak"]["level"])
+    return troughs.groupBy("char_code").agg(
+        F.coalesce(F.first(trough["drawdown"]), F.lit(0.0)).alias("drawdown"),
+        F.first(trough["peak"]["rate_date"]).alias("peak_date"),
+        F.first(trough["rate_date"]).alias("trough_date"),
+        F.min(F.when(has_recovered, day)).alias("recovery_date"),
+    )
+
+
+def historical_risk(quotes: DataFrame, window: int = 250, one_in: int = 20) -> DataFrame:
+    """For each move, the value at risk and expected shortfall by the `window` moves before it, and its actual loss.
+
+    The value at risk is the loss that the worst one in `one_in` of those moves reached, and the shortfall their mean.
+    Repeated quotes and bad ticks aren't moves, and a currency's first `MIN_OBSERVATIONS` moves get no row.
+    """
+    longest_tail = -(-window // one_in)
+
+    def backtest(batch: SeriesBatch) -> dict:
+        # Infinities before each series fill the windows that reach back beyond its start.
+        places = np.arange(len(batch.returns)) + window * batch.series
+        padded = np.full(places[-1] + window + 1, np.inf)
+        padded[places + window] = batch.returns
+        windows = np.lib.stride_tricks.sliding_window_view(padded, window)
+        parts = np.array_split(places, len(places) // _WINDOWS_AT_ONCE + 1)
+        lowest = (np.partition(windows[part], longest_tail - 1)[:, :longest_tail] for part in parts)
+        worst = np.vstack([np.sort(returns) for returns in lowest])
+        observations = np.minimum(batch.steps, window).astype(np.int32)
+        rows, tail = np.arange(len(places)), np.maximum(-(-observations // one_in), 1)
+        return {
+            **batch.keys,
+            "observations": observations,
+            "value_at_risk": -worst[rows, tail - 1],
+            "expected_shortfall": -np.cumsum(worst, axis=1)[rows, tail - 1] / tail,
+            "loss": -batch.returns,
+        }
 
-    def decide(batch: SeriesBatch) -> dict:
-        days, values, nominals = (batch.rows[name].to_pylist() for name in ("rate_date", "value", "nominal"))
-        points = [(day, Fraction(value) / nominal) for day, value, nominal in zip(days, values, nominals)]
-        falls = [_deepest_fall(points[start : start + length]) for start, length in zip(batch.starts, batch.lengths)]
-        drawdowns, *dates = zip(*falls)
-        date_columns = {name: pa.array(column, pa.date32()) for name, column in zip(_FALL_DATES, dates)}
-        return {"char_code": batch.codes, "drawdown": drawdowns, **date_columns}
-
-    share = F.col("share")
-    shares = usable_quotes(quotes).withColumn("share", F.col("unit_rate") / F.max("unit_rate").over(so_far()))
-    lowest = F.min(share).over(Window.partitionBy("char_code"))
-    may_matter = (share >= 1 - _DOUBLE_ERROR) | (share <= lowest * (1 + _DOUBLE_ERROR))
-    extremes = shares.withColumn("may_matter", may_matter).where("may_matter").select(*QUOTE_KEY, "value", "nominal")
-    schema = "char_code string, drawdown double, " + ", ".join(f"{name} date" for name in _FALL_DATES)
-    return map_series(extremes, decide, schema)
+    level = unit_rate_order(F.col("value"), F.col("nominal"))
+    returns = log_returns(quotes).withColumn("has_moved", level != F.lag(level).over(by_day()))
+    moves = returns.where(F.col("has_moved") & (F.abs("log_return") <= BAD_TICK)).select(*QUOTE_KEY, "log_return")
+    figures = "observations int, value_at_risk double, expected_shortfall double, loss double"
+    tested = map_series(moves, backtest, f"rate_date date, char_code string, {figures}")
+    breach = F.col("loss") - F.col("value_at_risk") > _DOUBLE_ERROR
+    return tested.where(F.col("observations") >= MIN_OBSERVATIONS).withColumn("breach", breach)
 
 
 def rolling_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,11 +199,6 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return worst_falls(read_table(spark, data_dir, STAGE_RATES))
 
 
-def _deepest_fall(points: Sequence[tuple[date, Fraction]]) -> tuple[float, date | None, date | None, date | None]:
-    """The drawdown of (day, rate) points in date order, and its `_FALL_DATES`. Of equal ones the earliest counts."""
-    peaks = accumulate(points, lambda peak, point: point if point[1] > peak[1] else peak)
-    share, trough_day, (peak_day, high) = min((rate / peak[1], day, peak) for (day, rate), peak in zip(points, peaks))
-    if share == 1:
-        return 0.0, None, None, None
-    recovery_day = next((day for day, rate in points if day > trough_day and rate >= high), None)
-    return float(1 - share), peak_day, trough_day, recovery_day
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 95 percent value at risk of each currency in stage before every move, and whether that move breached it."""
+    return historical_risk(read_table(spark, data_dir, STAGE_RATES))

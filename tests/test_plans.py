@@ -7,12 +7,12 @@ import re
 import pytest
 
 from ratehouse.history import revisions
-from ratehouse.plans import ingest, layers, mart
+from ratehouse.plans import alerts, ingest, layers, mart
 from ratehouse.plans.star_schema import Star
 from ratehouse.quality import alert_log, feed, integrity, replication
 from ratehouse.reports import boards, conversion, market, periods, risk
 from ratehouse.streaming import replicate
-from tests.support import physical_plan
+from tests.support import physical_plan, work_done
 
 # Each query's number of shuffles by key, and whether it uses Python workers.
 SHAPES = [
@@ -25,7 +25,8 @@ SHAPES = [
     (periods.period_returns, 1, False),
     (feed.frozen_quotes, 1, False),
     (feed.outlier_moves, 1, False),
-    (risk.max_drawdown, 1, True),
+    (risk.max_drawdown, 1, False),
+    (risk.value_at_risk_backtest, 1, True),
     (risk.ewma_volatility, 1, True),
     (risk.rolling_rate_stats, 1, True),
     (replication.check_change_chain, 1, False),
@@ -63,6 +64,15 @@ def test_a_filter_on_the_marts_currency_reaches_the_scan_and_only_the_calendar_i
     assert not re.search(r"hashpartitioning\(currency_key#\d+L, char_code", plan)
 
 
+def test_the_alert_job_does_not_shuffle_the_fact_table(large, sample_dir):
+    star = Star.in_folder(large, sample_dir)
+    hits = alerts.latest_hits(star, alerts.TWO_PERCENT)
+    assert "In(currency_key" in physical_plan(hits)
+    with work_done(large) as work:
+        hits.collect()
+    assert work["shuffled"] < star.fact.count() / 4
+
+
 def test_top_movers_are_cut_down_before_they_are_shuffled_by_day(large, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(boards.top_daily_movers(large, sample_dir)))
 

@@ -61,6 +61,7 @@ QUERIES = [
     periods.period_returns,
     risk.rolling_rate_stats,
     risk.ewma_volatility,
+    risk.value_at_risk_backtest,
     live_prices.stream_latest_quotes,
     live_prices.stream_cross_rates,
     monitoring.stream_correction_alerts,

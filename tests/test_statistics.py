@@ -79,6 +79,23 @@ def test_drawdowns_equal_exact_fractions(spark, data_dir):
     assert_same_rows(risk.max_drawdown(spark, data_dir), expected)
 
 
+def test_falls_that_doubles_cannot_tell_apart_are_compared_exactly(spark):
+    # The second fall is from a peak higher by one millionth, to the same trough.
+    values = ["999999999999.999998", "500000000000", "999999999999.999999", "500000000000", "999999999999.999998"]
+    rows = [quote("BIG", number, value, nominal=2**31 - 1) for number, value in enumerate(values)]
+    falls = risk.worst_falls(frame(spark, STAGE_RATES, rows))
+    assert values_of(falls, "peak_date", "trough_date", "recovery_date") == [(day(2), day(3), None)]
+
+
+def test_value_at_risk_of_a_series_worked_out_by_hand(spark):
+    # Forty moves, of which the two worst are falls to 80 and to 90, then a repeated quote and a fall to 85.
+    values = [100, 80, 100, 90, *[100, 101] * 18, 100, 100, 85]
+    tested = risk.historical_risk(frame(spark, STAGE_RATES, [quote("USD", n, value) for n, value in enumerate(values)]))
+    *_, last = rows = values_of(tested.drop("char_code"), "*")
+    assert len(rows) == 11 and last[:2] == (day(42), 40)
+    assert last[2:] == pytest.approx((-math.log(0.9), -math.log(0.8 * 0.9) / 2, -math.log(0.85), True))
+
+
 def test_alert_bands_equal_clipping_by_hand(spark, data_dir):
     expected = []
     for code, series in returns_of(data_dir, limit=math.inf).items():
@@ -173,6 +190,13 @@ def test_fewer_distinct_profiles_give_fewer_classes(spark):
     assert classes == [(0.1, 1), (0.2, 2), (0.3, 3), (0.3, 3)]
 
 
+def test_classes_that_explain_too_little_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(risk_classes, "_MAX_STARTS", 2)
+    corners = [(str(n), float(n & 1), float(n & 2), float(n & 4)) for n in range(8)]
+    with pytest.raises(RuntimeError, match="half of the variance"):
+        risk_classes.classify(spark.createDataFrame(corners, ["char_code", *risk_classes.TRAITS]), classes=2)
+
+
 def held_out(data_dir: str) -> list[dict]:
     days = [row["rate_date"] for row in given_rows(data_dir, STAGE_RATES)]
     start = max(days, default=date.max) - timedelta(days=59)
@@ -229,21 +253,37 @@ def test_planted_regimes_are_recovered_whatever_the_currencys_scale(spark):
             if day(number).weekday() < 5:
                 level *= math.exp(chance.normal() * scale * (4 if truth[code, day(number)] == "turbulent" else 1))
             rows.append(quote(code, number, f"{level:.6f}"))
-    labelled = rows_of(regimes.label_regimes(clean_returns(frame(spark, STAGE_RATES, rows))))
-    assert len(labelled) == len(truth) - 3
+    labelled = rows_of(regimes.label_regimes(frame(spark, STAGE_RATES, rows)))
+    assert len(labelled) == len(rows)
+    labelled = [row for row in labelled if row["char_code"] != "FEW"]
     assert statistics.fmean(row["regime"] == truth[row["char_code"], row["rate_date"]] for row in labelled) >= 0.95
     assert all(2.5 < row["turbulent_volatility"] / row["calm_volatility"] < 6 for row in labelled)
 
 
-def test_every_return_of_a_lively_currency_gets_a_regime(spark, data_dir):
+def test_every_usable_quote_gets_a_regime(spark, data_dir):
     labelled = rows_of(regimes.volatility_regimes(spark, data_dir))
-    lively = {code: days for code, days in returns_of(data_dir).items() if sum(map(bool, days.values())) >= 30}
-    expected = [(code, when) for code, days in lively.items() for when in days]
+    expected = [(code, when) for code, rates in unit_rates(data_dir).items() for when, _ in rates]
     assert sorted((row["char_code"], row["rate_date"]) for row in labelled) == expected
-    assert all(0 <= row["turbulent_probability"] <= 1 for row in labelled)
+    assert all(0 <= row[name] <= 1 for row in labelled for name in ("turbulent_probability", "forward_probability"))
     assert all(0 < row["calm_volatility"] <= row["turbulent_volatility"] for row in labelled)
 
 
+def test_fitting_regimes_further_changes_next_to_nothing(spark, sample_dir):
+    stage = read_table(spark, sample_dir, STAGE_RATES)
+    fits = (regimes.label_regimes(stage), regimes.label_regimes(stage, tolerance=1e-8))
+    usual, further = ([row[-1] for row in values_of(fit, *STAGE_RATES.key, "turbulent_probability")] for fit in fits)
+    assert usual == pytest.approx(further, abs=0.002)
+
+
+def test_the_forward_probability_does_not_see_turbulence_coming(spark):
+    moves = [0.001, -0.001] * 50 + [0, 0, 0] + [0.05, -0.05] * 10
+    rows = [quote("USD", number, f"{100 * math.exp(total):.6f}") for number, total in enumerate(np.cumsum(moves))]
+    labelled = {row["rate_date"]: row for row in rows_of(regimes.label_regimes(frame(spark, STAGE_RATES, rows)))}
+    eve, onset, later = (labelled[day(number)] for number in (102, 103, 110))
+    assert eve["forward_probability"] < 0.1 and eve["turbulent_probability"] > 0.5
+    assert onset["forward_probability"] > 0.9 and onset["is_unusual"] and not later["is_unusual"]
+
+
 def test_move_quantiles_are_within_their_rank_error(spark, data_dir):
     sizes = defaultdict(list)
     for row in sql_rows(data_dir, load_sql("daily_moves")):
