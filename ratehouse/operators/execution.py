@@ -16,17 +16,22 @@ _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartiti
 _SETTINGS_LOCK = Lock()
 
 
+@contextmanager
+def enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Switch a session setting on for the length of the block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the length of the block. Their lineage stays, so a lost executor's share is recomputed."""
-    settings = rows.sparkSession.conf
-    with _SETTINGS_LOCK:
-        before = settings.get(_MERGE_CACHED_PARTITIONS)
-        settings.set(_MERGE_CACHED_PARTITIONS, "true")
-        try:
-            rows.persist()
-        finally:
-            settings.set(_MERGE_CACHED_PARTITIONS, before)
+    with _SETTINGS_LOCK, enabled(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratehouse.operators.execution import enabled
 from ratehouse.sources.files import Files
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir`, which lasts as long as the application.
@@ -17,14 +21,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return Files(spark).session_folder(_shared_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Write the rows to shared storage and read them back.
 
-    This cuts their lineage and fixes their content, so losing an executor neither repeats nor changes the work.
+    This cuts their lineage and fixes their content, so losing an executor neither repeats nor changes the work. With
+    `free_shuffles`, Spark drops this write's shuffle files at once instead of at some later garbage collection.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    with enabled(spark, _FREE_SHUFFLES) if free_shuffles else nullcontext():
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
