@@ -7,6 +7,7 @@ chain explains it much better than the second, by the ratio of their likelihoods
 
 from __future__ import annotations
 
+import codecs
 import json
 import math
 import string
@@ -37,6 +38,8 @@ _STATES = "^" + "".join(_CLASSES)
 _TOKEN_CHARACTER = "[A-Za-z0-9+/=_-]"
 # The weight of a chain over character classes in each model, which gives unseen pairs a fair probability.
 _BACK_OFF = 0.3
+# Ordinary text repeats a character at least this often, as in rulers and placeholders, even if no sample shows it.
+_ORDINARY_REPEATS = 0.1
 
 # Words that are common in source code, paths and URLs, so that the ordinary samples aren't prose alone.
 _CODE_WORDS = """
@@ -76,7 +79,7 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
         counts[is_secret][characters] = count
     if not all(counts.values()):
         return SecretModel((0.0,) * len(_STATES) ** 2)
-    random, ordinary = _transitions(counts[True]), _transitions(counts[False])
+    random, ordinary = _transitions(counts[True]), _transitions(counts[False], _ORDINARY_REPEATS)
     return SecretModel(tuple(round(math.log(one / other), 4) for one, other in zip(random, ordinary)))
 
 
@@ -153,7 +156,7 @@ def log_likelihood_ratio(token: Column, model: SecretModel) -> Column:
     return let(F.transform(characters, lambda character: F.position(character, F.lit(_STATES)) - 1), total)
 
 
-def _transitions(counts: Mapping[str, int]) -> list[float]:
+def _transitions(counts: Mapping[str, int], repeats: float = 0) -> list[float]:
     """P(next | state) for all pairs of `_STATES`, row by row, smoothed with the chain over character classes."""
     class_of = {character: members for members in ("^", *_CLASSES) for character in members}
     leaving, between, leaving_class = Counter(), Counter(), Counter()
@@ -167,7 +170,7 @@ def _transitions(counts: Mapping[str, int]) -> list[float]:
         coarse = (between[source, target] + 1 + leaving_class[source] / 100) / len(target)
         coarse /= (1 + len(_CLASSES) / 100) * leaving_class[source] + len(_CLASSES)
         fine = counts[state + following] / leaving[state] if leaving[state] else coarse
-        return (1 - _BACK_OFF) * fine + _BACK_OFF * coarse
+        return (1 - _BACK_OFF - repeats) * fine + _BACK_OFF * coarse + repeats * (state == following)
 
     return [probability(state, following) for state in _STATES for following in _STATES]
 
@@ -229,13 +232,13 @@ def _without(text: Column, spans: Column, placeholder: str) -> Column:
     """With starts and ends sorted apart, what lies between an end and the next start is outside every span."""
     kept_from = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
     kept_to = F.concat(F.sort_array(spans["value_start"]), F.array(F.length(text)))
-    gaps = F.zip_with(kept_from, kept_to, lambda start, end: F.struct(start.alias("start"), (end - start).alias("size")))
+    gaps = F.zip_with(kept_from, kept_to, lambda low, high: F.struct(low.alias("start"), (high - low).alias("size")))
     gaps = F.filter(gaps, lambda gap, place: (gap["size"] > 0) | place.isin(0, F.size(spans)))
 
     # In UTF-32 a code point is found without scanning for it. The byte order mark keeps a leading U+FEFF intact.
     def cut(wide: Column, gap: Column) -> Column:
         piece = F.substring(wide, 4 * gap["start"] + 1, 4 * gap["size"])
-        return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
     pieces = let(F.encode(text, "UTF-32"), lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))
     return F.array_join(pieces, placeholder)

@@ -34,7 +34,8 @@ def model(spark, sample_dir):
 
 
 def scan(spark, model, texts):
-    return [row.secrets for row in secrets.with_secret_spans(documents(spark, texts), model).orderBy("doc_id").collect()]
+    scanned = secrets.with_secret_spans(documents(spark, texts), model)
+    return [row.secrets for row in scanned.orderBy("doc_id").collect()]
 
 
 def test_the_query_equals_the_patterns_by_hand_and_runs_no_python(spark, sample_dir):
@@ -54,7 +55,8 @@ def test_the_query_equals_the_patterns_by_hand_and_runs_no_python(spark, sample_
 
 def test_tricky_texts_equal_the_patterns_by_hand(spark, model):
     rng = random.Random(8)
-    parts = ["token", "API_KEY", "paſsword", "secret", "=", ": ", '"', " ", "\n", "😀é", "abc", "AKIA", "A1B2C3D4", HEX[:12]]
+    parts = ["token", "API_KEY", "paſsword", "secret", "=", ": ", '"', " ", "\n", "😀é", "abc"]
+    parts += ["AKIA", "A1B2C3D4", HEX[:12]]
     texts = [
         "secret: token = abcdefgh",
         f"{HEX} AKIA{'A' * 15} AKIA{'A' * 16}",
