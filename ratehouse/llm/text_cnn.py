@@ -2,7 +2,8 @@
 
 A word's vector is four rows of one table: two picked by hashes of the word, so that a collision in one is harmless,
 and two by hashes of its stem, so that inflected forms share what they learn. Filters of several widths slide over
-the vectors, each keeps its largest response, and a logistic unit weighs those.
+the vectors, max pooling keeps the largest responses of each, and a logistic unit weighs those. Keeping a few rather
+than one (Kalchbrenner et al., ACL 2014) tells a single doubtful word from several.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from ratehouse.llm.corpus import slices
 
 _ROWS_PER_WORD = 4
 _STEM_BYTES = 6
-_WORDS_AT_ONCE = 1 << 15
+_WORDS_AT_ONCE = 1 << 13
+# Responses this close count as one peak, so repeating a word adds none.
+_SAME_PEAK = 1e-4
 # A table row's class ratio is damped as if it had been seen in this many more texts, in the sample's proportions.
 _PRIOR_TEXTS = 10
 _RATIO_SCALE = 0.5
@@ -32,6 +35,7 @@ class Training:
     dimensions: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
+    peaks: int = 3
     steps: int = 600
     batch_size: int = 32
     learning_rate: float = 0.01
@@ -48,10 +52,10 @@ class TextCnn:
         self.table = 0.02 * random.standard_normal((1 << shape.table_bits, shape.dimensions), np.float32)
         # Row 0 pads the texts and stays zero.
         self.table[0] = 0
-        inputs = _ROWS_PER_WORD * shape.dimensions
-        self.banks = [0.1 * random.standard_normal((width, shape.filters, inputs), np.float32) for width in shape.widths]
-        self.biases = np.zeros(shape.filters * len(shape.widths), np.float32)
-        self.weights = np.full(len(self.biases), 0.1, np.float32)
+        tap = (shape.filters, _ROWS_PER_WORD * shape.dimensions)
+        self.banks = [0.1 * random.standard_normal((width, *tap), np.float32) for width in shape.widths]
+        self.biases = np.full((shape.peaks, shape.filters * len(shape.widths)), 0.01, np.float32)
+        self.weights = np.full_like(self.biases, 0.1 / shape.peaks)
         self.intercept = np.zeros(1, np.float32)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -59,14 +63,15 @@ class TextCnn:
         scores = [np.zeros(0)]
         for part in slices(texts):
             rows, bounds = self._pad(*self.table_rows(texts[part]))
-            pooled = np.full((len(self.biases), len(bounds) - 1), -np.inf, np.float32)
+            pooled = np.full((len(bounds) - 1, *self.biases.shape), -np.inf, np.float32)
             for start in range(0, bounds[-1], _WORDS_AT_ONCE):
                 end = min(start + _WORDS_AT_ONCE, bounds[-1])
                 responses = self._convolve(self._vectors(rows[start : end + self.padding]))
-                reached = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end))
-                peaks = np.maximum.reduceat(responses, np.maximum(bounds[reached] - start, 0), axis=1)
-                pooled[:, reached] = np.maximum(pooled[:, reached], peaks)
-            scores.append(self._output(pooled.T)[1])
+                first, after = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end)
+                by_text = np.hsplit(responses, bounds[first + 1 : after] - start)
+                by_text[0] = np.hstack([pooled[first].T, by_text[0]])
+                pooled[first:after] = [self._pool(own)[0] for own in by_text]
+            scores.append(self._output(pooled)[1])
         return np.concatenate(scores)
 
     def table_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,19 +95,18 @@ class TextCnn:
         vectors = self._vectors(rows)
         word_labels = np.repeat(labels, np.diff(bounds))[:, None]
         vectors[: bounds[-1], :: self.table.shape[1]] -= own_share[word_labels, rows[: bounds[-1]]]
-        responses = self._convolve(vectors)
-        peaks = np.stack([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
-        hidden, scores = self._output(responses[np.arange(len(responses)), peaks])
+        pooled, places = map(np.array, zip(*map(self._pool, np.hsplit(self._convolve(vectors), bounds[1:-1]))))
+        hidden, scores = self._output(pooled)
         errors = ((scores - labels) / len(labels)).astype(np.float32)
-        signals = np.outer(errors, self.weights) * (hidden > 0)
+        signals = errors[:, None, None] * self.weights * (hidden > 0)
         for_banks, reached, for_table = [], [], []
-        count = len(self.banks)
-        for bank, places, signal in zip(self.banks, np.hsplit(peaks, count), np.hsplit(signals, count)):
-            windows = places + np.arange(len(bank))[:, None, None]
+        by_bank = (np.hsplit(np.vstack(each), len(self.banks)) for each in (places + bounds[:-1, None, None], signals))
+        for bank, peaks, signal in zip(self.banks, *by_bank):
+            windows = peaks + np.arange(len(bank))[:, None, None]
             for_banks.append(np.einsum("tf,wtfi->wfi", signal, vectors[windows]))
             reached.append(rows[windows].ravel())
             for_table.append(np.einsum("tf,wfi->wtfi", signal, bank).reshape(-1, self.table.shape[1]))
-        dense = [*for_banks, signals.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
+        dense = [*for_banks, signals.sum(axis=0), np.tensordot(errors, hidden, 1), errors.sum(keepdims=True)]
         return dense, np.concatenate(reached), np.concatenate(for_table)
 
     def _pad(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,9 +126,19 @@ class TextCnn:
             [sum(tap @ vectors[step : step + size].T for step, tap in enumerate(bank)) for bank in self.banks]
         )
 
+    def _pool(self, responses: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Each filter's largest responses to one text, and their positions. The responses are used up."""
+        peaks, places, filters = [], [], np.arange(len(responses))
+        for _ in self.biases:
+            if peaks:
+                responses[responses >= peaks[-1][:, None] - _SAME_PEAK] = -np.inf
+            places.append(responses.argmax(axis=1))
+            peaks.append(responses[filters, places[-1]])
+        return peaks, places
+
     def _output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.biases, 0)
-        logits = hidden.astype(np.float64) @ self.weights + self.intercept
+        logits = np.tensordot(hidden.astype(np.float64), self.weights) + self.intercept
         return hidden, 0.5 + 0.5 * np.tanh(logits / 2)
 
 
