@@ -43,6 +43,14 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
+def spaced_out(values: np.ndarray, lengths: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs with `gap` zeros before, between and after them, and where each run now starts."""
+    starts = bounds_of(lengths + gap) + gap
+    spaced = np.zeros((starts[-1], *values.shape[1:]), values.dtype)
+    spaced[ranges(starts[:-1], lengths)] = values
+    return spaced, starts[:-1]
+
+
 def opens_run(*columns: np.ndarray) -> np.ndarray:
     """Whether each row of sorted columns differs from the one before."""
     opens = np.ones(len(columns[0]), bool)

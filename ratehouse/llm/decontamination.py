@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.llm.arrays import Words, bounds_of, opens_run, owners, ranges, window_hashes
+from ratehouse.llm.arrays import Words, bounds_of, opens_run, owners, ranges, spaced_out, window_hashes
 from ratehouse.llm.corpus import map_texts, row_key, whole_text, without_rows
 from ratehouse.operators.lookups import broadcast_if_small
 from ratehouse.sources.scratch import materialize
@@ -53,7 +53,8 @@ def benchmark_matches(
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
-    items = materialize(benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id")))
+    by_text = benchmark.groupBy(whole_text().alias("text"))
+    items = materialize(by_text.agg(F.min("item_id").cast("long").alias("item_id")))
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     keyed = docs.select(row_key(docs).alias("key"), "text")
     found = []
@@ -65,19 +66,19 @@ def benchmark_matches(
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **search) -> DataFrame:
-    """(doc_id, contaminated, n_items, item_id, containment) for each row, from `benchmark_matches(**search)`.
+    """(doc_id, contaminated, n_items, item_ids, containment) for each row, from `benchmark_matches(**search)`.
 
-    The last two describe the best contained item, the smallest id of equals; they are null and 0 for a clean row.
-    Rows with a null or repeated id are each judged by their own text.
+    `item_ids` lists all contained items in order, but for null ids, and `containment` is the highest of them; a clean
+    row has none and 0. Rows with a null or repeated id are each judged by their own text.
     """
     matches = benchmark_matches(docs, benchmark, **search).distinct()
-    best = F.min_by("item_id", F.struct(-F.col("containment"), "item_id"))
     summary = matches.groupBy("key").agg(
-        F.count("*").alias("n_items"), best.alias("item_id"), F.max("containment").alias("containment")
+        F.count("*").alias("n_items"), F.collect_list("item_id").alias("ids"), F.max("containment").alias("containment")
     )
     judged = docs.select(row_key(docs).alias("key")).join(broadcast_if_small(summary), "key", "left")
+    item_ids = F.sort_array(F.coalesce("ids", F.array())).alias("item_ids")
     return judged.select(
-        "key.doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", "item_id", "containment"
+        "key.doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", item_ids, "containment"
     ).fillna(0, ["n_items", "containment"])
 
 
@@ -162,11 +163,9 @@ class _ItemIndex:
 
 def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For every shingle, the number of its text and its hash. Zeros after each text fill up a short one."""
-    starts = bounds_of(words.counts + width - 1)
-    spaced = np.zeros(starts[-1], np.uint64)
-    spaced[ranges(starts[:-1], words.counts)] = words.hashes()
+    spaced, starts = spaced_out(words.hashes(), words.counts, width - 1)
     shingles = np.maximum(words.counts - width + 1, words.counts > 0)
-    return owners(shingles), window_hashes(spaced, width)[ranges(starts[:-1], shingles)]
+    return owners(shingles), window_hashes(spaced, width)[ranges(starts, shingles)]
 
 
 def _shingles(words: list[bytes], width: int) -> set[bytes]:

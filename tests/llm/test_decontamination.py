@@ -28,8 +28,8 @@ def test_the_query_equals_brute_force(spark, sample_dir):
     matches = matches_by_brute_force(docs, [tuple(row.values()) for row in table_rows(sample_dir, "benchmark")])
     expected = []
     for doc_id, _ in docs:
-        own = sorted((-share, item_id) for holder, item_id, share in matches if holder == doc_id)
-        expected.append((doc_id, True, len(own), own[0][1], -own[0][0]) if own else (doc_id, False, 0, None, 0.0))
+        own = {item_id: share for holder, item_id, share in matches if holder == doc_id}
+        expected.append((doc_id, bool(own), len(own), sorted(own), max(own.values(), default=0.0)))
     assert matches
     assert tuples(queries.benchmark_contamination(spark, sample_dir)) == in_order(expected)
 
@@ -57,15 +57,22 @@ def test_awkward_documents_and_items(spark, awkward_docs):
     restyled = "“" + passage[:200].rpartition(" ")[0].upper().replace(" ", ",\u00a0") + "”"
     items = [(9, restyled), (3, restyled), (3, restyled), (1, None), (2, " ?! "), (None, "one two"), (5, "the")]
     benchmark = with_clashing_columns(spark.createDataFrame(items, ITEMS))
-    leaks = [(doc_id, 3) for doc_id in (4, 4, None, 8, 2**62)] + [(6, None)]
+    leaks = [(doc_id, [3]) for doc_id in (4, 4, None, 8, 2**62)] + [(6, [])]
     judged = decontamination.contamination(awkward_docs, benchmark)
     assert judged.count() == len(awkward_pairs())
-    assert tuples(judged.where("contaminated AND n_items = 1"), "doc_id", "item_id") == in_order(leaks)
+    assert tuples(judged.where("contaminated AND n_items = 1"), "doc_id", "item_ids") == in_order(leaks)
     kept = decontamination.drop_contaminated(awkward_docs, benchmark)
     assert kept.columns == awkward_docs.columns
     assert tuples(kept, "doc_id") == in_order((doc_id,) for doc_id in [1, 2, 3, 4, None, None, -5, 7, 9, 10])
 
 
+def test_every_item_of_a_document_is_listed(spark):
+    items = [(number, prose(number, 10 + number)) for number in range(200)]
+    anthology = documents(spark, [" ".join(text for _, text in reversed(items))])
+    judged = decontamination.contamination(anthology, spark.createDataFrame(items, ITEMS))
+    assert tuples(judged, "item_ids") == [(list(range(200)),)]
+
+
 def test_empty_tables(spark, awkward_docs, no_docs):
     assert decontamination.contamination(no_docs, spark.createDataFrame([(1, prose(1, 20))], ITEMS)).count() == 0
     untouched = decontamination.drop_contaminated(awkward_docs, spark.createDataFrame([], ITEMS))
