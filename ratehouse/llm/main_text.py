@@ -42,7 +42,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = MIN_VOTES, min_share: f
     an article's headline stays. Character references are decoded, and all white space becomes single spaces.
 
     Null, empty and furniture-only pages give an empty text. A page without a host neither votes nor follows a vote.
-    Every row votes and gets a result, whatever its id. Pages are shuffled only if the winners are too many to broadcast.
+    Every row votes and gets a result, whatever its id. Pages are shuffled only if the winners don't fit a broadcast.
     """
     winners = materialize(host_paths(pages, min_votes, min_share))
     rows = look_up(_with_hosts(pages), winners, ["host"], F.struct("page_id", "url"))
@@ -78,7 +78,8 @@ def host_paths(pages: DataFrame, min_votes: int = MIN_VOTES, min_share: float =
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
-    return pages.select(F.col("page_id").cast("long"), "url", url_host("url").alias("host"), F.col("html").alias("text"))
+    host = url_host("url").alias("host")
+    return pages.select(F.col("page_id").cast("long"), "url", host, F.col("html").alias("text"))
 
 
 def _extract(html: str, winners: Sequence[str] | None) -> tuple[str, str | None, bool]:

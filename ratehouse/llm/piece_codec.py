@@ -28,9 +28,9 @@ _UNKNOWN_SURFACE = " ⁇ "
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """(doc_id, token_ids, n_tokens, round_trip) for each row, without begin or end tokens.
 
-    `round_trip` says whether decoding the ids gives the text back. It is false only where the model loses something,
-    such as a literal U+2581, which comes back as a space. Null and empty texts have no tokens. Rows are encoded one by
-    one, whatever their ids, and nothing is shuffled.
+    `round_trip` says whether decoding the ids gives the text back. It is false only where the model loses something:
+    what it normalises, or a literal U+2581, which comes back as a space. Texts that are null, empty or normalised to
+    nothing have no tokens. Rows are encoded one by one, whatever their ids, and nothing is shuffled.
     """
     encoder, decoder = Encoder(model), Decoder(model)
 

@@ -31,7 +31,7 @@ class Kind(IntEnum):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces in the order of their ids. In a BPE model the scores rank the merges; else they are log-probabilities."""
+    """The pieces in the order of their ids. Scores are log-probabilities, or in a BPE model rank the merges."""
 
     pieces: tuple[str, ...]
     scores: tuple[float, ...]
@@ -39,6 +39,7 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool
     squeezes_spaces: bool
+    character_map: bytes
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
@@ -55,7 +56,7 @@ class PieceModel:
         kinds = tuple(entry.get(3, Kind.NORMAL.value) for entry in entries)
         unsupported = {
             "a type other than unigram or BPE": trainer.get(3, _UNIGRAM) not in (_UNIGRAM, _BPE),
-            "a character map": normaliser.get(2),
+            "a denormaliser": _last_values(b"".join(model[5])).get(2),
             "unmarked or trailing spaces": not normaliser.get(5, True) or trainer.get(24),
             "user-defined or unused pieces": {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds),
         }
@@ -68,6 +69,7 @@ class PieceModel:
             is_bpe=trainer.get(3) == _BPE,
             adds_prefix=bool(normaliser.get(3, True)),
             squeezes_spaces=bool(normaliser.get(4, True)),
+            character_map=normaliser.get(2, b""),
         )
 
     def ids(self, kind: Kind) -> dict[str, int]:
@@ -75,7 +77,7 @@ class PieceModel:
         return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] == kind}
 
     def log_probabilities(self) -> list[float]:
-        """Each piece's unigram score. A BPE model only ranks its pieces, so they get the probabilities of Zipf's law."""
+        """Each piece's unigram score. A BPE model only ranks its pieces, so they are scored by Zipf's law."""
         if not self.is_bpe:
             return list(self.scores)
         ranked = sorted(self.ids(Kind.NORMAL).values(), key=lambda number: -self.scores[number])

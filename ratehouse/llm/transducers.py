@@ -47,12 +47,58 @@ class Symbols:
             yield order[:count], self.codes[starts[:count] + depth]
 
 
+class CharacterMap:
+    """The transducer of a model's rewrite rules, such as NFKC. From left to right, the longest rule applies.
+
+    The model file holds its states as a double array over bytes (Aoe, 1989), followed by the rules' outputs.
+    """
+
+    def __init__(self, compiled: bytes):
+        size = int.from_bytes(compiled[:4], "little")
+        units = np.frombuffer(compiled, "<u4", size // 4, 4).astype(np.int64)
+        self.labels, self.is_final, self.values = units & 0x800000FF, units & 0x100 > 0, units & 0x7FFFFFFF
+        self.targets = np.arange(len(units)) ^ (units >> 10 << ((units & 0x200) >> 6))
+        self.outputs = np.frombuffer(compiled, np.uint8, offset=4 + size)
+
+    def apply(self, texts: pa.Array) -> pa.Array:
+        """The output for each text."""
+        data, bounds = raw_bytes(texts)
+        starts, ends, outputs = self._rules(data, bounds)
+        terminators = np.flatnonzero(self.outputs == 0)
+        sources, sizes = np.arange(len(data)), np.ones(len(data), np.int64)
+        sizes[ranges(starts, ends - starts)] = 0
+        sizes[starts] = terminators[np.searchsorted(terminators, outputs)] - outputs
+        sources[starts] = len(data) + outputs
+        written = np.concatenate([data, self.outputs])[ranges(sources, sizes)]
+        return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, (bounds_of(sizes)[bounds], written)))
+
+    def _rules(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each rule that applies starts and ends, and where its output is."""
+        text_ends = np.repeat(bounds[1:], np.diff(bounds))
+        ends, outputs = np.zeros((2, len(data)), np.int64)
+        starts, reading, states = np.arange(len(data)), np.arange(len(data)), self.targets[0]
+        while len(starts):
+            arcs = states ^ data[reading]
+            is_arc = self.labels[arcs] == data[reading]
+            final = is_arc & self.is_final[arcs]
+            ends[starts[final]], outputs[starts[final]] = reading[final] + 1, self.values[self.targets[arcs[final]]]
+            going = is_arc & (reading + 1 < text_ends[starts])
+            starts, reading, states = starts[going], reading[going] + 1, self.targets[arcs[going]]
+        applied, free = [], 0
+        for start in np.flatnonzero(ends).tolist():
+            if start >= free:
+                applied.append(start)
+                free = ends[start]
+        return np.array(applied, np.int64), ends[applied], outputs[applied]
+
+
 class Normaliser:
-    """The transducer that marks spaces, and if the model says so adds a leading one and squeezes runs of them."""
+    """After the character map, the transducer that marks spaces, and may add a leading one and squeeze their runs."""
 
     START, TEXT, GAP = range(3)
 
     def __init__(self, model: PieceModel):
+        self.character_map = CharacterMap(model.character_map) if model.character_map else None
         # (state, reads a space): (next state, writes a mark, then copies what it read). GAP owes a mark.
         arcs = {
             (self.START, False): (self.TEXT, model.adds_prefix, True),
@@ -68,6 +114,8 @@ class Normaliser:
 
     def apply(self, texts: pa.Array) -> Symbols:
         """The output for each text."""
+        if self.character_map:
+            texts = self.character_map.apply(texts)
         codes = np.frombuffer(str(raw_bytes(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)
         bounds = bounds_of(pc.utf8_length(texts).to_numpy())
         is_space = codes == _SPACE
@@ -130,7 +178,7 @@ class Lexicon:
         return reached, pieces
 
     def fallback_sizes(self, codes: np.ndarray, after_fallback: np.ndarray) -> np.ndarray:
-        """How many ids the fallback arc writes for each code point. A run of unknown characters is one unknown piece."""
+        """How many ids the fallback arc writes for each code point. A run of unknown ones is one unknown piece."""
         if self.byte_ids is None:
             return (~after_fallback).astype(np.int64)
         return np.searchsorted([0, 0x80, 0x800, 0x10000], codes, "right")

@@ -6,6 +6,8 @@ import random
 import struct
 from itertools import product
 
+from sentencepiece import SentencePieceNormalizer
+
 from tests.llm.corpora import awkward_pairs
 
 
@@ -21,7 +23,7 @@ def _varint(value: int) -> bytes:
     return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + _varint(value >> 7)
 
 
-def model_file(is_bpe: bool, has_bytes: bool, adds_prefix: bool, squeezes: bool, character_map: bytes = b"") -> bytes:
+def model_file(is_bpe: bool, has_bytes: bool, adds_prefix: bool, squeezes: bool, rules: str = "identity") -> bytes:
     """A model of random pieces over "abc", with scores that add up without rounding and, for BPE, often tie."""
     rng = random.Random(7)
     longer = ["".join(letters) for size in (2, 3, 4) for letters in product("▁abc", repeat=size)]
@@ -29,14 +31,20 @@ def model_file(is_bpe: bool, has_bytes: bool, adds_prefix: bool, squeezes: bool,
     entries = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)]
     entries += [(f"<0x{byte:02X}>", 0.0, 6) for byte in range(256) if has_bytes]
     entries += [(piece, -rng.randrange(1, 30 if is_bpe else 1 << 17) / 8192, 1) for piece in spellings]
-    pieces = [_field(1, _field(1, piece.encode()) + _field(2, score) + _field(3, kind)) for piece, score, kind in entries]
+    pieces = [_field(1, _field(1, text.encode()) + _field(2, score) + _field(3, kind)) for text, score, kind in entries]
     trainer = _field(3, 1 + is_bpe) + _field(35, has_bytes)
-    normaliser = _field(1, b"identity") + _field(2, character_map) + _field(3, adds_prefix) + _field(4, squeezes)
+    normaliser = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec()
+    normaliser += _field(3, adds_prefix) + _field(4, squeezes) + _field(5, True)
     return b"".join([*pieces, _field(2, trainer), _field(3, normaliser)])
 
 
 # (is_bpe, has_bytes, adds_prefix, squeezes)
-VARIANTS = [(True, True, True, False), (True, False, False, True), (False, True, True, True), (False, False, True, False)]
+VARIANTS = [
+    (True, True, True, False),
+    (True, False, False, True),
+    (False, True, True, True),
+    (False, False, True, False),
+]
 
 
 def texts_over(alphabet, count: int = 400) -> list[str]:

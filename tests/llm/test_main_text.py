@@ -20,7 +20,10 @@ CASES = [
     ("", ""),
     ("just text", "just text"),
     ("<nav><a href=/>Home</a></nav><header><h1>Site</h1></header><footer>Imprint</footer>", ""),
-    ("<p>a &amp;lt; b &#8364;&nbsp;&eacute;\n\t 1 < 2</p><p>un<b>bro</b>ken<br>line", "a &lt; b € é 1 < 2 unbroken line"),
+    (
+        "<p>a &amp;lt; b &#8364;&nbsp;&eacute;\n\t 1 < 2</p><p>un<b>bro</b>ken<br>line",
+        "a &lt; b € é 1 < 2 unbroken line",
+    ),
     ("<P title='a>b'>One<SCRIPT>x='</p><p>no'</SCRIPT><!-- <p>no --> two<style>p{}</style></P>", "One two"),
     (
         f"<body class='has-sidebar'><div class=topNav>Sections</div><div class='post tag-ads'><h1>Title</h1><p>{STORY}"
@@ -30,12 +33,16 @@ CASES = [
     ),
     (
         f"<main><article><header><h1>Title</h1><p>By us</p></header><section><p>{STORY}</section><section><h2>More</h2>"
-        f"<ul><li>one<li>two</ul></section><ul><li><a href=a>Next story</a></ul></article></main><aside>{CHATTER}</aside>",
+        f"<ul><li>one<li>two</ul></section><ul><li><a href=a>Next story</a></ul></article></main>"
+        f"<aside>{CHATTER}</aside>",
         f"Title {STORY} More one two",
     ),
     (f"<form><div class=menu>Start</div><div class=content><h1>Title</h1><p>{STORY}</div></form>", f"Title {STORY}"),
     (f"<div class=sidebar-layout><main><p>{STORY}</main><div class=sidebar>{CHATTER}</div></div>", STORY),
-    (f"<table><tr><td><a href=a>Home</a><br><a href=b>News</a><td><p>{STORY}<p>End<tr><td>2020</table>", f"{STORY} End"),
+    (
+        f"<table><tr><td><a href=a>Home</a><br><a href=b>News</a><td><p>{STORY}<p>End<tr><td>2020</table>",
+        f"{STORY} End",
+    ),
     ("<div>" * 20_000 + "deep" + "</p>" * 20_000, "deep"),
     ("<article>" + f"<p>{STORY}" * 5_000, " ".join([STORY] * 5_000)),
 ]
@@ -78,13 +85,15 @@ def test_a_hosts_vote_overrules_a_misleading_page(spark):
 
 
 def test_nulls_repeated_rows_and_an_empty_table(spark):
-    rows = [(None, None, "<p>a"), (None, None, "<p>a"), (1, "x://h/", "<p>b"), (1, "x://h/", "<p>b"), (2, "x://h/", None)]
+    rows = [(None, None, "<p>a"), (1, "x://h/", "<p>b")] * 2 + [(2, "x://h/", None)]
     expected = [(None, "a", False)] * 2 + [(1, "b", True)] * 2 + [(2, "", True)]
     assert tuples(extract(spark, rows), "page_id", "text", "by_consensus") == in_order(expected)
     assert extract(spark, []).count() == 0
 
 
-@pytest.mark.parametrize("fragment", ["<a ", '<a b="', "<!--", "<script>", "<script ", "<", "<p a=b ", "= ", "<!", "&#"])
+@pytest.mark.parametrize(
+    "fragment", ["<a ", '<a b="', "<!--", "<script>", "<script ", "<", "<p a=b ", "= ", "<!", "&#"]
+)
 def test_hostile_markup_is_read_in_linear_time(fragment):
     started = time.process_time()
     Outline("<p " + fragment * 100_000)

@@ -62,6 +62,15 @@ def test_odd_ids_decode_to_something_defined(spark, model, library):
     assert texts == ["", "", "Hello", " ⁇ ", " ⁇ " * 3, "\ufffd", "é"]
 
 
-def test_a_model_with_a_character_map_is_refused():
-    with pytest.raises(ValueError, match="character map"):
-        PieceModel.parse(model_file(*VARIANTS[0], character_map=b"map"))
+@pytest.mark.parametrize(("is_bpe", "rules"), [(False, "nmt_nfkc"), (True, "nmt_nfkc_cf")])
+def test_a_character_map_normalises_as_in_the_library(is_bpe, rules):
+    content = model_file(is_bpe, True, True, True, rules)
+    texts = [*straining_texts(), *texts_over("abcAe \t\n\x01 ̣́̂ＡｂﬁⅣ½ｶﾞ각")]
+    token_ids = Encoder(PieceModel.parse(content)).encode(pa.array(texts))
+    assert token_ids.to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
+
+
+def test_a_model_that_splits_at_words_is_refused():
+    word_model = model_file(*VARIANTS[0]) + bytes([2 << 3 | 2, 2, 3 << 3, 3])
+    with pytest.raises(ValueError, match="other than unigram or BPE"):
+        PieceModel.parse(word_model)

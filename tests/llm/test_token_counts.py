@@ -51,7 +51,8 @@ def test_forward_scores_equal_a_plain_viterbi_search(spark, library):
 def test_other_kinds_of_model_count_as_in_the_library(spark, variant):
     content, texts = model_file(*variant), texts_over("aabbcc   é😀")
     counted = count_tokens(documents(spark, texts), PieceModel.parse(content)).orderBy("doc_id").collect()
-    assert [row.n_tokens for row in counted] == list(map(len, SentencePieceProcessor(model_proto=content).encode(texts)))
+    expected = SentencePieceProcessor(model_proto=content).encode(texts)
+    assert [row.n_tokens for row in counted] == list(map(len, expected))
 
 
 def test_awkward_rows_and_empty_tables(spark, awkward_docs, no_docs, library):
