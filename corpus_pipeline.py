@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to shared storage, and the next stage reads it there."""
-    docs = read_input(spark, sf_dir, "documents")
+    docs = spread(read_input(spark, sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs), sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir))
     return docs
