@@ -11,6 +11,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -168,17 +169,17 @@ class Table:
 
     def _scan(self, commit: _Commit, bookkeeping: bool = False) -> DataFrame:
         columns = {**commit.columns, **(self.spec.bookkeeping if bookkeeping else {})}
-        origin = self.spark.read.schema(ddl(columns)).parquet(commit.origin) if commit.origin else None
-        if not commit.partitions:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-            return origin or self.spark.range(0).where(F.lit(False)).selectExpr(*nulls)
-        reader = self.spark.read.schema(f"{ddl(columns)}, write string, period bigint").option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{partition}" for partition in commit.partitions])
-        if commit.dated_by:
+        scans = [self.spark.read.schema(ddl(columns)).parquet(commit.origin)] if commit.origin else []
+        if commit.partitions:
+            reader = self.spark.read.schema(f"{ddl(columns)}, write string, period bigint")
+            rows = reader.option("basePath", self.path).parquet(*[f"{self.path}/{name}" for name in commit.partitions])
             # This holds for every row. Saying so lets Spark turn a reader's filter on one date into a partition filter.
-            rows = rows.where(F.col("period") == commit.period())
-        rows = rows.select(*columns)
-        return origin.union(rows) if origin else rows
+            in_period = F.col("period") == commit.period() if commit.dated_by else F.lit(True)
+            scans.append(rows.where(in_period).select(*columns))
+        if not scans:
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+            return self.spark.range(0).where(F.lit(False)).selectExpr(*nulls)
+        return reduce(DataFrame.union, scans)
 
     def _dated(self, commit: _Commit, rows: DataFrame) -> DataFrame:
         rows = conform(rows, self.spec)

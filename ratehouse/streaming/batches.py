@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratehouse.operators.execution import cached
+from ratehouse.operators.lookups import fits_broadcast
 from ratehouse.schemas import TableSpec
-from ratehouse.sources.tables import Receipt
+from ratehouse.sources.tables import Receipt, Table
 from ratehouse.sources.warehouse import Warehouse
 
 # After a stop, the last batch is delivered again with the same receipt. Writes that can't be repeated pass it on.
 BatchHandler = Callable[[DataFrame, Receipt], None]
 
+# Every batch adds files to the table of seen changes, so one in this many rewrites its periods instead.
+_BATCHES_PER_MERGE = 64
+
 
 def run_writer(writer: DataStreamWriter, progress_path: str, every: str | None = None) -> None:
     """Start a stream from the progress saved at `progress_path` and wait for it."""
@@ -39,6 +44,14 @@ def for_each_batch(
     run_writer(stream.writeStream.foreachBatch(deliver), warehouse.progress_path(job), every)
 
 
+def not_yet_in(table: Table, changes: DataFrame) -> DataFrame:
+    """The distinct changes whose `seq` the table lacks in their periods. For a small batch, it isn't shuffled."""
+    stored, asked = table.read(around=changes).select("seq"), changes.select("seq")
+    if table.exists() and fits_broadcast(asked):
+        stored = stored.join(F.broadcast(asked), "seq", "left_semi")
+    return changes.distinct().join(stored, "seq", "left_anti")
+
+
 def for_each_new_change(
     changes: DataFrame, warehouse: Warehouse, job: str, handle: BatchHandler, every: str | None = None
 ) -> None:
@@ -50,9 +63,12 @@ def for_each_new_change(
     seen = warehouse.table(TableSpec("replication", f"{job}_seen", columns, key=("seq",), dated_by="committed_at"))
 
     def handle_new(batch: DataFrame, receipt: Receipt) -> None:
-        with cached(batch.distinct().join(seen.read(around=batch), "seq", "left_anti")) as fresh:
+        with cached(not_yet_in(seen, batch)) as fresh:
             # In this order, a batch that is repeated after a stop between the two writes is still found to be new.
             handle(fresh, receipt)
-            seen.append(fresh.select(*columns), receipt)
+            if seen.version() % _BATCHES_PER_MERGE:
+                seen.append(fresh.select(*columns), receipt)
+            else:
+                seen.rewrite(fresh, fresh.select(*columns).union, receipt)
 
     for_each_batch(changes, warehouse, job, handle_new, every)

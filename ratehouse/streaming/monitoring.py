@@ -16,7 +16,7 @@ from ratehouse.settings import LARGE_MOVE
 from ratehouse.sources.datasets import stream_table
 from ratehouse.sources.tables import Receipt
 from ratehouse.sources.warehouse import Warehouse
-from ratehouse.streaming.batches import for_each_batch, for_each_new_change
+from ratehouse.streaming.batches import for_each_batch, for_each_new_change, not_yet_in
 
 # A change is backdated if it is committed more than this many days after its quote's day.
 BACKDATED_DAYS = 7
@@ -87,7 +87,7 @@ def alert_corrections(
     log = warehouse.table(CORRECTION_ALERTS)
 
     def apply(batch: DataFrame, _: Receipt) -> None:
-        log.append(batch.distinct().join(log.read(around=batch), "seq", "left_anti"))
+        log.append(not_yet_in(log, batch))
 
     for_each_batch(large_corrections(changes, threshold), warehouse, "alert_corrections", apply, every)
 
