@@ -2,8 +2,12 @@
 
 A difference cover modulo a period holds two residues for every difference (Burkhardt and Kärkkäinen, CPM 2003). So
 wherever two copies of a passage start, within one period both stand on a cover position at the same time. Only the
-short windows at those positions, the anchors, are hashed and shuffled. Anchors that turn out to be shared are then
-extended to the full windows around them, and only these are compared.
+short windows at those positions, the anchors, are hashed and shuffled. Shared anchors are then extended in two steps:
+
+1. Each anchor carries a hash of its reach, which is all the full windows around it. If an earlier document has the
+   same reach, the anchor is *settled*: it lies deep inside a copy, and its whole reach goes.
+2. Anchors that are shared in different surroundings are *open*. A match may end there, so the windows around them,
+   and only these, are compared one by one.
 
 No step pairs occurrences with each other. A passage that recurs within a slice of documents is settled there, and the
 slice sends a single row under that passage's key, so the commonest passage doesn't pile up in one task.
@@ -11,18 +15,31 @@ slice sends a single row under that passage's key, so the commonest passage does
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from math import isqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from ratehouse.llm.arrays import Words, bounds_of, lists, mix, opens_run, owners, ranges, run_sums, window_hashes
+from ratehouse.llm.arrays import (
+    Words,
+    bounds_of,
+    lists,
+    mix,
+    opens_run,
+    owners,
+    ranges,
+    run_sums,
+    spaced_out,
+    window_hashes,
+)
 from ratehouse.llm.corpus import map_texts
 from ratehouse.sources.scratch import materialize
 
@@ -42,6 +59,9 @@ _PERFECT_COVERS = {
 _ROW = ["rank", "variant"]
 _LAST_RANK = (1 << 63) - 1
 
+# Anchors that collide are merely opened for nothing. With 48 bits, a few percent of them are in 100 TB of text.
+_ANCHOR_MASK = np.uint64(0xFFFF_FFFF_FFFF_0000)
+
 
 @dataclass(frozen=True)
 class DifferenceCover:
@@ -72,100 +92,115 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     """(doc_id, text, n_words, n_removed, removed) for each row, without the words that an earlier document has.
 
     A word goes if it lies in a window of `window_words` words that also occurs in a document with a smaller id.
-    Words stand between ASCII white space and are compared unchanged, by 128-bit digests of the windows. `text` is the
-    kept words joined by single spaces, and `removed` lists the (start, end) word positions of what went, end exclusive.
+    Words stand between ASCII white space and are compared unchanged, by hashes of 112 or 128 bits. `text` is the kept
+    words joined by single spaces, and `removed` lists the (start, end) word positions of what went, end exclusive.
 
     Null and blank texts have no words. Rows with the same id take nothing from each other, nor does a text from
     itself. A null id comes after all others.
     """
     cover = DifferenceCover.for_window(window_words)
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
-    rows = docs.select(rank.alias("rank"), F.hash("text").alias("variant"), F.col("doc_id").cast("long"), "text")
-    anchors = materialize(_shared_anchors(rows, cover))
+    rows = docs.select(rank.alias("rank"), F.xxhash64("text").alias("variant"), F.col("doc_id").cast("long"), "text")
+    anchors = materialize(_shared_anchors(rows, cover), free_shuffles=True)
     # Both joins take the same columns from the same side, so that they share one shuffle of the texts.
-    windows = map_texts(
-        rows.join(anchors, _ROW),
-        partial(_extend, cover),
-        "high long, low long, rank long, variant int, positions array<int>, settled boolean",
+    windows = _map_in_order(
+        rows.join(anchors.where(F.size("open") > 0), _ROW),
+        partial(_open_windows, cover),
+        "high long, low long, rank long, variant long, settled boolean, positions array<int>",
     )
     earliest = F.min("rank").over(Window.partitionBy("high", "low"))
     repeats = windows.withColumn("later", F.col("rank") > earliest).where("settled OR later")
-    starts = repeats.groupBy(*_ROW).agg(F.flatten(F.collect_list("positions")).alias("positions"))
+    starts = repeats.groupBy(*_ROW).agg(F.flatten(F.collect_set("positions")).alias("repeats"))
     return map_texts(
-        rows.join(starts, _ROW, "left"),
-        partial(_cut_out, window_words),
+        rows.join(anchors.drop("open"), _ROW, "left").join(starts, _ROW, "left"),
+        partial(_cut_out, cover),
         "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>",
     )
 
 
+def _map_in_order(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """Where a slice sends a row depends on its other rows. Sorted, a task that is run again sends each the same way."""
+    return map_texts(rows.sortWithinPartitions(*_ROW), compute, schema)
+
+
 def _shared_anchors(rows: DataFrame, cover: DifferenceCover) -> DataFrame:
-    """For each row that has any, the word `positions` of its anchors that occur more than once."""
-    anchors = map_texts(
+    """For each row that has any, the word positions of its `settled` and of its `open` anchors."""
+    anchors = _map_in_order(
         rows.drop("doc_id"),
         partial(_anchors, cover),
-        "anchor long, rank long, variant int, position int, settled boolean",
+        "anchor long, reach long, position int, settled boolean, contested boolean, rank long, variant long",
     )
-    shared = anchors.withColumn("met", F.count("*").over(Window.partitionBy("anchor")) > 1).where("settled OR met")
-    return shared.groupBy(*_ROW).agg(F.collect_list("position").alias("positions"))
+    same_anchor, same_reach = Window.partitionBy("anchor"), Window.partitionBy("anchor", "reach")
+    shared = anchors.withColumn("met", F.count("*").over(same_anchor) > 1).where("met OR settled OR contested")
+    judged = shared.withColumn("settled", F.col("settled") | (F.col("rank") > F.min("rank").over(same_reach)))
+    has_rival = (F.count_if(~F.col("settled")).over(same_anchor) > 1) | F.bool_or("contested").over(same_anchor)
+    marked = judged.withColumn("open", ~F.col("settled") & has_rival).where("settled OR open")
+    positions = [F.collect_set(F.when(F.col(state), F.col("position"))).alias(state) for state in ("settled", "open")]
+    return marked.groupBy(*_ROW).agg(*positions)
 
 
 def _anchors(cover: DifferenceCover, rows: pa.RecordBatch) -> dict:
+    """A slice's anchors: `settled` if the slice itself shows it, and `contested` if it has an unsettled rival."""
     words = Words.verbatim(rows["text"])
     places = np.where(words.counts >= cover.window_words, words.counts - cover.anchor_words + 1, 0)
     row, position = owners(places), ranges(np.zeros_like(places), places)
     on_cover = np.isin(np.arange(cover.period), cover.residues)[position % cover.period]
     row, position = row[on_cover], position[on_cover]
-    hashes = window_hashes(words.hashes(), cover.anchor_words)[words.bounds[row] + position]
-    order = np.argsort(hashes)
-    again = np.flatnonzero(~opens_run(hashes[order]))
-    settled = np.zeros(len(hashes), bool)
-    settled[order[again]] = settled[order[again - 1]] = True
-    # One occurrence speaks for the slice. The others are known to be shared, and are salted to go anywhere.
-    hashes[order[again]] ^= _salts(rows, row[order[again]], position[order[again]])
+    margin = cover.period - 1
+    hashes, starts = spaced_out(words.hashes(), words.counts, margin)
+    anchor = window_hashes(hashes, cover.anchor_words)[starts[row] + position] & _ANCHOR_MASK
+    reach = window_hashes(hashes, cover.window_words + margin)[starts[row] + position - margin]
+
+    rank = rows["rank"].to_numpy()[row]
+    settled, contested = np.zeros((2, len(anchor)), bool)
+    recurring = np.flatnonzero(pd.Index(anchor).duplicated(keep=False))
+    settled[recurring] = _is_later(rank[recurring], anchor[recurring], reach[recurring])
+    rivals = recurring[~settled[recurring]]
+    contested[rivals] = pd.Index(anchor[rivals]).duplicated(keep=False)
+    # One occurrence speaks for the slice. The others know their state already, and are salted to go anywhere.
+    spoken_for = np.append(np.flatnonzero(settled), rivals[pd.Index(anchor[rivals]).duplicated()])
+    anchor[spoken_for] = _salts(rows, row[spoken_for], position[spoken_for]) & _ANCHOR_MASK
     return {
-        "anchor": hashes.view(np.int64),
-        **{name: rows[name].take(row) for name in _ROW},
+        "anchor": anchor.view(np.int64),
+        "reach": reach.view(np.int64),
         "position": position.astype(np.int32),
         "settled": settled,
+        "contested": contested,
+        **{name: rows[name].take(row) for name in _ROW},
     }
 
 
-def _extend(cover: DifferenceCover, rows: pa.RecordBatch) -> dict:
-    """The digests of the windows that hold a shared anchor, each under the earliest row of the slice that has it.
+def _open_windows(cover: DifferenceCover, rows: pa.RecordBatch) -> dict:
+    """The digests of the windows around open anchors, each under the earliest row of the slice that has it.
 
     The slice's other occurrences are repeats for certain, and leave as one settled row per document.
     """
     words = Words.verbatim(rows["text"])
-    row, anchor = _listed_positions(rows)
-    lowest = words.bounds[row] + np.maximum(anchor - cover.period + 1, 0)
-    highest = words.bounds[row] + np.minimum(anchor, words.counts[row] - cover.window_words)
-    starts = np.flatnonzero(_covered(lowest, highest + 1, len(words.starts)))
+    is_open, is_settled = (_windows_around(cover, words, rows[state]) for state in ("open", "settled"))
+    starts = np.flatnonzero(is_open & ~is_settled)
     row = owners(words.counts)[starts]
     high, low = _digests(words, starts, cover.window_words)
-    rank = rows["rank"].to_numpy()[row]
-    order = np.lexsort((rank, low, high))
-    high, low, rank, row = high[order], low[order], rank[order], row[order]
-    position = starts[order] - words.bounds[row]
-    opens = opens_run(high, low)
-    settled = rank > rank[opens][np.cumsum(opens) - 1]
-    high[settled], low[settled] = rank[settled], rows["variant"].to_numpy()[row[settled]]
-    order = np.lexsort((settled, row))
+    settled = _is_later(rows["rank"].to_numpy()[row], high, low)
+    high[settled], low[settled] = (rows[name].to_numpy()[row[settled]] for name in _ROW)
+    order = np.lexsort((low, high, row))
     firsts = np.flatnonzero(opens_run(row[order], high[order], low[order]))
     sent = order[firsts]
     return {
         "high": high[sent],
         "low": low[sent],
         **{name: rows[name].take(row[sent]) for name in _ROW},
-        "positions": lists(position[order].astype(np.int32), np.append(firsts, len(order))),
         "settled": settled[sent],
+        "positions": lists((starts - words.bounds[row])[order].astype(np.int32), np.append(firsts, len(order))),
     }
 
 
-def _cut_out(window_words: int, rows: pa.RecordBatch) -> dict:
+def _cut_out(cover: DifferenceCover, rows: pa.RecordBatch) -> dict:
     words = Words.verbatim(rows["text"])
-    row, position = _listed_positions(rows)
-    starts = words.bounds[row] + position
-    gone = _covered(starts, starts + window_words, len(words.starts))
+    repeats = _windows_around(cover, words, rows["settled"])
+    row, position = _listed(rows["repeats"])
+    repeats[words.bounds[row] + position] = True
+    starts = np.flatnonzero(repeats)
+    gone = _covered(starts, starts + cover.window_words, len(words.starts))
     n_removed = run_sums(gone, words.bounds)
     kept = lists(words.strings(np.flatnonzero(~gone)), bounds_of(words.counts - n_removed))
     row = owners(words.counts)
@@ -193,10 +228,26 @@ def _digests(words: Words, starts: np.ndarray, width: int) -> np.ndarray:
     return np.fromiter(map(xxh3_128_digest, windows), "V16", len(starts)).view(np.int64).reshape(-1, 2).T
 
 
-def _listed_positions(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the value of every element of the `positions` lists."""
-    listed = rows["positions"]
-    return owners(pc.list_value_length(listed).fill_null(0).to_numpy()), listed.flatten().to_numpy()
+def _windows_around(cover: DifferenceCover, words: Words, anchors: pa.Array) -> np.ndarray:
+    """For each word, whether a window starts there that holds one of its text's listed anchors."""
+    row, anchor = _listed(anchors)
+    lowest = words.bounds[row] + np.maximum(anchor - cover.period + 1, 0)
+    highest = words.bounds[row] + np.minimum(anchor, words.counts[row] - cover.window_words)
+    return _covered(lowest, highest + 1, len(words.starts))
+
+
+def _is_later(rank: np.ndarray, *key: np.ndarray) -> np.ndarray:
+    """Whether each element's key also occurs with a lower rank."""
+    order = np.lexsort((rank, *key))
+    opens = opens_run(*(part[order] for part in key))
+    later = np.empty(len(rank), bool)
+    later[order] = rank[order] > rank[order][opens][np.cumsum(opens) - 1]
+    return later
+
+
+def _listed(positions: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every element of a column of lists."""
+    return owners(pc.list_value_length(positions).fill_null(0).to_numpy()), positions.flatten().to_numpy()
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -205,5 +256,5 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def _salts(rows: pa.RecordBatch, row: np.ndarray, position: np.ndarray) -> np.ndarray:
-    identity = rows["rank"].to_numpy() ^ (rows["variant"].to_numpy().astype(np.int64) << 32)
+    identity = rows["rank"].to_numpy() ^ rows["variant"].to_numpy()
     return mix(mix(identity.view(np.uint64))[row] + position.view(np.uint64))

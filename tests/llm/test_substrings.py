@@ -70,8 +70,23 @@ def test_a_table_without_a_single_word(spark):
     assert tuples(remove_repeated_passages(documents(spark, [None, " "])), *COLUMNS) == [(0, "", 0, 0), (1, "", 0, 0)]
 
 
-def test_a_slice_of_copies_sends_one_row_under_each_anchor():
-    rows = pa.RecordBatch.from_pydict({"rank": range(500), "variant": [0] * 500, "text": [prose(1, 40)] * 500})
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_copies_that_end_or_are_edited_anywhere_equal_brute_force(spark, partitions):
+    rng, sources = random.Random(6), [prose(seed, 80).split() for seed in range(12)]
+
+    def excerpt():
+        start = rng.randrange(60)
+        words = rng.choice(sources)[start : start + rng.randrange(5, 60)]
+        return [rng.choice("xyz") if rng.random() < 0.03 else word for word in words]
+
+    pairs = [(rng.randrange(400), " ".join(excerpt() + excerpt() * rng.randrange(3))) for _ in range(300)]
+    cut = remove_repeated_passages(documents(spark, pairs).repartition(partitions))
+    assert tuples(cut, *COLUMNS) == in_order(cut_by_brute_force(pairs, 13))
+
+
+def test_a_slice_sends_one_row_under_each_anchor_of_a_passage_that_all_its_texts_have():
+    texts = [f"{prose(1, 40)} {number}" for number in range(500)]
+    rows = pa.RecordBatch.from_pydict({"rank": range(500), "variant": [0] * 500, "text": texts})
     anchors = substrings._anchors(DifferenceCover.for_window(13), rows)
-    assert anchors["settled"].all()
+    assert (anchors["settled"] | anchors["contested"])[anchors["rank"].to_numpy() > 0].all()
     assert len(set(anchors["anchor"])) == len(anchors["anchor"])
