@@ -4,6 +4,9 @@ A fingerprint is cut into segments, and the number of set bits in each is one co
 flipped bit moves the point by one step, so the Manhattan distance of two points never exceeds the Hamming distance
 of their fingerprints. Each point is sent to the cells within half the allowed distance; two points in range then
 meet in some cell, where their fingerprints are compared exactly. No link is missed.
+
+Copies enter as one fingerprint. If different fingerprints still crowd a cell, the segments are halved, which splits
+every cell. So the candidates of a fingerprint are bounded, and the links found are the same at any resolution.
 """
 
 from __future__ import annotations
@@ -19,14 +22,17 @@ from xxhash import xxh64_intdigest
 
 from ratehouse.llm.corpus import map_texts, row_key, without_rows
 from ratehouse.operators.components import component_roots
+from ratehouse.operators.execution import shuffle_tasks
 from ratehouse.operators.lookups import broadcast_if_small, salted_join
 from ratehouse.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
-# With 32 segments of two bits, about one in 10^10 pairs of unrelated fingerprints meets in a cell. Wider segments
-# mean fewer cells per fingerprint, but many more chance meetings.
-SEGMENT_BITS = 2
+# Of unrelated pairs, about one in 10^6 meets with segments of four bits, and one in 10^10 with two. Narrower segments
+# cost more cells per fingerprint.
+SEGMENT_BITS = 4
+# A cell that is the point of more fingerprints than this is crowded.
+CELL_POINTS = 64
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
@@ -75,18 +81,35 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return map_texts(keyed, compute, "key struct<doc_id: long, text_hash: long>, fingerprint long")
 
 
-def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, segment_bits: int = SEGMENT_BITS) -> DataFrame:
+def close_pairs(
+    prints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    segment_bits: int = SEGMENT_BITS,
+    cell_points: int = CELL_POINTS,
+) -> DataFrame:
     """(low, high) for all distinct values of `fingerprint` that differ in at most `max_distance` bits."""
-    if segment_bits not in (2, 4, 8, 16, 32):
-        raise ValueError("a segment has 2, 4, 8, 16 or 32 bits")
-    points = prints.select("fingerprint").distinct()
+    if segment_bits not in (1, 2, 4, 8, 16, 32):
+        raise ValueError("a segment has 1, 2, 4, 8, 16 or 32 bits")
+    points = materialize(prints.select("fingerprint").distinct())
+    while segment_bits > 1 and _fullest_cell(points, segment_bits) > cell_points:
+        segment_bits //= 2
+    # The points are few bytes, but each becomes dozens of rows.
+    points = points.repartition(shuffle_tasks(points), "fingerprint")
     low = _cells_around(points, max_distance // 2, segment_bits).toDF("low", "cell")
     high = _cells_around(points, (max_distance + 1) // 2, segment_bits).toDF("high", "cell")
     distance = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
-    met = low.join(high, "cell").where("low < high")
+    met = low.join(high.hint("merge"), "cell").where("low < high")
     return met.where(distance <= max_distance).select("low", "high").distinct()
 
 
+def grid_point(fingerprint: Column | str, segment_bits: int) -> Column:
+    """The fingerprint's point as one number, in which each segment's bits hold that segment's count of set bits."""
+    shifts = range(0, 64, segment_bits)
+    segments = (F.shiftrightunsigned(fingerprint, shift).bitwiseAND((1 << segment_bits) - 1) for shift in shifts)
+    counts = (F.shiftleft(F.bit_count(segment).cast("long"), shift) for segment, shift in zip(segments, shifts))
+    return reduce(lambda one, other: one.bitwiseOR(other), counts)
+
+
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """(key, fingerprint, root) for each row. Copies enter the join and the components as a single fingerprint."""
     prints = materialize(fingerprints(docs, shingle_words))
@@ -106,19 +129,14 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _cells_around(points: DataFrame, radius: int, segment_bits: int) -> DataFrame:
-    """(fingerprint, cell) for every grid cell within the Manhattan radius of the fingerprint's point.
+def _fullest_cell(points: DataFrame, segment_bits: int) -> int:
+    return points.groupBy(grid_point("fingerprint", segment_bits)).count().agg(F.max("count")).first()[0] or 0
 
-    A cell is one number, in which each segment's bits hold that segment's count.
-    """
-    shifts = range(0, 64, segment_bits)
 
-    def segment(column: str, shift: int) -> Column:
-        return F.shiftrightunsigned(column, shift).bitwiseAND((1 << segment_bits) - 1)
-
-    counts = [F.shiftleft(F.bit_count(segment("fingerprint", shift)).cast("long"), shift) for shift in shifts]
-    cells = points.select("fingerprint", reduce(lambda one, other: one.bitwiseOR(other), counts).alias("cell"))
-    moves = [(0, 0), *((shift, step) for shift in shifts for step in (-1, 1))]
+def _cells_around(points: DataFrame, radius: int, segment_bits: int) -> DataFrame:
+    """(fingerprint, cell) for every grid cell within the Manhattan radius of the fingerprint's point."""
+    cells = points.select("fingerprint", grid_point("fingerprint", segment_bits).alias("cell"))
+    moves = [(0, 0), *((shift, step) for shift in range(0, 64, segment_bits) for step in (-1, 1))]
     each_move = F.expr(f"inline(array({', '.join(map(str, moves))})) AS (shift, step)")
     count = F.expr("shiftrightunsigned(cell, shift)").bitwiseAND((1 << segment_bits) - 1)
     moved = F.expr("cell ^ shiftleft(count ^ (count + step), shift)")
@@ -133,4 +151,5 @@ def _cells_around(points: DataFrame, radius: int, segment_bits: int) -> DataFram
 def _one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     copies = docs.join(keys, row_key(docs) == keys["key"], "left_semi")
     rows = copies.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
-    return rows.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")).select("row.*")
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+    return rows.groupBy("key").agg(chosen.alias("row")).select("row.*")

@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
+from operator import xor
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -33,10 +34,12 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
-def test_the_query_equals_brute_force(spark, sample_dir):
+def test_the_query_equals_brute_force(spark, sample_dir, tmp_path):
     pairs = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
+    pairs += [(-1 - doc_id, f"{text} edited") for doc_id, text in pairs[:100]]
+    documents(spark, pairs).write.parquet(str(tmp_path / "documents.parquet"))
     expected = [(doc_id, f"{value:016x}", root) for doc_id, value, root in groups_by_brute_force(pairs)]
-    assert tuples(queries.simhash_groups(spark, sample_dir)) == in_order(expected)
+    assert tuples(queries.simhash_groups(spark, str(tmp_path))) == in_order(expected)
     assert len({root for _, _, root in expected}) < len({value for _, value, _ in expected})
 
 
@@ -54,6 +57,22 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, max_distance, segmen
     assert tuples(simhash.close_pairs(prints, max_distance, segment_bits)) == in_order(expected)
 
 
+def test_a_crowded_cell_is_split_and_loses_no_pair(spark, monkeypatch):
+    # All 1,024 have one bit set in each of their ten lowest pairs of bits, and so share a point.
+    values = [int("".join(pairs), 2) for pairs in product(["01", "10"], repeat=10)] + [0b0101_0101_0101_0101_0111]
+    cells_around, fullest = simhash._cells_around, []
+
+    def measured(*arguments):
+        cells = cells_around(*arguments)
+        fullest.append(cells.groupBy("cell").count().groupBy().max("count").first()[0])
+        return cells
+
+    monkeypatch.setattr(simhash, "_cells_around", measured)
+    found = simhash.close_pairs(spark.createDataFrame(zip(values), "fingerprint long"))
+    assert tuples(found) == in_order(pair for pair in combinations(sorted(values), 2) if xor(*pair).bit_count() <= 2)
+    assert max(fullest) <= 65
+
+
 def test_awkward_rows_each_get_their_group(awkward_docs):
     expected = [(doc_id, signed(value), root) for doc_id, value, root in groups_by_brute_force(awkward_pairs())]
     assert tuples(simhash.near_duplicate_groups(awkward_docs)) == in_order(expected)
