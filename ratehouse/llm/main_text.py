@@ -8,7 +8,7 @@ numbers. Spark counts the votes per host, and every page is then read again alon
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,21 +25,24 @@ MIN_VOTES = 2
 MIN_SHARE = 0.1
 
 # A container gets this share of the score of each container in it, so the tightest one around the text wins.
-_DECAY = 0.8
-# How much more a container counts if its tag or class says that it is the article.
-_CONTENT_BONUS = 1.5
-_ARTICLE_BONUS = 2.0
+_DECAY = 0.6
+# How much more a container counts if its name hints at content, and if it is an article or has the headline itself.
+_CONTENT_BONUS = 2.0
+_ARTICLE_BONUS = 3.5
 # Outside paragraphs and headings, a block with more than this share of linked characters is navigation.
 _MAX_LINK_SHARE = 0.7
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+# How a path ends if its container holds the headline. That tells it from siblings with the same tag and class.
+_HEADLINED = ":has(h1)"
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = MIN_VOTES, min_share: float = MIN_SHARE) -> DataFrame:
     """(page_id, url, text, path, by_consensus) for each row of (page_id, url, html).
 
     The text comes from the most voted of the host's winning paths that the page has, or failing that from the page's
-    own best container. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out;
-    an article's headline stays. Character references are decoded, and all white space becomes single spaces.
+    own best container. Of several containers at one path the best counts, the first of equals, with any siblings that
+    continue it. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out; an
+    article's headline stays. Character references are decoded, and all white space becomes single spaces.
 
     Null, empty and furniture-only pages give an empty text. A page without a host neither votes nor follows a vote.
     Every row votes and gets a result, whatever its id. Pages are shuffled only if the winners don't fit a broadcast.
@@ -64,8 +67,7 @@ def host_paths(pages: DataFrame, min_votes: int = MIN_VOTES, min_share: float =
     """(host, paths) for each host with a winner: its winning paths by votes, and among equals the longer first."""
 
     def vote(batch: pa.RecordBatch) -> dict:
-        best = (_best_container(Outline(html)) for html in batch["text"].to_pylist())
-        return {"host": batch["host"], "path": pa.array([_path(each) if each else None for each in best], pa.string())}
+        return {"host": batch["host"], "path": pa.array(map(_vote, batch["text"].to_pylist()), pa.string())}
 
     voters = _with_hosts(pages).where("host <> ''").select("host", "text")
     ballots = map_texts(voters, vote, "host string, path string").dropna()
@@ -82,53 +84,74 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), "url", host, F.col("html").alias("text"))
 
 
+def _vote(html: str) -> str | None:
+    scores = _container_scores(Outline(html))
+    return _path(_best(scores, scores)) if scores else None
+
+
 def _extract(html: str, winners: Sequence[str] | None) -> tuple[str, str | None, bool]:
     page = Outline(html)
+    scores = _container_scores(page)
     for path in winners or ():
         if containers := _containers_at(page, path):
-            return _text(page, containers), path, True
-    best = _best_container(page)
-    return (_text(page, [best]), _path(best), False) if best else ("", None, False)
+            return _text(page, _best(containers, scores)), path, True
+    if not scores:
+        return "", None, False
+    best = _best(scores, scores)
+    return _text(page, best), _path(best), False
 
 
-def _best_container(page: Outline) -> Element | None:
-    """The container with the highest score, the first of equals; none if the page has only furniture and links."""
-    gathered = defaultdict(float)
-    best, best_score = None, 0.0
+def _container_scores(page: Outline) -> dict[Element, float]:
+    """The score of each container, in page order, that has more than furniture and links."""
+    gathered, headlined, scores = defaultdict(float), set(), {}
     for element in reversed(page.elements):
         if element.is_furniture:
             continue
         score = gathered[element] + element.own_chars
         gathered[element.parent] += score * (_DECAY if element.is_container else 1)
-        if score and element.is_container:
-            score *= _ARTICLE_BONUS if element.tag == "article" else _CONTENT_BONUS if element.is_content else 1
-            if score >= best_score:
-                best, best_score = element, score
-    return best
+        if not element.is_container:
+            if element.tag == "h1" or element in headlined:
+                headlined.add(element.parent)
+        elif score:
+            is_article = element.tag == "article" or (element in headlined and element.parent is not None)
+            scores[element] = score * (_ARTICLE_BONUS if is_article else _CONTENT_BONUS if element.is_content else 1)
+    return dict(reversed(scores.items()))
+
 
+def _best(containers: Iterable[Element], scores: Mapping[Element, float]) -> Element:
+    return max(containers, key=lambda container: scores.get(container, 0))
 
-def _path(element: Element) -> str:
-    steps = []
+
+def _path(container: Element) -> str:
+    steps, element = [], container
     while element:
         steps.append(element.step)
         element = element.parent
-    return "/".join(reversed(steps))
+    return "/".join(reversed(steps)) + (_HEADLINED if "h1" in container.landmarks else "")
 
 
 def _containers_at(page: Outline, path: str) -> list[Element]:
-    steps = path.split("/")
+    steps = path.removesuffix(_HEADLINED).split("/")
     matched = {None: 0}
     for element in page.elements:
         depth = matched.get(element.parent, len(steps))
         if depth < len(steps) and element.step == steps[depth] and not element.is_furniture:
             matched[element] = depth + 1
-    return [element for element, depth in matched.items() if depth == len(steps)]
+    reached = (element for element, depth in matched.items() if depth == len(steps))
+    return [element for element in reached if ("h1" in element.landmarks) == path.endswith(_HEADLINED)]
 
 
-def _text(page: Outline, containers: Iterable[Element]) -> str:
-    blocks = (block for container in containers for block in page.blocks[container.first : container.end])
+def _text(page: Outline, container: Element) -> str:
+    parts = (element for element in page.elements if element is container or _continues(element, container))
+    blocks = (block for part in parts for block in page.blocks[part.first : part.end])
     return " ".join(block.text for block in blocks if not block.element.is_furniture and not _is_navigation(block))
 
 
+def _continues(element: Element, container: Element) -> bool:
+    """Whether the two are siblings of one kind. Bare divs and cells have none: whole layouts are made of them."""
+    is_alike = (element.parent, element.tag, element.classes) == (container.parent, container.tag, container.classes)
+    return is_alike and (container.tag == "section" or bool(container.classes))
+
+
 def _is_navigation(block: Block) -> bool:
     return block.link_chars > _MAX_LINK_SHARE * len(block.text) and block.element.tag not in _PROSE_TAGS

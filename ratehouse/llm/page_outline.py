@@ -71,6 +71,7 @@ class Element:
     parent: Element | None
     first: int
     end: int = 0
+    classes: tuple[str, ...] = ()
     words: frozenset[str] = frozenset()
     is_hidden: bool = False
     is_furniture: bool = False
@@ -135,8 +136,9 @@ class Outline:
                 self._close()
             self._open = Element(tag, tag, self._open, len(self.blocks))
             if attributes:
-                first_class, self._open.words, self._open.is_hidden = _read_attributes(attributes)
-                self._open.step += f".{first_class}" if first_class else ""
+                self._open.classes, self._open.words, self._open.is_hidden = _read_attributes(attributes)
+            if self._open.classes:
+                self._open.step += "." + "-".join(_name_words(self._open.classes[0]))
             self.elements.append(self._open)
             self._open_tags[tag] += 1
         elif tag in ("br", "hr"):
@@ -199,12 +201,16 @@ def _is_headline_of_article(element: Element) -> bool:
     return header.parent.tag == "article" and not header.parent.is_furniture
 
 
-def _read_attributes(source: str) -> tuple[str, frozenset[str], bool]:
-    """The first class without its numbers, the words of all classes, the id and the role, and whether it is hidden."""
+def _name_words(name: str) -> list[str]:
+    """The words of a class or an id, without its numbers."""
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _read_attributes(source: str) -> tuple[tuple[str, ...], frozenset[str], bool]:
+    """An element's classes, the words of those and of its id and role, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-    classes = values.get("class", "").split()
-    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in classes]
-    names += [[word.lower() for word in _NAME_WORD.findall(values[key])] for key in ("id", "role") if key in values]
+    classes = tuple(values.get("class", "").split())
+    names = map(_name_words, [*classes, values.get("id", ""), values.get("role", "")])
     words = frozenset(word for name in names if name and name[0] not in _QUALIFIERS for word in name)
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return "-".join(names[0]) if classes else "", words, bool(is_hidden)
+    return classes, words, bool(is_hidden)

@@ -43,6 +43,8 @@ CASES = [
         f"<table><tr><td><a href=a>Home</a><br><a href=b>News</a><td><p>{STORY}<p>End<tr><td>2020</table>",
         f"{STORY} End",
     ),
+    (f"<div><h1>Title</h1><div><p>{STORY}</div></div><div><p>{prose(3, 30)}</div>", f"Title {STORY}"),
+    (f"<div class=part><p>{STORY}</div><div class=box>Buy</div><div class=part><p>End</div>", f"{STORY} End"),
     ("<div>" * 20_000 + "deep" + "</p>" * 20_000, "deep"),
     ("<article>" + f"<p>{STORY}" * 5_000, " ".join([STORY] * 5_000)),
 ]
@@ -84,6 +86,19 @@ def test_a_hosts_vote_overrules_a_misleading_page(spark):
     assert found[33] == ("Item 33", "body/div.shop", True)
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<div class=c{}>", "<td>"])
+def test_a_layout_without_telling_names_gives_only_the_article(spark, opening):
+    def page(number, story):
+        parts = ["We use biscuits", f"<h1>Title</h1><p>{story}", f"<p>{prose(-number, 60)}", "All rights reserved"]
+        closing = "</td>" if opening == "<td>" else "</div>"
+        return "".join(opening.format(place) + part + closing for place, part in enumerate(parts))
+
+    stories = [prose(number, 3 if number % 5 == 0 else 100) for number in range(20)]
+    rows = [(number, "https://a.test/", page(number, story)) for number, story in enumerate(stories)]
+    texts = [row.text for row in extract(spark, rows).orderBy("page_id").collect()]
+    assert texts == [f"Title {story}" for story in stories]
+
+
 def test_nulls_repeated_rows_and_an_empty_table(spark):
     rows = [(None, None, "<p>a"), (1, "x://h/", "<p>b")] * 2 + [(2, "x://h/", None)]
     expected = [(None, "a", False)] * 2 + [(1, "b", True)] * 2 + [(2, "", True)]
