@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.operators.lookups import broadcast_if_small
+from ratehouse.sources.scratch import materialize
 
 # Python works on about this much text at a time, so its arrays stay small whatever the size of a partition.
 SLICE_BYTES = 1 << 20
@@ -40,6 +41,22 @@ def without_rows(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return docs.join(keys, row_key(docs) == keys["key"], "left_anti")
 
 
+def sample_texts(docs: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """(draw, text) for the distinct whole texts with the lowest hashes, within both bounds.
+
+    A threshold on the hash first cuts the corpus down to about twice `max_rows`, so that no task ever gathers more than
+    that, however many partitions there are.
+    """
+    share = min(1.0, 2 * max_rows / max(docs.count(), 1))
+    drawn = docs.select(F.xxhash64(whole_text()).alias("draw"), whole_text().alias("text"))
+    fits = (F.col("draw") <= int(share * 2**64) - 2**63 - 1) & (F.octet_length("text") <= max_bytes)
+    candidates = materialize(drawn.where(fits).distinct())
+    lowest = candidates.select("draw", F.octet_length("text").alias("size")).orderBy("draw").limit(max_rows)
+    totals = lowest.withColumn("total", F.sum("size").over(Window.orderBy("draw")))
+    (last,) = totals.where(F.col("total") <= max_bytes).agg(F.max("draw")).first()
+    return candidates.where(F.col("draw") <= F.lit(last))
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts, each holding at most `max_bytes` besides its first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)

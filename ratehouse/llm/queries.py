@@ -87,7 +87,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its secrets as `kind:start:end`, with the counts and the SHA-256 of those of a known form."""
-    docs = _documents(spark, data_dir)
+    docs = read_input(spark, data_dir, "documents")
     scanned = secrets.with_secret_spans(docs, secrets.fit_secret_model(secrets.training_samples(docs)))
 
     def of_kinds(*kinds: str) -> Column:

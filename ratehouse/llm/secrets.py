@@ -18,10 +18,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.llm.corpus import let, whole_text
+from ratehouse.llm.corpus import let, sample_texts, whole_text
 
 PLACEHOLDER = "[REDACTED]"
 SAMPLE_DOCS = 2_000
+SAMPLE_BYTES = 16 << 20
 
 # The kinds of span, in the order in which those with the same start are listed.
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -54,6 +55,7 @@ _CODE_WORDS = """
     version view window worker write
 """.split()
 _NAMES_PER_DOC = 20
+_DOCS_PER_TASK = 400
 
 
 @dataclass(frozen=True)
@@ -83,15 +85,15 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
     return SecretModel(tuple(round(math.log(one / other), 4) for one, other in zip(random, ordinary)))
 
 
-def training_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+def training_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
     """Labelled samples (token, is_secret) for a corpus that comes without any.
 
     Ordinary identifiers are put together, in the usual naming styles, from common code words and the words of at
-    most `sample_docs` documents chosen by hash. Random strings are their digests in the usual key alphabets.
+    most `sample_docs` documents of `sample_bytes` together. Random strings are their digests in the usual alphabets.
     """
-    chosen = docs.select(whole_text().alias("text")).orderBy(F.xxhash64("text")).limit(sample_docs).distinct()
+    chosen = sample_texts(docs, sample_docs, sample_bytes).repartition(sample_docs // _DOCS_PER_TASK + 1)
     prose = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\S)[a-z]{2,14}(?!\S)"), 0)
-    pools = chosen.select(F.xxhash64("text").alias("seed"), F.explode(F.array(prose, F.lit(_CODE_WORDS))).alias("pool"))
+    pools = chosen.select(F.col("draw").alias("seed"), F.explode(F.array(prose, F.lit(_CODE_WORDS))).alias("pool"))
 
     def parts(number: Column) -> Column:
         draws = [F.pmod(F.hash("seed", number, F.lit(place)), F.size("pool")) for place in range(3)]
