@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.llm.corpus import whole_text
+from ratehouse.llm.corpus import sample_texts, whole_text
 from ratehouse.llm.text_cnn import TextCnn, Training, train
 from ratehouse.operators.lookups import broadcast_if_small
 from ratehouse.sources.scratch import materialize
@@ -55,10 +55,10 @@ def fit_toxicity(
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     known = broadcast_if_small(known.groupBy("doc_id").agg(F.max("label").alias("label")))
     texts = docs.select("doc_id", whole_text().alias("text"), F.col("lang").cast("string"))
-    draw = {"draw": F.xxhash64("text"), "size": F.octet_length("text")}
-    examples = materialize(texts.join(known, "doc_id").withColumns(draw))
+    examples = materialize(texts.join(known, "doc_id"))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    samples = [_sample(examples.where(F.col("label") == label), sample_rows // 2, sample_bytes // 2) for label in (0, 1)]
+    classes = (sample_texts(examples.where(f"label = {n}"), sample_rows // 2, sample_bytes // 2) for n in (0, 1))
+    samples = [chosen.toArrow().sort_by("draw")["text"].combine_chunks() for chosen in classes]
     sample_labels = np.repeat([0, 1], [len(sample) for sample in samples])
     network = train(pa.concat_arrays(samples), sample_labels, (toxic + 0.1) / (total + 1), settings)
     scored = examples.select("lang", "label", toxicity_score(network).alias("score"))
@@ -119,14 +119,3 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int = MIN_EXAMPLES) ->
 def _threshold(model: ToxicityModel) -> Column:
     by_language = F.from_json(F.lit(json.dumps(dict(model.thresholds))), "map<string, double>")
     return F.coalesce(F.try_element_at(by_language, F.col("lang").cast("string")), F.lit(DEFAULT_THRESHOLD))
-
-
-def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Array:
-    """The distinct texts with the lowest draws, as many as both bounds allow."""
-    examples = examples.where(F.col("size") <= max_bytes)
-    lowest = examples.select("draw", "size").distinct().orderBy("draw").limit(max_rows).toArrow()
-    draws = lowest["draw"].to_numpy()[np.cumsum(lowest["size"].to_numpy()) <= max_bytes]
-    if not len(draws):
-        return pa.array([], pa.string())
-    chosen = examples.where(F.col("draw") <= int(draws[-1])).select("draw", "text").distinct()
-    return chosen.toArrow().sort_by("draw")["text"].combine_chunks().cast(pa.string())
