@@ -41,6 +41,7 @@ from ratehouse.llm.arrays import (
     window_hashes,
 )
 from ratehouse.llm.corpus import map_texts
+from ratehouse.operators.constraints import repeated_keys
 from ratehouse.sources.scratch import materialize
 
 WINDOW_WORDS = 13
@@ -99,8 +100,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     itself. A null id comes after all others.
     """
     cover = DifferenceCover.for_window(window_words)
-    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
-    rows = docs.select(rank.alias("rank"), F.xxhash64("text").alias("variant"), F.col("doc_id").cast("long"), "text")
+    rows = _identified(docs)
     anchors = materialize(_shared_anchors(rows, cover), free_shuffles=True)
     # Both joins take the same columns from the same side, so that they share one shuffle of the texts.
     windows = _map_in_order(
@@ -118,6 +118,13 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     )
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Add the `_ROW` columns. Every anchor carries them, so the variant is left at zero if all ids differ."""
+    rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("rank", F.coalesce("doc_id", F.lit(_LAST_RANK)))
+    variant = F.xxhash64("text") if repeated_keys(rows, ["rank"]).count() else F.lit(0).cast("long")
+    return rows.withColumn("variant", variant)
+
+
 def _map_in_order(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Where a slice sends a row depends on its other rows. Sorted, a task that is run again sends each the same way."""
     return map_texts(rows.sortWithinPartitions(*_ROW), compute, schema)

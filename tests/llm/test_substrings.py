@@ -11,7 +11,7 @@ from ratehouse.llm import queries, substrings
 from ratehouse.llm.substrings import DifferenceCover, remove_repeated_passages
 from ratehouse.sql_text import load_sql
 from tests.llm.corpora import awkward_pairs, documents, in_order, prose, tuples
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, physical_plan, sql_rows
 
 COLUMNS = ("doc_id", "text", "n_words", "n_removed")
 
@@ -40,6 +40,15 @@ def test_the_query_equals_its_sql(spark, sample_dir):
     assert_same_rows(queries.substring_dedup(spark, sample_dir), sql_rows(sample_dir, load_sql("substring_dedup")))
 
 
+def test_the_texts_are_shuffled_once(spark, sample_dir):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = remove_repeated_passages(queries.read_input(large, sample_dir, "documents"))
+    result.collect()
+    final_plan = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*text", final_plan)) == 1
+
+
 def test_a_passage_of_just_the_window_is_found_at_every_alignment_and_a_shorter_one_never(spark):
     texts, expected = [], []
     for first in range(7):
