@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.operators.lookups import salted_join
+from ratehouse.operators.lookups import BROADCAST_BYTES, join_for
 from ratehouse.sources.scratch import materialize
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """(node, root) for every linked node but the lowest of its component, which is its root.
 
     `links` has two columns. The number of passes grows with the logarithm of the longest chain, and each pass is
@@ -18,21 +20,23 @@ def component_roots(links: DataFrame) -> DataFrame:
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(edges.where("node <> root").distinct())
+    # No pass adds edges, and what it looks up is never larger than they are.
+    join = join_for(edges, broadcast_bytes)
     while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges, join), join))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Point each node's higher neighbours at its lowest neighbour."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return salted_join(edges, lowest, ["root"], "node").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join(edges, lowest, ["root"], "node").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    others = salted_join(edges, lowest, ["node"], "root", "inner").where("root <> lowest").select("root", "lowest")
+    others = join(edges, lowest, ["node"], "root", "inner").where("root <> lowest").select("root", "lowest")
     return lowest.union(others).toDF("node", "root").distinct()
 
 

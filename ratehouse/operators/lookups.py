@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,17 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     return F.broadcast(table) if fits_broadcast(table, max_bytes) else table
 
 
+def join_for(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Callable[..., DataFrame]:
+    """How to join to this table or any smaller one: `salted_join`, or a broadcast if its measured size allows."""
+    return _broadcast_join if fits_broadcast(table, max_bytes) else salted_join
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str, max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """A left join that leaves `rows` in place if the table is small, and salts the keys if it isn't."""
-    if fits_broadcast(table, max_bytes):
-        return rows.join(F.broadcast(table), list(on), "left")
-    return salted_join(rows, table, on, spread_by)
+    return join_for(table, max_bytes)(rows, table, on, spread_by)
+
+
+def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], _: object, how: str = "left") -> DataFrame:
+    return rows.join(F.broadcast(table), list(on), how)

@@ -81,12 +81,14 @@ def test_batches_never_cut_a_series(spark, awkward_dir):
     assert values_of(lengths, "*") == values_of(returns.groupBy("char_code").count(), "*")
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, broadcast_bytes):
     chain = random.Random(0).sample(range(40), 40)
     cycle = [(300, 301), (301, 302), (302, 300), (301, 300)]
     links = [*zip(chain, chain[1:]), *[(150, n) for n in range(100, 200)], *cycle]
     expected = [(n, 0) for n in range(1, 40)] + [(n, 100) for n in range(101, 200)] + [(301, 300), (302, 300)]
-    assert values_of(component_roots(spark.createDataFrame(links, "a int, b int")), "node", "root") == expected
+    roots = component_roots(spark.createDataFrame(links, "a int, b int"), broadcast_bytes)
+    assert values_of(roots, "node", "root") == expected
 
 
 @pytest.fixture(scope="module")
