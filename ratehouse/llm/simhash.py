@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from ratehouse.llm.corpus import map_texts, row_key, without_rows
 from ratehouse.operators.components import component_roots
 from ratehouse.operators.execution import shuffle_tasks
-from ratehouse.operators.lookups import broadcast_if_small, salted_join
+from ratehouse.operators.lookups import broadcast_if_small, look_up
 from ratehouse.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -48,8 +48,7 @@ def near_duplicate_groups(
     the smallest, so `component_id` is null only in a group without any id.
     """
     members = _members(docs, shingle_words, max_distance)
-    smallest = members.groupBy("root").agg(F.min("key.doc_id").alias("component_id"))
-    return salted_join(members, smallest, ["root"], "key").select("key.doc_id", "fingerprint", "component_id")
+    return members.select("key.doc_id", "fingerprint", F.coalesce("keeper", "key")["doc_id"].alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -59,10 +58,7 @@ def drop_near_duplicates(
 
     Rows that tie on the id are ordered by a hash of their content, so every run keeps the same one.
     """
-    members = _members(docs, shingle_words, max_distance)
-    keeper = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
-    keepers = members.groupBy("root").agg(keeper.alias("keeper"), F.count("*").alias("size")).where("size > 1")
-    contested = salted_join(members, keepers, ["root"], "key", "inner")
+    contested = _members(docs, shingle_words, max_distance).where("keeper IS NOT NULL")
     verdicts = contested.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
     verdicts = materialize(verdicts.where("NOT stays OR count > 1"))
     kept, repeated = without_rows(docs, verdicts), verdicts.where("stays").select("key")
@@ -111,11 +107,14 @@ def grid_point(fingerprint: Column | str, segment_bits: int) -> Column:
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """(key, fingerprint, root) for each row. Copies enter the join and the components as a single fingerprint."""
+    """(key, fingerprint, keeper) for each row. The keeper is the first key of its group, or null if it is alone."""
     prints = materialize(fingerprints(docs, shingle_words))
     roots = component_roots(close_pairs(prints, max_distance)).toDF("fingerprint", "root")
-    members = salted_join(prints, roots, ["fingerprint"], "key")
-    return materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    members = look_up(prints, roots, ["fingerprint"], "key").withColumn("root", F.coalesce("root", "fingerprint"))
+    members = materialize(members)
+    keeper = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
+    groups = members.groupBy("root").agg(keeper.alias("keeper"), F.count("*").alias("size"))
+    return look_up(members, materialize(groups.where("size > 1").drop("size")), ["root"], "key").drop("root")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
