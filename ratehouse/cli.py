@@ -110,8 +110,12 @@ def _capture(warehouse: Warehouse, options: Options) -> None:
 
 
 def _snapshot(warehouse: Warehouse, options: Options) -> None:
-    """Add every raw row to a change log."""
-    capture.log_snapshot(warehouse.read(RAW_RATES), options.changes, options.clock)
+    """Add every raw row to a change log, or with --differences only the events by which raw differs from stage."""
+    raw = warehouse.read(RAW_RATES)
+    if options.differences:
+        capture.log_events(capture.diff_events(warehouse.read(STAGE_RATES), raw), options.changes, options.clock)
+    else:
+        capture.log_snapshot(raw, options.changes, options.clock)
 
 
 def _publish(warehouse: Warehouse, options: Options) -> None:
@@ -258,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     live = command("capture", _capture, changes)
     live.add_argument("--topic", required=True, help="the folder that stands for the topic")
     live.add_argument("--batch-documents", type=int, default=live_capture.BATCH_DOCUMENTS)
-    command("snapshot", _snapshot, changes)
+    command("snapshot", _snapshot, changes).add_argument("--differences", action="store_true")
     command("publish", _publish, changes, topic, stream)
     command("replicate", _replicate, topic, stream)
     command("repair", _repair)

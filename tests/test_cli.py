@@ -6,10 +6,11 @@ from collections.abc import Callable
 import pytest
 
 from ratehouse.cli import main
+from ratehouse.plans.capture import read_log
 from ratehouse.schemas import RATE_DOCUMENTS
 from ratehouse.sources.warehouse import Warehouse
 from tests.awkward_tables import document, element, xml
-from tests.support import write_table
+from tests.support import values_of, write_table
 
 DAYS = [xml(element("USD", Value="80")), xml(element("USD", Value="82"))]
 
@@ -40,7 +41,7 @@ def test_the_daily_run_leads_from_xml_files_to_an_alert(run, tmp_path):
     assert "/warehouse/mart/write=" in run("unused")
 
 
-def test_the_steps_can_be_run_one_by_one_over_a_topic(run, tmp_path):
+def test_the_steps_can_be_run_one_by_one_over_a_topic(run, spark, tmp_path):
     inbox, log, topic = (tmp_path / name for name in ("inbox", "log", "topic"))
     write_table(inbox, RATE_DOCUMENTS, [document(1, 0, DAYS[0]), document(2, 1, DAYS[1])])
 
@@ -55,6 +56,11 @@ def test_the_steps_can_be_run_one_by_one_over_a_topic(run, tmp_path):
     run("feed", "board", "--changes", log)
     assert "82.000000" in run("sql", "SELECT rate_value FROM quote_board JOIN fact_exchange_rate ON value = rate_value")
 
+    write_table(inbox, RATE_DOCUMENTS, [document(3, 1, DAYS[0])], "correction")
+    run("ingest-stream", "--documents", inbox)
+    run("snapshot", "--changes", log, "--differences")
+    assert values_of(read_log(spark, str(log)), "op") == [("r",), ("r",), ("u",)]
+
 
 def test_captured_documents_can_be_queried_across_databases(run, spark, tmp_path):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
