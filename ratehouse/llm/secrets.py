@@ -37,6 +37,8 @@ _HEX_STRING = "[0-9a-f]{24,}"
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/=_-")
 _STATES = "^" + "".join(_CLASSES)
 _TOKEN_CHARACTER = "[A-Za-z0-9+/=_-]"
+# A token of some least length. An equals sign can only pad its end, so a name and its value are judged apart.
+_TOKEN = "[A-Za-z0-9+/_-]{%d,}={0,2}"
 # The weight of a chain over character classes in each model, which gives unseen pairs a fair probability.
 _BACK_OFF = 0.3
 # Ordinary text repeats a character at least this often, as in rulers and placeholders, even if no sample shows it.
@@ -190,7 +192,7 @@ def _spans(text: Column, model: SecretModel) -> Column:
         _find(text, "assign", _ASSIGNMENT, assigned_length),
         _find(text, "access", _ACCESS_KEY, F.length),
         _find(text, "hex", _HEX_STRING, F.length),
-        _find(text, "random", f"{_TOKEN_CHARACTER}{{{model.min_length},}}", random_length),
+        _find(text, "random", _TOKEN % model.min_length, random_length),
     )
     fields = ("kind", "start", "end", "value_start")
     return F.transform(F.sort_array(found), lambda span: F.struct(*[span[name].alias(name) for name in fields]))

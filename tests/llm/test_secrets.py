@@ -92,6 +92,7 @@ def test_redaction_replaces_values_once_and_leaves_the_rest(spark, model):
     cases = [
         (f'\ufeffé😀 token = "{HEX}" then {KEY}.', '\ufeffé😀 token = "[REDACTED]" then [REDACTED].'),
         (HEX, "[REDACTED]"),
+        (f"session={KEY}== ends", "session=[REDACTED] ends"),
         (f"{HEX}\ufeff{HEX}", "[REDACTED]\ufeff[REDACTED]"),
         (f"password: hunter2.{HEX}.old, token: short", "password: [REDACTED], token: short"),
         (f"{HEX} " * 5_000, "[REDACTED] " * 5_000),
