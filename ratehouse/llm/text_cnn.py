@@ -25,6 +25,8 @@ _SAME_PEAK = 1e-4
 # A table row's class ratio is damped as if it had been seen in this many more texts, in the sample's proportions.
 _PRIOR_TEXTS = 10
 _RATIO_SCALE = 0.5
+# A word tells class 1 on its own if it is about seven times as common there.
+_TELLING_RATIO = 2 * _RATIO_SCALE
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,8 @@ class Training:
     batch_size: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.1
+    # Each step leaves out this share of the words, so that a telling word is also known outside its usual phrase.
+    word_dropout: float = 0.1
     seed: int = 1
 
 
@@ -157,10 +161,11 @@ def train(texts: pa.Array, labels: np.ndarray, prior: float, settings: Training
             rows, counts = network.table_rows(texts[part])
             examples += np.split(rows, np.cumsum(counts)[:-1])
         own_share = _start_from_class_ratios(network, examples, labels)
-        optimiser = _Adam(network.dense_weights())
+        is_telling, optimiser = network.table[:, 0] >= _TELLING_RATIO, _Adam(network.dense_weights())
         for step in range(settings.steps):
             batch = np.concatenate([random.choice(members, settings.batch_size // 2) for members in classes])
-            dense, rows, for_rows = network.gradients([examples[number] for number in batch], labels[batch], own_share)
+            thinned = [_thin_out(examples[number], is_telling, settings.word_dropout, random) for number in batch]
+            dense, rows, for_rows = network.gradients(thinned, labels[batch], own_share)
             optimiser.step(dense, settings.learning_rate * min(1, 2 - 2 * step / settings.steps))
             np.subtract.at(network.table, rows, settings.embedding_rate * for_rows)
             network.table[0] = 0
@@ -170,6 +175,12 @@ def train(texts: pa.Array, labels: np.ndarray, prior: float, settings: Training
     return network
 
 
+def _thin_out(rows: np.ndarray, is_telling: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
+    """A text without that share of its words, provided that a telling word is left to explain its label."""
+    kept = rows[random.random(len(rows)) >= share]
+    return kept if is_telling[kept[:, 0]].any() else rows
+
+
 def _start_from_class_ratios(network: TextCnn, examples: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Start the table's first dimension at each row's log-count ratio (Wang and Manning, ACL 2012).
 

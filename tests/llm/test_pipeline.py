@@ -41,7 +41,7 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, corpus
     assert tuples(decode_documents(tokens, PieceModel.load())) == in_order(expected)
 
 
-@pytest.mark.parametrize(("table", "survivors"), [("awkward_docs", [16, 10, 10, 10]), ("no_docs", [0, 0, 0, 0])])
+@pytest.mark.parametrize(("table", "survivors"), [("awkward_docs", [15, 9, 9, 9]), ("no_docs", [0, 0, 0, 0])])
 def test_stages_keep_their_columns_on_awkward_and_empty_tables(spark, corpus_dir, request, table, survivors):
     docs = request.getfixturevalue(table)
     *filters, (_, encode) = corpus_pipeline.STAGES
@@ -49,5 +49,7 @@ def test_stages_keep_their_columns_on_awkward_and_empty_tables(spark, corpus_dir
         result = materialize(stage(spark, docs, corpus_dir))
         assert (result.dtypes, result.count()) == (docs.dtypes, count)
         docs = result
+    # Of the awkward rows, the training labels mark only number 10 as toxic.
+    assert docs.where("doc_id = 10").isEmpty()
     assert docs.where("n_chars IS DISTINCT FROM length(text)").isEmpty()
     assert encode(spark, docs, corpus_dir).where("round_trip").count() == survivors[-1]
