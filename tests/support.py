@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -139,8 +140,13 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     yield work
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = []
     for number in {number for job in jobs for number in job.stageIds}:
-        stage = context.statusStore().lastStageAttempt(number)
+        # In a long session Spark soon forgets the stages that it skipped, which did no work.
+        with suppress(Py4JJavaError):
+            stages.append(context.statusStore().lastStageAttempt(number))
+    assert stages
+    for stage in stages:
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
 
 
