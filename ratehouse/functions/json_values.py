@@ -13,10 +13,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_DIGITS = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # A number before a colon would pass for a member's name once it is quoted, so it is left to fail.
-_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+_NUMBER = rf"({_DIGITS})(?!\s*+:)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 
+# Plain JSON has no white space between tokens and escapes nothing but quotation marks.
+_PLAIN_TEXT = r'(?:[^"\\\x00-\x1f]++|\\")*+'
+_PLAIN_SCALAR = rf'(?:"{_PLAIN_TEXT}"|{_DIGITS}|null)'
+# A pattern for a plain string, number or null, or an object of those.
+PLAIN_VALUE = rf'(?:{_PLAIN_SCALAR}|\{{"\w++":{_PLAIN_SCALAR}(?:,"\w++":{_PLAIN_SCALAR})*+\}})'
+
+
+def plain_values(text: Column, layout: str, types: Sequence[str]) -> Column:
+    """The values in a plain JSON text of a known layout, as an array. For any other text each is the bare tag ":".
+
+    `layout` is a pattern with a `%s` for each value, and `types` says which is a string and which a number. One match
+    checks and reads the whole text, at a fraction of the cost of `parse_object`.
+    """
+    pattern = layout % tuple(f'"({_PLAIN_TEXT})"' if kind == "string" else f"({_DIGITS})" for kind in types)
+    lines = "\n".join(f":${group}" if kind == "string" else f"${group}:" for group, kind in enumerate(types, start=1))
+    tagged = F.regexp_replace(text, rf"(?s)\A(?:{pattern}\z|.*+)", lines)
+    return F.split(F.replace(tagged, F.lit('\\"'), F.lit('"')), "\n")
+
 
 def parse_object(text: Column, names: Sequence[str]) -> Column:
     """The values of the named members of a well-formed JSON object, as a struct; null for any other text.

@@ -15,7 +15,7 @@ from ratehouse.functions.dates import run_time
 from ratehouse.functions.decimals import six_places
 from ratehouse.functions.wire import wire_row
 from ratehouse.operators.execution import cached
-from ratehouse.operators.lookups import broadcast_if_small
+from ratehouse.operators.lookups import fits_broadcast
 from ratehouse.operators.numbering import number_rows
 from ratehouse.operators.ordered_groups import OrderedGroups
 from ratehouse.plans import capture, ingest
@@ -33,6 +33,7 @@ from ratehouse.schemas import (
 from ratehouse.settings import TRIAL_CLOCK
 from ratehouse.sources.datasets import stream_files
 from ratehouse.sources.files import Files
+from ratehouse.sources.scratch import materialize
 from ratehouse.sources.tables import Receipt
 from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming.publish import encode_changes, publish_to_folder
@@ -89,7 +90,9 @@ def write_changes(raw: DataFrame, writes: DataFrame, after_seq: int) -> DataFram
     A change's before image is the previous write of its key, or for the first one the key's row in `raw`.
     """
     numbered = number_rows(writes, writes.count(), ["fetch_id", "position"], "seq", after_seq)
-    stored = raw.join(broadcast_if_small(writes.select(*QUOTE_KEY)), list(QUOTE_KEY), "left_semi")
+    keys = writes.select(*QUOTE_KEY)
+    # Picking out the rows of many keys would shuffle `raw` once more. Rows that no write follows drop out below anyway.
+    stored = raw.join(F.broadcast(keys), list(QUOTE_KEY), "left_semi") if fits_broadcast(keys) else raw
     states = stored.withColumn("seq", F.lit(after_seq)).unionByName(numbered.select(*QUOTE_COLUMNS, "seq"))
     images = states.select(*QUOTE_KEY, "seq", F.struct(*QUOTE_COLUMNS).alias("quote"))
     chained = OrderedGroups.of(images, QUOTE_KEY, "seq").with_previous("quote").rows.where(F.col("seq") > after_seq)
@@ -101,14 +104,19 @@ def write_changes(raw: DataFrame, writes: DataFrame, after_seq: int) -> DataFram
 def stage_with_traffic(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Stage with each key's `inserts` and `updates` among the topic's records, and the applied one's `before_value`."""
     body = "seq bigint, op string, before struct<value: double>, after struct<rate_date: int, char_code: string>"
-    sent = records.select(F.from_json("record_value", body).alias("body")).select(
-        F.date_from_unix_date("body.after.rate_date").alias("rate_date"), "body.after.char_code", "body"
+    fields = records.select(F.from_json("record_value", body).alias("body")).select(
+        F.date_from_unix_date("body.after.rate_date").alias("rate_date"),
+        "body.after.char_code",
+        "body.seq",
+        "body.op",
+        six_places(F.col("body.before.value")).alias("before_value"),
     )
-    counts = {name: F.count_if(F.col("body.op") == op) for name, op in (("inserts", "c"), ("updates", "u"))}
+    # Otherwise each join, and each null check that it implies, would parse the records again.
+    sent = materialize(fields)
+    counts = {name: F.count_if(F.col("op") == op) for name, op in (("inserts", "c"), ("updates", "u"))}
     traffic = sent.groupBy(*QUOTE_KEY).agg(*[count.alias(name) for name, count in counts.items()])
-    replaced = sent.select(*QUOTE_KEY, "body.seq", six_places(F.col("body.before.value")).alias("before_value"))
     stage = warehouse.table(STAGE_RATES).read(bookkeeping=True)
-    joined = stage.join(traffic, list(QUOTE_KEY), "left").join(replaced, [*QUOTE_KEY, "seq"], "left")
+    joined = stage.join(traffic, list(QUOTE_KEY), "left").join(sent.drop("op"), [*QUOTE_KEY, "seq"], "left")
     return joined.select(*QUOTE_COLUMNS, *counts, "before_value").fillna(0, list(counts))
 
 

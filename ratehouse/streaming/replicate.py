@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import from_epoch_days, parse_instant
 from ratehouse.functions.json_values import (
+    PLAIN_VALUE,
     json_integer,
     json_members,
     json_number,
@@ -17,6 +18,7 @@ from ratehouse.functions.json_values import (
     last_member,
     member_names,
     parse_object,
+    plain_values,
 )
 from ratehouse.functions.wire import typed_columns
 from ratehouse.operators.changes import WRITE_OPS, is_delete
@@ -24,7 +26,7 @@ from ratehouse.operators.constraints import broken_rules
 from ratehouse.operators.execution import cached, concurrently, spread, with_computed
 from ratehouse.operators.keyed import latest_per_key
 from ratehouse.plans.landing import stage_rules
-from ratehouse.schemas import QUOTE_COLUMNS, QUOTE_KEY, SIX_PLACES, STAGE_RATES, TOPIC_RECORDS, TableSpec
+from ratehouse.schemas import QUOTE_COLUMNS, QUOTE_KEY, SIX_PLACES, STAGE_RATES, TOPIC_RECORDS, WIRE_COLUMNS, TableSpec
 from ratehouse.sources.datasets import read_table, stream_table
 from ratehouse.sources.tables import Receipt
 from ratehouse.sources.warehouse import Warehouse
@@ -44,6 +46,15 @@ REJECTIONS = ("malformed", "unknown_field", "bad_row")
 RECORD_ORDER = tuple(STAGE_RATES.bookkeeping)
 _BEYOND_ALL_PARTITIONS = 2**31 - 1
 
+# The layout in which a write is published, and the JSON types of the values that are read from it.
+_PUBLISHED_ROW = r"\{" + ",".join(f'"{name}":%s' for name in WIRE_COLUMNS) + r"\}"
+_PUBLISHED_WRITE = rf'\{{"seq":%s,"op":%s(?:,"(?:ts_ms|source|before)":{PLAIN_VALUE})*+,"after":{_PUBLISHED_ROW}\}}'
+_PUBLISHED_TYPES = {
+    "seq": "number",
+    "op": "string",
+    **{name: "string" if kind == "string" else "number" for name, kind in WIRE_COLUMNS.items()},
+}
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add each record's `outcome`, its `seq` and `op` if it is a change, and its typed stage row if it is `ok`.
@@ -115,23 +126,31 @@ def _with_fields(records: DataFrame) -> DataFrame:
     """Add the envelope's `seq` and `op` and the after image's fields, each null if missing or of the wrong JSON type.
 
     As the numeric code may rightly be null, a flag tells whether it was mistyped; another tells of unknown fields.
+    Records in the published layout are read by one match, and only the others go through the general parser.
     """
-    after = F.col("after")
+    text, plain, after = F.col("record_value"), F.col("plain"), F.col("after")
+    is_plain = plain[0] != ":"
     unwrapped = (
-        records.withColumn("body", parse_object(F.col("record_value"), ["seq", "op", "after"]))
+        with_computed(records, {"plain": plain_values(text, _PUBLISHED_WRITE, list(_PUBLISHED_TYPES.values()))})
+        .withColumn("body", F.when(~is_plain, parse_object(text, ["seq", "op", "after"])))
         .withColumn("after", json_members(F.col("body.after")))
         .withColumn("has_unknown_field", F.exists(member_names(after), lambda name: ~name.isin(*QUOTE_COLUMNS)))
     )
-    lookups = {f"json_{name}": last_member(after, name) for name in QUOTE_COLUMNS}
-    member = {name: F.col(f"json_{name}") for name in QUOTE_COLUMNS}
+    parsed = {name: F.col(f"body.{name}") for name in ("seq", "op")}
+    parsed |= {name: last_member(after, name) for name in QUOTE_COLUMNS}
+    lookups = {
+        f"json_{name}": F.when(is_plain, plain[place]).otherwise(parsed[name])
+        for place, name in enumerate(_PUBLISHED_TYPES)
+    }
+    member = {name: F.col(f"json_{name}") for name in parsed}
     texts = {
-        "op": json_string(F.col("body.op")),
+        "op": json_string(member["op"]),
         **{name: json_string(member[name]) for name in ("num_code", "char_code", "name")},
         "load_dttm": parse_instant(json_string(member["load_dttm"])),
         "has_mistyped_num_code": ~json_type(member["num_code"]).isin("string", "null"),
     }
     numbers = {
-        "seq": json_integer(F.col("body.seq"), "bigint"),
+        "seq": json_integer(member["seq"], "bigint"),
         "rate_date": json_integer(member["rate_date"], "int"),
         "nominal": json_integer(member["nominal"], "int"),
         "value": json_number(member["value"], SIX_PLACES),

@@ -6,6 +6,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratehouse.plans import capture, ingest, live_capture, repair
 from ratehouse.schemas import QUOTE_COLUMNS, RATE_DOCUMENTS, RAW_RATES, STAGE_RATES, TOPIC_RECORDS
@@ -20,6 +21,7 @@ from tests.support import (
     frame,
     given_rows,
     instant,
+    physical_plan,
     quote,
     stopped_at,
     topic_record,
@@ -76,6 +78,29 @@ def test_a_stopped_capture_loses_and_doubles_no_change(spark, warehouse, tmp_pat
     assert values_of(warehouse.read(ingest.REJECTED_DOCUMENTS), "fetch_id", "verdict") == [(2, "malformed")]
 
 
+def test_writes_of_too_many_keys_to_broadcast_find_their_before_images_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(live_capture, "fits_broadcast", lambda keys: False)
+    raw = frame(spark, RAW_RATES, [quote("USD", 0, 79), quote("USD", 0, 79), quote("EUR", 0, 90)])
+    written = frame(spark, RAW_RATES, [quote("USD", 0, 80), quote("CNY", 0, 81), quote("USD", 0, 82)])
+    writes = written.withColumns({"fetch_id": F.lit(1), "position": F.col("value").cast("int")})
+    changes = live_capture.write_changes(raw, writes, 5)
+    assert "Join" not in physical_plan(changes)
+    expected = [(6, "u", 79, 80), (7, "c", None, 81), (8, "u", 80, 82)]
+    assert values_of(changes, "seq", "op", "before_row.value", "after_row.value") == expected
+
+
+def test_the_joins_of_the_traffic_report_do_not_parse_the_topic_again(spark, warehouse):
+    warehouse.table(STAGE_RATES).replace(frame(spark, STAGE_RATES, [quote("USD", 0, 81)]).withColumn("seq", F.lit(2)))
+    bodies = [
+        {"seq": seq, "op": op, "before": wire("USD", 0, 78.0 + seq), "after": wire("USD", 0, 79.0 + seq)}
+        for seq, op in enumerate("cuu", start=1)
+    ]
+    records = frame(spark, TOPIC_RECORDS, [topic_record(body["seq"], json.dumps(body)) for body in bodies])
+    report = live_capture.stage_with_traffic(warehouse, records.repartition(2))
+    assert "from_json" not in physical_plan(report)
+    assert values_of(report, "inserts", "updates", "before_value") == [(1, 2, 80)]
+
+
 def test_the_repair_equals_looking_each_key_up_by_hand(spark, data_dir):
     records, raw = given_rows(data_dir, TOPIC_RECORDS), by_hand.by_key(given_rows(data_dir, RAW_RATES))
     stage = by_hand.by_key(by_hand.replicated(given_rows(data_dir, STAGE_RATES), records))

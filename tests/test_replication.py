@@ -51,6 +51,32 @@ def test_randomly_damaged_records_are_decoded_as_by_hand(spark, awkward_dir):
     assert_same_rows(decoded.drop("appended_at", "record_key", "record_value"), map(by_hand.decoded, records))
 
 
+def published(spark, *changes: dict) -> list[dict]:
+    return rows_of(publish.encode_changes(frame(spark, RATE_CHANGES, changes)).drop("topic"))
+
+
+def assert_decoded_as_by_hand(spark, records: list[dict]) -> None:
+    decoded = replicate.decode_records(frame(spark, TOPIC_RECORDS, records))
+    assert_same_rows(decoded.drop("appended_at", "record_key", "record_value"), map(by_hand.decoded, records))
+
+
+def test_published_writes_are_decoded_without_the_general_parser(spark, monkeypatch):
+    parse_object = replicate.parse_object
+    monkeypatch.setattr(replicate, "parse_object", lambda text, names: parse_object(F.raise_error(text), names))
+    update = change(2, "u", "USD", 0, before_row=wire("USD", 0, 80.0), after_row=wire("USD", 0, 1.5e7, name='"$1" 💱'))
+    assert_decoded_as_by_hand(spark, published(spark, change(1, "c", "USD", 0, 80.0), update))
+
+
+def test_a_published_write_that_is_damaged_anywhere_is_decoded_as_by_hand(spark):
+    # The damage is made up for the test: a piece of JSON syntax is put before each character, or in its place.
+    update = change(12, "u", "USD", 0, before_row=wire("USD", 0, 80.0), after_row=wire("USD", 0, 81.5, name='a "b"'))
+    text = published(spark, update)[0]["record_value"]
+    pieces = [*'",:} \\0.e-\n', "\\\\", "null", ',"op":"d"', ""]
+    cuts = [(text[:place], text[place + dropped :]) for place in range(len(text) + 1) for dropped in (0, 1)]
+    damaged = [head + piece + tail for head, tail in cuts for piece in pieces]
+    assert_decoded_as_by_hand(spark, [topic_record(offset, value) for offset, value in enumerate(damaged)])
+
+
 def test_only_whole_json_objects_are_read_and_no_session_setting_is_needed(spark, tmp_path):
     # The broken records are made up for the test. Most try to close a bracket that the text didn't open.
     sound = json.dumps({"seq": 1, "op": "c", "ts_ms": 5, "after": wire("USD", 0, 80.0)})
