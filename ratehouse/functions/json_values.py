@@ -7,7 +7,7 @@ text of an array or object, or null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,13 +18,21 @@ _DIGITS = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NUMBER = rf"({_DIGITS})(?!\s*+:)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 
+# Java matches a greedy run of listed characters faster than a possessive one, or one of a range.
+_UNESCAPED = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(0x20)) + "]*"
 # Plain JSON has no white space between tokens and escapes nothing but quotation marks.
-_PLAIN_TEXT = r'(?:[^"\\\x00-\x1f]++|\\")*+'
+_PLAIN_TEXT = rf'{_UNESCAPED}(?:\\"{_UNESCAPED})*+'
 _PLAIN_SCALAR = rf'(?:"{_PLAIN_TEXT}"|{_DIGITS}|null)'
 # A pattern for a plain string, number or null, or an object of those.
 PLAIN_VALUE = rf'(?:{_PLAIN_SCALAR}|\{{"\w++":{_PLAIN_SCALAR}(?:,"\w++":{_PLAIN_SCALAR})*+\}})'
 
 
+def plain_object(types: Mapping[str, str]) -> str:
+    """A pattern for a plain object with just these members, in this order, each a string or else a number."""
+    members = [f'"{name}":' + (f'"{_PLAIN_TEXT}"' if kind == "string" else _DIGITS) for name, kind in types.items()]
+    return r"\{" + ",".join(members) + r"\}"
+
+
 def plain_values(text: Column, layout: str, types: Sequence[str]) -> Column:
     """The values in a plain JSON text of a known layout, as an array. For any other text each is the bare tag ":".
 

@@ -13,7 +13,7 @@ from ratehouse.functions.decimals import parse_decimal, parse_integer
 from ratehouse.operators.execution import cached, concurrently
 from ratehouse.operators.keyed import latest_per_key
 from ratehouse.operators.lookups import broadcast_if_small
-from ratehouse.schemas import QUOTE_KEY, RATE_DOCUMENTS, RAW_RATES, TableSpec
+from ratehouse.schemas import RATE_DOCUMENTS, RAW_RATES, TableSpec
 from ratehouse.settings import TRIAL_CLOCK
 from ratehouse.sources.datasets import read_table
 from ratehouse.sources.documents import FIELD_COLUMNS, parse_documents, succeeded
@@ -99,7 +99,8 @@ def quote_writes(judged: DataFrame, load_time: Column) -> DataFrame:
 
 def accepted_quotes(judged: DataFrame, load_time: Column) -> DataFrame:
     """The raw rows that judged documents yield. The last fetch of a key wins, then the last quote within it."""
-    return latest_per_key(quote_writes(judged, load_time), QUOTE_KEY, ["fetch_id", "position"]).drop("position")
+    writes = quote_writes(judged, load_time)
+    return latest_per_key(writes, RAW_RATES.sort_key, ["fetch_id", "position"]).drop("position")
 
 
 def failing_fields(documents: DataFrame) -> DataFrame:

@@ -94,11 +94,12 @@ def write_changes(raw: DataFrame, writes: DataFrame, after_seq: int) -> DataFram
     # Picking out the rows of many keys would shuffle `raw` once more. Rows that no write follows drop out below anyway.
     stored = raw.join(F.broadcast(keys), list(QUOTE_KEY), "left_semi") if fits_broadcast(keys) else raw
     states = stored.withColumn("seq", F.lit(after_seq)).unionByName(numbered.select(*QUOTE_COLUMNS, "seq"))
-    images = states.select(*QUOTE_KEY, "seq", F.struct(*QUOTE_COLUMNS).alias("quote"))
-    chained = OrderedGroups.of(images, QUOTE_KEY, "seq").with_previous("quote").rows.where(F.col("seq") > after_seq)
-    existed, quote = F.col("previous").isNotNull(), F.col("quote")
-    before = F.when(existed, wire_row(F.col("previous.quote")))
-    return capture.as_changes(chained, F.when(existed, "u").otherwise("c"), before, wire_row(quote), quote["load_dttm"])
+    content = [name for name in QUOTE_COLUMNS if name not in QUOTE_KEY]
+    chained = OrderedGroups.of(states, RAW_RATES.sort_key, "seq").with_previous(*content).rows
+    existed = F.col("previous").isNotNull()
+    before = F.when(existed, wire_row(F.struct(*QUOTE_KEY, *[f"previous.{name}" for name in content])))
+    op, after = F.when(existed, "u").otherwise("c"), wire_row(F.struct(*QUOTE_COLUMNS))
+    return capture.as_changes(chained.where(F.col("seq") > after_seq), op, before, after, F.col("load_dttm"))
 
 
 def stage_with_traffic(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -111,13 +112,17 @@ def stage_with_traffic(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         "body.op",
         six_places(F.col("body.before.value")).alias("before_value"),
     )
-    # Otherwise each join, and each null check that it implies, would parse the records again.
+    # Otherwise every action on the report would parse the records again.
     sent = materialize(fields)
     counts = {name: F.count_if(F.col("op") == op) for name, op in (("inserts", "c"), ("updates", "u"))}
-    traffic = sent.groupBy(*QUOTE_KEY).agg(*[count.alias(name) for name, count in counts.items()])
+    key = list(STAGE_RATES.sort_key)
     stage = warehouse.table(STAGE_RATES).read(bookkeeping=True)
-    joined = stage.join(traffic, list(QUOTE_KEY), "left").join(sent.drop("op"), [*QUOTE_KEY, "seq"], "left")
-    return joined.select(*QUOTE_COLUMNS, *counts, "before_value").fillna(0, list(counts))
+    # The applied changes are marked by stage's keys alone, so that its whole rows are shuffled only once.
+    applied = stage.select(*key, "seq").distinct().withColumn("applied", F.lit(True))
+    before_value = F.max(F.when(F.col("applied"), F.col("before_value"))).alias("before_value")
+    marked = sent.join(applied, [*key, "seq"], "left")
+    traffic = marked.groupBy(*key).agg(*[count.alias(name) for name, count in counts.items()], before_value)
+    return stage.join(traffic, key, "left").select(*QUOTE_COLUMNS, *counts, "before_value").fillna(0, list(counts))
 
 
 def live_capture_run(spark: SparkSession, data_dir: str, clock: datetime = TRIAL_CLOCK) -> DataFrame:

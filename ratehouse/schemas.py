@@ -30,6 +30,14 @@ class TableSpec:
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.bookkeeping}
 
+    @property
+    def sort_key(self) -> tuple[str, ...]:
+        """The key with its date last: the order of rows within a file, and the cheapest one to join or rank them in.
+
+        A sort is fast while few rows share its first column, and faster still on rows that arrive in sorted runs.
+        """
+        return tuple(sorted(self.key, key=lambda name: name in (self.dated_by, "date_key")))
+
 
 SIX_PLACES = "decimal(18,6)"
 FOUR_PLACES = "decimal(18,4)"

@@ -119,7 +119,7 @@ class Table:
         With `newer_by`, a stored row stays if it is at least as high in those columns. A row that brings no value for
         a bookkeeping column takes over the stored one.
         """
-        updates, key = conform(rows, self.spec), self.spec.key
+        updates, key = conform(rows, self.spec), self.spec.sort_key
 
         def merge(stored: DataFrame) -> DataFrame:
             return merge_rows(stored, updates, key, newer_by, inherited=self.spec.bookkeeping)
@@ -199,8 +199,8 @@ class Table:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
         # The partition narrows down the date, so within a file the statistics are left to narrow down the currency.
-        order = sorted(self.spec.key, key=lambda name: name in (self.spec.dated_by, "date_key"))
-        rows.sortWithinPartitions("period", *order).write.partitionBy("period").parquet(f"{self.path}/{write}")
+        ordered = rows.sortWithinPartitions("period", *self.spec.sort_key)
+        ordered.write.partitionBy("period").parquet(f"{self.path}/{write}")
         return self._partitions_of(write)
 
     def _partitions_of(self, write: str) -> list[str]:

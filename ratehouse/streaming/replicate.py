@@ -18,6 +18,7 @@ from ratehouse.functions.json_values import (
     last_member,
     member_names,
     parse_object,
+    plain_object,
     plain_values,
 )
 from ratehouse.functions.wire import typed_columns
@@ -26,7 +27,7 @@ from ratehouse.operators.constraints import broken_rules
 from ratehouse.operators.execution import cached, concurrently, spread, with_computed
 from ratehouse.operators.keyed import latest_per_key
 from ratehouse.plans.landing import stage_rules
-from ratehouse.schemas import QUOTE_COLUMNS, QUOTE_KEY, SIX_PLACES, STAGE_RATES, TOPIC_RECORDS, WIRE_COLUMNS, TableSpec
+from ratehouse.schemas import QUOTE_COLUMNS, SIX_PLACES, STAGE_RATES, TOPIC_RECORDS, WIRE_COLUMNS, TableSpec
 from ratehouse.sources.datasets import read_table, stream_table
 from ratehouse.sources.tables import Receipt
 from ratehouse.sources.warehouse import Warehouse
@@ -48,7 +49,15 @@ _BEYOND_ALL_PARTITIONS = 2**31 - 1
 
 # The layout in which a write is published, and the JSON types of the values that are read from it.
 _PUBLISHED_ROW = r"\{" + ",".join(f'"{name}":%s' for name in WIRE_COLUMNS) + r"\}"
-_PUBLISHED_WRITE = rf'\{{"seq":%s,"op":%s(?:,"(?:ts_ms|source|before)":{PLAIN_VALUE})*+,"after":{_PUBLISHED_ROW}\}}'
+# The members that are only checked. Their usual forms come first, being quicker to match than the general one.
+_UNREAD_MEMBER = "|".join(
+    [
+        ',"source":' + plain_object({"schema": "string", "table": "string"}),
+        ',"before":' + plain_object(WIRE_COLUMNS),
+        ',"(?:ts_ms|source|before)":' + PLAIN_VALUE,
+    ]
+)
+_PUBLISHED_WRITE = rf'\{{"seq":%s,"op":%s(?:{_UNREAD_MEMBER})*+,"after":{_PUBLISHED_ROW}\}}'
 _PUBLISHED_TYPES = {
     "seq": "number",
     "op": "string",
@@ -94,7 +103,7 @@ def replicate_topic(warehouse: Warehouse, records: DataFrame, every: str | None
                 writes.append(lambda: warehouse.table(REJECTED_RECORDS).upsert(rejected))
             if "ok" in found:
                 quotes = decoded.where(F.col("outcome") == "ok").select(*STAGE_RATES.stored_columns)
-                latest = latest_per_key(quotes, QUOTE_KEY, RECORD_ORDER)
+                latest = latest_per_key(quotes, STAGE_RATES.sort_key, RECORD_ORDER)
                 writes.append(lambda: warehouse.table(STAGE_RATES).upsert(latest, RECORD_ORDER))
             concurrently(warehouse.spark, *writes)
 

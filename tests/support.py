@@ -90,7 +90,7 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def values_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns as sorted tuples."""
-    rows = [tuple(row.values()) for row in rows_of(result.select(*columns))]
+    rows = zip(*[column.to_pylist() for column in result.select(*columns).toArrow().columns])
     return sorted(rows, key=lambda row: [_rank(value) for value in row])
 
 

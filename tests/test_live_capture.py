@@ -12,6 +12,7 @@ from ratehouse.plans import capture, ingest, live_capture, repair
 from ratehouse.schemas import QUOTE_COLUMNS, RATE_DOCUMENTS, RAW_RATES, STAGE_RATES, TOPIC_RECORDS
 from ratehouse.settings import TRIAL_CLOCK
 from ratehouse.sources.datasets import stream_files
+from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming import replicate
 from tests import by_hand
 from tests.awkward_tables import document, element, xml
@@ -27,6 +28,7 @@ from tests.support import (
     topic_record,
     values_of,
     wire,
+    work_done,
     write_table,
 )
 
@@ -101,6 +103,22 @@ def test_the_joins_of_the_traffic_report_do_not_parse_the_topic_again(spark, war
     assert values_of(report, "inserts", "updates", "before_value") == [(1, 2, 80)]
 
 
+def test_the_traffic_report_shuffles_whole_stage_rows_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse = Warehouse(session, str(tmp_path))
+    stored = frame(session, STAGE_RATES, [quote(f"{code}", 0, 81) for code in range(500)])
+    warehouse.table(STAGE_RATES).replace(stored.withColumn("seq", F.when(F.col("char_code") == "7", 1)))
+    bodies = [
+        {"seq": seq, "op": "u", "before": wire("7", 0, 79.0 + seq), "after": wire("7", 0, 80.0 + seq)} for seq in (1, 2)
+    ]
+    records = frame(session, TOPIC_RECORDS, [topic_record(body["seq"], json.dumps(body)) for body in bodies])
+    with work_done(session) as work:
+        rows = values_of(live_capture.stage_with_traffic(warehouse, records), "updates", "before_value")
+    assert rows == [(0, None)] * 499 + [(2, 80)]
+    assert work["shuffled"] < 550
+
+
 def test_the_repair_equals_looking_each_key_up_by_hand(spark, data_dir):
     records, raw = given_rows(data_dir, TOPIC_RECORDS), by_hand.by_key(given_rows(data_dir, RAW_RATES))
     stage = by_hand.by_key(by_hand.replicated(given_rows(data_dir, STAGE_RATES), records))
