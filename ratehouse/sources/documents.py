@@ -7,7 +7,7 @@ isn't well-formed. Defaults, conversion and validation are Spark expressions in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -28,6 +28,17 @@ FIELD_COLUMNS = {
 
 _FILE_NAME = r"/(\d{4}-\d\d-\d\d)_(\d+)\.xml$"
 
+# As Python objects, XML takes many times its own size, so only about this much of it is held in that form at once.
+_PIECE_BYTES = 64 << 10
+# Parsed quotes go back to Spark whenever the documents that they came from reach this size.
+_RETURN_BYTES = 1 << 20
+
+_QUOTE = pa.struct([(column, pa.string()) for column in FIELD_COLUMNS.values()])
+_QUOTES = pa.list_(_QUOTE)
+
+# The last two are raised for an unknown or unsupported encoding.
+_UNREADABLE = (ElementTree.ParseError, LookupError, ValueError)
+
 
 def succeeded(http_status: Column) -> Column:
     """Whether a response counts as an answer. A missing status means that none came."""
@@ -65,18 +76,64 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([(column, pa.string()) for column in FIELD_COLUMNS.values()]))
     for batch in batches:
-        quotes = pa.array([_quote_texts(content.as_py()) for content in batch["content"]], kind)
-        yield batch.drop_columns("content").append_column("quotes", quotes)
+        others, start = batch.drop_columns("content"), 0
+        for quotes in _quote_lists(batch["content"]):
+            yield others.slice(start, len(quotes)).append_column("quotes", quotes)
+            start += len(quotes)
+
+
+def _quote_lists(contents: pa.Array) -> Iterator[pa.Array]:
+    """The documents' quotes in order: those of a run of short documents, or of a single long one, at a time."""
+    run, run_bytes = [], 0
+    for scalar in contents:
+        content = scalar.as_buffer() if scalar.is_valid else b""
+        is_long = len(content) > _PIECE_BYTES
+        if run and (is_long or run_bytes >= _RETURN_BYTES):
+            yield pa.array(run, _QUOTES)
+            run, run_bytes = [], 0
+        if is_long:
+            yield _long_document(content)
+        else:
+            run.append(_short_document(content))
+            run_bytes += len(content)
+    if run:
+        yield pa.array(run, _QUOTES)
+
+
+def _short_document(content: pa.Buffer | bytes) -> list[tuple[str | None, ...]] | None:
+    try:
+        return _quote_texts(ElementTree.fromstring(content))
+    except _UNREADABLE:
+        return None
 
 
-def _quote_texts(content: bytes | None) -> list[tuple[str | None, ...]] | None:
-    if content is None:
-        return None
+def _long_document(content: pa.Buffer) -> pa.Array:
+    """A list of one document's quotes, read piece by piece. It is null if even the last piece is malformed."""
     try:
-        root = ElementTree.fromstring(content)
-    except (ElementTree.ParseError, LookupError, ValueError):
-        # The last two are raised for an unknown or unsupported encoding.
-        return None
-    return [tuple(map(quote.findtext, FIELD_COLUMNS)) for quote in root if quote.tag == QUOTE_TAG]
+        quotes = pa.concat_arrays([pa.array(_quote_texts(children), _QUOTE) for children in _root_children(content)])
+    except _UNREADABLE:
+        return pa.nulls(1, _QUOTES)
+    return pa.ListArray.from_arrays([0, len(quotes)], quotes, _QUOTES)
+
+
+def _root_children(content: pa.Buffer) -> Iterator[list[ElementTree.Element]]:
+    """The root's children as they are completed, taken off the tree so that it never holds the whole document."""
+    parser, root = ElementTree.XMLPullParser(["start"]), None
+    for start in [*range(0, len(content), _PIECE_BYTES), None]:
+        if start is None:
+            parser.close()
+        else:
+            parser.feed(content[start : start + _PIECE_BYTES])
+        for _, element in parser.read_events():
+            if root is None:
+                root = element
+        if root is not None:
+            # The last child may still be open.
+            yield root[:-1]
+            del root[:-1]
+    yield root[:]
+
+
+def _quote_texts(children: Iterable[ElementTree.Element]) -> list[tuple[str | None, ...]]:
+    return [tuple(map(quote.findtext, FIELD_COLUMNS)) for quote in children if quote.tag == QUOTE_TAG]

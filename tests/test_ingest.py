@@ -1,18 +1,20 @@
 from __future__ import annotations
 
+import tracemalloc
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
 from ratehouse.plans import ingest
 from ratehouse.schemas import RATE_DOCUMENTS, RAW_RATES
 from ratehouse.settings import TRIAL_CLOCK
-from ratehouse.sources.documents import FIELD_COLUMNS, read_document_files
+from ratehouse.sources.documents import FIELD_COLUMNS, _parse_batches, read_document_files
 from ratehouse.streaming.documents import stream_ingest_documents
 from tests import by_hand
 from tests.awkward_tables import document, element, xml
-from tests.support import assert_same_rows, day, frame, given_rows, instant, quote, values_of
+from tests.support import assert_same_rows, day, frame, given_rows, instant, quote, values_of, write_table
 
 
 def listed_by_hand(data_dir: str) -> list[tuple[dict, dict]]:
@@ -75,6 +77,30 @@ def test_defaults_the_requested_date_and_whole_document_rejection(spark, warehou
         assert values_of(warehouse.read(ingest.REJECTED_DOCUMENTS), "fetch_id", "verdict") == [(2, "bad_quote")]
 
 
+@pytest.mark.parametrize(("documents", "quotes"), [(1, 50_000), (2_500, 20)])
+def test_parsing_holds_neither_a_whole_batch_nor_a_long_document_as_python_objects(documents, quotes):
+    batch = pa.record_batch({"fetch_id": range(documents), "content": [xml(*[element()] * quotes)] * documents})
+    tracemalloc.start()
+    try:
+        parsed = pa.Table.from_batches(_parse_batches(iter([batch])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 << 20
+    assert parsed["fetch_id"].to_pylist() == list(range(documents))
+    assert [len(listed) for listed in parsed["quotes"]] == [quotes] * documents
+
+
+def test_long_documents_are_read_like_short_ones(spark, tmp_path):
+    many = [element(f"{number % 1000}", Value=f"{number},5") for number in range(2_000)]
+    # The cut document and the one with a second root are made up for the test.
+    contents = [xml(*many), xml(element()), xml(*many)[:-3], xml(*many) + b"<more/>", xml(*many, declared="UTF-8")]
+    contents += [xml("<Group>", *many, "</Group>", element(Name="я" * 100_000)), xml(" " * 100_000), b"", None]
+    write_table(tmp_path, RATE_DOCUMENTS, [document(number, 0, content) for number, content in enumerate(contents)])
+    test_shredding_lists_every_quote_as_written(spark, str(tmp_path))
+    test_every_document_gets_a_verdict(spark, str(tmp_path))
+
+
 def test_a_document_without_quotes_writes_nothing(spark, warehouse):
     ingest.load_documents(warehouse, frame(spark, RATE_DOCUMENTS, [document(1, 0, xml())]))
     assert warehouse.existing_tables() == []
