@@ -3,10 +3,13 @@
 A window sends each group to one task. That is the cheapest plan until one group dominates, as a flapping quote
 does in a change log. Then the rows are cut into even slices by group and order, each slice runs the window on its
 own, and what a slice needs from the ones before it is carried over in a table with a row or two per slice.
+
+Either way, the number of tasks follows the number of rows, so what one task sorts and aggregates doesn't grow.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -19,16 +22,13 @@ from ratehouse.sources.scratch import materialize
 # A group with fewer rows than this is never worth slicing.
 HOT_GROUP_ROWS = 50_000
 
+# About the most rows that one task gets. Spark sizes tasks by compressed bytes, a small part of what these rows take.
+TASK_ROWS = 400_000
 
-def has_hot_group(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> bool:
-    """Estimate whether some key has over `hot_rows` rows and more than one task's fair share.
 
-    The answer only chooses between plans with equal results, so a sample of the keys is enough.
-    """
-    fraction = min(1.0, 100 / hot_rows)
-    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > max(hot_rows * fraction, total / shuffle_tasks(rows))
+def has_hot_group(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> bool:
+    """Estimate whether some key has over `hot_rows` rows and more than one task's fair share."""
+    return _estimate(rows, key, hot_rows)[0]
 
 
 def drop_copies(rows: DataFrame, key: Sequence[str], order: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
@@ -37,9 +37,10 @@ def drop_copies(rows: DataFrame, key: Sequence[str], order: str, hot_rows: int =
     Normally the rows are shuffled by key, once for both steps. With a hot group each step gets a shuffle of its own,
     before which it combines what it can.
     """
-    if has_hot_group(rows, key, hot_rows):
+    is_hot, tasks = _estimate(rows, key, hot_rows)
+    if is_hot:
         return rows.distinct()
-    return OrderedGroups(rows, tuple(key), order).with_previous().rows.drop("previous")
+    return OrderedGroups(_dealt(rows, key, tasks), tuple(key), order).with_previous().rows.drop("previous")
 
 
 @dataclass(frozen=True)
@@ -54,13 +55,14 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: str, hot_rows: int = HOT_GROUP_ROWS) -> OrderedGroups:
         """Arrange the rows, in slices if they have a hot group."""
-        if not has_hot_group(rows, key, hot_rows):
-            return cls(rows, tuple(key), order)
-        ranges = rows.distinct().repartitionByRange(shuffle_tasks(rows), *key, order)
+        is_hot, tasks = _estimate(rows, key, hot_rows)
+        if not is_hot:
+            return cls(_dealt(rows, key, tasks), tuple(key), order)
+        ranges = rows.distinct().repartitionByRange(max(tasks, shuffle_tasks(rows)), *key, order)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         # Only the last key of a slice can continue in the next one.
         last_keys = sliced.groupBy("_slice").agg(F.max(F.struct(*key)).alias("key")).select("key.*")
-        return cls(sliced, tuple(key), order, last_keys)
+        return cls(_dealt(sliced, [*key, "_slice"], tasks), tuple(key), order, last_keys)
 
     def with_previous(self, *columns: str) -> OrderedGroups:
         """Drop copies, and add the struct `previous`: the order and `columns` of the row before, null on the first."""
@@ -102,3 +104,25 @@ class OrderedGroups:
         )
         joined = rows.join(F.broadcast(carried), piece, "left")
         return replace(self, rows=joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried"))
+
+
+def _estimate(rows: DataFrame, key: Sequence[str], hot_rows: int) -> tuple[bool, int]:
+    """Whether there is a hot group, and how many tasks of `TASK_ROWS` the rows fill.
+
+    The answers only choose between plans with equal results, so a sample of the keys is enough.
+    """
+    fraction = min(1.0, 100 / hot_rows)
+    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if total is None:
+        return False, 0
+    tasks = math.ceil(total / fraction / TASK_ROWS)
+    return largest > max(hot_rows * fraction, total / max(tasks, shuffle_tasks(rows))), tasks
+
+
+def _dealt(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """The rows shuffled by key to at least `tasks` tasks, unless Spark's own shuffle makes that many anyway."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if tasks <= min(cores, shuffle_tasks(rows)):
+        return rows
+    return rows.repartition(math.ceil(tasks / cores) * cores, *key)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratehouse.history import revisions
-from ratehouse.operators import numbering, similarity
+from ratehouse.operators import numbering, ordered_groups, similarity
 from ratehouse.operators.changes import of_rates
 from ratehouse.operators.components import component_roots
 from ratehouse.operators.lookups import look_up
@@ -22,7 +22,7 @@ from ratehouse.quality.replication import broken_links
 from ratehouse.schemas import QUOTE_KEY, RATE_CHANGES, STAGE_RATES
 from ratehouse.sources.datasets import read_table
 from ratehouse.sql_text import load_sql
-from tests.support import assert_same_rows, day, given_rows, sql_rows, values_of, write_table
+from tests.support import assert_same_rows, change, day, given_rows, sql_rows, values_of, write_table
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,18 @@ def test_a_hot_quote_is_split_without_changing_the_result(spark, skewed_dir, job
     assert_same_rows(job(changes, hot_rows=10), sql_rows(skewed_dir, load_sql(statement)))
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(revisions.quote_versions, "rate_revision_history"), (revisions.last_writes, "compact_changes")],
+)
+def test_a_longer_log_gets_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch, job, statement):
+    monkeypatch.setattr(ordered_groups, "TASK_ROWS", 100, raising=False)
+    write_table(tmp_path, RATE_CHANGES, [change(seq, "u", f"{seq % 500}", seq // 500, 1.0) for seq in range(4_000)])
+    result = job(read_table(spark, str(tmp_path), RATE_CHANGES), hot_rows=100)
+    assert max(values_of(result.groupBy(F.spark_partition_id()).count(), "count"))[0] < 200
+    assert_same_rows(result, sql_rows(str(tmp_path), load_sql(statement)))
+
+
 def test_only_a_hot_group_leads_to_slices(spark, skewed_dir):
     changes = read_table(spark, skewed_dir, RATE_CHANGES).select(*QUOTE_KEY, "seq")
     assert not has_hot_group(changes, QUOTE_KEY)
