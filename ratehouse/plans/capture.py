@@ -39,7 +39,7 @@ RATE_EVENTS = TableSpec(
 
 def diff_events(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts (c), updates (u) and deletes (d) that turn one state of the rates table into another."""
-    differing = pair_states(old, new, QUOTE_KEY).where(~F.col("old").eqNullSafe(F.col("new")))
+    differing = pair_states(old, new, RAW_RATES.sort_key).where(~F.col("old").eqNullSafe(F.col("new")))
     op = F.when(F.col("old").isNull(), "c").when(F.col("new").isNull(), "d").otherwise("u")
     images = [F.col(state)[name].alias(f"{state}_{name}") for state in ("old", "new") for name in _CONTENT]
     return differing.select(*QUOTE_KEY, op.alias("op"), *images)

@@ -7,12 +7,16 @@ import re
 import pytest
 
 from ratehouse.history import revisions
-from ratehouse.plans import alerts, ingest, layers, mart
+from ratehouse.plans import alerts, capture, ingest, layers, mart
 from ratehouse.plans.star_schema import Star
 from ratehouse.quality import alert_log, feed, integrity, replication
 from ratehouse.reports import boards, conversion, market, periods, risk
+from ratehouse.schemas import RATE_DOCUMENTS, RAW_RATES
+from ratehouse.sources.tables import Table
+from ratehouse.sources.warehouse import Warehouse
 from ratehouse.streaming import replicate
-from tests.support import physical_plan, work_done
+from tests.awkward_tables import document, element, xml
+from tests.support import frame, physical_plan, quote, work_done, write_table
 
 # Each query's number of shuffles by key, and whether it uses Python workers.
 SHAPES = [
@@ -81,3 +85,15 @@ def test_the_change_log_is_filtered_and_pruned_at_the_scan(large, sample_dir):
     plan = physical_plan(revisions.rates_known_at_alert_time(large, sample_dir))
     assert "EqualTo(source_table,daily_rates_raw)" in plan
     assert "after_row:struct<value:double>" in plan and "before_row" not in plan
+
+
+def test_quotes_are_merged_and_compared_in_the_order_of_their_files(large, tmp_path, monkeypatch):
+    write_table(tmp_path, RAW_RATES, [quote("USD", 0, 80)])
+    warehouse, write, plans = Warehouse.trial(large, str(tmp_path), RAW_RATES), Table._write, []
+    before = warehouse.read(RAW_RATES)
+    monkeypatch.setattr(Table, "_write", lambda table, rows: plans.append(physical_plan(rows)) or write(table, rows))
+    ingest.load_documents(warehouse, frame(large, RATE_DOCUMENTS, [document(1, 0, xml(element()))]))
+    (upsert,) = plans
+    for plan in (upsert, physical_plan(capture.diff_events(before, warehouse.read(RAW_RATES)))):
+        assert set(re.findall(r"Sort \[(\w+)#", plan)) == {"char_code"}
+        assert plan.count("Exchange hashpartitioning(char_code") == 2
